@@ -10,11 +10,12 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r"[0-9]{2}:[0-9]{2}"
+# Nearly all times of the feed are whole minutes in UTC.
+_USUAL_TIME_TEXT = rf"\A{_DATE}T{_CLOCK}Z\z"
 # A date, optionally with a time of day, which may have seconds, a fraction and a zone.
-_TIME_TEXT = (
-    r"(?U)\A\s*+((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?)\s*+\z"
-)
+_TIME_TEXT = rf"(?U)\A\s*+({_DATE}(?:T{_CLOCK}(?::[0-9]{{2}}(?:\.[0-9]{{1,6}})?)?(?:Z|[+-]{_CLOCK})?)?)\s*+\z"
 # What must be spelled out before a cast reads the text as UTC: time of day, seconds and zone.
 _TIME_TEXT_DEFAULTS = ((r"^.{10}$", "$0T00:00"), (r"^.{16}(?!:)", "$0:00"), (r"^.{19}[.0-9]*$", "$0Z"))
 
@@ -92,4 +93,5 @@ def read_time_text(text: Column | str) -> Column:
     spelled = F.regexp_extract(text, _TIME_TEXT, 1)
     for incomplete, completed in _TIME_TEXT_DEFAULTS:
         spelled = F.regexp_replace(spelled, incomplete, completed)
-    return spelled.try_cast("timestamp")
+    is_usual = F.rlike(text, F.lit(_USUAL_TIME_TEXT))
+    return F.when(is_usual, F.replace(text, F.lit("Z"), F.lit(":00Z"))).otherwise(spelled).try_cast("timestamp")

@@ -28,9 +28,12 @@ def block_lines(text: Column | str) -> Column:
 
     Null if a marker is missing or the end comes first.
     """
-    start, end = F.instr(text, BLOCK_START), F.instr(text, BLOCK_END)
-    first = start + len(BLOCK_START)
-    return F.when((start > 0) & (end > start), F.split(F.substr(text, first, end - first), r"\r\n?|\n"))
+    head = F.substring_index(text, BLOCK_END, 1)
+    block = F.substr(head, F.instr(text, BLOCK_START) + len(BLOCK_START))
+    # Splitting at one plain character is several times faster than splitting at a pattern.
+    for ending in ("\r\n", "\r"):
+        block = F.replace(block, F.lit(ending), F.lit("\n"))
+    return F.when(F.contains(text, F.lit(BLOCK_END)) & head.contains(BLOCK_START), F.split(block, "\n"))
 
 
 def is_blank(line: Column) -> Column:
@@ -38,11 +41,16 @@ def is_blank(line: Column) -> Column:
 
 
 def line_fields(line: Column) -> Column:
-    """The fields of a line with all white space removed; null unless the line has the layout."""
-    return F.when(line.rlike(_LAYOUT), F.split(F.regexp_replace(line, r"(?U)\s++", ""), ","))
+    """The fields of a line, with only such white space as a cast ignores; null unless it has the layout."""
+    in_ascii = F.when(F.octet_length(line) == F.length(line), line).otherwise(_without_space(line))
+    return F.when(line.rlike(_LAYOUT), F.split(in_ascii, ","))
 
 
 def read_calendar_time(field: Column) -> Column:
     """The UTC instant in the time field of `line_fields`; null if there is no such time."""
-    instant = F.try_to_timestamp(F.concat(field, F.lit("Z")), F.lit("'A.D.'yyyy-MMM-ddHH:mm:ss.SSSSSSX"))
-    return F.when(~field.startswith("A.D.0000"), instant)
+    in_utc = F.concat(_without_space(field), F.lit("Z"))
+    return F.when(~field.contains("0000-"), F.try_to_timestamp(in_utc, F.lit("'A.D.'yyyy-MMM-ddHH:mm:ss.SSSSSSX")))
+
+
+def _without_space(text: Column) -> Column:
+    return F.regexp_replace(text, r"(?U)\s++", "")

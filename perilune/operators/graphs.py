@@ -56,7 +56,8 @@ def _solve(
     by_joins: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     edges, edge_count = materialise(edges, "edges")
-    pack = F.pmod(F.xxhash64("graph"), max(math.ceil(edge_count / task_edges), 1))
+    packs = max(math.ceil(edge_count / task_edges), edges.sparkSession.sparkContext.defaultParallelism)
+    pack = F.pmod(F.xxhash64("graph"), packs)
 
     def in_packs(small: DataFrame) -> DataFrame:
         return small.withColumn("pack", pack).groupBy("pack").applyInPandas(in_task, schema)

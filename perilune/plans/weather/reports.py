@@ -14,17 +14,22 @@ LATE_REPORT_MINUTES = 360
 
 
 def count_instruments(events: DataFrame) -> DataFrame:
-    """Per event type and instrument: the reports that name it, and those that name no other."""
+    """Per event type and instrument: the reports that name it, and those that name no other.
+
+    A mission's reports share a few lists of instruments, so the lists are counted before they are parsed.
+    """
     return (
-        events.withColumn("names", member_strings(json_document("instruments_json"), "displayName"))
+        events.groupBy("event_type", "mission_name", "instruments_json")
+        .agg(F.expr("count(*) AS reports"), F.expr("max(event_time) AS last_event_time"))
+        .withColumn("names", member_strings(json_document("instruments_json"), "displayName"))
         .select("*", F.explode_outer("names").alias("instrument"))
         .where("instrument IS NOT NULL")
         .groupBy("event_type", "instrument")
         .agg(
-            F.expr("count(*) AS reports"),
-            F.expr("count_if(size(names) = 1) AS sole_reports"),
+            F.expr("sum(reports) AS reports"),
+            F.expr("sum(if(size(names) = 1, reports, 0)) AS sole_reports"),
             F.expr("count(DISTINCT mission_name) AS mission_count"),
-            F.expr("max(event_time) AS last_event_time"),
+            F.expr("max(last_event_time) AS last_event_time"),
         )
     )
 

@@ -12,6 +12,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM only interprets longer methods, which halves the speed of the wide event projection.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 SESSION_DEFAULTS = {
