@@ -1,4 +1,4 @@
-"""Flare classes, places on the sun and the activity scale."""
+"""Flare classes, places on the sun, and the scales of activity and of magnetic storms."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ MODERATE_EVENT_COUNT = 3
 # X-ray flux in nW/m2 of a flare of magnitude 1.0, by class letter.
 CLASS_FLUX = {"A": 10, "B": 100, "C": 1_000, "M": 10_000, "X": 100_000}
 
+# The least Kp index of the storm levels G1 to G5. Kp comes in thirds, and 4.67 counts as a 5.
+STORM_LEVEL_KP = (4.5, 5.5, 6.5, 7.5, 9.0)
+
 _FLARE_CLASS = r"\A[ABCMX][0-9]{1,2}\.[0-9]\z"
 _SOLAR_LOCATION = r"\A[NSns](?:[0-8][0-9]|90)[EWew](?:[0-8][0-9]|90)\z"
 
@@ -51,3 +54,8 @@ def activity_level(event_count: Column, has_m_class: Column, has_x_class: Column
 def activity_score(level: Column) -> Column:
     """0 to 3; anything that is not a raised level scores 0."""
     return F.array_position(F.lit(list(ACTIVITY_LEVELS[1:])), level).cast("int")
+
+
+def storm_scale(kp_index: Column) -> Column:
+    """'G1' (minor) to 'G5' (extreme), or 'G0' below the strength of a storm."""
+    return F.concat(F.lit("G"), sum((kp_index >= least).cast("int") for least in STORM_LEVEL_KP))

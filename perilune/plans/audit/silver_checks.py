@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perilune.config import DEFAULT_MISSION, VECTOR_ENDPOINT
 from perilune.functions.http import OK
-from perilune.functions.times import DAY, SECOND, micros, utc_date
-from perilune.schemas import EVENTS, MISSIONS, OBSERVED_AT, RAW_EVENTS, RAW_VECTORS, VECTORS
+from perilune.functions.times import DAY, HOUR, SECOND, micros, time_between, utc_date
+from perilune.plans.bronze.landing import screen
+from perilune.plans.missions import mission_or
+from perilune.schemas import EVENTS, LANDED, MISSIONS, OBSERVED_AT, RAW_EVENTS, RAW_VECTORS, VECTORS
 from perilune.sources.inputs import read_table
 
 JULIAN_DATE_OF_EPOCH = 2440587.5
@@ -82,6 +85,48 @@ def check_events(events: DataFrame, missions: DataFrame) -> DataFrame:
     )
 
 
+def measure_freshness(
+    landed: DataFrame,
+    raw_vectors: DataFrame,
+    raw_events: DataFrame,
+    vectors: DataFrame,
+    events: DataFrame,
+    default_mission: str = DEFAULT_MISSION,
+) -> DataFrame:
+    """Per mission and endpoint: the newest successful fetch in each layer, and how far Silver is behind.
+
+    A fetch that brought nothing new goes no further than landing, so lag alone is not proof of a fault.
+    """
+
+    def fetches(rows: DataFrame, layer: str, endpoint: str = "source_endpoint", time: str = "ingested_at") -> DataFrame:
+        labelled = rows.select(mission_or(default_mission), F.expr(endpoint), F.lit(layer), time)
+        return labelled.toDF("mission_name", "source_endpoint", "layer", "fetched_at")
+
+    succeeded = F.col("response_status_code") == OK
+    all_fetches = (
+        fetches(screen(landed).where(succeeded & F.isnull("reason")), "landing")
+        .union(fetches(raw_vectors.where(succeeded), "bronze"))
+        .union(fetches(raw_events.where(succeeded), "bronze"))
+        .union(fetches(vectors, "silver", f"'{VECTOR_ENDPOINT}'", "bronze_ingested_at"))
+        .union(fetches(events, "silver", "event_type", "bronze_ingested_at"))
+    )
+    layers = {layer: f"newest_in_{layer}" for layer in ("landing", "bronze", "silver")}
+    newest = F.greatest(*layers.values())
+    reached = F.coalesce(*[F.when(F.col(column) == newest, layer) for layer, column in reversed(layers.items())])
+    return (
+        all_fetches.groupBy("mission_name", "source_endpoint")
+        .agg(*[F.expr(f"max(if(layer = '{layer}', fetched_at, NULL)) AS {column}") for layer, column in layers.items()])
+        .withColumn("newest_fetch_reached", reached)
+        .withColumn("silver_lag_hours", time_between(layers["silver"], newest, HOUR))
+    )
+
+
+def lake_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the newest fetch of each mission and endpoint has come, for spotting a stalled load."""
+    specs = (LANDED, RAW_VECTORS, RAW_EVENTS, VECTORS, EVENTS)
+    return measure_freshness(*[read_table(spark, data_dir, spec) for spec in specs])
+
+
 def silver_lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which Bronze responses are loaded into Silver, which are not, and which Silver rows lost their source."""
     vectors = trace_lineage(read_table(spark, data_dir, RAW_VECTORS), read_table(spark, data_dir, VECTORS))

@@ -1,6 +1,6 @@
 """What the fetcher should ask for. The fetcher itself is a plain HTTP client outside Spark."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perilune.config import DEFAULT_MISSION, VECTOR_ENDPOINT
@@ -8,8 +8,9 @@ from perilune.functions.http import OK
 from perilune.functions.json_values import json_document, json_objects, spaced_json
 from perilune.plans.missions import mission_or
 from perilune.plans.silver.vectors import offers_vectors
+from perilune.plans.tracks.completeness import observed_hours
 from perilune.reporting import Report, report
-from perilune.schemas import MISSIONS, RAW_EVENTS, RAW_VECTORS, REQUESTS, SOURCE_ENDPOINTS
+from perilune.schemas import MISSIONS, RAW_EVENTS, RAW_VECTORS, REQUESTS, SOURCE_ENDPOINTS, VECTORS
 from perilune.sources.inputs import read_files, read_table
 from perilune.sources.scratch import scratch_folder, write_counted
 
@@ -30,32 +31,62 @@ VECTOR_PARAMETERS = {
 MAX_ENDPOINTS = 1_000
 
 
-def mission_endpoints(missions: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Each mission once per endpoint. The endpoints are a short configuration list, and checked to be."""
+def with_endpoints(rows: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Each row once per endpoint. The endpoints are a short configuration list, and checked to be."""
     listed = F.collect_list(F.struct(*SOURCE_ENDPOINTS.columns))
     too_many = F.raise_error(f"More than {MAX_ENDPOINTS} endpoints are configured")
     checked = endpoints.agg(F.when(F.count("*") <= MAX_ENDPOINTS, listed).otherwise(too_many))
-    return missions.withColumn("endpoints", checked.scalar()).select(*MISSIONS.columns, F.inline("endpoints"))
+    return rows.withColumn("endpoints", checked.scalar()).select(*rows.columns, F.inline("endpoints"))
 
 
 def plan_requests(missions: DataFrame, endpoints: DataFrame) -> DataFrame:
     """URL and parameters for every mission and endpoint. The fetcher adds its access key itself."""
-    start, end = F.col("mission_start_date").cast("string"), F.col("mission_end_date").cast("string")
-    fixed = {name: F.lit(value) for name, value in VECTOR_PARAMETERS.items()}
+    start, end = F.col("mission_start_date"), F.col("mission_end_date")
     is_vectors = F.col("source_endpoint") == VECTOR_ENDPOINT
     url = F.when(is_vectors, F.col("base_url")).otherwise(F.concat_ws("/", "base_url", "source_endpoint"))
-    for_vectors = _json_object({**fixed, "START_TIME": start, "STOP_TIME": end})
-    for_events = _json_object({"startDate": start, "endDate": end})
-    parameters = spaced_json(F.when(is_vectors, for_vectors).otherwise(for_events))
+    parameters = F.when(is_vectors, _vector_parameters(start, end)).otherwise(_json(startDate=start, endDate=end))
     return (
-        mission_endpoints(missions, endpoints)
+        with_endpoints(missions, endpoints)
         .withColumns({"request_url": url, "request_params_json": parameters})
         .select(*REQUESTS.columns)
     )
 
 
-def _json_object(members: dict[str, Column]) -> Column:
-    return F.to_json(F.struct(*[members[name].alias(name) for name in sorted(members)]))
+def plan_gap_requests(missions: DataFrame, endpoints: DataFrame, vectors: DataFrame) -> DataFrame:
+    """One vector request for each unbroken stretch of days on which a mission lacks hours of its window."""
+    days = missions.where("mission_start_date <= mission_end_date").selectExpr(
+        "mission_name", "mission_end_date", "explode(sequence(mission_start_date, mission_end_date)) AS day"
+    )
+    # The window ends at midnight of the last day, so only that day's first hour is wanted.
+    wanted = "if(day < mission_end_date, shiftleft(1, 24) - 1, 1)"
+    stretch = F.date_sub("day", F.row_number().over(Window.partitionBy("mission_name").orderBy("day")))
+    stretches = (
+        days.join(observed_hours(vectors), ["mission_name", "day"], "left")
+        .withColumn("missing_hours", F.expr(f"bit_count({wanted} & ~zeroifnull(hours))"))
+        .where("missing_hours > 0")
+        .withColumn("stretch", stretch)
+        .groupBy("mission_name", "stretch")
+        .agg(
+            F.expr("min(day) AS start_date"),
+            F.expr("max(least(day + 1, mission_end_date)) AS stop_date"),
+            F.expr("sum(missing_hours) AS missing_hours"),
+        )
+        .drop("stretch")
+    )
+    return with_endpoints(stretches, endpoints.where(F.col("source_endpoint") == VECTOR_ENDPOINT)).select(
+        *stretches.columns,
+        F.col("base_url").alias("request_url"),
+        _vector_parameters(F.col("start_date"), F.col("stop_date")).alias("request_params_json"),
+    )
+
+
+def _vector_parameters(start: Column, stop: Column) -> Column:
+    fixed = {name: F.lit(value) for name, value in VECTOR_PARAMETERS.items()}
+    return _json(**fixed, START_TIME=start, STOP_TIME=stop)
+
+
+def _json(**members: Column) -> Column:
+    return spaced_json(F.to_json(F.struct(*[members[name].cast("string").alias(name) for name in sorted(members)])))
 
 
 def write_manifest(missions: DataFrame, endpoints: DataFrame, folder: str) -> Report:
@@ -88,7 +119,7 @@ def find_backlog(
         .agg(F.count("*").alias("attempts"), F.max("attempt").alias("last"), F.max("usable").alias("usable"))
     )
     return (
-        mission_endpoints(missions, endpoints)
+        with_endpoints(missions, endpoints)
         .join(tried, ["mission_name", "source_endpoint"], "left")
         .where("usable IS NOT TRUE")
         .selectExpr(
@@ -112,3 +143,8 @@ def refetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that must be made again because no usable response is stored."""
     specs = (MISSIONS, SOURCE_ENDPOINTS, RAW_VECTORS, RAW_EVENTS)
     return find_backlog(*[read_table(spark, data_dir, spec) for spec in specs])
+
+
+def gap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vector requests that would fill the missing hours of each mission without fetching all of it again."""
+    return plan_gap_requests(*[read_table(spark, data_dir, spec) for spec in (MISSIONS, SOURCE_ENDPOINTS, VECTORS)])

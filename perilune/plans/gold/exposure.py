@@ -1,18 +1,24 @@
-"""Vectors and events seen from each other: flares at each hour, and positions at each event."""
+"""Vectors and events seen from each other: flares and storms at each hour, and positions at each event."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilune.config import DEFAULT_WINDOW_HOURS
 from perilune.functions.geometry import length, vector
-from perilune.functions.solar import is_major
-from perilune.functions.times import HOUR, MINUTE, SECOND, floor_div, micros, whole_units_between
+from perilune.functions.solar import is_major, storm_scale
+from perilune.functions.times import HOUR, MINUTE, SECOND, floor_div, micros, shifted, whole_units_between
 from perilune.operators.joins import lookup_join
-from perilune.operators.ranges import latest_before, nearest_within, slot_coverage
+from perilune.operators.ranges import latest_before, nearest_within, on_days_near, slot_coverage
+from perilune.plans.silver.event_details import storm_readings
 from perilune.plans.silver.hourly import window_reach
 from perilune.plans.silver.vectors import current_states, moon_vectors
-from perilune.schemas import EVENTS, OBSERVED_AT, POSITION, VECTORS
+from perilune.schemas import EVENTS, OBSERVED_AT, POSITION, RAW_EVENTS, VECTORS
 from perilune.sources.inputs import read_table
+from perilune.sources.scratch import materialise
+
+KP_INTERVAL = timedelta(hours=3)
 
 
 def latest_major_flares(vectors: DataFrame, events: DataFrame) -> DataFrame:
@@ -40,6 +46,23 @@ def flare_time_per_hour(vectors: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def storm_hours(vectors: DataFrame, readings: DataFrame) -> DataFrame:
+    """The observation times at which a Kp reading of their mission is in force, with its level on the storm scale.
+
+    A reading is in force for three hours or until the next. Of two at one time, the stronger counts.
+    """
+    measured = readings.where("observed_at IS NOT NULL AND kp_index IS NOT NULL")
+    samples, _ = materialise(
+        measured.selectExpr("mission_name", "observed_at AS kp_observed_at", "kp_index", "event_id AS storm_id"), "kp"
+    )
+    stormy_days = on_days_near(vectors, OBSERVED_AT, samples, "kp_observed_at", ["mission_name"], KP_INTERVAL)
+    return (
+        latest_before(stormy_days, OBSERVED_AT, samples, "kp_observed_at", ["mission_name"])
+        .where(F.col(OBSERVED_AT) < shifted("kp_observed_at", KP_INTERVAL))
+        .withColumn("storm_scale", storm_scale(F.col("kp_index")))
+    )
+
+
 def locate_events(vectors: DataFrame, events: DataFrame, window_hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Each timed event with its mission's moon state nearest in time, or nulls if none is in the window."""
     timed = events.where("event_time IS NOT NULL").select("mission_name", "event_type", "event_id", "event_time")
@@ -61,6 +84,11 @@ def flares_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return flare_time_per_hour(read_table(spark, data_dir, VECTORS), read_table(spark, data_dir, EVENTS))
 
 
+def storm_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mission hours spent in a magnetic storm, which the timeline misses as storms have no event time."""
+    return storm_hours(read_table(spark, data_dir, VECTORS), storm_readings(read_table(spark, data_dir, RAW_EVENTS)))
+
+
 def event_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the moon was at every event."""
     return locate_events(read_table(spark, data_dir, VECTORS), read_table(spark, data_dir, EVENTS))

@@ -20,19 +20,23 @@ def _last_hour_before(instant: str) -> Column:
     return time_cell(shifted(instant, -timedelta.resolution), HOUR)
 
 
-def check_coverage(missions: DataFrame, vectors: DataFrame) -> DataFrame:
-    """For each mission, how many whole hours of its window have a moon vector, and the first that has none.
-
-    The window runs from midnight of the first day to midnight of the last. A day's hours are folded
-    into the bits of one number, so a mission has at most one row per day when it meets its window.
-    """
-    days = (
+def observed_hours(vectors: DataFrame) -> DataFrame:
+    """Per mission and UTC `day`, the whole `hours` that have a moon vector, as the bits of one number."""
+    return (
         moon_vectors(vectors)
         .where(F.unix_micros(OBSERVED_AT) % micros(HOUR) == 0)
         .withColumn("hour", utc_hour(OBSERVED_AT))
         .groupBy("mission_name", utc_date(OBSERVED_AT).alias("day"))
         .agg(F.expr("bit_or(shiftleft(1, hour)) AS hours"))
     )
+
+
+def check_coverage(missions: DataFrame, vectors: DataFrame) -> DataFrame:
+    """For each mission, how many whole hours of its window have a moon vector, and the first that has none.
+
+    The window runs from midnight of the first day to midnight of the last. A mission has at most one
+    row per day by the time it meets its window, however many vectors it has.
+    """
     in_window = """CASE WHEN day >= mission_start_date AND day < mission_end_date THEN hours
                         WHEN day >= mission_start_date AND day = mission_end_date THEN hours & 1
                         ELSE 0 END"""
@@ -42,7 +46,7 @@ def check_coverage(missions: DataFrame, vectors: DataFrame) -> DataFrame:
                      bit_count(hours & ~(hours + 1)), 0)"""
     first_missing = f"timestamp_micros((24L * unix_date(mission_start_date) + unbroken) * {micros(HOUR)})"
     return (
-        missions.join(days, "mission_name", "left")
+        missions.join(observed_hours(vectors), "mission_name", "left")
         .withColumn("hours", F.expr(in_window))
         .withColumn("covered_before", F.sum(F.bit_count("hours")).over(earlier_days))
         .groupBy(*MISSIONS.columns)
