@@ -1,6 +1,7 @@
-"""Choices that depend on how large a DataFrame is, made from plan statistics without running it."""
+"""Sizing broadcasts, tasks and files. Sizes come from plan statistics, so asking for one runs nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,3 +24,11 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or 2 * estimated_bytes(rows) >= cores * spark._jconf.filesOpenCostInBytes():
         return rows
     return rows.repartition(cores)
+
+
+def clustered(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Bring rows with equal keys together before a write, so that replacing a key later touches few files.
+
+    Adaptive execution splits a key that is too large for one file and merges those that are too small.
+    """
+    return rows.withColumn("_cluster", F.hash(*keys)).hint("rebalance", "_cluster").drop("_cluster")

@@ -53,12 +53,9 @@ def first_deliveries(replies: DataFrame, stored: DataFrame, feed: Feed) -> DataF
     return firsts.join(stored.select(*feed.identity).distinct(), list(feed.identity), "left_anti")
 
 
-def as_bronze(replies: DataFrame, feed: Feed, missions: DataFrame | None) -> DataFrame:
-    """Complete hashed replies to Bronze rows. Without `missions`, the mission dates stay null."""
-    if missions is None:
-        dated = replies.withColumns({name: F.lit(None) for name in ("mission_start_date", "mission_end_date")})
-    else:
-        dated = lookup_join(replies, missions.select(*MISSIONS.columns), ["mission_name"], "left")
+def as_bronze(replies: DataFrame, feed: Feed, missions: DataFrame) -> DataFrame:
+    """Complete hashed replies to Bronze rows. The dates of a mission that is not listed stay null."""
+    dated = lookup_join(replies, missions.select(*MISSIONS.columns), ["mission_name"], "left")
     sorted_params = spaced_json(F.to_json(json_document("request_params_json")))
     return dated.withColumns(
         {
@@ -69,13 +66,13 @@ def as_bronze(replies: DataFrame, feed: Feed, missions: DataFrame | None) -> Dat
     )
 
 
-def append_new_replies(landed: DataFrame, feed: Feed, target: Table, missions: DataFrame | None = None) -> int:
+def append_new_replies(landed: DataFrame, feed: Feed, target: Table, missions: DataFrame) -> int:
     """Append the feed's replies that the table does not hold, and return their number."""
     fresh = first_deliveries(hashed_replies(landed, feed), target.read(), feed)
     return target.append(as_bronze(fresh, feed, missions))
 
 
-def ingest(landed: DataFrame, feed: Feed, target: Table, missions: DataFrame | None = None) -> Report:
+def ingest(landed: DataFrame, feed: Feed, target: Table, missions: DataFrame) -> Report:
     """Store the feed's new replies, and report what was requested, written and answered.
 
     What is new is decided against the table itself, so a rerun appends nothing twice, wherever the

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from perilune.config import DEFAULT_MISSION
 from perilune.functions.http import OK
-from perilune.functions.times import utc_text
+from perilune.functions.times import utc_month, utc_text
 from perilune.operators.ranking import first_rows, latest_per_key
+from perilune.operators.sizing import clustered
 from perilune.plans.missions import one_mission
 from perilune.plans.silver.event_parsing import RESPONSE_ORDER, VERSION_ORDER, event_versions
 from perilune.reporting import Report, Tally, report
@@ -66,7 +67,7 @@ def load_events(responses: DataFrame, target: Table, default_mission: str = DEFA
     read = Tally(responses.where(F.col("response_status_code") == OK))
     parsed = Tally(event_versions(read.rows, default_mission))
     written = target.replace(
-        latest_versions(parsed.rows),
+        clustered(latest_versions(parsed.rows), "mission_name", utc_month("bronze_ingested_at")),
         on=["mission_name"],
         also=one_mission(target.spark, default_mission),
         skip_if_empty=True,

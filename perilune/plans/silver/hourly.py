@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from perilune.config import DEFAULT_MISSION, DEFAULT_WINDOW_HOURS
 from perilune.functions.solar import has_class
+from perilune.functions.times import utc_month
 from perilune.operators.joins import lookup_join
 from perilune.operators.ranges import covering_totals, spans_around, with_nearby_labels
 from perilune.operators.ranking import first_rows
+from perilune.operators.sizing import clustered
 from perilune.plans.missions import one_mission
 from perilune.reporting import Report, report
 from perilune.schemas import EVENTS, HOURLY, OBSERVED_AT, STATE, TRACK, VECTORS
@@ -88,7 +90,7 @@ def rebuild_hourly(
     default_mission: str = DEFAULT_MISSION,
 ) -> Report:
     """Replace the hourly rows of every mission that has vectors. The default mission is emptied if it has none."""
-    hourly = enrich_vectors(vectors, events, window_hours)
+    hourly = clustered(enrich_vectors(vectors, events, window_hours), "mission_name", utc_month(OBSERVED_AT))
     written = target.replace(hourly, on=["mission_name"], also=one_mission(target.spark, default_mission))
     return report("rebuild_hourly", join_window_hours=window_hours, rows_written=written)
 

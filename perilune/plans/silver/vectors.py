@@ -95,6 +95,12 @@ def load_vectors(responses: DataFrame, target: Table, default_mission: str = DEF
     return report("load_vectors", bronze_records_read=read.total(), silver_records_written=written)
 
 
+def not_loaded(responses: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The Bronze responses from which none of the vectors was parsed."""
+    loaded = vectors.selectExpr("source_ingestion_run_id AS ingestion_run_id", "source_response_hash AS response_hash")
+    return responses.join(loaded.distinct(), loaded.columns, "left_anti")
+
+
 def rejected_lines(responses: DataFrame) -> DataFrame:
     """The lines that `parse_vectors` drops although they are not blank, with the reason."""
     return (

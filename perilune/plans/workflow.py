@@ -1,6 +1,6 @@
 """The whole way from landed replies to the dashboard tables, as one restartable run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from perilune.plans.gold.serving import refresh_serving
 from perilune.plans.gold.timeline import rebuild_timeline
 from perilune.plans.missions import mission_or
 from perilune.plans.silver.events import load_events
-from perilune.plans.silver.hourly import rebuild_hourly
+from perilune.plans.silver.hourly import rebuild_hourly, rebuild_hourly_mission
 from perilune.plans.silver.vectors import load_vectors
 from perilune.reporting import Report, log
 from perilune.schemas import EVENTS, HOURLY, INGESTION_RUNS, RAW_EVENTS, RAW_VECTORS, TIMELINE, VECTORS
@@ -26,60 +26,88 @@ from perilune.sources.lake import Lake
 Stage = Callable[[], Report]
 
 STORED_TABLES = (RAW_VECTORS, RAW_EVENTS, VECTORS, EVENTS)
-DERIVED_TABLES = (HOURLY, TIMELINE, schemas.SERVING_TIMELINE, schemas.SERVING_EVENTS, schemas.SERVING_SUMMARY)
+DASHBOARD_TABLES = (schemas.SERVING_TIMELINE, schemas.SERVING_EVENTS, schemas.SERVING_SUMMARY)
+DERIVED_TABLES = (HOURLY, TIMELINE, *DASHBOARD_TABLES)
+
+# The stages of one step run side by side. They depend only on the steps before.
+STEPS = (
+    ("quarantine", "bronze_vectors", "bronze_events"),
+    ("audit", "silver_vectors", "silver_events"),
+    ("hourly",),
+    ("timeline",),
+    ("serving",),
+)
+STAGES = tuple(stage for step in STEPS for stage in step)
 
 
 class RunStopped(RuntimeError):
     """The run was asked to stop. Starting it again finishes the work."""
 
 
-def _steps(lake: Lake, settings: Settings, landed: DataFrame, missions: DataFrame) -> list[dict[str, Stage]]:
-    """The stages by name. Those of one step do not depend on each other, only on the steps before."""
+def _stages(lake: Lake, settings: Settings, landed: DataFrame, missions: DataFrame) -> dict[str, Stage]:
     mission, hours = settings.default_mission, settings.window_hours
 
     def audit() -> Report:
         return log_attempts(audit_attempts(landed, lambda feed: lake[feed.table].read()), lake[INGESTION_RUNS])
 
-    return [
-        {
-            "quarantine": lambda: quarantine_replies(landed, lake[schemas.REJECTED_RESPONSES]),
-            "bronze_vectors": lambda: ingest(landed, VECTOR_FEED, lake[RAW_VECTORS], missions),
-            "bronze_events": lambda: ingest(landed, EVENT_FEED, lake[RAW_EVENTS], missions),
-        },
-        {
-            "audit": audit,
-            "silver_vectors": lambda: load_vectors(lake[RAW_VECTORS].read(), lake[VECTORS], mission),
-            "silver_events": lambda: load_events(lake[RAW_EVENTS].read(), lake[EVENTS], mission),
-        },
-        {"hourly": lambda: rebuild_hourly(lake[VECTORS].read(), lake[EVENTS].read(), lake[HOURLY], hours, mission)},
-        {"timeline": lambda: rebuild_timeline(lake[HOURLY].read(), lake[TIMELINE], mission)},
-        {"serving": lambda: refresh_serving(lake[TIMELINE].read(), lake[EVENTS].read(), lake)},
-    ]
+    return {
+        "quarantine": lambda: quarantine_replies(landed, lake[schemas.REJECTED_RESPONSES]),
+        "bronze_vectors": lambda: ingest(landed, VECTOR_FEED, lake[RAW_VECTORS], missions),
+        "bronze_events": lambda: ingest(landed, EVENT_FEED, lake[RAW_EVENTS], missions),
+        "audit": audit,
+        "silver_vectors": lambda: load_vectors(lake[RAW_VECTORS].read(), lake[VECTORS], mission),
+        "silver_events": lambda: load_events(lake[RAW_EVENTS].read(), lake[EVENTS], mission),
+        "hourly": lambda: rebuild_hourly(lake[VECTORS].read(), lake[EVENTS].read(), lake[HOURLY], hours, mission),
+        "timeline": lambda: rebuild_timeline(lake[HOURLY].read(), lake[TIMELINE], mission),
+        "serving": lambda: refresh_serving(lake[TIMELINE].read(), lake[EVENTS].read(), lake),
+    }
 
 
 def run_workflow(
-    settings: Settings, landed: DataFrame, missions: DataFrame, stop_before: Callable[[str], bool] = lambda stage: False
+    spark: SparkSession,
+    settings: Settings,
+    landed: DataFrame | None = None,
+    missions: DataFrame | None = None,
+    stages: Collection[str] = STAGES,
+    stop_before: Callable[[str], bool] = lambda stage: False,
 ) -> dict[str, Report]:
     """Bring the lake up to date with the landed replies, and return each stage's figures.
 
-    A stage starts only after the steps before it have succeeded. Every stage is idempotent and its
-    writes are atomic, so a run that failed, was stopped or was killed is simply started again.
+    Replies and missions that are not given are taken from the lake's own tables of them. A stage
+    starts only after the steps before it have succeeded. Every stage is idempotent and its writes
+    are atomic, so a run that failed, was stopped or was killed is simply started again.
     `stop_before` is asked before each stage; if it says yes, the stages already started finish and
     `RunStopped` is raised. While one run is under way, a second fails with `LakeBusyError`.
     """
-    spark = landed.sparkSession
+    if unknown := set(stages) - set(STAGES):
+        raise ValueError(f"The stages are {STAGES}, got {sorted(unknown)}")
     reports: dict[str, Report] = {}
     with Lake(spark, settings.lake).exclusive() as lake:
         for spec in (RAW_VECTORS, RAW_EVENTS, INGESTION_RUNS):
             lake[spec].ensure()
-        for step in _steps(lake, settings, landed, missions):
-            started = {name: stage for name, stage in step.items() if not stop_before(name)}
-            reports |= dict(zip(started, in_parallel(spark, *started.values())))
-            if len(started) < len(step):
-                raise RunStopped(f"Stopped before {sorted(step.keys() - started.keys())}")
+        landed = lake[schemas.LANDED].read() if landed is None else landed
+        missions = lake[schemas.MISSIONS].read() if missions is None else missions
+        jobs = _stages(lake, settings, landed, missions)
+        for step in STEPS:
+            due = [name for name in step if name in stages]
+            started = [name for name in due if not stop_before(name)]
+            reports |= zip(started, in_parallel(spark, *[jobs[name] for name in started]))
+            if started != due:
+                raise RunStopped(f"Stopped before {sorted(set(due) - set(started))}")
     return reports
 
 
+def rebuild_mission(spark: SparkSession, location: str, mission: str, window_hours: int) -> dict[str, Report]:
+    """Rebuild one mission's hourly rows with a window of its own, and carry the change into Gold."""
+    with Lake(spark, location).exclusive() as lake:
+        vectors, events = lake[VECTORS].read(), lake[EVENTS].read()
+        return {
+            "hourly": rebuild_hourly_mission(vectors, events, lake[HOURLY], mission, window_hours),
+            "timeline": rebuild_timeline(lake[HOURLY].read(), lake[TIMELINE], mission),
+            "serving": refresh_serving(lake[TIMELINE].read(), events, lake),
+        }
+
+
 def count_rows_by_mission(lake: Lake, default_mission: str) -> DataFrame:
     """How many rows each mission has in each Bronze, Silver and Gold table of the workflow."""
     labelled = [
@@ -96,7 +124,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard summary after the whole workflow has run on an empty lake."""
     lake = Lake.sandbox(spark)
-    run_workflow(Settings(lake.location), *_inputs(spark, data_dir))
+    run_workflow(spark, Settings(lake.location), *_inputs(spark, data_dir))
     return lake[schemas.SERVING_SUMMARY].read()
 
 
@@ -107,8 +135,8 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         lake.copy_in(data_dir, spec)
     settings = Settings(lake.location)
     try:
-        run_workflow(settings, *_inputs(spark, data_dir), stop_before=lambda stage: stage == "silver_events")
+        run_workflow(spark, settings, *_inputs(spark, data_dir), stop_before=lambda stage: stage == "silver_events")
     except RunStopped as stop:
         log.info("%s; starting again", stop)
-    run_workflow(settings, *_inputs(spark, data_dir))
+    run_workflow(spark, settings, *_inputs(spark, data_dir))
     return count_rows_by_mission(lake, settings.default_mission)

@@ -145,6 +145,15 @@ class TableSpec:
         if self.layer not in LAYERS:
             raise ValueError(f"{self.name}: the layer must be one of {LAYERS}, got {self.layer!r}")
 
+    @property
+    def folder(self) -> str:
+        """The table's place below the root of a lake."""
+        return f"{self.layer}/{self.name}"
+
+    @property
+    def column_types(self) -> dict[str, str]:
+        return {name: COLUMNS[name][0].simpleString() for name in self.columns}
+
     @property
     def schema(self) -> T.StructType:
         schema = T.StructType()
@@ -411,3 +420,5 @@ RUN_FINDINGS = TableSpec(
     _names("ingestion_run_id source_endpoint start_logged_at end_logged_at finding"),
     nullable=_names("start_logged_at end_logged_at"),
 )
+
+TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}

@@ -4,28 +4,34 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perilune.config import TEXT_OPTIONS
 from perilune.schemas import TableSpec
 from perilune.session import prepare
+from perilune.sources.files import Files
 from perilune.sources.scratch import scratch_folder
+from perilune.sources.table import Table, scan
 
 REPLAY_BATCHES = 3
 
-# For text formats: a time without a zone is UTC.
-_READ_OPTIONS = {"timeZone": "UTC"}
 
+def table_paths(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[str]:
+    """Where a data folder keeps a table: in a Parquet file or folder named after it, or as a table of a lake."""
+    plain = f"{data_dir}/{spec.name}.parquet"
+    if Files(spark, plain).exists(plain):
+        return [plain]
+    version = Table(spark, f"{data_dir}/{spec.folder}", spec).version()
+    if not version.number:
+        raise FileNotFoundError(f"{data_dir} holds neither {spec.name}.parquet nor the table {spec.folder}")
+    return version.paths
 
-def table_path(data_dir: str, spec: TableSpec) -> str:
-    """A data folder holds each table as one Parquet file or folder that is named after it."""
-    return f"{data_dir}/{spec.name}.parquet"
 
-
-def read_files(spark: SparkSession, path: str, spec: TableSpec, file_format: str = "parquet") -> DataFrame:
-    """Read Parquet, ORC or JSON lines. Columns that older files lack are null."""
-    return prepare(spark).read.load(path, file_format, spec.schema, **_READ_OPTIONS)
+def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    return scan(spark, table_paths(spark, data_dir, spec), spec)
 
 
-def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return read_files(spark, table_path(data_dir, spec), spec)
+def read_files(spark: SparkSession, path: str, spec: TableSpec, file_format: str = "parquet") -> DataFrame:
+    """Read Parquet, ORC, JSON lines or CSV."""
+    return prepare(spark).read.load(path, file_format, spec.schema, **TEXT_OPTIONS)
 
 
 def watch_folder(
@@ -37,7 +43,7 @@ def watch_folder(
 ) -> DataFrame:
     """Stream the files that are in a folder and those that arrive there later."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return prepare(spark).readStream.load(folder, file_format, spec.schema, **_READ_OPTIONS, **limit)
+    return prepare(spark).readStream.load(folder, file_format, spec.schema, **TEXT_OPTIONS, **limit)
 
 
 def replay_table(
@@ -45,14 +51,14 @@ def replay_table(
 ) -> DataFrame:
     """Stream a stored table, or some of its columns, in a few batches, to backfill a streaming job.
 
-    A stream advances by whole files. A table with enough of them is read where it lies; one with
-    fewer is first cut into pieces, in row order.
+    A stream advances by whole files. A folder with enough of them is read where it lies; any other
+    table is first cut into pieces, in row order.
     """
-    folder = table_path(data_dir, spec)
-    rows = read_files(spark, folder, spec).select(*(columns or spec.columns))
+    paths = table_paths(spark, data_dir, spec)
+    rows = scan(spark, paths, spec).select(*(columns or spec.columns))
     files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        folder = scratch_folder(spark, spec.name)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        files = len(read_files(spark, folder, spec).inputFiles())
-    return watch_folder(spark, folder, spec, files_per_batch=math.ceil(files / batches)).select(*rows.columns)
+    if len(paths) != 1 or files < max(batches, 2):
+        paths = [scratch_folder(spark, spec.name)]
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(paths[0])
+        files = len(scan(spark, paths, spec).inputFiles())
+    return watch_folder(spark, paths[0], spec, files_per_batch=math.ceil(files / batches)).select(*rows.columns)

@@ -6,9 +6,9 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
-from perilune.schemas import TableSpec
+from perilune.schemas import TABLES, TableSpec
 from perilune.sources.files import Files, Journal
-from perilune.sources.inputs import table_path
+from perilune.sources.inputs import table_paths
 from perilune.sources.lease import LEASE_TERM, Lease
 from perilune.sources.scratch import scratch_folder
 from perilune.sources.table import Table
@@ -28,12 +28,16 @@ class Lake:
         return cls(spark, scratch_folder(spark, "lake"))
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.location}/{spec.layer}/{spec.name}", spec, self._before_publish)
+        return Table(self.spark, f"{self.location}/{spec.folder}", spec, self._before_publish)
+
+    def tables(self) -> list[Table]:
+        """The tables that have been created so far."""
+        return [table for table in map(self.__getitem__, TABLES.values()) if table.version().number]
 
     def copy_in(self, data_dir: str, spec: TableSpec) -> Table:
         """Create a table as a copy of the one in a data folder. No write ever reaches the original."""
         table = self[spec]
-        table.start_from(table_path(data_dir, spec))
+        table.start_from(*table_paths(self.spark, data_dir, spec))
         return table
 
     def checkpoint(self, stream_name: str) -> str:

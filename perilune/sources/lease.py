@@ -10,7 +10,7 @@ from py4j.protocol import Py4JError
 from perilune.reporting import log
 from perilune.sources.files import ConcurrentWriteError, Journal
 
-LEASE_TERM = timedelta(minutes=10)
+LEASE_TERM = timedelta(minutes=3)
 
 
 class LakeBusyError(ConcurrentWriteError):

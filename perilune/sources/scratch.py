@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from perilune.config import TEXT_OPTIONS
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nobody has used yet, below `spark.checkpoint.dir`."""
@@ -15,7 +17,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def write_counted(rows: DataFrame, folder: str, file_format: str = "parquet") -> int:
     """Write to a folder that must not exist yet, and return the number of rows."""
     written = Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.save(folder, file_format, "errorifexists")
+    counted = rows.observe(written, F.expr("count(*) AS rows"))
+    counted.write.save(folder, file_format, "errorifexists", **TEXT_OPTIONS)
     return written.get["rows"]
 
 

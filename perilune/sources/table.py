@@ -1,9 +1,9 @@
 """A Parquet table whose writes take effect all at once.
 
 Spark's own overwrite deletes before it has finished writing, so a stopped job can leave half a
-table. Here every write goes to a new folder, and then one small version file lists the paths that
-make up the table. Until that file exists, readers see the previous version. Data files are never
-changed or removed, so a DataFrame that was read earlier stays valid.
+table. Here every write is an ordinary `DataFrame.write` to a new folder, and then one small version
+file lists the paths that make up the table. Until that file exists, readers see the previous
+version. Data files are never changed or removed, so a DataFrame that was read earlier stays valid.
 """
 
 import copy
@@ -35,11 +35,21 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
+    """What a table consists of. `last_batches` has the `number` and `paths` of each stream's latest write."""
+
     number: int
     description: str = ""
     columns: dict[str, str] = field(default_factory=dict)
     paths: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
+    last_batches: dict[str, dict] = field(default_factory=dict)
+
+
+def scan(spark: SparkSession, paths: Sequence[str], spec: TableSpec) -> DataFrame:
+    """The rows of some Parquet files or folders, or of none. Columns that older files lack are null."""
+    if paths:
+        return prepare(spark).read.schema(spec.schema).parquet(*paths)
+    nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in spec.column_types.items()]
+    return prepare(spark).range(1).selectExpr(*nulls).limit(0)
 
 
 class Table:
@@ -69,26 +79,41 @@ class Table:
         """The rows as they are now. Later writes do not show in the result."""
         return self._scan(self.version().paths)
 
+    def as_one_path(self) -> str:
+        """One path with exactly the current rows, for readers of plain Parquet; a copy if they lie in several."""
+        paths = self.version().paths
+        if len(paths) == 1:
+            return paths[0]
+        folder = f"{self.location}/exports/{uuid.uuid4().hex}"
+        self._scan(paths).write.parquet(folder)
+        return folder
+
     def once_for(self, batch: Batch) -> "Table":
         """The same table, but taking one write for this batch: if a restart repeats it, it is skipped."""
         table = copy.copy(self)
         table._batch = batch
         return table
 
+    def written_for(self, batch: Batch) -> DataFrame:
+        """The rows that a stream's latest batch wrote through `once_for`, in this run or before a restart."""
+        last = self.version().last_batches.get(batch.stream, {})
+        if last.get("number") != batch.number:
+            raise ValueError(f"{batch} is not its stream's latest write to {self.location}")
+        return self._scan(last["paths"])
+
     def ensure(self) -> None:
         """Create the table if it is missing, and add the columns that an older layout lacks."""
         base = self.version()
-        if base.columns != self._column_types():
+        if base.columns != self.spec.column_types:
             self._publish(base, base.paths)
 
-    def start_from(self, path: str) -> None:
-        """Create the table as a copy of a Parquet file or folder, sharing its files where possible."""
-        path = Files(self.spark, path).qualify(path)
-        if any("=" in posixpath.basename(child) for child in self._files_of(path)):
+    def start_from(self, *paths: str) -> None:
+        """Create the table as a copy of Parquet files or folders, sharing the files where possible."""
+        shared = [Files(self.spark, path).qualify(path) for path in paths]
+        if any("=" in posixpath.basename(child) for path in shared for child in self._files_of(path)):
             # The values of partition columns are in the folder names, not in the files.
-            self._publish(Version(0), self._write(self._scan([path]))[0])
-        else:
-            self._publish(Version(0), [path])
+            shared, _ = self._write(self._scan(shared))
+        self._publish(Version(0), shared)
 
     def append(self, rows: DataFrame) -> int:
         return self._change(rows, lambda stored, added: stored)
@@ -106,7 +131,8 @@ class Table:
         """Store the rows in place of all stored rows that agree with one of them in `on`.
 
         Stored rows that agree with a row of `also` go as well, unless there are no new rows and
-        `skip_if_empty` is set. Only files that hold an outgoing row are rewritten.
+        `skip_if_empty` is set. Only files that hold an outgoing row are rewritten, so pass rows that
+        are `clustered` by their key.
         """
         key = F.struct(*on).alias("_key")
 
@@ -125,8 +151,9 @@ class Table:
 
         They belong to earlier versions, or to writes that were stopped or are still running.
         """
-        used = set(self.version().paths)
-        partly_used = {posixpath.dirname(path) for path in used}
+        version = self.version()
+        used = set(version.paths).union(*[batch["paths"] for batch in version.last_batches.values()])
+        partly_used = {posixpath.dirname(path) for path in used} - used
         data = f"{self.location}/data"
         candidates = []
         for folder in self._files.children(data) if self._files.exists(data) else []:
@@ -134,11 +161,12 @@ class Table:
         return [path for path in candidates if path not in used]
 
     def _change(self, rows: DataFrame, survivors: Callable[[list[str], list[str]], list[str]]) -> int:
-        base = self.version()
-        if self._batch and base.last_batches.get(self._batch.stream, -1) >= self._batch.number:
+        base, batch = self.version(), self._batch
+        if batch and base.last_batches.get(batch.stream, {}).get("number", -1) >= batch.number:
             return 0
         added, count = self._write(conform(rows, self.spec))
-        self._publish(base, survivors(base.paths, added) + added)
+        progress = {batch.stream: {"number": batch.number, "paths": added}} if batch else {}
+        self._publish(base, survivors(base.paths, added) + added, progress)
         return count
 
     def _without(self, paths: list[str], key: Column, outgoing: DataFrame) -> list[str]:
@@ -146,6 +174,15 @@ class Table:
         if not fits_broadcast(outgoing):
             # Written out, the keys have their true size, which is often far below the estimate.
             outgoing, _ = materialise(outgoing, "outgoing-keys")
+        # Rewriting a small table whole is quicker than looking for its affected files.
+        kept, mixed = ([], paths) if fits_broadcast(self._scan(paths)) else self._sort_files(paths, key, outgoing)
+        if not mixed:
+            return kept
+        staying = lookup_join(self._scan(mixed).select("*", key), outgoing, ["_key"], "left_anti")
+        return kept + self._write(staying.select(*self.spec.columns))[0]
+
+    def _sort_files(self, paths: list[str], key: Column, outgoing: DataFrame) -> tuple[list[str], list[str]]:
+        """The paths without an outgoing row, and the files that hold both outgoing and other rows."""
         stored_keys = self._scan(paths).select(key, "_metadata.file_name")
         files_hit = (
             lookup_join(stored_keys, outgoing.withColumn("hit", F.lit(True)), ["_key"], "left")
@@ -153,6 +190,7 @@ class Table:
             .agg(F.expr("count(hit) AS hits"), F.expr("count(hit) < count(*) AS has_survivors"))
             .where("hits > 0")
         )
+        # One row per affected file, which is less than the listing that Spark holds for the scan.
         has_survivors = {unquote(file.file_name): file.has_survivors for file in files_hit.collect()}
 
         kept, mixed = [], []
@@ -161,16 +199,10 @@ class Table:
             untouched = [file for file in files if posixpath.basename(file) not in has_survivors]
             kept += [path] if len(untouched) == len(files) else untouched
             mixed += [file for file in files if has_survivors.get(posixpath.basename(file))]
-        if mixed:
-            staying = lookup_join(self._scan(mixed).select("*", key), outgoing, ["_key"], "left_anti")
-            kept += self._write(staying.select(*self.spec.columns))[0]
-        return kept
+        return kept, mixed
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(self.spec.schema).parquet(*paths)
-        nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self._column_types().items()]
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+        return scan(self.spark, paths, self.spec)
 
     def _files_of(self, path: str) -> list[str]:
         # Shared files may lie on another file system than the table.
@@ -181,8 +213,8 @@ class Table:
         count = write_counted(rows, folder)
         return [folder] if count else [], count
 
-    def _publish(self, base: Version, paths: list[str]) -> None:
-        columns = self._column_types()
+    def _publish(self, base: Version, paths: list[str], progress: dict[str, dict] | None = None) -> None:
+        columns = self.spec.column_types
         lost = [name for name, sql_type in base.columns.items() if columns.get(name) != sql_type]
         if lost:
             raise ValueError(f"{self.location} has columns that {self.spec.name} would drop or retype: {lost}")
@@ -192,9 +224,6 @@ class Table:
             "description": self.spec.description,
             "columns": columns,
             "paths": paths,
-            "last_batches": base.last_batches | dict([self._batch] if self._batch else []),
+            "last_batches": base.last_batches | (progress or {}),
         }
         self._versions.add(base.number + 1, entry)
-
-    def _column_types(self) -> dict[str, str]:
-        return {column.name: column.dataType.simpleString() for column in self.spec.schema}

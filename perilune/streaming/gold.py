@@ -1,4 +1,4 @@
-"""Keeping Silver, the timeline and the dashboard summary current as both Bronze feeds arrive."""
+"""Keeping Silver and Gold current as responses arrive, by recomputing only the days that they bear on."""
 
 from collections.abc import Collection
 from datetime import timedelta
@@ -9,27 +9,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perilune.config import DEFAULT_MISSION, DEFAULT_WINDOW_HOURS
 from perilune.functions.times import DAY, dates_within, micros, time_cell, utc_date
-from perilune.plans.gold.serving import activity_summary, timeline_facts
+from perilune.operators.joins import lookup_join
+from perilune.operators.sizing import clustered
+from perilune.plans.gold.serving import activity_summary, event_details, timeline_facts
 from perilune.plans.gold.timeline import build_timeline, first_observation
 from perilune.plans.silver.event_parsing import event_versions
 from perilune.plans.silver.events import event_key, news_among
 from perilune.plans.silver.hourly import enrich_vectors, window_reach
-from perilune.plans.silver.vectors import parse_vectors
+from perilune.plans.silver.vectors import not_loaded, parse_vectors
 from perilune.schemas import (
     EVENTS,
+    HOURLY,
     OBSERVED_AT,
     RAW_EVENTS,
     RAW_VECTORS,
+    SERVING_EVENTS,
     SERVING_SUMMARY,
+    SERVING_TIMELINE,
     STALE_DAYS,
     TIMELINE,
     VECTORS,
+    TableSpec,
 )
 from perilune.session import in_parallel
 from perilune.sources.inputs import replay_table
 from perilune.sources.lake import Lake
+from perilune.sources.scratch import materialise
 from perilune.sources.table import Batch
-from perilune.streaming.batches import cached, for_each_batch
+from perilune.streaming.batches import for_each_batch
+from perilune.streaming.layers import store_in_bronze
 
 
 def start_gold_refresh(
@@ -40,25 +48,16 @@ def start_gold_refresh(
     default_mission: str = DEFAULT_MISSION,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load each batch of either feed into Silver, and recompute the Gold days that it bears on.
+    """Keep both Silver tables, the timeline and the summary current from two streams of Bronze responses.
 
-    Both feeds run through one query, so there is one writer and one checkpoint. The days are written
-    down before Silver changes, because afterwards nothing tells where a revised event used to be.
+    Both feeds run through one query, so there is one writer and one checkpoint.
     """
-    reach = window_reach(window_hours)
 
     def store(responses: DataFrame, batch: Batch) -> None:
-        vectors, events, stale = [lake[spec].once_for(batch) for spec in (VECTORS, EVENTS, STALE_DAYS)]
-        parsed = parse_vectors(responses.where("has_vectors"), default_mission)
+        vectors = parse_vectors(responses.where("has_vectors"), default_mission)
         versions = event_versions(responses.where("NOT has_vectors"), default_mission)
-        with cached(parsed) as new_vectors, cached(news_among(versions, events.read())) as news:
-            days = _days_of_vectors(new_vectors, vectors.read()).union(_days_of_events(news, events.read(), reach))
-            stale.overwrite(days.distinct())
-            in_parallel(lake.spark, lambda: vectors.append(new_vectors), lambda: events.replace(news, [event_key()]))
-        # One number per calendar day, however many rows the batch has.
-        stale_days = {day for (day,) in stale.read().select(F.unix_date("observation_date")).collect()}
-        if stale_days:
-            recompute_days(lake, stale_days, window_hours)
+        days = store_in_silver(vectors, versions, lake, batch, window_hours)
+        recompute_days(days, (TIMELINE, SERVING_SUMMARY), lake, batch, window_hours)
 
     feeds = vector_responses.withColumn("has_vectors", F.lit(True)).unionByName(
         event_responses.withColumn("has_vectors", F.lit(False)), allowMissingColumns=True
@@ -66,29 +65,91 @@ def start_gold_refresh(
     return for_each_batch(feeds, lake.checkpoint("gold_refresh"), store, every)
 
 
-def recompute_days(lake: Lake, days: Collection[int], window_hours: int) -> None:
-    """Rebuild the timeline and summary rows of all missions for the given days, counted from the epoch."""
+def start_lake_refresh(
+    landed: DataFrame,
+    lake: Lake,
+    window_hours: int = DEFAULT_WINDOW_HOURS,
+    default_mission: str = DEFAULT_MISSION,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Carry landed replies through all nine tables of the workflow, parsing each body only once.
+
+    Where the workflow reloads all of Bronze and rebuilds all of Gold, this does the same for what is new.
+    """
+
+    def store(replies: DataFrame, batch: Batch) -> None:
+        store_in_bronze(replies, lake, batch)
+        # A workflow run between a stop and the restart may already have loaded this batch's responses.
+        unloaded = not_loaded(lake[RAW_VECTORS].written_for(batch), lake[VECTORS].read())
+        versions = event_versions(lake[RAW_EVENTS].written_for(batch), default_mission)
+        days = store_in_silver(parse_vectors(unloaded, default_mission), versions, lake, batch, window_hours)
+        recompute_days(days, (HOURLY, TIMELINE, SERVING_TIMELINE, SERVING_SUMMARY), lake, batch, window_hours)
+        changed = _same_events(lake[EVENTS].read(), lake[EVENTS].written_for(batch))
+        lake[SERVING_EVENTS].replace(event_details(changed), on=[event_key()])
+
+    return for_each_batch(landed, lake.checkpoint("lake_refresh"), store, every)
+
+
+def store_in_silver(vectors: DataFrame, versions: DataFrame, lake: Lake, batch: Batch, window_hours: int) -> set[int]:
+    """Append a batch's vectors, upsert its event versions, and return the days that this makes stale.
+
+    The days are written down before the events change, because afterwards nothing tells where a
+    revised event used to be. They are counted from the epoch.
+    """
+    vector_table, event_table, stale = [lake[spec].once_for(batch) for spec in (VECTORS, EVENTS, STALE_DAYS)]
+    stored_events = event_table.read()
+    _, (news, _) = in_parallel(
+        lake.spark,
+        lambda: vector_table.append(vectors),
+        lambda: materialise(news_among(versions, stored_events), "event-news"),
+    )
+    of_vectors = _days_of_vectors(vector_table.written_for(batch), lake[TIMELINE].read())
+    stale.overwrite(of_vectors.union(_days_of_events(news, stored_events, window_reach(window_hours))).distinct())
+    # One number per calendar day, however many rows the batch has.
+    days = stale.read().select(F.unix_date("observation_date"))
+    _, numbers = in_parallel(lake.spark, lambda: event_table.replace(news, on=[event_key()]), days.collect)
+    return {number for (number,) in numbers}
+
+
+def recompute_days(
+    days: Collection[int], stored: Collection[TableSpec], lake: Lake, batch: Batch, window_hours: int
+) -> None:
+    """Derive the given days of all missions from Silver, and replace them in the tables named by `stored`."""
+    if not days:
+        return
     margin = -(-window_reach(window_hours) // DAY)
     event_days = {day + shift for day in days for shift in range(-margin, margin + 1)}
-    vectors, events = lake[VECTORS].read(), lake[EVENTS].read()
-    hourly = enrich_vectors(_on(days, vectors, OBSERVED_AT), _on(event_days, events, "event_time"), window_hours)
+    vectors, events = lake[VECTORS].read(), _on(event_days, lake[EVENTS].read(), "event_time")
+
+    def kept(rows: DataFrame, spec: TableSpec) -> DataFrame:
+        if spec not in stored:
+            return rows
+        day = "observation_date" if "observation_date" in spec.columns else utc_date(OBSERVED_AT)
+        lake[spec].once_for(batch).replace(rows, on=[day])
+        return lake[spec].written_for(batch)
 
-    timeline = lake[TIMELINE]
-    timeline.replace(build_timeline(hourly, first_observation(vectors)), on=[utc_date(OBSERVED_AT)])
-    facts = timeline_facts(_on(days, timeline.read(), OBSERVED_AT))
-    lake[SERVING_SUMMARY].replace(activity_summary(facts), on=["observation_date"])
+    enriched = enrich_vectors(_on(days, vectors, OBSERVED_AT), events, window_hours)
+    hourly = kept(clustered(enriched, utc_date(OBSERVED_AT)), HOURLY)
+    timeline = kept(build_timeline(hourly, first_observation(vectors)), TIMELINE)
+    facts = kept(timeline_facts(timeline), SERVING_TIMELINE)
+    kept(activity_summary(facts), SERVING_SUMMARY)
 
 
-def _days_of_vectors(new: DataFrame, stored: DataFrame) -> DataFrame:
+def _days_of_vectors(new: DataFrame, timeline: DataFrame) -> DataFrame:
     """The days of new vectors; all days if one of them moves the start of the mission clock."""
-    outdated = stored.where(first_observation(new) < first_observation(stored))
-    return new.unionByName(outdated).select(utc_date(OBSERVED_AT).alias("observation_date"))
+    outdated = timeline.where(first_observation(new) < first_observation(timeline))
+    times = new.select(OBSERVED_AT).union(outdated.select(OBSERVED_AT))
+    return times.select(utc_date(OBSERVED_AT).alias("observation_date"))
 
 
 def _days_of_events(news: DataFrame, stored: DataFrame, reach: timedelta) -> DataFrame:
     """The days within reach of new event versions and of the versions that they replace."""
-    replaced = stored.select("event_time", event_key()).join(news.select(event_key()), "event_key", "left_semi")
-    return news.select("event_time").union(replaced.select("event_time")).select(dates_within("event_time", reach))
+    times = news.select("event_time").union(_same_events(stored, news).select("event_time"))
+    return times.select(dates_within("event_time", reach))
+
+
+def _same_events(stored: DataFrame, others: DataFrame) -> DataFrame:
+    return lookup_join(stored.select("*", event_key()), others.select(event_key()), ["event_key"], "left_semi")
 
 
 def _on(days: Collection[int], rows: DataFrame, time: str) -> DataFrame:

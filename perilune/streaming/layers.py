@@ -12,7 +12,7 @@ from perilune.plans.bronze.landing import quarantine_replies
 from perilune.plans.silver.event_parsing import event_versions
 from perilune.plans.silver.events import in_brief, upsert_events
 from perilune.plans.silver.vectors import parse_vectors
-from perilune.schemas import EVENTS, LANDED, RAW_EVENTS, RAW_VECTORS, REJECTED_RESPONSES, VECTORS
+from perilune.schemas import EVENTS, LANDED, MISSIONS, RAW_EVENTS, RAW_VECTORS, REJECTED_RESPONSES, VECTORS
 from perilune.session import in_parallel
 from perilune.sources.inputs import read_table, replay_table
 from perilune.sources.lake import Lake
@@ -20,14 +20,18 @@ from perilune.sources.table import Batch
 from perilune.streaming.batches import for_each_batch
 
 
-def start_bronze_ingest(
-    landed: DataFrame, lake: Lake, missions: DataFrame | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Store arriving replies in Bronze or in quarantine. Bronze itself tells which bodies were seen before."""
+def store_in_bronze(replies: DataFrame, lake: Lake, batch: Batch) -> None:
+    """Store a batch of replies in Bronze or in quarantine. Bronze itself tells which bodies were seen before."""
+    missions = lake[MISSIONS].read()
+    appends = [partial(append_new_replies, replies, feed, lake[feed.table].once_for(batch), missions) for feed in FEEDS]
+    in_parallel(lake.spark, *appends, partial(quarantine_replies, replies, lake[REJECTED_RESPONSES]))
+
+
+def start_bronze_ingest(landed: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Store each arriving body once per endpoint, however much later it is repeated."""
 
     def store(replies: DataFrame, batch: Batch) -> None:
-        appends = [partial(append_new_replies, replies, feed, lake[feed.table], missions) for feed in FEEDS]
-        in_parallel(lake.spark, *appends, partial(quarantine_replies, replies, lake[REJECTED_RESPONSES]))
+        store_in_bronze(replies, lake, batch)
 
     return for_each_batch(landed, lake.checkpoint("bronze_ingest"), store, every)
 
