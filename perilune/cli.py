@@ -18,6 +18,7 @@ from perilune.schemas import LANDED, MISSIONS, RAW_EVENTS, RAW_VECTORS, SOURCE_E
 from perilune.session import build_session
 from perilune.sources.catalog import create_views, publish
 from perilune.sources.files import ConcurrentWriteError
+from perilune.sources.formats import READ_OPTIONS
 from perilune.sources.inputs import read_files, read_table, watch_folder
 from perilune.sources.lake import Lake
 from perilune.sources.scratch import write_counted
@@ -35,7 +36,7 @@ OPTIONS = {
     "--lake": {"required": True, "help": "folder of the lake"},
     "--data": {"required": True, "help": "a lake, or a folder with one NAME.parquet per table"},
     "--landed": {"help": "file or folder of replies from the fetcher"},
-    "--format": {"default": "parquet", "choices": ["parquet", "orc", "json", "csv"], "help": "format of the files"},
+    "--format": {"default": "parquet", "choices": READ_OPTIONS, "help": "format of the files"},
     "--default-mission": {"default": DEFAULT_MISSION, "help": "mission of replies that name none"},
     "--window-hours": {"type": int, "default": DEFAULT_WINDOW_HOURS, "help": "how far a nearby event may be"},
     "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES, "help": "run only these stages"},
@@ -78,6 +79,13 @@ def load(spark: SparkSession, args: Arguments) -> Report:
         return {"rows_written": lake[spec].overwrite(read_files(spark, args.path, spec, args.format))}
 
 
+def rewrite(spark: SparkSession, args: Arguments) -> Report:
+    """Write a table anew, which merges the small files that many appends have left."""
+    with Lake(spark, args.lake).exclusive() as lake:
+        table = lake[TABLES[args.table]]
+        return {"rows_written": table.overwrite(table.read())}
+
+
 def repair(spark: SparkSession, args: Arguments) -> Report:
     """Upgrade the older Bronze layout, redact stored access keys, or compact repeated responses."""
     job, specs = REPAIRS[args.repair]
@@ -133,6 +141,7 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], Report | None], tuple[str, ..
     follow: ("path", *_WORKFLOW, "--every", "--files-per-batch"),
     rebuild: ("mission", "--lake", "--window-hours"),
     load: ("table", "path", "--lake", "--format"),
+    rewrite: ("table", "--lake"),
     repair: ("repair", "--lake"),
     manifest: ("path", "--data"),
     query: ("name", "--data", *_RESULT),

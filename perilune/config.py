@@ -22,9 +22,6 @@ RUN_STATUSES = ("started", *FINAL_STATUSES)
 SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1_000
 
-# For JSON lines and CSV: a time without a zone is UTC, and CSV has a header and doubles its quotes.
-TEXT_OPTIONS = {"timeZone": "UTC", "header": "true", "enforceSchema": "false", "escape": '"'}
-
 
 @dataclass(frozen=True)
 class Settings:

@@ -29,6 +29,11 @@ def json_document(text: Column | str) -> Column:
     return F.get(F.transform(F.array(marked), first_if_marked), 0)
 
 
+def is_json_array(text: Column) -> Column:
+    """Whether the text is exactly one JSON array, found without taking the array apart."""
+    return F.ltrim(text, F.lit(" \t\n\r")).startswith("[") & json_document(text).isNotNull()
+
+
 def json_objects(value: Column | str) -> Column:
     """An array's elements as maps, with null for those that are not objects; null for a non-array."""
     return F.try_variant_get(value, "$", _OBJECTS)

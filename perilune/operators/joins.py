@@ -1,4 +1,4 @@
-"""Joining many facts to one row per key when a single key may hold a large share of the facts."""
+"""Joins for uneven sides: a key that holds a large share of the rows, or a small batch against a large table."""
 
 from collections.abc import Sequence
 
@@ -29,3 +29,19 @@ def lookup_join(
     salted_facts = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     salted_lookup = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return salted_facts.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Prepare a table for a join with a batch: if only the batch is small, drop the rows that it cannot match.
+
+    They are dropped while the table is scanned, so the join shuffles about as much as the batch holds.
+    """
+    keys = batch.select(*on).distinct()
+    if fits_broadcast(stored) or not fits_broadcast(keys):
+        return stored
+    return stored.join(F.broadcast(keys), list(on), "left_semi").select(*stored.columns)
+
+
+def unseen(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key is not stored yet. Appending these is what makes a rerun harmless."""
+    return batch.join(narrowed_to(stored.select(*on), batch, on).distinct(), list(on), "left_anti")

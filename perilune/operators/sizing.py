@@ -1,29 +1,28 @@
 """Sizing broadcasts, tasks and files. Sizes come from plan statistics, so asking for one runs nothing."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
 
     Spark sizes scan tasks by compressed bytes, so a few megabytes of response bodies would be parsed
-    by one core. An input that fills the cores by itself is not shuffled.
+    by one core. An input whose files fill the cores by themselves is not shuffled.
     """
+    if rows.isStreaming:
+        return rows
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * estimated_bytes(rows) >= cores * spark._jconf.filesOpenCostInBytes():
-        return rows
-    return rows.repartition(cores)
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scanned = sum(_bytes(sources.apply(place)) for place in range(sources.size()))
+    return rows.repartition(cores) if 2 * scanned < cores * spark._jconf.filesOpenCostInBytes() else rows
 
 
 def clustered(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -32,3 +31,7 @@ def clustered(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Adaptive execution splits a key that is too large for one file and merges those that are too small.
     """
     return rows.withColumn("_cluster", F.hash(*keys)).hint("rebalance", "_cluster").drop("_cluster")
+
+
+def _bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

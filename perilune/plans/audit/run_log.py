@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from perilune.config import FINAL_STATUSES, RUN_STATUSES
 from perilune.functions.http import OK, status_code
 from perilune.functions.times import SECOND, time_between, utc_date
+from perilune.operators.joins import unseen
 from perilune.operators.quantiles import exact_quantiles
 from perilune.plans.bronze.ingest import FEEDS, Feed, first_deliveries, hashed_replies
 from perilune.reporting import Report, report
@@ -55,8 +56,7 @@ def audit_attempts(landed: DataFrame, written_by: Callable[[Feed], DataFrame]) -
 
 def log_attempts(attempts: DataFrame, target: Table) -> Report:
     """Append the attempts that the log does not hold with the same status. It refuses unknown statuses."""
-    identity = [*ATTEMPT, "status"]
-    unlogged = attempts.join(target.read().select(*identity).distinct(), identity, "left_anti")
+    unlogged = unseen(attempts, target.read(), [*ATTEMPT, "status"])
     return report("log_attempts", rows_written=target.append(unlogged))
 
 

@@ -9,7 +9,7 @@ from perilune.config import EVENT_TYPES, VECTOR_ENDPOINT
 from perilune.functions.http import content_hash, status_code
 from perilune.functions.json_values import json_document, spaced_json
 from perilune.functions.times import utc_date
-from perilune.operators.joins import lookup_join
+from perilune.operators.joins import lookup_join, unseen
 from perilune.operators.ranking import earliest_per_key, first_rows
 from perilune.plans.bronze.landing import quarantine_replies, screen
 from perilune.reporting import Report, report
@@ -49,8 +49,7 @@ def hashed_replies(landed: DataFrame, feed: Feed) -> DataFrame:
 
 def first_deliveries(replies: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
     """Of the hashed replies whose content is not stored yet, the one that was fetched first."""
-    firsts = earliest_per_key(replies, feed.identity, ["ingested_at", "landing_id"])
-    return firsts.join(stored.select(*feed.identity).distinct(), list(feed.identity), "left_anti")
+    return unseen(earliest_per_key(replies, feed.identity, ["ingested_at", "landing_id"]), stored, feed.identity)
 
 
 def as_bronze(replies: DataFrame, feed: Feed, missions: DataFrame) -> DataFrame:

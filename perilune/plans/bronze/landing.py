@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from perilune.config import ENDPOINTS, EVENT_TYPES, QUANTILE_ACCURACY, SKETCH_BITS
 from perilune.functions.http import OK, status_code
 from perilune.functions.times import HOUR, time_cell, utc_month
+from perilune.operators.joins import unseen
 from perilune.operators.series import running
 from perilune.reporting import Report, report
 from perilune.schemas import ACCEPTED, LANDED, REJECTED_RESPONSES, SOURCE_ENDPOINTS
@@ -54,7 +55,7 @@ def sort_replies(landed: DataFrame, endpoints: DataFrame, accepted: Table, rejec
 
 
 def _append_unseen(replies: DataFrame, target: Table) -> int:
-    return target.append(replies.join(target.read().select("landing_id"), "landing_id", "left_anti"))
+    return target.append(unseen(replies, target.read(), ["landing_id"]))
 
 
 def statuses_by_run(landed: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:

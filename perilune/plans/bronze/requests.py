@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from perilune.config import DEFAULT_MISSION, VECTOR_ENDPOINT
 from perilune.functions.http import OK
-from perilune.functions.json_values import json_document, json_objects, spaced_json
+from perilune.functions.json_values import is_json_array, spaced_json
+from perilune.operators.sizing import spread_if_small
 from perilune.plans.missions import mission_or
 from perilune.plans.silver.vectors import offers_vectors
 from perilune.plans.tracks.completeness import observed_hours
@@ -111,10 +112,10 @@ def find_backlog(
             usable.alias("usable"),
         )
 
-    is_array = json_objects(json_document("response_body")).isNotNull()
+    is_array = is_json_array(F.col("response_body"))
     tried = (
         attempts(raw_vectors, offers_vectors())
-        .union(attempts(raw_events, (F.col("response_status_code") == OK) & is_array))
+        .union(attempts(spread_if_small(raw_events), (F.col("response_status_code") == OK) & is_array))
         .groupBy("mission_name", "source_endpoint")
         .agg(F.count("*").alias("attempts"), F.max("attempt").alias("last"), F.max("usable").alias("usable"))
     )

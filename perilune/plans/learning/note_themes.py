@@ -3,18 +3,24 @@
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perilune.operators.sizing import spread_if_small
+from perilune.reporting import report
 from perilune.schemas import EVENTS
 from perilune.sources.inputs import read_table
 from perilune.sources.scratch import materialise
 
-THEMES = 6
+MAX_THEMES = 16
+# Clusters whose centers have at least this cosine are one theme.
+SAME_THEME_SIMILARITY = 0.35
+# A word tells of a theme if the theme holds more than this share of the word's weight.
+TELLING_SHARE = 0.6
 VOCABULARY_SIZE = 5_000
 MIN_NOTES_PER_WORD = 2
 LABEL_WORDS = 5
@@ -23,26 +29,30 @@ _TAGGED = ("mission_name", "event_type", "event_id", "event_time", "version_id",
 
 
 class Themes(NamedTuple):
-    """A model that turns `words` into a `prediction`, and each theme's most telling words."""
+    """A model that turns `words` into a cluster, the theme of each cluster, and each theme's most telling words."""
 
     model: PipelineModel
-    vocabulary: list[str]
+    theme_of_cluster: list[int]
     labels: list[str]
 
 
 def note_words(note: Column | str) -> Column:
     """The sorted set of a note's words of three or more letters, in lower case and without stop words."""
     words = F.regexp_extract_all(F.lower(note), F.lit(r"\p{L}[\p{L}\p{M}]{2,}"), 0)
-    return F.sort_array(F.array_except(words, _word_list(StopWordsRemover.loadDefaultStopWords("english"))))
+    # As one text, the list reaches the JVM in one call instead of one per word.
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    return F.sort_array(F.array_except(words, stop_words))
 
 
-def learn_themes(events: DataFrame, themes: int = THEMES, seed: int = 1) -> Themes | None:
+def learn_themes(events: DataFrame, max_themes: int = MAX_THEMES, seed: int = 1) -> Themes | None:
     """Cluster the notes by their words, rare words weighing more. None if no word recurs.
 
-    Notes with the same words count once, so that boilerplate and copies do not become themes by sheer number.
+    K-means is asked for more clusters than there are likely to be themes, and similar clusters are
+    then merged, so the notes decide the number. Notes with the same words count once, which keeps
+    boilerplate and copies from becoming themes by sheer number.
     """
-    worded = events.where("note <> ''").select(note_words("note").alias("words")).distinct()
-    notes, note_count = materialise(worded, "notes")
+    worded = spread_if_small(events.where("note <> ''")).select(note_words("note").alias("words"))
+    notes, note_count = materialise(worded.distinct(), "notes")
     frequent = (
         notes.select(F.explode("words").alias("word"))
         .groupBy("word")
@@ -56,36 +66,56 @@ def learn_themes(events: DataFrame, themes: int = THEMES, seed: int = 1) -> Them
 
     vocabulary = [word for word, _ in frequent]
     rarity = np.log1p(note_count / np.array([count for _, count in frequent]))
-    steps = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
-        ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=themes, seed=seed, tol=1e-2),
-    ]
-    model = Pipeline(stages=steps).fit(notes.where(F.arrays_overlap("words", _word_list(vocabulary))))
-
-    centers = np.array(model.stages[-1].clusterCenters())
-    # A word tells of a theme if it is strong there and weak in the others.
-    telling = centers**2 / np.maximum(centers.sum(axis=0), 1e-12)
+    points = _weighing(vocabulary, rarity).transform(notes).where(_has_weight())
+    clustering = KMeans(k=max_themes, seed=seed, tol=1e-2, maxIter=8).fit(points)
+
+    theme_of_cluster, centers = _merge_similar(np.array(clustering.clusterCenters()))
+    shares = centers / np.maximum(centers.sum(axis=0), np.finfo(float).tiny)
+    telling = np.where(shares > TELLING_SHARE, centers * shares, 0)
     labels = [", ".join(vocabulary[i] for i in np.argsort(-row)[:LABEL_WORDS] if row[i] > 0) for row in telling]
-    return Themes(model, vocabulary, labels)
+    report("learn_themes", distinct_notes=note_count, words=len(vocabulary), themes=labels)
+    model = PipelineModel([_weighing(vocabulary, rarity * telling.any(axis=0)), clustering])
+    return Themes(model, theme_of_cluster.tolist(), labels)
 
 
 def tag_events(events: DataFrame, themes: Themes | None) -> DataFrame:
-    """Add `theme_id` and `theme_words`. Both are null for an event whose note has no known word."""
+    """Add `theme_id` and `theme_words`. Both are null for an event whose note has no word that tells of a theme."""
     if themes is None:
         return events.selectExpr("*", "int(NULL) AS theme_id", "string(NULL) AS theme_words")
-    theme_id = F.when(F.arrays_overlap("words", _word_list(themes.vocabulary)), F.col("prediction"))
+    worded = spread_if_small(events).withColumn("words", note_words(F.coalesce("note", F.lit(""))))
+    theme_id = F.when(_has_weight(), F.get(F.lit(themes.theme_of_cluster), "prediction"))
     return (
-        themes.model.transform(events.withColumn("words", note_words(F.coalesce("note", F.lit("")))))
+        themes.model.transform(worded)
         .select(*events.columns, theme_id.alias("theme_id"))
         .withColumn("theme_words", F.get(F.lit(themes.labels), "theme_id"))
     )
 
 
-def _word_list(words: list[str]) -> Column:
-    """An array of words that reaches the JVM as one literal instead of one per word."""
-    return F.split(F.lit(" ".join(words)), " ")
+def _weighing(vocabulary: list[str], weights: np.ndarray) -> PipelineModel:
+    return PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
+            ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+        ]
+    )
+
+
+def _has_weight() -> Column:
+    return F.array_max(F.unwrap_udt("features")["values"]) > 0
+
+
+def _merge_similar(clusters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the closest two groups of centers while they are similar; return each center's group, and the groups."""
+    group_of = np.arange(len(clusters))
+    while True:
+        groups = np.array([clusters[group_of == group].sum(axis=0) for group in range(group_of.max() + 1)])
+        groups /= np.linalg.norm(groups, axis=1, keepdims=True)
+        similarity = np.triu(groups @ groups.T, 1)
+        kept, merged = np.unravel_index(similarity.argmax(), similarity.shape)
+        if similarity[kept, merged] < SAME_THEME_SIMILARITY:
+            return group_of, groups
+        _, group_of = np.unique(np.where(group_of == merged, kept, group_of), return_inverse=True)
 
 
 def event_note_themes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from perilune.config import DEFAULT_MISSION
 from perilune.functions.http import OK
 from perilune.functions.times import utc_month, utc_text
+from perilune.operators.joins import narrowed_to
 from perilune.operators.ranking import first_rows, latest_per_key
 from perilune.operators.sizing import clustered
 from perilune.plans.missions import one_mission
@@ -54,7 +55,8 @@ def merged_events(stored: DataFrame, versions: DataFrame) -> DataFrame:
 def compare_with_stored(keyed: DataFrame, stored: DataFrame) -> DataFrame:
     """The `merge_action` that one row per `event_key` means for a table, of which only key columns are read."""
     fetch = F.struct(*RESPONSE_ORDER)
-    newest = stored.groupBy(event_key()).agg(F.max(fetch).alias("newest"))
+    rivals = narrowed_to(stored.select(event_key(), *RESPONSE_ORDER), keyed, ["event_key"])
+    newest = rivals.groupBy("event_key").agg(F.max(fetch).alias("newest"))
     action = F.when(F.isnull("newest"), "inserted").when(fetch > F.col("newest"), "updated").otherwise("kept")
     return keyed.join(newest, "event_key", "left").select(*EVENTS.columns, action.alias("merge_action"))
 

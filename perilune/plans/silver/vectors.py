@@ -15,6 +15,7 @@ from perilune.functions.vector_text import (
     read_calendar_time,
     response_text,
 )
+from perilune.operators.joins import unseen
 from perilune.operators.ranking import first_rows, latest_per_key
 from perilune.operators.sizing import spread_if_small
 from perilune.plans.missions import mission_or
@@ -98,7 +99,7 @@ def load_vectors(responses: DataFrame, target: Table, default_mission: str = DEF
 def not_loaded(responses: DataFrame, vectors: DataFrame) -> DataFrame:
     """The Bronze responses from which none of the vectors was parsed."""
     loaded = vectors.selectExpr("source_ingestion_run_id AS ingestion_run_id", "source_response_hash AS response_hash")
-    return responses.join(loaded.distinct(), loaded.columns, "left_anti")
+    return unseen(responses, loaded, loaded.columns)
 
 
 def rejected_lines(responses: DataFrame) -> DataFrame:

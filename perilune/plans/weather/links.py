@@ -8,6 +8,7 @@ from perilune.functions.solar import has_class
 from perilune.functions.times import SECOND, whole_units_between
 from perilune.operators.graphs import TASK_EDGES, connected_components, shortest_hops
 from perilune.operators.joins import lookup_join
+from perilune.operators.sizing import spread_if_small
 from perilune.schemas import EVENTS
 from perilune.sources.inputs import read_table
 
@@ -21,7 +22,7 @@ def link_edges(events: DataFrame, *also: Column) -> DataFrame:
     """Each mission's graph of links. Every stored event also links to itself, which makes it a member."""
     heads = F.array_append(F.coalesce(linked_ids(), F.array()), F.col("event_id"))
     return (
-        events.where("event_id <> ''")
+        spread_if_small(events.where("event_id <> ''"))
         .select(F.expr("mission_name AS graph"), F.expr("event_id AS tail"), F.explode(heads).alias("head"), *also)
         .distinct()
     )
@@ -33,7 +34,8 @@ def resolve_links(events: DataFrame) -> DataFrame:
     # Both directions of a pair meet in one group, so no join of the links to themselves is needed.
     pair = [F.least("event_id", "linked_id").alias("a"), F.greatest("event_id", "linked_id").alias("b")]
     links = (
-        identified.select("mission_name", "event_id", F.explode(linked_ids()).alias("linked_id"))
+        spread_if_small(identified.where("linked_events_json IS NOT NULL"))
+        .select("mission_name", "event_id", F.explode(linked_ids()).alias("linked_id"))
         .where("linked_id <> event_id")
         .groupBy("mission_name", *pair)
         .agg(F.expr("max(event_id < linked_id) AS forth"), F.expr("max(event_id > linked_id) AS back"))

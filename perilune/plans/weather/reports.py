@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from perilune.functions.json_values import json_document, json_objects, json_string, member_strings, non_empty
 from perilune.functions.times import MINUTE, time_between, utc_month
 from perilune.operators.quantiles import exact_quantiles
+from perilune.operators.sizing import spread_if_small
 from perilune.plans.silver.event_parsing import json_time
 from perilune.schemas import EVENTS
 from perilune.sources.inputs import read_table
@@ -50,7 +51,7 @@ def measure_latency(events: DataFrame) -> DataFrame:
 def digest_notifications(events: DataFrame) -> DataFrame:
     """One row per mission and warning message, with the events that it covered."""
     return (
-        events.where("sent_notifications_json IS NOT NULL")
+        spread_if_small(events.where("sent_notifications_json IS NOT NULL"))
         .withColumn("message", F.explode(json_objects(json_document("sent_notifications_json"))))
         .withColumn("message_id", json_string(F.expr("message['messageID']")))
         .where("message_id <> ''")

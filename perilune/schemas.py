@@ -150,6 +150,11 @@ class TableSpec:
         """The table's place below the root of a lake."""
         return f"{self.layer}/{self.name}"
 
+    @property
+    def write_options(self) -> dict[str, str]:
+        """Bodies are costly to parse, so tables that hold them get small row groups that many tasks can share."""
+        return {"parquet.block.size": str(4 << 20)} if "response_body" in self.columns else {}
+
     @property
     def column_types(self) -> dict[str, str]:
         return {name: COLUMNS[name][0].simpleString() for name in self.columns}

@@ -4,10 +4,10 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perilune.config import TEXT_OPTIONS
 from perilune.schemas import TableSpec
 from perilune.session import prepare
 from perilune.sources.files import Files
+from perilune.sources.formats import READ_OPTIONS
 from perilune.sources.scratch import scratch_folder
 from perilune.sources.table import Table, scan
 
@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 
 def read_files(spark: SparkSession, path: str, spec: TableSpec, file_format: str = "parquet") -> DataFrame:
     """Read Parquet, ORC, JSON lines or CSV."""
-    return prepare(spark).read.load(path, file_format, spec.schema, **TEXT_OPTIONS)
+    return prepare(spark).read.load(path, file_format, spec.schema, **READ_OPTIONS[file_format])
 
 
 def watch_folder(
@@ -43,7 +43,7 @@ def watch_folder(
 ) -> DataFrame:
     """Stream the files that are in a folder and those that arrive there later."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return prepare(spark).readStream.load(folder, file_format, spec.schema, **TEXT_OPTIONS, **limit)
+    return prepare(spark).readStream.load(folder, file_format, spec.schema, **READ_OPTIONS[file_format], **limit)
 
 
 def replay_table(
@@ -59,6 +59,6 @@ def replay_table(
     files = len(rows.inputFiles())
     if len(paths) != 1 or files < max(batches, 2):
         paths = [scratch_folder(spark, spec.name)]
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(paths[0])
+        rows.write.options(maxRecordsPerFile=math.ceil(rows.count() / batches), **spec.write_options).parquet(paths[0])
         files = len(scan(spark, paths, spec).inputFiles())
-    return watch_folder(spark, paths[0], spec, files_per_batch=math.ceil(files / batches)).select(*rows.columns)
+    return watch_folder(spark, paths[0], spec, files_per_batch=max(round(files / batches), 1)).select(*rows.columns)

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from perilune.config import TEXT_OPTIONS
+from perilune.sources.formats import WRITE_OPTIONS
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -14,11 +14,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def write_counted(rows: DataFrame, folder: str, file_format: str = "parquet") -> int:
+def write_counted(rows: DataFrame, folder: str, file_format: str = "parquet", **options: str) -> int:
     """Write to a folder that must not exist yet, and return the number of rows."""
     written = Observation()
     counted = rows.observe(written, F.expr("count(*) AS rows"))
-    counted.write.save(folder, file_format, "errorifexists", **TEXT_OPTIONS)
+    counted.write.save(folder, file_format, "errorifexists", **WRITE_OPTIONS[file_format], **options)
     return written.get["rows"]
 
 

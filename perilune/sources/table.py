@@ -10,7 +10,7 @@ import copy
 import posixpath
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -47,7 +47,9 @@ class Version:
 def scan(spark: SparkSession, paths: Sequence[str], spec: TableSpec) -> DataFrame:
     """The rows of some Parquet files or folders, or of none. Columns that older files lack are null."""
     if paths:
-        return prepare(spark).read.schema(spec.schema).parquet(*paths)
+        rows = prepare(spark).read.schema(spec.schema).parquet(*paths)
+        # Spark moves the partition columns of a partitioned folder to the end.
+        return rows if tuple(rows.columns) == spec.columns else rows.select(*spec.columns)
     nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in spec.column_types.items()]
     return prepare(spark).range(1).selectExpr(*nulls).limit(0)
 
@@ -104,8 +106,7 @@ class Table:
     def ensure(self) -> None:
         """Create the table if it is missing, and add the columns that an older layout lacks."""
         base = self.version()
-        if base.columns != self.spec.column_types:
-            self._publish(base, base.paths)
+        self._publish(base, base.paths)
 
     def start_from(self, *paths: str) -> None:
         """Create the table as a copy of Parquet files or folders, sharing the files where possible."""
@@ -210,7 +211,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         folder = f"{self.location}/data/{uuid.uuid4().hex}"
-        count = write_counted(rows, folder)
+        count = write_counted(rows, folder, **self.spec.write_options)
         return [folder] if count else [], count
 
     def _publish(self, base: Version, paths: list[str], progress: dict[str, dict] | None = None) -> None:
@@ -218,12 +219,10 @@ class Table:
         lost = [name for name, sql_type in base.columns.items() if columns.get(name) != sql_type]
         if lost:
             raise ValueError(f"{self.location} has columns that {self.spec.name} would drop or retype: {lost}")
+        changed = Version(base.number, self.spec.description, columns, paths, base.last_batches | (progress or {}))
+        if changed == base:
+            return
         if self._before_publish:
             self._before_publish()
-        entry = {
-            "description": self.spec.description,
-            "columns": columns,
-            "paths": paths,
-            "last_batches": base.last_batches | (progress or {}),
-        }
-        self._versions.add(base.number + 1, entry)
+        entry = asdict(changed)
+        self._versions.add(entry.pop("number") + 1, entry)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from perilune.config import DEFAULT_WINDOW_HOURS
 from perilune.functions.solar import has_class
 from perilune.functions.times import time_cell
+from perilune.operators.joins import narrowed_to, unseen
 from perilune.operators.ranges import nearest_within, on_days_near
 from perilune.operators.series import number_sessions
 from perilune.plans.silver.hourly import window_reach
@@ -43,12 +44,12 @@ def start_flare_alerts(
         times, triggers, alerts = [lake[spec].once_for(batch) for spec in (TRACK_TIMES, FLARE_TRIGGERS, FLARE_ALERTS)]
         new_times = arrived.where("flare_time IS NULL").select(*TRACK_TIMES.columns)
         new_triggers = arrived.where("flare_time IS NOT NULL").select(*FLARE_TRIGGERS.columns)
-        all_triggers = new_triggers.union(triggers.read())
+        all_triggers = new_triggers.union(narrowed_to(triggers.read(), arrived, ["mission_name"]))
 
         candidates = near(new_times, all_triggers).union(near(times.read(), new_triggers))
         flares = all_triggers.groupBy("mission_name", "flare_time").agg(F.max("flare_class").alias("flare_class"))
         due = nearest_within(candidates, OBSERVED_AT, flares, "flare_time", ["mission_name"], reach)
-        unraised = due.join(alerts.read(), list(TRACK_TIMES.columns), "left_anti")
+        unraised = unseen(due, alerts.read(), TRACK_TIMES.columns)
         in_parallel(
             lake.spark,
             lambda: alerts.append(unraised),

@@ -5,6 +5,7 @@ import pytest
 
 from perilune.session import build_session
 from perilune.sources.lake import Lake
+from tests.support import NOTHING_IS_SMALL, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs never run long enough to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Half an hour off and with daylight saving: any dependence on the session's zone shows.
@@ -26,10 +29,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "the lake"))
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request, spark):
+    """Run a test once with the plans that small tables get, and once with those for large tables."""
+    with session_settings(spark, NOTHING_IS_SMALL if request.param == "large" else {}):
+        yield request.param

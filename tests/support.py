@@ -1,11 +1,13 @@
 """Building small tables, and comparing results."""
 
 import hashlib
+import itertools
 import json
 import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from perilune import schemas
+from perilune.sources.table import Table
 
 INPUT_TABLES = (
     schemas.SOURCE_ENDPOINTS,
@@ -25,6 +28,9 @@ INPUT_TABLES = (
     schemas.INGESTION_RUNS,
 )
 
+# No broadcasts and no spreading of small inputs.
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": "1"}
+
 # Clocks in the tests' session zone go forward on the day after this one.
 START = datetime(2024, 3, 9, tzinfo=timezone.utc)
 TICK = timedelta(microseconds=1)
@@ -48,6 +54,10 @@ def vector_body(*lines):
     return "\n".join(["heading", "$$SOE", *lines, "$$EOE", "closing words"])
 
 
+def flare(flare_id, time, class_type="C1.0", **members):
+    return {"flrID": flare_id, "beginTime": f"{time:%Y-%m-%dT%H:%M}Z", "classType": class_type, **members}
+
+
 def mission_row(name="alpha", start=date(2024, 3, 9), end=date(2024, 3, 12)):
     return {"mission_name": name, "mission_start_date": start, "mission_end_date": end}
 
@@ -60,14 +70,14 @@ def landed_row(landing_id, endpoint="FLR", body="[]", **changes):
         "request_url": f"https://service.example/{endpoint}",
         "request_params_json": '{"startDate":"2024-03-09","endDate":"2024-03-12"}',
         "response_status": "200",
-        "response_body": body,
+        "response_body": _as_text(body),
         "ingested_at": at(100 + landing_id),
         "mission_name": "alpha",
     } | changes
 
 
 def bronze_row(body, endpoint="FLR", run="run-1", **changes):
-    body = body if body is None or isinstance(body, str) else json.dumps(body)
+    body = _as_text(body)
     return {
         "ingestion_run_id": run,
         "source_system": "ephemeris_service" if endpoint == "vectors" else "weather_service",
@@ -84,6 +94,10 @@ def bronze_row(body, endpoint="FLR", run="run-1", **changes):
     } | changes
 
 
+def _as_text(body):
+    return body if body is None or isinstance(body, str) else json.dumps(body)
+
+
 def _lineage():
     return {
         "source_ingestion_run_id": "run-1",
@@ -140,6 +154,12 @@ def values(result, *columns):
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def evaluate(spark, function, inputs):
+    """What a column function makes of each input, as a dict."""
+    rows = spark.createDataFrame(pa.table({"input": list(inputs)}))
+    return {row["input"]: row["output"] for row in records(rows.withColumn("output", function(rows["input"])))}
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -158,6 +178,35 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def assert_same_tables(actual_lake, expected_lake, specs):
+    for spec in specs:
+        assert_same_rows(*[lake[spec].read().drop("processed_at") for lake in (actual_lake, expected_lake)])
+
+
+class Crash(Exception):
+    pass
+
+
+@contextmanager
+def crash_on_write(spec, after=False, skip=0):
+    """Let `skip` writes of rows to a table pass, and fail the next just before or after it takes effect."""
+    change, calls = Table._change, itertools.count()
+
+    def crash():
+        raise Crash(f"crashed at {spec.name}")
+
+    def failing_change(table, rows, survivors):
+        if table.spec != spec or next(calls) != skip:
+            return change(table, rows, survivors)
+        if not after:
+            table._before_publish = crash
+        change(table, rows, survivors)
+        crash()
+
+    with mock.patch.object(Table, "_change", failing_change):
+        yield
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -7,15 +7,15 @@ import pytest
 from perilune.crosscheck import has_sql, load_sql
 from perilune.queries import all_queries
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, run_sql, write_data_folder
+from tests.support import NOTHING_IS_SMALL, assert_same_rows, run_sql, write_data_folder
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 
 
 @pytest.fixture(scope="module")
-def folders(data_root, tmp_path_factory):
+def folders(sample_dir, tmp_path_factory):
     return {
-        "sample": str(data_root / "sf0.01"),
+        "sample": sample_dir,
         "awkward": write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
         "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
     }
@@ -23,12 +23,18 @@ def folders(data_root, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, folders, request):
-    """The selected cases, run a few at a time, since queries on small data mostly wait for planning."""
+    """The selected cases, run a few at a time, since queries on small data mostly wait for planning.
+
+    The edge cases go through the plans that large tables get.
+    """
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    as_if_large = spark.newSession()
+    for setting, value in NOTHING_IS_SMALL.items():
+        as_if_large.conf.set(setting, value)
     pool = ThreadPoolExecutor(6)
 
     def run(name, data):
-        return QUERIES[name](spark, folders[data]).toArrow()
+        return QUERIES[name](as_if_large if data == "awkward" else spark, folders[data]).toArrow()
 
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
