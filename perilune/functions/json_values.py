@@ -1,5 +1,7 @@
 """Strict reading of JSON through VARIANT, which keeps numbers, strings, nulls and gaps apart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ _UP_TO_SEPARATOR = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^",:]++)*+[,:]'
 _JSON_PIECE = r"(?s)\\u.{4}|\\.|[ -\[\]-~]++|."
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, but through a lambda, so that a costly value is not computed anew at each mention."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def json_document(text: Column | str) -> Column:
     """The value of a text that is exactly one JSON value; null for any other text.
 
@@ -25,8 +32,7 @@ def json_document(text: Column | str) -> Column:
         mark = F.try_variant_get(pair, "$[1]", "string")
         return F.when(mark == _END_MARK, F.try_variant_get(pair, "$[0]", "variant"))
 
-    # Passing the parsed pair to a lambda lets it be used twice without being parsed twice.
-    return F.get(F.transform(F.array(marked), first_if_marked), 0)
+    return computed_once(marked, first_if_marked)
 
 
 def is_json_array(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Picking rows by order: one per key, or the first few."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,12 +12,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     This is an aggregation, so each task passes on one row per key however many it read. The other
     columns break ties, which makes a retried task pick the same row.
     """
-    return _one_per_key(rows, keys, order, F.max, totals)
+    return _one_per_key(rows, keys, order, "max", totals)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Like `latest_per_key`, for the least `order`."""
-    return _one_per_key(rows, keys, order, F.min, totals)
+    return _one_per_key(rows, keys, order, "min", totals)
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -35,15 +35,11 @@ def first_rows_per_key(
 
 
 def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column], Column],
-    totals: dict[str, Column],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str, totals: dict[str, Column]
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
     chosen = rows.groupBy(*keys).agg(
-        choose(F.struct(*order, *others)).alias("_row"),
+        F.expr(f"{extreme}(struct({', '.join([*order, *others])})) AS _row"),
         *[total.alias(name) for name, total in totals.items()],
     )
-    return chosen.select(*[name if name in keys else f"_row.{name}" for name in rows.columns], *totals)
+    return chosen.selectExpr(*[name if name in keys else f"_row.{name}" for name in rows.columns], *totals)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from perilune.functions.solar import is_major
 from perilune.functions.times import utc_date
+from perilune.plans.learning.clustering import fit_clusters
 from perilune.schemas import EVENTS
 from perilune.sources.inputs import read_table
 from perilune.sources.scratch import materialise
@@ -29,13 +30,12 @@ def cluster_days(events: DataFrame, clusters: int = 4, seed: int = 1) -> DataFra
 
     Days with equal counts are fitted as one weighted point, so training hardly grows with the data.
     """
-    days, day_count = materialise(count_day_events(events), "mission-days")
-    if not day_count:
-        return days.withColumn("cluster_id", F.lit(0))
-
+    days, _ = materialise(count_day_events(events), "mission-days")
     point = array_to_vector(F.array(*[F.log1p(name) for name in COUNTS]))
     mixes = days.groupBy(*COUNTS).count().withColumn("features", point)
-    model = KMeans(k=clusters, seed=seed, weightCol="count", tol=1e-3).fit(mixes)
+    model = fit_clusters(KMeans(k=clusters, seed=seed, weightCol="count", tol=1e-3), mixes)
+    if model is None:
+        return days.withColumn("cluster_id", F.lit(0))
 
     activity = [center.sum() for center in model.clusterCenters()]
     quiet_to_busy = sorted(range(len(activity)), key=activity.__getitem__)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilune.operators.sizing import spread_if_small
+from perilune.plans.learning.clustering import fit_clusters
 from perilune.reporting import report
 from perilune.schemas import EVENTS
 from perilune.sources.inputs import read_table
@@ -45,7 +46,7 @@ def note_words(note: Column | str) -> Column:
 
 
 def learn_themes(events: DataFrame, max_themes: int = MAX_THEMES, seed: int = 1) -> Themes | None:
-    """Cluster the notes by their words, rare words weighing more. None if no word recurs.
+    """Cluster the notes by their words, rare words weighing more. None if too few words recur.
 
     K-means is asked for more clusters than there are likely to be themes, and similar clusters are
     then merged, so the notes decide the number. Notes with the same words count once, which keeps
@@ -67,7 +68,9 @@ def learn_themes(events: DataFrame, max_themes: int = MAX_THEMES, seed: int = 1)
     vocabulary = [word for word, _ in frequent]
     rarity = np.log1p(note_count / np.array([count for _, count in frequent]))
     points = _weighing(vocabulary, rarity).transform(notes).where(_has_weight())
-    clustering = KMeans(k=max_themes, seed=seed, tol=1e-2, maxIter=8).fit(points)
+    clustering = fit_clusters(KMeans(k=max_themes, seed=seed, tol=1e-2, maxIter=8), points)
+    if clustering is None:
+        return None
 
     theme_of_cluster, centers = _merge_similar(np.array(clustering.clusterCenters()))
     shares = centers / np.maximum(centers.sum(axis=0), np.finfo(float).tiny)

@@ -98,7 +98,7 @@ class _Maker(random.Random):
             "sentNotifications": self.choice([None, [], {}, "text", [{"b": [1, {"z": None, "a": False}], "a": -7}]]),
             "cmeAnalyses": self.objects("speed", [450, 900.5, "800", None], isMostAccurate=[True, False, "true", 1]),
             "allKpIndex": self.objects("kpIndex", [6, 7.33, "9", None], observedTime=TIME_TEXTS),
-            **{f"{name}Time": self.choice(TIME_TEXTS) for name in ("event", "begin", "peak", "end", "submission", "start")},
+            **{f"{name}Time": self.choice(TIME_TEXTS) for name in "event begin peak end submission start".split()},
         }
         return dict(self.sample(list(members.items()), self.randint(len(members) // 2, len(members))))
 
@@ -151,6 +151,7 @@ class _Maker(random.Random):
 
     def event(self, number):
         time, start = self.instant(), self.instant()
+        duration = timedelta(minutes=self.choice([-5, 0, 0.01, 10, 30, 60, 90] * 4 + [4000]))
         return event_row(
             self.maybe(time, 0.85),
             self.choice(IDS),
@@ -161,7 +162,7 @@ class _Maker(random.Random):
             source_location=self.choice(PLACES),
             active_region_number=self.maybe(self.randint(1, 5)),
             event_start_time=self.maybe(start, 0.4),
-            event_end_time=self.maybe(start + timedelta(minutes=self.choice([-5, 0, 0.01, 10, 30, 60, 90] * 4 + [4000]))),
+            event_end_time=self.maybe(start + duration),
             submission_time=self.maybe(time + timedelta(hours=self.choice([-7, -1, 0, 1, 6, 6.001, 50]))),
             instruments_json=self.json_list("displayName", ["a", "A", "a ", "", None]),
             linked_events_json=self.maybe(self.json_list("activityID", [*IDS, "lost", "gone"]), 0.5),

@@ -1,11 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from perilune.queries import all_queries
 from perilune.session import build_session
 from perilune.sources.lake import Lake
-from tests.support import NOTHING_IS_SMALL, session_settings
+from tests.awkward_data import awkward_tables
+from tests.support import NOTHING_IS_SMALL, physical_plan, session_settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs never run long enough to repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -43,3 +47,41 @@ def either_size(request, spark):
     """Run a test once with the plans that small tables get, and once with those for large tables."""
     with session_settings(spark, NOTHING_IS_SMALL if request.param == "large" else {}):
         yield request.param
+
+
+@pytest.fixture(scope="session")
+def folders(sample_dir, tmp_path_factory):
+    return {
+        "sample": sample_dir,
+        "awkward": write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(request):
+    """Plan and result of each selected test with the parameters `query_name` and `folder`, as futures.
+
+    Spark mostly waits for planning when data is small, so these run in sessions of their own beside
+    the other tests. The edge cases go through the plans that large tables get.
+    """
+    cases = [item.callspec.params for item in request.session.items if "query_name" in item.fixturenames]
+    if not cases:
+        yield {}
+        return
+    spark, folders, queries = request.getfixturevalue("spark"), request.getfixturevalue("folders"), all_queries()
+    sessions = {folder: spark.newSession() for folder in folders}
+    for setting, value in NOTHING_IS_SMALL.items():
+        sessions["awkward"].conf.set(setting, value)
+
+    def run(query_name, folder):
+        result = queries[query_name](sessions[folder], folders[folder])
+        return physical_plan(result), result.toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query_name"], case["folder"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: "query_name" in item.fixturenames)

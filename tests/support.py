@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import json
 import math
+import re
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -30,6 +31,8 @@ INPUT_TABLES = (
 
 # No broadcasts and no spreading of small inputs.
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": "1"}
+# Operators that compare all pairs of rows, or call Python once per row.
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 # Clocks in the tests' session zone go forward on the day after this one.
 START = datetime(2024, 3, 9, tzinfo=timezone.utc)
@@ -160,6 +163,10 @@ def evaluate(spark, function, inputs):
     return {row["input"]: row["output"] for row in records(rows.withColumn("output", function(rows["input"])))}
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -188,15 +195,15 @@ class Crash(Exception):
 
 
 @contextmanager
-def crash_on_write(spec, after=False, skip=0):
+def crash_on_write(target, after=False, skip=0):
     """Let `skip` writes of rows to a table pass, and fail the next just before or after it takes effect."""
     change, calls = Table._change, itertools.count()
 
     def crash():
-        raise Crash(f"crashed at {spec.name}")
+        raise Crash(f"crashed at {target.spec.name}")
 
     def failing_change(table, rows, survivors):
-        if table.spec != spec or next(calls) != skip:
+        if table.location != target.location or next(calls) != skip:
             return change(table, rows, survivors)
         if not after:
             table._before_publish = crash

@@ -47,7 +47,8 @@ def test_sketches_merge_over_27_days_and_stay_small(spark, lake):
     add_to_sketches(events(0, 1, 60_000).union(events(26, 50_001, 80_000)).union(unusable), sketches)
     add_to_sketches(events(26, 70_001, 90_000).union(events(27, 1, 3)), sketches)
 
-    assert [row[1:] for row in values(estimate_distinct(sketches.read()), "event_date", "day_events", "rotation_events")] == [
+    by_date = values(estimate_distinct(sketches.read()), "event_date", "day_events", "rotation_events")
+    assert [row[1:] for row in by_date] == [
         (about(60_000), about(60_000)),
         (about(40_000), about(90_000)),
         (3, about(40_003)),

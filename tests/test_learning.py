@@ -65,7 +65,8 @@ def test_the_arrival_is_the_first_later_shock_that_names_the_ejection(spark):
 
     shocks = [{"eventTime": f"2024-03-{day}", "linkedEvents": [{"activityID": "seen"}]} for day in ("09", "11", "12")]
     ejections = [ejection("seen", 800), ejection("unseen", 0), ejection("no speed", "fast")]
-    scored = forecast_arrivals(frame(spark, RAW_EVENTS, [bronze_row(ejections, "CME"), bronze_row(shocks, "IPS")])).scored
+    responses = frame(spark, RAW_EVENTS, [bronze_row(ejections, "CME"), bronze_row(shocks, "IPS")])
+    scored = forecast_arrivals(responses).scored
 
     assert dict(values(scored, "event_id", "transit_hours")) == {"seen": 48.0, "unseen": None}
     assert all(0 < hours < math.inf for hours in values(scored, "predicted_hours"))
@@ -110,8 +111,9 @@ def test_themes_are_found_and_recognised_in_unseen_notes(spark):
     assert all(set(words.split(", ")) <= set(topics[name]) if name in topics else not words for name, words in labels)
 
 
-def test_without_a_recurring_word_no_event_has_a_theme(spark):
-    events = frame(spark, EVENTS, [event_row(at(0), note="Alone"), event_row(at(0), note=None)])
+@pytest.mark.parametrize("notes", [["Alone", None], ["Checked once", "Checked twice"]])
+def test_without_words_that_tell_notes_apart_no_event_has_a_theme(spark, notes):
+    events = frame(spark, EVENTS, [event_row(at(0), note=note) for note in notes])
     assert values(tag_events(events, learn_themes(events)), "theme_id") == [None, None]
 
 

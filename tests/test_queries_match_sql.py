@@ -1,51 +1,19 @@
 """Every query with an exact result against its SQL: on the sample tables, on edge cases, and on no rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from perilune.crosscheck import has_sql, load_sql
 from perilune.queries import all_queries
-from tests.awkward_data import awkward_tables
-from tests.support import NOTHING_IS_SMALL, assert_same_rows, run_sql, write_data_folder
-
-QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
-
-
-@pytest.fixture(scope="module")
-def folders(sample_dir, tmp_path_factory):
-    return {
-        "sample": sample_dir,
-        "awkward": write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
-        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
-    }
-
-
-@pytest.fixture(scope="module")
-def results(spark, folders, request):
-    """The selected cases, run a few at a time, since queries on small data mostly wait for planning.
-
-    The edge cases go through the plans that large tables get.
-    """
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    as_if_large = spark.newSession()
-    for setting, value in NOTHING_IS_SMALL.items():
-        as_if_large.conf.set(setting, value)
-    pool = ThreadPoolExecutor(6)
-
-    def run(name, data):
-        return QUERIES[name](as_if_large if data == "awkward" else spark, folders[data]).toArrow()
-
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+from tests.support import UNSCALABLE, assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_query_matches_its_sql(results, folders, name, data):
-    expected = run_sql(folders[data], load_sql(name))
-    actual = results[name, data].result()
+@pytest.mark.parametrize("query_name", [name for name in all_queries() if has_sql(name)])
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+def test_query_matches_its_sql(query_runs, folders, query_name, folder):
+    expected = run_sql(folders[folder], load_sql(query_name))
+    plan, actual = query_runs[query_name, folder].result()
 
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
-    assert (actual.num_rows == 0) == (data == "empty")
+    assert (actual.num_rows == 0) == (folder == "empty")
+    assert not UNSCALABLE.search(plan)

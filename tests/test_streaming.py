@@ -43,9 +43,9 @@ def stream(spark, tmp_path):
     return of
 
 
-def run_with_crash(start, spec):
+def run_with_crash(start, table):
     """Fail once the second batch has written to the table, so that the restart delivers it again."""
-    with crash_on_write(spec, after=True, skip=1), pytest.raises(StreamingQueryException, match="crashed"):
+    with crash_on_write(table, after=True, skip=1), pytest.raises(StreamingQueryException, match="crashed"):
         start().awaitTermination()
     start().awaitTermination()
 
@@ -53,7 +53,8 @@ def run_with_crash(start, spec):
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, lake, sample_dir):
     sizes = []
     replay = replay_table(spark, sample_dir, EVENTS, "event_id")
-    for_each_batch(replay, lake.checkpoint("sizes"), lambda rows, _: sizes.append(rows.count()), None).awaitTermination()
+    counting = for_each_batch(replay, lake.checkpoint("sizes"), lambda rows, _: sizes.append(rows.count()), None)
+    counting.awaitTermination()
     assert len(sizes) == 3
     assert sum(sizes) == run_sql(sample_dir, "SELECT 1 FROM weather_events").num_rows
 
@@ -62,29 +63,30 @@ def test_bronze_stores_a_body_once_however_late_it_repeats(stream, lake):
     late_repeat = landed_row(4, body="[1]", ingested_at=at(20_000))
     batches = [[landed_row(1, body="[1]")], [landed_row(2, "vectors"), landed_row(3, "PING")], [late_repeat]]
     landed = stream(LANDED, *batches)
-    run_with_crash(lambda: layers.start_bronze_ingest(landed, lake), RAW_VECTORS)
+    run_with_crash(lambda: layers.start_bronze_ingest(landed, lake), lake[RAW_VECTORS])
 
     tables = (RAW_EVENTS, RAW_VECTORS, schemas.REJECTED_RESPONSES)
     assert [values(lake[spec].read(), "ingestion_run_id") for spec in tables] == [["run-1"], ["run-2"], ["run-3"]]
 
 
 def test_vectors_are_appended_exactly_once(stream, lake):
-    responses = stream(RAW_VECTORS, *[[bronze_row(vector_body(vector_line(at(hour))), "vectors")] for hour in (0, 1, 1)])
-    run_with_crash(lambda: layers.start_vector_parsing(responses, lake), VECTORS)
+    bodies = [vector_body(vector_line(at(hour))) for hour in (0, 1, 1)]
+    responses = stream(RAW_VECTORS, *[[bronze_row(body, "vectors")] for body in bodies])
+    run_with_crash(lambda: layers.start_vector_parsing(responses, lake), lake[VECTORS])
     assert values(lake[VECTORS].read(), OBSERVED_AT) == [at(0), at(1), at(1)]
 
 
 def test_an_older_version_that_arrives_later_is_ignored(stream, lake):
     fetches = [("C1.0", 50), ("X1.0", 70), ("M1.0", 60)]
     responses = stream(RAW_EVENTS, *[[bronze_row([flare("f", at(0), c)], ingested_at=at(hour))] for c, hour in fetches])
-    run_with_crash(lambda: layers.start_event_upserts(responses, lake), EVENTS)
+    run_with_crash(lambda: layers.start_event_upserts(responses, lake), lake[EVENTS])
     assert values(lake[EVENTS].read(), "class_type") == ["X1.0"]
 
 
 def test_a_late_reply_corrects_its_six_windows(stream, lake):
     replies = [(0.5, "200"), (5000, "200"), (0, "429")]
     landed = stream(LANDED, *[[landed_row(1, ingested_at=at(hour), response_status=code)] for hour, code in replies])
-    run_with_crash(lambda: monitors.start_endpoint_errors(landed, lake), schemas.ENDPOINT_ERRORS)
+    run_with_crash(lambda: monitors.start_endpoint_errors(landed, lake), lake[schemas.ENDPOINT_ERRORS])
 
     windows = values(lake[schemas.ENDPOINT_ERRORS].read(), "window_start", "responses", "throttled", "failure_rate")
     assert windows == [(at(h), 2, 1, 0.5) for h in range(-5, 1)] + [(at(h), 1, 0, 0.0) for h in range(4995, 5001)]
@@ -97,7 +99,7 @@ def test_one_alert_is_raised_whichever_side_comes_first(stream, lake):
     vectors = stream(VECTORS, [vector_row(at(20)), vector_row(at(200))], [vector_row(at(100))], [vector_row(at(20))])
     misses = [strong(at(206) + TICK), strong(at(200), mission_name="another")]
     events = stream(EVENTS, [strong(at(94))], [strong(at(26))], [strong(at(101)), *misses])
-    run_with_crash(lambda: weather.start_flare_alerts(vectors, events, lake), schemas.FLARE_ALERTS)
+    run_with_crash(lambda: weather.start_flare_alerts(vectors, events, lake), lake[schemas.FLARE_ALERTS])
 
     assert values(lake[schemas.FLARE_ALERTS].read(), OBSERVED_AT, "flare_time") == [(at(20), at(26)), (at(100), at(94))]
 
@@ -105,7 +107,7 @@ def test_one_alert_is_raised_whichever_side_comes_first(stream, lake):
 def test_a_late_event_joins_two_bursts(stream, lake):
     batches = [[event_row(at(0)), event_row(at(12))], [event_row(at(6), class_type="X1.0")], [event_row(at(18) + TICK)]]
     events = stream(EVENTS, *batches)
-    run_with_crash(lambda: weather.start_event_bursts(events, lake), schemas.EVENT_BURSTS)
+    run_with_crash(lambda: weather.start_event_bursts(events, lake), lake[schemas.EVENT_BURSTS])
 
     bursts = values(lake[schemas.EVENT_BURSTS].read(), "started_at", "ended_at", "reports", "has_x_class")
     assert bursts == [(at(0), at(12), 3, True), (at(18) + TICK, at(18) + TICK, 1, False)]
@@ -121,7 +123,7 @@ def test_late_log_rows_correct_and_remove_findings(stream, lake):
         [logged("fine", "succeeded", 1), logged("reordered", "started", 1.5), logged("stuck", "started", 2)],
         [logged("slow", "skipped", 4), logged("headless", "succeeded", 4)],
     )
-    run_with_crash(lambda: monitors.start_run_watch(runs, lake), schemas.RUN_PROGRESS)
+    run_with_crash(lambda: monitors.start_run_watch(runs, lake), lake[schemas.RUN_PROGRESS])
 
     findings = values(lake[schemas.RUN_FINDINGS].read(), "ingestion_run_id", "finding")
     assert findings == [("headless", "no_start"), ("slow", "slow"), ("stuck", "hanging")]
@@ -129,12 +131,12 @@ def test_late_log_rows_correct_and_remove_findings(stream, lake):
 
 @pytest.mark.parametrize(
     ("query", "candidates", "key_length"),
-    [(weather.stream_flare_alerts, "alert_triggers", 4), (layers.stream_bronze_ingest, "accepted_replies", 2)],
+    [(weather.stream_flare_alerts, "alert_triggers", 4), (layers.stream_bronze_ingest, "storable_deliveries", 2)],
 )
 def test_where_arrival_decides_each_key_gets_one_of_its_candidates(spark, sample_dir, query, candidates, key_length):
     result = query(spark, sample_dir)
     rows = values(result, *result.columns)
-    allowed = {tuple(row.values()) for row in records(run_sql(sample_dir, load_sql(candidates)).select(result.columns))}
+    allowed = {tuple(row.values()) for row in records(run_sql(sample_dir, load_sql(candidates)))}
 
     assert rows and set(rows) <= allowed
     assert [row[:key_length] for row in rows] == sorted({row[:key_length] for row in allowed})

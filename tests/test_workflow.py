@@ -62,7 +62,7 @@ def test_the_dashboard_facts_follow_from_the_replies(finished):
 
 
 def test_a_failed_stage_holds_back_the_later_ones_until_a_restart(lake, finished):
-    with crash_on_write(EVENTS), pytest.raises(Crash):
+    with crash_on_write(lake[EVENTS]), pytest.raises(Crash):
         run(lake)
     assert lake[VECTORS].read().count() == 4
     assert [lake[spec].version().number for spec in (EVENTS, *DERIVED_TABLES)] == [0] * 6
@@ -103,8 +103,9 @@ def test_following_a_folder_gives_the_tables_of_the_workflow(lake, finished, tmp
 
     run(lake, FIRST_REPLIES)
     write_file(tmp_path / "inbox" / "later.parquet", LANDED, FIRST_REPLIES[:1] + LATER_REPLIES)
-    with crash_on_write(crash_at, after=not workflow_between), pytest.raises(StreamingQueryException, match="crashed"):
-        follow()
+    with crash_on_write(lake[crash_at], after=not workflow_between):
+        with pytest.raises(StreamingQueryException, match="crashed"):
+            follow()
     if workflow_between:
         run(lake)
     follow()
