@@ -75,10 +75,6 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(time_cell(instant, HOUR), 24).cast("int")
 
 
-def utc_midnight(day: Column | str) -> Column:
-    return F.timestamp_micros(F.unix_date(day) * micros(DAY))
-
-
 def utc_text(instant: Column | str) -> Column:
     """'YYYY-MM-DD HH:MM:SS' in UTC, with a fraction only where there is one."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

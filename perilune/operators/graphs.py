@@ -86,22 +86,23 @@ def _components_by_joins(edges: DataFrame) -> DataFrame:
         links, _ = materialise(_small_star(_large_star(links)), "stars")
         if _are_stars(links):
             break
-    rooted = _members(edges).join(links, _NODE, "left").selectExpr(*_NODE, "coalesce(other, node) AS root")
+    members = _members(edges).join(links, _NODE, "left")
+    rooted, _ = materialise(members.selectExpr(*_NODE, "coalesce(other, node) AS root"), "roots")
     components = rooted.groupBy("graph", "root").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return lookup_join(rooted, components, ["graph", "root"], salts=1).drop("root")
+    return lookup_join(rooted, components, ["graph", "root"]).drop("root")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to its least neighbour. Links lead from `node` down to `other`."""
     least = links.groupBy(*_NODE).agg(F.expr("min(other) AS least")).withColumnRenamed("node", "other")
-    moved = lookup_join(links, least, ["graph", "other"], "left", salts=1)
+    moved = lookup_join(links, least, ["graph", "other"], "left")
     return moved.selectExpr(*_NODE, "coalesce(least, other) AS other").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     least = links.groupBy(*_NODE).agg(F.expr("min(other) AS least"))
-    moved = lookup_join(links, least, _NODE, salts=1)
+    moved = lookup_join(links, least, _NODE)
     return moved.selectExpr("graph", "if(other = least, node, other) AS node", "least AS other").distinct()
 
 
@@ -129,7 +130,7 @@ def _hops_by_joins(edges: DataFrame) -> DataFrame:
             reached, _ = materialise(reached, "reached")
             levels = [reached]
         candidates = (
-            lookup_join(steps, frontier, _NODE, salts=1)
+            lookup_join(steps, frontier, _NODE)
             .groupBy("graph", F.col("head").alias("node"))
             .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(start) AS start"))
         )

@@ -7,28 +7,38 @@ from pyspark.sql import functions as F
 
 from perilune.operators.sizing import fits_broadcast
 
-SALTS = 8
+# A key is hot if it holds more than this share of the rows, so there are at most 200 hot keys.
+HOT_SHARE = 0.005
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join that does not send all facts of a key to one task.
+    """An inner, left, semi or anti join to one row per key that does not send all facts of a key to one task.
 
-    A lookup within the broadcast threshold is broadcast. A larger one is repeated once per salt, and
-    the facts are dealt over the salts by input partition, which parts even identical rows.
-
-    Joining on the salt also gives both sides a shuffle of their own, without which adaptive
-    execution cannot split a partition that is still too large. `salts=1` keeps only that effect;
-    use it where the lookup is too large to repeat.
+    Few facts are simply joined, and a lookup within the broadcast threshold is broadcast. Otherwise
+    one pass over the keys finds the hot ones. Their facts are salted by input partition, which parts
+    even identical rows and is the same in a retried task, and only their lookup rows are repeated.
+    If the facts are costly to compute, pass rows with much the same keys as `keys_like`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the lookup")
+    keyed = facts if keys_like is None else keys_like
+    if fits_broadcast(keyed):
+        return facts.join(lookup, list(on), how)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    salted_facts = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
-    salted_lookup = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return salted_facts.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
+
+    fingerprint = F.xxhash64(*[F.col(name).cast("string") for name in on]).alias("_fingerprint")
+    (hot_keys,) = keyed.select(fingerprint).freqItems(["_fingerprint"], HOT_SHARE).first()
+    is_hot = f"_fingerprint IN ({', '.join(f'{key}L' for key in hot_keys) or 'NULL'})"
+    salts = f"if({is_hot}, {facts.sparkSession.conf.get('spark.sql.shuffle.partitions')}, 1)"
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.select("*", fingerprint).selectExpr(*rows.columns, f"{salt} AS _salt")
+
+    repeated = salted(lookup, f"explode(sequence(0, {salts} - 1))")
+    return salted(facts, f"spark_partition_id() % {salts}").join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -28,7 +28,7 @@ def on_days_near(
     """The rows of those UTC days that come within `reach` of a mark with the same key."""
     days = marks.select(*keys, dates_within(mark_time, reach).alias("_day")).distinct()
     dated = rows.withColumn("_day", utc_date(time))
-    return lookup_join(dated, days, [*keys, "_day"], "left_semi", salts=1).select(*rows.columns)
+    return lookup_join(dated, days, [*keys, "_day"], "left_semi").select(*rows.columns)
 
 
 def covering_totals(
@@ -145,16 +145,17 @@ def latest_before(
     Samples of the same time rank by their other columns in order. Without a sample they are null.
     """
     others = [name for name in samples.columns if name not in (*keys, sample_time)]
-    offers = samples.select(*keys, F.col(sample_time).alias("_at"), F.struct(sample_time, *others).alias("_sample"))
+    offers = samples.groupBy(*keys, F.col(sample_time).alias("_at")).agg(
+        F.max(F.struct(sample_time, *others)).alias("_sample")
+    )
     instants = (
         probes.selectExpr(*keys, f"{probe_time} AS _at")
+        .distinct()
         .unionByName(offers, allowMissingColumns=True)
-        .groupBy(*keys, "_at")
-        .agg(F.expr("max(_sample) AS _sample"), F.expr("max(_sample IS NULL) AS _is_probe"))
-        .withColumn("_slice", time_cell("_at", SLICE))
+        .withColumns({"_slice": time_cell("_at", SLICE), "_is_probe": F.isnull("_sample")})
     )
     return (
-        running(instants, keys, "_slice", ["_at"], F.max, "_sample")
+        running(instants, keys, "_slice", ["_at", "_is_probe"], F.max, "_sample")
         .where("_is_probe")
         .selectExpr(*keys, f"_at AS {probe_time}", "so_far.*")
     )

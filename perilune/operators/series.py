@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilune.functions.times import DAY, micros, micros_between, shifted, time_cell
+from perilune.sources.scratch import materialise
 
 SLICE = DAY
 
@@ -21,6 +22,16 @@ def slices_within(time: Column | str, before: timedelta, after: timedelta) -> Co
     return F.explode(F.sequence(time_cell(shifted(time, -before), SLICE), time_cell(shifted(time, after), SLICE)))
 
 
+def even_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `slice`, which cuts the rows, in the given order, into parts of about equal size.
+
+    This is for series in which any number of rows may share an instant, so that days would not do.
+    The borders are drawn from a sample, so the rows are written out to make every reader see the same.
+    """
+    sliced, _ = materialise(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "slices")
+    return sliced
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

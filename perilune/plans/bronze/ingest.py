@@ -52,11 +52,10 @@ def first_deliveries(replies: DataFrame, stored: DataFrame, feed: Feed) -> DataF
     return unseen(earliest_per_key(replies, feed.identity, ["ingested_at", "landing_id"]), stored, feed.identity)
 
 
-def as_bronze(replies: DataFrame, feed: Feed, missions: DataFrame) -> DataFrame:
-    """Complete hashed replies to Bronze rows. The dates of a mission that is not listed stay null."""
-    dated = lookup_join(replies, missions.select(*MISSIONS.columns), ["mission_name"], "left")
+def as_bronze(replies: DataFrame, feed: Feed) -> DataFrame:
+    """Give hashed replies their source system, their parameters in sorted order, and their date."""
     sorted_params = spaced_json(F.to_json(json_document("request_params_json")))
-    return dated.withColumns(
+    return replies.withColumns(
         {
             "source_system": F.lit(feed.source_system),
             "request_params_json": F.coalesce(sorted_params, "request_params_json"),
@@ -66,9 +65,10 @@ def as_bronze(replies: DataFrame, feed: Feed, missions: DataFrame) -> DataFrame:
 
 
 def append_new_replies(landed: DataFrame, feed: Feed, target: Table, missions: DataFrame) -> int:
-    """Append the feed's replies that the table does not hold, and return their number."""
-    fresh = first_deliveries(hashed_replies(landed, feed), target.read(), feed)
-    return target.append(as_bronze(fresh, feed, missions))
+    """Append the feed's replies that the table does not hold, with the dates of their mission if it is listed."""
+    fresh = as_bronze(first_deliveries(hashed_replies(landed, feed), target.read(), feed), feed)
+    windows = missions.select(*MISSIONS.columns)
+    return target.append(lookup_join(fresh, windows, ["mission_name"], "left", keys_like=landed))
 
 
 def ingest(landed: DataFrame, feed: Feed, target: Table, missions: DataFrame) -> Report:

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilune.config import ENDPOINTS, EVENT_TYPES, QUANTILE_ACCURACY, SKETCH_BITS
 from perilune.functions.http import OK, status_code
-from perilune.functions.times import HOUR, time_cell, utc_month
+from perilune.functions.times import utc_month
 from perilune.operators.joins import unseen
-from perilune.operators.series import running
+from perilune.operators.series import even_slices, running
 from perilune.reporting import Report, report
 from perilune.schemas import ACCEPTED, LANDED, REJECTED_RESPONSES, SOURCE_ENDPOINTS
 from perilune.session import in_parallel
@@ -17,20 +17,29 @@ from perilune.sources.inputs import read_table
 from perilune.sources.lake import Lake
 from perilune.sources.table import Table
 
+MAX_ENDPOINTS = 1_000
+
+
+def endpoint_list(endpoints: DataFrame) -> Column:
+    """The configured endpoints as one array that every task gets. They are a short list, and checked to be."""
+    listed = F.collect_list(F.struct(*SOURCE_ENDPOINTS.columns))
+    too_many = F.raise_error(f"More than {MAX_ENDPOINTS} endpoints are configured")
+    return endpoints.agg(F.when(F.count("*") <= MAX_ENDPOINTS, listed).otherwise(too_many)).scalar()
+
 
 def screen(landed: DataFrame, endpoints: DataFrame | Sequence[str] = ENDPOINTS) -> DataFrame:
     """Add `response_status_code`, and the `reason` why a reply cannot be stored, or null if it can.
 
     Error statuses and empty bodies pass: Bronze keeps them as evidence of what the service said.
     """
-    known = endpoints.select("source_endpoint") if isinstance(endpoints, DataFrame) else list(endpoints)
+    known = endpoint_list(endpoints)["source_endpoint"] if isinstance(endpoints, DataFrame) else F.lit(list(endpoints))
     reason = (
         F.when(F.expr("is_known IS NOT TRUE"), "unknown_endpoint")
         .when(F.isnull("response_status_code"), "bad_status")
         .when(F.isnull("response_body"), "no_body")
     )
     return (
-        landed.withColumn("is_known", F.col("source_endpoint").isin(known))
+        landed.withColumn("is_known", F.array_contains(known, F.col("source_endpoint")))
         .withColumn("response_status_code", status_code("response_status"))
         .withColumn("reason", reason)
         .drop("is_known")
@@ -79,17 +88,12 @@ def find_outages(landed: DataFrame, min_failures: int = 2) -> DataFrame:
     """Stretches in which an endpoint answered nothing but errors, and the success that ended each.
 
     The failures of one stretch and the success after them have the same number of successes before
-    them. That number is counted hour by hour, as a handful of endpoints carry all the rows.
+    them. That number is counted in slices, as a handful of endpoints carry all the rows.
     """
-    replies = landed.select(
-        "source_endpoint",
-        "ingested_at",
-        "landing_id",
-        "ingestion_run_id",
-        status_code("response_status").eqNullSafe(OK).cast("int").alias("ok"),
-        time_cell("ingested_at", HOUR).alias("hour"),
-    )
-    counted = running(replies, ["source_endpoint"], "hour", ["ingested_at", "landing_id"], F.sum, "ok")
+    order = ["ingested_at", "landing_id"]
+    ok = status_code("response_status").eqNullSafe(OK).cast("int").alias("ok")
+    replies = even_slices(landed.select("source_endpoint", *order, "ingestion_run_id", ok), ["source_endpoint", *order])
+    counted = running(replies, ["source_endpoint"], "slice", order, F.sum, "ok")
     return (
         counted.groupBy("source_endpoint", F.expr("so_far - ok"))
         .agg(

@@ -7,6 +7,7 @@ from perilune.config import DEFAULT_MISSION, VECTOR_ENDPOINT
 from perilune.functions.http import OK
 from perilune.functions.json_values import is_json_array, spaced_json
 from perilune.operators.sizing import spread_if_small
+from perilune.plans.bronze.landing import endpoint_list
 from perilune.plans.missions import mission_or
 from perilune.plans.silver.vectors import offers_vectors
 from perilune.plans.tracks.completeness import observed_hours
@@ -29,15 +30,10 @@ VECTOR_PARAMETERS = {
     "CSV_FORMAT": "YES",
 }
 
-MAX_ENDPOINTS = 1_000
-
 
 def with_endpoints(rows: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Each row once per endpoint. The endpoints are a short configuration list, and checked to be."""
-    listed = F.collect_list(F.struct(*SOURCE_ENDPOINTS.columns))
-    too_many = F.raise_error(f"More than {MAX_ENDPOINTS} endpoints are configured")
-    checked = endpoints.agg(F.when(F.count("*") <= MAX_ENDPOINTS, listed).otherwise(too_many))
-    return rows.withColumn("endpoints", checked.scalar()).select(*rows.columns, F.inline("endpoints"))
+    """Each row once per endpoint."""
+    return rows.withColumn("endpoints", endpoint_list(endpoints)).select(*rows.columns, F.inline("endpoints"))
 
 
 def plan_requests(missions: DataFrame, endpoints: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def locate_events(vectors: DataFrame, events: DataFrame, window_hours: int = DEF
     states = current_states(moon_vectors(vectors), POSITION).drop("target_body", "center")
     times = timed.select("mission_name", "event_time")
     nearest = nearest_within(times, "event_time", states, OBSERVED_AT, ["mission_name"], window_reach(window_hours))
-    return lookup_join(timed, nearest, ["mission_name", "event_time"], "left", salts=1).select(
+    return lookup_join(timed, nearest, ["mission_name", "event_time"], "left").select(
         *timed.columns, OBSERVED_AT, *POSITION, length(vector(POSITION)).alias("earth_moon_distance_km")
     )
 

@@ -51,8 +51,9 @@ def rebuild_timeline(hourly: DataFrame, target: Table, default_mission: str = DE
 def build_scoped_timeline(vectors: DataFrame, events: DataFrame, window_hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """A timeline in which missions do not affect each other: current states, own events and own clock."""
     starts = vectors.groupBy("mission_name").agg(F.min(OBSERVED_AT).alias("clock_start"))
-    activity = lookup_join(mission_activity(vectors, events, window_hours), starts, ["mission_name"])
-    return lookup_join(current_magnitudes(vectors), activity, ["mission_name", OBSERVED_AT], salts=1).select(
+    levels = mission_activity(vectors, events, window_hours)
+    activity = lookup_join(levels, starts, ["mission_name"], keys_like=vectors)
+    return lookup_join(current_magnitudes(vectors), activity, ["mission_name", OBSERVED_AT], keys_like=vectors).select(
         *TRACK,
         OBSERVED_AT,
         elapsed_hours("clock_start", OBSERVED_AT).alias("mission_elapsed_hours"),

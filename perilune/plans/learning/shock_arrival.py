@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from perilune.config import QUANTILE_ACCURACY
 from perilune.functions.times import HOUR, time_between, utc_date
-from perilune.operators.joins import lookup_join
 from perilune.plans.learning.holdout import FIRST_TEST_DATE, Forecast, linear_score, split_name
 from perilune.plans.silver.event_details import EVENT, ejection_analyses
 from perilune.plans.silver.event_parsing import event_versions
@@ -36,7 +35,7 @@ def observed_transits(responses: DataFrame) -> DataFrame:
     )
     hours = time_between("start_time", "event_time", HOUR)
     return (
-        lookup_join(ejections, shocks, EVENT, "left", salts=1)
+        ejections.join(shocks, list(EVENT), "left")
         .groupBy(*ejections.columns)
         .agg(F.min(F.when(hours > 0, hours)).alias("transit_hours"))
     )

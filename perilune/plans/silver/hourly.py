@@ -58,7 +58,7 @@ def enrich_vectors(vectors: DataFrame, events: DataFrame, window_hours: int = DE
     labelled = with_nearby_labels(counts, OBSERVED_AT, events, "event_time", reach, **labels)
     weather = labelled.withColumns({name: F.array_join(name, ",") for name in labels})
     states = vectors.groupBy(OBSERVED_AT, *TRACK, *STATE).agg(F.count("*").alias("copies"))
-    return lookup_join(states, weather, [OBSERVED_AT], salts=1).selectExpr(
+    return lookup_join(states, weather, [OBSERVED_AT], keys_like=vectors).selectExpr(
         OBSERVED_AT,
         "target_body",
         "center",

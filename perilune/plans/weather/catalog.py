@@ -38,7 +38,7 @@ def match_reports(events: DataFrame, tolerance: timedelta = MATCH_TOLERANCE) ->
     cells = reports.groupBy(*kind, "cell").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     entries = number_sessions(cells, kind, "first", "last", tolerance).drop("first", "last")
     return (
-        lookup_join(reports, entries, [*kind, "cell"], salts=1)
+        lookup_join(reports, entries, [*kind, "cell"])
         .groupBy(*kind, "session")
         .agg(
             F.min("event_time").alias("first_time"),

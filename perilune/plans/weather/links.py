@@ -11,6 +11,9 @@ from perilune.operators.joins import lookup_join
 from perilune.operators.sizing import spread_if_small
 from perilune.schemas import EVENTS
 from perilune.sources.inputs import read_table
+from perilune.sources.scratch import materialise
+
+_LINK = ("mission_name", "event_id", "linked_id")
 
 
 def linked_ids() -> Column:
@@ -33,7 +36,7 @@ def resolve_links(events: DataFrame) -> DataFrame:
     identified = events.where("event_id <> ''")
     # Both directions of a pair meet in one group, so no join of the links to themselves is needed.
     pair = [F.least("event_id", "linked_id").alias("a"), F.greatest("event_id", "linked_id").alias("b")]
-    links = (
+    pairs = (
         spread_if_small(identified.where("linked_events_json IS NOT NULL"))
         .select("mission_name", "event_id", F.explode(linked_ids()).alias("linked_id"))
         .where("linked_id <> event_id")
@@ -42,18 +45,17 @@ def resolve_links(events: DataFrame) -> DataFrame:
         .selectExpr("*", "stack(2, a, b, forth, b, a, back) AS (event_id, linked_id, is_link)")
         .where("is_link")
     )
+    links, _ = materialise(pairs.selectExpr(*_LINK, "forth AND back AS is_mutual"), "links")
     stored = identified.groupBy("mission_name", "event_id").agg(
         F.min("event_type").alias("event_type"), F.min("event_time").alias("event_time")
     )
     targets = stored.toDF("mission_name", "linked_id", "linked_type", "linked_time")
-    from_stored = lookup_join(links, stored.drop("event_type"), ["mission_name", "event_id"], salts=1)
-    return lookup_join(from_stored, targets, ["mission_name", "linked_id"], "left", salts=1).select(
-        "mission_name",
-        "event_id",
-        "linked_id",
+    from_stored = lookup_join(links, stored.drop("event_type"), ["mission_name", "event_id"])
+    return lookup_join(from_stored, targets, ["mission_name", "linked_id"], "left", keys_like=links).select(
+        *_LINK,
         F.expr("linked_type IS NOT NULL AS is_stored"),
         "linked_type",
-        F.expr("forth AND back AS is_mutual"),
+        "is_mutual",
         whole_units_between("event_time", "linked_time", SECOND).alias("lag_seconds"),
     )
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from perilune import schemas
 from perilune.config import Settings
-from perilune.plans.audit.run_log import audit_attempts, log_attempts
-from perilune.plans.bronze.ingest import EVENT_FEED, VECTOR_FEED, ingest
+from perilune.operators.joins import narrowed_to
+from perilune.plans.audit.run_log import ATTEMPT, audit_attempts, log_attempts
+from perilune.plans.bronze.ingest import EVENT_FEED, VECTOR_FEED, Feed, ingest
 from perilune.plans.bronze.landing import quarantine_replies
 from perilune.plans.gold.serving import refresh_serving
 from perilune.plans.gold.timeline import rebuild_timeline
@@ -47,14 +48,14 @@ class RunStopped(RuntimeError):
 def _stages(lake: Lake, settings: Settings, landed: DataFrame, missions: DataFrame) -> dict[str, Stage]:
     mission, hours = settings.default_mission, settings.window_hours
 
-    def audit() -> Report:
-        return log_attempts(audit_attempts(landed, lambda feed: lake[feed.table].read()), lake[INGESTION_RUNS])
+    def written_by(feed: Feed) -> DataFrame:
+        return narrowed_to(lake[feed.table].read().select(*ATTEMPT), landed, ATTEMPT)
 
     return {
         "quarantine": lambda: quarantine_replies(landed, lake[schemas.REJECTED_RESPONSES]),
         "bronze_vectors": lambda: ingest(landed, VECTOR_FEED, lake[RAW_VECTORS], missions),
         "bronze_events": lambda: ingest(landed, EVENT_FEED, lake[RAW_EVENTS], missions),
-        "audit": audit,
+        "audit": lambda: log_attempts(audit_attempts(landed, written_by), lake[INGESTION_RUNS]),
         "silver_vectors": lambda: load_vectors(lake[RAW_VECTORS].read(), lake[VECTORS], mission),
         "silver_events": lambda: load_events(lake[RAW_EVENTS].read(), lake[EVENTS], mission),
         "hourly": lambda: rebuild_hourly(lake[VECTORS].read(), lake[EVENTS].read(), lake[HOURLY], hours, mission),

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import types as T
 
@@ -168,6 +169,14 @@ class TableSpec:
         return schema
 
 
+TABLES: dict[str, TableSpec] = {}
+
+
+def _table(name: str, layer: str, description: str, columns: tuple[str, ...], **rules: Any) -> TableSpec:
+    TABLES[name] = TableSpec(name, layer, description, columns, **rules)
+    return TABLES[name]
+
+
 def _names(text: str) -> tuple[str, ...]:
     return tuple(text.split())
 
@@ -180,25 +189,25 @@ STATE = (*POSITION, *VELOCITY)
 
 # Configuration and landing
 
-SOURCE_ENDPOINTS = TableSpec(
+SOURCE_ENDPOINTS = _table(
     "source_endpoints",
     "config",
     "The endpoints that are polled",
     _names("source_endpoint source_system base_url"),
 )
-MISSIONS = TableSpec(
+MISSIONS = _table(
     "missions",
     "config",
     "The missions and their windows",
     _names("mission_name mission_start_date mission_end_date"),
 )
-REQUESTS = TableSpec(
+REQUESTS = _table(
     "requests",
     "config",
     "What the fetcher must ask for",
     _names("mission_name source_endpoint source_system request_url request_params_json"),
 )
-LANDED = TableSpec(
+LANDED = _table(
     "landed_responses",
     "landing",
     "Replies as the fetcher left them",
@@ -206,7 +215,7 @@ LANDED = TableSpec(
               response_status response_body ingested_at mission_name"""),
     nullable=_names("response_status response_body mission_name"),
 )
-ACCEPTED = TableSpec(
+ACCEPTED = _table(
     "accepted_responses",
     "landing",
     "Landed replies that are fit for Bronze",
@@ -217,7 +226,7 @@ ACCEPTED = TableSpec(
 
 # Bronze
 
-RAW_VECTORS = TableSpec(
+RAW_VECTORS = _table(
     "raw_vector_responses",
     "bronze",
     "Ephemeris replies, each body once, error replies included",
@@ -226,7 +235,7 @@ RAW_VECTORS = TableSpec(
               mission_name mission_start_date mission_end_date"""),
     nullable=("response_body", *MISSIONS.columns),
 )
-RAW_EVENTS = TableSpec(
+RAW_EVENTS = _table(
     "raw_event_responses",
     "bronze",
     "Space-weather replies, each body once per event type, error replies included",
@@ -239,7 +248,7 @@ RAW_EVENTS = TableSpec(
 
 # Silver
 
-VECTORS = TableSpec(
+VECTORS = _table(
     "ephemeris_vectors",
     "silver",
     "Position and velocity of a body at one time, from one fetch",
@@ -250,7 +259,7 @@ VECTORS = TableSpec(
 _EVENT_FIELDS = _names("""event_id catalog event_time event_start_time event_peak_time event_end_time
                           submission_time version_id location source_location active_region_number
                           class_type link instruments_json linked_events_json sent_notifications_json note""")
-EVENTS = TableSpec(
+EVENTS = _table(
     "weather_events",
     "silver",
     "A space-weather event as one mission received it",
@@ -261,7 +270,7 @@ EVENTS = TableSpec(
     ),
     nullable=_EVENT_FIELDS,
 )
-EVENT_HISTORY = TableSpec(
+EVENT_HISTORY = _table(
     "event_history",
     "silver",
     "What was known about an event, and from when to when",
@@ -269,7 +278,7 @@ EVENT_HISTORY = TableSpec(
               version_id event_time event_end_time class_type source_location sightings"""),
     nullable=_names("valid_to version_id event_time event_end_time class_type source_location"),
 )
-HOURLY = TableSpec(
+HOURLY = _table(
     "hourly",
     "silver",
     "Each distinct state vector with the events around its time",
@@ -278,13 +287,13 @@ HOURLY = TableSpec(
               nearby_event_types_csv nearby_flare_classes_csv has_nearby_m_class_flare
               has_nearby_x_class_flare join_window_hours processed_at"""),
 )
-TRACK_TIMES = TableSpec(
+TRACK_TIMES = _table(
     "track_times",
     "silver",
     "Observation times that a flare reported later may still raise an alert for",
     (*TRACK, OBSERVED_AT),
 )
-FLARE_TRIGGERS = TableSpec(
+FLARE_TRIGGERS = _table(
     "flare_triggers",
     "silver",
     "X-class events that a vector arriving later may still lie near",
@@ -297,13 +306,13 @@ _TIMELINE_FACTS = _names("""mission_elapsed_hours target_body center earth_moon_
                             x_km y_km z_km vx_km_s vy_km_s vz_km_s nearby_space_weather_event_count
                             nearby_event_types_csv nearby_flare_classes_csv has_nearby_m_class_flare
                             has_nearby_x_class_flare space_weather_activity_level""")
-TIMELINE = TableSpec(
+TIMELINE = _table(
     "timeline",
     "gold",
     "Each state with elapsed time, distance, speed and activity level",
     ("mission_name", OBSERVED_AT, *_TIMELINE_FACTS, "processed_at"),
 )
-SERVING_TIMELINE = TableSpec(
+SERVING_TIMELINE = _table(
     "serving_timeline",
     "gold",
     "Hourly facts for dashboards",
@@ -316,7 +325,7 @@ SERVING_TIMELINE = TableSpec(
 _EVENT_DETAILS = _names("""event_id event_time event_date event_hour_utc catalog class_type location
                            source_location active_region_number version_id link instruments_json
                            linked_events_json sent_notifications_json note""")
-SERVING_EVENTS = TableSpec(
+SERVING_EVENTS = _table(
     "serving_events",
     "gold",
     "Event details for dashboards",
@@ -327,7 +336,7 @@ SERVING_EVENTS = TableSpec(
     ),
     nullable=_EVENT_DETAILS,
 )
-SERVING_SUMMARY = TableSpec(
+SERVING_SUMMARY = _table(
     "serving_summary",
     "gold",
     "Hours, events, distance and speed by mission, day and activity level",
@@ -335,25 +344,25 @@ SERVING_SUMMARY = TableSpec(
               nearby_space_weather_event_count avg_earth_moon_distance_km min_earth_moon_distance_km
               max_earth_moon_distance_km avg_moon_speed_km_s max_space_weather_activity_score"""),
 )
-DAILY_ACTIVITY = TableSpec(
+DAILY_ACTIVITY = _table(
     "daily_activity",
     "gold",
     "Hours by activity level for each mission day",
     _names("mission_name observation_date none_hours low_hours moderate_hours high_hours refreshed"),
 )
-EVENT_SKETCHES = TableSpec(
+EVENT_SKETCHES = _table(
     "event_sketches",
     "gold",
     "A mergeable summary of the event ids of each type and day",
     _names("event_type event_date event_id_sketch"),
 )
-FLARE_ALERTS = TableSpec(
+FLARE_ALERTS = _table(
     "flare_alerts",
     "gold",
     "Observation times near an X-class flare",
     (*TRACK, OBSERVED_AT, "flare_time", "flare_class"),
 )
-EVENT_BURSTS = TableSpec(
+EVENT_BURSTS = _table(
     "event_bursts",
     "gold",
     "Stretches of a mission's events without a long pause",
@@ -364,7 +373,7 @@ EVENT_BURSTS = TableSpec(
 
 _RUN_DETAILS = _names("""job_name source_system source_endpoint run_started_at run_finished_at status
                          records_written error_message created_at""")
-INGESTION_RUNS = TableSpec(
+INGESTION_RUNS = _table(
     "ingestion_runs",
     "audit",
     "Log of ingestion attempts by run and endpoint",
@@ -372,58 +381,56 @@ INGESTION_RUNS = TableSpec(
     nullable=_RUN_DETAILS,
     allowed_values={"status": RUN_STATUSES},
 )
-REJECTED_RESPONSES = TableSpec(
+REJECTED_RESPONSES = _table(
     "rejected_responses",
     "audit",
     "Landed replies that cannot be stored in Bronze",
     (*LANDED.columns, "reason"),
     nullable=LANDED.columns,
 )
-REJECTED_LINES = TableSpec(
+REJECTED_LINES = _table(
     "rejected_vector_lines",
     "audit",
     "Ephemeris lines that parsing drops",
     _names("ingestion_run_id line_number line_text reason"),
 )
-MALFORMED_EVENT_RESPONSES = TableSpec(
+MALFORMED_EVENT_RESPONSES = _table(
     "malformed_event_responses",
     "audit",
     "Successful event replies whose body is not a JSON array",
     (*RAW_EVENTS.columns, "reason"),
     nullable=RAW_EVENTS.nullable,
 )
-REJECTED_VALUES = TableSpec(
+REJECTED_VALUES = _table(
     "rejected_event_values",
     "audit",
     "Values of event members that parsing turns into null",
     _names("""source_ingestion_run_id source_response_hash event_type element_index
               member_name value_json reason"""),
 )
-STALE_DAYS = TableSpec(
+STALE_DAYS = _table(
     "stale_days",
     "audit",
     "Days of the Gold tables that the current batch of the stream must recompute",
     ("observation_date",),
 )
-ENDPOINT_ERRORS = TableSpec(
+ENDPOINT_ERRORS = _table(
     "endpoint_errors",
     "audit",
     "Error rate of each endpoint over sliding windows",
     _names("source_endpoint window_start responses failures throttled failure_rate"),
 )
-RUN_PROGRESS = TableSpec(
+RUN_PROGRESS = _table(
     "run_progress",
     "audit",
     "What the log has shown of each attempt so far",
     _names("ingestion_run_id source_endpoint start_logged_at end_logged_at last_logged_at"),
     nullable=_names("source_endpoint start_logged_at end_logged_at"),
 )
-RUN_FINDINGS = TableSpec(
+RUN_FINDINGS = _table(
     "run_findings",
     "audit",
     "Attempts that hang, were slow, or ended without a start",
     _names("ingestion_run_id source_endpoint start_logged_at end_logged_at finding"),
     nullable=_names("start_logged_at end_logged_at"),
 )
-
-TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}

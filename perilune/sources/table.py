@@ -184,9 +184,9 @@ class Table:
 
     def _sort_files(self, paths: list[str], key: Column, outgoing: DataFrame) -> tuple[list[str], list[str]]:
         """The paths without an outgoing row, and the files that hold both outgoing and other rows."""
-        stored_keys = self._scan(paths).select(key, "_metadata.file_name")
+        stored_keys = self._scan(paths).select(key, "_metadata.file_name").distinct()
         files_hit = (
-            lookup_join(stored_keys, outgoing.withColumn("hit", F.lit(True)), ["_key"], "left")
+            stored_keys.join(outgoing.withColumn("hit", F.lit(True)), "_key", "left")
             .groupBy("file_name")
             .agg(F.expr("count(hit) AS hits"), F.expr("count(hit) < count(*) AS has_survivors"))
             .where("hits > 0")

@@ -11,6 +11,7 @@ from perilune.config import DEFAULT_MISSION, DEFAULT_WINDOW_HOURS
 from perilune.functions.times import DAY, dates_within, micros, time_cell, utc_date
 from perilune.operators.joins import lookup_join
 from perilune.operators.sizing import clustered
+from perilune.plans.audit.run_log import audit_attempts, log_attempts
 from perilune.plans.gold.serving import activity_summary, event_details, timeline_facts
 from perilune.plans.gold.timeline import build_timeline, first_observation
 from perilune.plans.silver.event_parsing import event_versions
@@ -20,6 +21,7 @@ from perilune.plans.silver.vectors import not_loaded, parse_vectors
 from perilune.schemas import (
     EVENTS,
     HOURLY,
+    INGESTION_RUNS,
     OBSERVED_AT,
     RAW_EVENTS,
     RAW_VECTORS,
@@ -79,6 +81,7 @@ def start_lake_refresh(
 
     def store(replies: DataFrame, batch: Batch) -> None:
         store_in_bronze(replies, lake, batch)
+        log_attempts(audit_attempts(replies, lambda feed: lake[feed.table].written_for(batch)), lake[INGESTION_RUNS])
         # A workflow run between a stop and the restart may already have loaded this batch's responses.
         unloaded = not_loaded(lake[RAW_VECTORS].written_for(batch), lake[VECTORS].read())
         versions = event_versions(lake[RAW_EVENTS].written_for(batch), default_mission)

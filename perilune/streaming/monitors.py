@@ -94,7 +94,10 @@ def start_run_watch(
 
 
 def _of_attempts(progress: DataFrame, log_rows: DataFrame) -> DataFrame:
-    return progress.join(log_rows.select(*ATTEMPT).distinct(), list(ATTEMPT), "left_semi")
+    # Rows without an endpoint still move the clock, and inside a struct their nulls match.
+    attempt = F.struct(*ATTEMPT).alias("attempt")
+    logged = log_rows.select(attempt).distinct()
+    return progress.select("*", attempt).join(logged, "attempt", "left_semi").drop("attempt")
 
 
 def stream_endpoint_errors(spark: SparkSession, data_dir: str) -> DataFrame:

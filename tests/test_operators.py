@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from perilune.functions.times import HOUR
 from perilune.operators import graphs, joins, proximity, quantiles, ranges, ranking, series
-from tests.support import TICK, assert_same_rows, values
+from tests.support import NOTHING_IS_SMALL, TICK, assert_same_rows, session_settings, values
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -165,6 +165,26 @@ def test_a_lookup_join_equals_a_plain_join(spark, either_size, how):
     assert_same_rows(joins.lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
+def test_a_key_with_a_third_of_the_facts_is_spread_over_many_tasks(spark):
+    facts = spark.range(90_000, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    lookup = spark.range(90_000).selectExpr("id AS key", "-id AS found")
+    fixed_tasks = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, NOTHING_IS_SMALL | fixed_tasks):
+        tasks = joins.lookup_join(facts, lookup, ["key"]).select(F.spark_partition_id().alias("task"))
+        rows_per_task = values(tasks.groupBy("task").count(), "count")
+    assert sum(rows_per_task) == 90_000
+    assert max(rows_per_task) < 10_000
+
+
+def test_a_running_total_is_split_evenly_even_if_all_rows_share_an_instant(spark):
+    rows = spark.range(4_000).selectExpr("'a' AS key", "0 AS instant", "id", "1 AS one")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sliced = series.even_slices(rows, ["key", "instant", "id"])
+    assert max(values(sliced.groupBy("slice").count(), "count")) < 1_500
+    totals = series.running(sliced, ["key"], "slice", ["instant", "id"], F.sum, "one")
+    assert values(totals, "id", "so_far", "overall") == [(number, number + 1, 4_000) for number in range(4_000)]
+
+
 def test_a_lookup_join_refuses_to_keep_unmatched_lookup_rows(spark):
     with pytest.raises(ValueError, match="full"):
         joins.lookup_join(spark.range(1), spark.range(1), ["id"], "full")
