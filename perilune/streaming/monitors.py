@@ -11,12 +11,15 @@ from perilune.functions.http import OK, THROTTLED, status_code
 from perilune.functions.times import shifted
 from perilune.plans.audit.run_log import ATTEMPT
 from perilune.schemas import ENDPOINT_ERRORS, INGESTION_RUNS, LANDED, RUN_FINDINGS, RUN_PROGRESS
+from perilune.session import session_settings
 from perilune.sources.inputs import replay_table
 from perilune.sources.lake import Lake
 from perilune.sources.table import Batch
 from perilune.streaming.batches import for_each_batch
 
 PATIENCE = timedelta(hours=1)
+# A query keeps this number for life and commits every partition in every batch. The error counts need few.
+STATE_PARTITIONS = 4
 
 
 def error_rates(landed: DataFrame, length: str = "6 hours", slide: str = "1 hour") -> DataFrame:
@@ -43,7 +46,8 @@ def start_endpoint_errors(landed: DataFrame, lake: Lake, every: str | None = Non
     def store(windows: DataFrame, batch: Batch) -> None:
         lake[ENDPOINT_ERRORS].replace(windows, on=["source_endpoint", "window_start"])
 
-    return for_each_batch(error_rates(landed), lake.checkpoint("endpoint_errors"), store, every)
+    with session_settings(landed.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return for_each_batch(error_rates(landed), lake.checkpoint("endpoint_errors"), store, every)
 
 
 def advance_attempts(log_rows: DataFrame, progress: DataFrame) -> DataFrame:

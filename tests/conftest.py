@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from perilune.queries import all_queries
-from perilune.session import build_session
+from perilune.session import build_session, session_settings
 from perilune.sources.lake import Lake
 from tests.awkward_data import awkward_tables
-from tests.support import NOTHING_IS_SMALL, physical_plan, session_settings, write_data_folder
+from tests.support import NOTHING_IS_SMALL, physical_plan, write_data_folder
 
 
 @pytest.fixture(scope="session")

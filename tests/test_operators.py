@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from perilune.functions.times import HOUR
 from perilune.operators import graphs, joins, proximity, quantiles, ranges, ranking, series
-from tests.support import NOTHING_IS_SMALL, TICK, assert_same_rows, session_settings, values
+from perilune.session import session_settings
+from tests.support import NOTHING_IS_SMALL, TICK, assert_same_rows, values
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 

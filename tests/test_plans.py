@@ -15,8 +15,9 @@ from perilune.plans.tracks.completeness import track_gaps, track_hourly_fill
 from perilune.plans.tracks.motion import track_apsides
 from perilune.plans.weather.flares import flare_index_rolling
 from perilune.schemas import EVENTS, LANDED, RAW_EVENTS, RAW_VECTORS, VECTORS
+from perilune.session import session_settings
 from perilune.sources.inputs import read_table
-from tests.support import NOTHING_IS_SMALL, UNSCALABLE, physical_plan, session_settings
+from tests.support import NOTHING_IS_SMALL, UNSCALABLE, physical_plan
 
 
 @pytest.fixture(autouse=True)

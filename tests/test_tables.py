@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from perilune.config import Settings
 from perilune.plans.missions import one_mission
 from perilune.schemas import COLUMNS, INGESTION_RUNS, LANDED, MISSIONS, TABLES, TableSpec
+from perilune.session import session_settings
 from perilune.sources.catalog import create_views, publish
 from perilune.sources.files import ConcurrentWriteError, Files, Journal
 from perilune.sources.inputs import read_files, read_table
@@ -25,7 +26,6 @@ from tests.support import (
     frame,
     landed_row,
     mission_row,
-    session_settings,
     values,
     write_data_folder,
 )
