@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilune.functions.geometry import distance, vector
+from perilune.operators.joins import lookup_join
+from perilune.operators.sizing import fits_broadcast
+from perilune.sources.scratch import materialise
 
 
 def close_pairs(
@@ -15,8 +18,11 @@ def close_pairs(
 
     The result has the keys, the names `first` < `second`, and `separation`. Space is cut into cubes
     as wide as a point's reach, and a point meets only the points of the eight cubes that it reaches
-    into. Every point lives in one cube, so no pair is found twice.
+    into. Every point lives in one cube, so no pair is found twice. A crowded cube is shared out over
+    many tasks, and a fixed part of the pairs that are tried there belong to the result.
     """
+    if not fits_broadcast(points):
+        points, _ = materialise(points.select(*keys, name, *axes), "points")
     cube = 2.0 * radius
     # The margin keeps floating-point error from losing a pair at exactly the radius.
     reach = radius * (1 + 1e-9)
@@ -33,7 +39,7 @@ def close_pairs(
         visitors = visitors.withColumn(cell, F.explode(reached))
 
     return (
-        residents.join(visitors, [*keys, *cells])
+        lookup_join(visitors, residents, [*keys, *cells], keys_like=residents)
         .withColumn("separation", distance(vector(axes, of="_a"), vector(axes, of="_b")))
         .selectExpr(*keys, f"_a.{name} AS first", f"_b.{name} AS second", "separation")
         .where((F.col("first") < F.col("second")) & (F.col("separation") <= radius))

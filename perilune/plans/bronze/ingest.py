@@ -99,7 +99,9 @@ def newest_responses(raw_vectors: DataFrame, raw_events: DataFrame) -> DataFrame
     order = [F.desc("ingested_at"), "event_type", "ingestion_run_id", "source_endpoint", "response_hash"]
 
     def newest(responses: DataFrame, spec: TableSpec, count: int) -> DataFrame:
-        brief = responses.select(
+        # With the cutoff known first, the scan skips the row groups of all older bodies.
+        cutoff = responses.orderBy(order[0]).limit(count).agg(F.min("ingested_at")).scalar()
+        brief = responses.where(F.col("ingested_at") >= cutoff).select(
             "ingestion_run_id",
             "source_system",
             "source_endpoint",

@@ -85,14 +85,11 @@ def start_run_watch(
     """
 
     def store(log_rows: DataFrame, batch: Batch) -> None:
-        progress, findings = lake[RUN_PROGRESS], lake[RUN_FINDINGS]
+        progress = lake[RUN_PROGRESS]
         progress.replace(advance_attempts(log_rows, progress.read()), on=ATTEMPT)
-
+        # Any open attempt may have become overdue, so all are judged again, which takes no shuffle.
         known = progress.read()
-        waiting = known.where("end_logged_at IS NULL").join(findings.read(), list(ATTEMPT), "left_anti")
-        to_judge = _of_attempts(known, log_rows).unionByName(waiting)
-        found = judge_attempts(to_judge, known.agg(F.max("last_logged_at")).scalar(), patience).distinct()
-        findings.replace(found, on=ATTEMPT, also=log_rows)
+        lake[RUN_FINDINGS].overwrite(judge_attempts(known, known.agg(F.max("last_logged_at")).scalar(), patience))
 
     return for_each_batch(runs.where("created_at IS NOT NULL"), lake.checkpoint("run_watch"), store, every)
 

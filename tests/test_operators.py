@@ -144,7 +144,7 @@ def test_exact_quantiles_equal_those_of_numpy(spark, chance):
     assert_same_rows(found, pa.Table.from_pylist(expected))
 
 
-def test_close_pairs_include_those_at_exactly_the_radius(spark, chance):
+def test_close_pairs_include_those_at_exactly_the_radius(spark, chance, either_size):
     points = [(chance.choice("ab"), name, *[float(chance.randint(-11, 11)) for _ in "xyz"]) for name in range(300)]
     pairs = [(a, b, math.dist(a[2:], b[2:])) for a, b in itertools.combinations(points, 2) if a[0] == b[0]]
     assert any(distance == 5 for _, _, distance in pairs)
