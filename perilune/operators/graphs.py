@@ -24,9 +24,11 @@ from perilune.sources.scratch import materialise
 cloudpickle.register_pickle_by_value(graph_kernels)
 
 TASK_EDGES = 200_000
+SHALLOW_HOPS = 16
 _LEVELS_PER_MERGE = 8
 
 _NODE = ["graph", "node"]
+_HOPS_SCHEMA = "graph string, node string, hops int, start string, is_member boolean"
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -38,14 +40,26 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     return _solve(edges, task_edges, graph_kernels.label_components, schema, _components_by_joins)
 
 
-def shortest_hops(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def shortest_hops(edges: DataFrame, task_edges: int = TASK_EDGES, shallow_hops: int = SHALLOW_HOPS) -> DataFrame:
     """Follow edges from the tails of those marked `is_start`.
 
     One row per node reached: `graph`, `node`, `hops`, `start` (the least start at that distance) and
-    `is_member`.
+    `is_member`. Joins take one pass per hop. So if a large graph is deeper than `shallow_hops`, it is
+    split into its components, and only those that are still large go on by joins.
     """
-    schema = "graph string, node string, hops int, start string, is_member boolean"
-    return _solve(edges, task_edges, graph_kernels.search_outwards, schema, _hops_by_joins)
+
+    def search(graphs: DataFrame, by_joins: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return _solve(graphs, task_edges, graph_kernels.search_outwards, _HOPS_SCHEMA, by_joins)
+
+    def search_large(large: DataFrame) -> DataFrame:
+        shallow = _hops_by_joins(large, give_up_after=shallow_hops)
+        if shallow is not None:
+            return shallow
+        roots = _roots(large).withColumnRenamed("node", "tail")
+        parts = lookup_join(large, roots, ["graph", "tail"]).withColumn("graph", F.to_json(F.array("graph", "root")))
+        return search(parts, _hops_by_joins).withColumn("graph", F.from_json("graph", "array<string>")[0])
+
+    return search(edges, search_large)
 
 
 def _solve(
@@ -77,7 +91,13 @@ def _members(edges: DataFrame) -> DataFrame:
 
 
 def _components_by_joins(edges: DataFrame) -> DataFrame:
-    """Reshape every component into a star around its least node, in a logarithmic number of passes.
+    rooted = _roots(edges)
+    components = rooted.groupBy("graph", "root").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
+    return lookup_join(rooted, components, ["graph", "root"]).drop("root")
+
+
+def _roots(edges: DataFrame) -> DataFrame:
+    """Each member's `root`, the least node of its component, found in a logarithmic number of passes.
 
     The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
@@ -88,8 +108,7 @@ def _components_by_joins(edges: DataFrame) -> DataFrame:
             break
     members = _members(edges).join(links, _NODE, "left")
     rooted, _ = materialise(members.selectExpr(*_NODE, "coalesce(other, node) AS root"), "roots")
-    components = rooted.groupBy("graph", "root").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return lookup_join(rooted, components, ["graph", "root"]).drop("root")
+    return rooted
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -117,14 +136,17 @@ def _are_stars(links: DataFrame) -> bool:
     )
 
 
-def _hops_by_joins(edges: DataFrame) -> DataFrame:
-    """Breadth-first search with one pass per level. Only the newly reached nodes are written each time."""
+def _hops_by_joins(edges: DataFrame, give_up_after: float = math.inf) -> DataFrame | None:
+    """Breadth-first search that writes only the newly reached nodes in each pass; None if it gave up."""
     edges, _ = materialise(edges, "large-edges")
     steps = edges.where("tail <> head").selectExpr("graph", "tail AS node", "head")
     starts = edges.where("is_start").selectExpr("graph", "tail AS node", "0 AS hops", "tail AS start")
     frontier, found = materialise(starts.distinct(), "frontier")
-    levels = [frontier]
+    levels, hops = [frontier], 0
     while found:
+        if hops > give_up_after:
+            return None
+        hops += 1
         reached = reduce(DataFrame.unionByName, levels)
         if len(levels) > _LEVELS_PER_MERGE:
             reached, _ = materialise(reached, "reached")

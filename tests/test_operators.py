@@ -230,8 +230,10 @@ def test_components_equal_a_flood_fill(spark, edges, task_edges):
     assert values(found, "graph", "node", "component", "size") == expected
 
 
-@pytest.mark.parametrize("task_edges", [1000, 10], ids=["in one task", "by joins"])
-def test_hops_equal_a_search_from_each_start(spark, edges, task_edges):
+@pytest.mark.parametrize(
+    ("task_edges", "shallow_hops"), [(1000, 16), (10, 16), (10, 1)], ids=["in one task", "by joins", "by components"]
+)
+def test_hops_equal_a_search_from_each_start(spark, edges, task_edges, shallow_hops):
     expected = []
     for own in by_key(edges):
         links = [(tail, head) for _, tail, head, _ in own]
@@ -240,5 +242,5 @@ def test_hops_equal_a_search_from_each_start(spark, edges, task_edges):
             nearest = min((found[node], start) for start, found in searches.items() if node in found)
             expected.append((own[0][0], node, *nearest, node in dict(links)))
 
-    found = graphs.shortest_hops(table(spark, "graph tail head is_start", edges), task_edges)
+    found = graphs.shortest_hops(table(spark, "graph tail head is_start", edges), task_edges, shallow_hops)
     assert values(found, "graph", "node", "hops", "start", "is_member") == expected
