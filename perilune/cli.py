@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from perilune.config import DEFAULT_MISSION, DEFAULT_WINDOW_HOURS, Settings
@@ -39,14 +40,14 @@ OPTIONS = {
     "--format": {"default": "parquet", "choices": READ_OPTIONS, "help": "format of the files"},
     "--default-mission": {"default": DEFAULT_MISSION, "help": "mission of replies that name none"},
     "--window-hours": {"type": int, "default": DEFAULT_WINDOW_HOURS, "help": "how far a nearby event may be"},
-    "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES, "help": "run only these stages"},
+    "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES, "metavar": "STAGE", "help": "some of %(choices)s"},
     "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files to take at once"},
     "--output": {"help": "new folder to write the whole result to, in place of showing its first rows"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     "--database": {"required": True, "help": "database in the Spark catalog"},
     "--tables": {"nargs": "+", "choices": TABLES, "metavar": "TABLE", "help": "by default the dashboard tables"},
-    "table": {"choices": TABLES, "metavar": "TABLE"},
+    "table": {"choices": TABLES, "metavar": "TABLE", "help": "one of %(choices)s"},
     "repair": {"choices": REPAIRS},
 }
 
@@ -175,7 +176,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
     try:
         figures = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (ConcurrentWriteError, FileNotFoundError, ValueError) as refusal:
+    except (AnalysisException, ConcurrentWriteError, FileNotFoundError, ValueError) as refusal:
         raise SystemExit(f"perilune: {refusal}") from refusal
     if figures is not None:
         print(json.dumps(figures, indent=2))

@@ -11,9 +11,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perilune.functions.times import dates_within, floor_div, micros, micros_between, shifted, time_cell, utc_date
+from perilune.functions.times import (
+    SECOND,
+    dates_within,
+    floor_div,
+    micros,
+    micros_between,
+    shifted,
+    time_cell,
+    utc_date,
+)
 from perilune.operators.joins import lookup_join
 from perilune.operators.series import SLICE, running, slices_within
+from perilune.operators.sizing import has_group_over
+
+MAX_SLICE_ROWS = 10_000_000
 
 
 def spans_around(rows: DataFrame, time: str, reach: timedelta) -> DataFrame:
@@ -38,6 +50,7 @@ def covering_totals(
 
     Spans run from `span_start` to `span_end`, both included, and count only for probes of their own
     key. They are repeated for each slice they touch, so they should not last much longer than a few.
+    If a burst makes some slice too large for one task, the slices are swept second by second.
     """
     slices = F.sequence(time_cell("span_start", SLICE), time_cell("span_end", SLICE))
     steps = (
@@ -57,17 +70,38 @@ def covering_totals(
     readings = probes.withColumn("_slice", time_cell(time, SLICE)).selectExpr(
         *keys, "_slice", f"unix_micros({time})", "true", *["0"] * len(conditions)
     )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    group = [*keys, "_slice"]
+    instants = (
         steps.union(readings)
-        .groupBy(*keys, "_slice", "_at")
+        .groupBy(*group, "_at")
         .agg(F.expr("max(_is_probe) AS _is_probe"), *[F.expr(f"sum({name}) AS {name}") for name in conditions])
-        .withColumns({name: F.sum(name).over(so_far) for name in conditions})
+    )
+    sides = ((probes, time), (spans, "span_start"))
+    if any(has_group_over(rows, [*keys, time_cell(at, SLICE)], MAX_SLICE_ROWS) for rows, at in sides):
+        instants, group = _cut_into_seconds(instants, group, list(conditions)), [*group, "_second"]
+    so_far = Window.partitionBy(*group).orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        instants.withColumns({name: F.sum(name).over(so_far) for name in conditions})
         .where("_is_probe")
         .selectExpr(*keys, f"timestamp_micros(_at) AS {time}", *conditions)
     )
 
 
+def _cut_into_seconds(instants: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Add `_second`, and for each second a first row with the amounts of its group's earlier seconds.
+
+    A second has at most a million instants and a day 86,400 seconds, which bounds both windows.
+    """
+    in_seconds = instants.withColumn("_second", floor_div(F.col("_at"), micros(SECOND)))
+    earlier = Window.partitionBy(*group).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        in_seconds.groupBy(*group, "_second")
+        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .withColumns({name: F.sum(name).over(earlier) for name in amounts})
+    )
+    return in_seconds.unionByName(carried, allowMissingColumns=True)
+
+
 def with_nearby_labels(
     probes: DataFrame, probe_time: str, facts: DataFrame, fact_time: str, reach: timedelta, **labels: str
 ) -> DataFrame:

@@ -1,17 +1,33 @@
-"""Sizing broadcasts, tasks and files. Sizes come from plan statistics, so asking for one runs nothing."""
+"""Sizing broadcasts, tasks and files. Sizes in bytes come from plan statistics and take no job."""
+
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Fewer compressed bytes than this are not worth a task, and would make for tiny files.
+_LEAST_BYTES_PER_TASK = 128 << 10
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    return _bytes(rows._jdf.queryExecution().optimizedPlan())
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def has_group_over(rows: DataFrame, keys: Sequence[Column | str], most_rows: int) -> bool:
+    """Whether some key has more rows than that. An input with fewer than 8 bytes for each is not even counted."""
+    if estimated_bytes(rows) < 8 * most_rows:
+        return False
+    return not rows.groupBy(*keys).count().where(F.col("count") > most_rows).isEmpty()
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly work on each row.
+    """Deal a small input out to more cores before costly work on each row.
 
     Spark sizes scan tasks by compressed bytes, so a few megabytes of response bodies would be parsed
     by one core. An input whose files fill the cores by themselves is not shuffled.
@@ -22,7 +38,9 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     scanned = sum(_bytes(sources.apply(place)) for place in range(sources.size()))
-    return rows.repartition(cores) if 2 * scanned < cores * spark._jconf.filesOpenCostInBytes() else rows
+    tasks = min(cores, scanned // _LEAST_BYTES_PER_TASK)
+    scan_tasks = scanned / max(spark._jconf.filesOpenCostInBytes(), 1)
+    return rows.repartition(tasks) if tasks > max(2 * scan_tasks, 1) else rows
 
 
 def clustered(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -24,7 +24,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A micro-batch generates more classes than the default cache holds, so none would be used again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream would compile them anew as well.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

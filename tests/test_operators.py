@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from perilune.functions.times import HOUR
 from perilune.operators import graphs, joins, proximity, quantiles, ranges, ranking, series
 from perilune.session import session_settings
-from tests.support import NOTHING_IS_SMALL, TICK, assert_same_rows, values
+from tests.support import NOTHING_IS_SMALL, TICK, assert_same_rows, physical_plan, values
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -39,8 +39,10 @@ def by_key(rows):
     return [list(group) for _, group in itertools.groupby(sorted(rows), key=lambda row: row[0])]
 
 
-@pytest.mark.parametrize("hours", [0, 6, 30])
-def test_counts_and_labels_within_reach_equal_a_range_join(spark, chance, hours):
+@pytest.mark.parametrize(("hours", "crowded"), [(0, False), (6, False), (30, False), (6, True)])
+def test_counts_and_labels_within_reach_equal_a_range_join(spark, chance, monkeypatch, hours, crowded):
+    if crowded:
+        monkeypatch.setattr(ranges, "MAX_SLICE_ROWS", 10)
     probes, reach = keyed_times(chance, 80), hours * HOUR
     facts = [(*row, chance.choice(["p", "q", "r", "", None])) for row in keyed_times(chance, 60) * 2]
     probe_rows = table(spark, "key time", probes * 2)
@@ -55,6 +57,7 @@ def test_counts_and_labels_within_reach_equal_a_range_join(spark, chance, hours)
         return key, time, near.count((key, "p")), sorted({label for _, label in near} - {None})
 
     assert values(labelled, "key", "time", "p", "labels") == [expected(*probe) for probe in probes]
+    assert ("_second" in physical_plan(counted)) == crowded
 
 
 def test_nearest_and_latest_samples_equal_a_search(spark, chance):
