@@ -1,12 +1,23 @@
-"""K-means that copes with having nothing to tell apart."""
+"""K-means with several starts, which also copes with having nothing to tell apart."""
+
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perilune.session import in_parallel
+
+
+def fit_clusters(k_means: KMeans, points: DataFrame, starts: int = 1) -> KMeansModel | None:
+    """Fit to the column `features` from several seeds side by side, and keep the tightest clusters.
 
-def fit_clusters(k_means: KMeans, points: DataFrame) -> KMeansModel | None:
-    """Fit to the column `features`; None without two different points, on which Spark's k-means fails."""
+    None without two different points, on which Spark's k-means fails.
+    """
     fingerprint = F.xxhash64(F.unwrap_udt("features"))
     (differ,) = points.agg(F.min(fingerprint) < F.max(fingerprint)).first()
-    return k_means.fit(points) if differ else None
+    if not differ:
+        return None
+    seeded = [k_means.copy({k_means.seed: k_means.getSeed() + start}) for start in range(starts)]
+    models = in_parallel(points.sparkSession, *[partial(attempt.fit, points) for attempt in seeded])
+    return min(models, key=lambda model: model.summary.trainingCost)

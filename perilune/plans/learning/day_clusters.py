@@ -13,6 +13,8 @@ from perilune.sources.inputs import read_table
 from perilune.sources.scratch import materialise
 
 COUNTS = ("flare_count", "shock_count", "particle_count", "major_count")
+# A single start often spends a cluster on a few extreme days.
+STARTS = 6
 
 
 def count_day_events(events: DataFrame) -> DataFrame:
@@ -32,8 +34,9 @@ def cluster_days(events: DataFrame, clusters: int = 4, seed: int = 1) -> DataFra
     """
     days, _ = materialise(count_day_events(events), "mission-days")
     point = array_to_vector(F.array(*[F.log1p(name) for name in COUNTS]))
-    mixes = days.groupBy(*COUNTS).count().withColumn("features", point)
-    model = fit_clusters(KMeans(k=clusters, seed=seed, weightCol="count", tol=1e-3), mixes)
+    mixes, _ = materialise(days.groupBy(*COUNTS).count(), "day-mixes")
+    k_means = KMeans(k=clusters, seed=seed, weightCol="count", tol=1e-2)
+    model = fit_clusters(k_means, mixes.withColumn("features", point), STARTS)
     if model is None:
         return days.withColumn("cluster_id", F.lit(0))
 

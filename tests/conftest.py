@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from perilune.crosscheck import load_sql
 from perilune.queries import all_queries
 from perilune.session import build_session, session_settings
 from perilune.sources.lake import Lake
 from tests.awkward_data import awkward_tables
-from tests.support import NOTHING_IS_SMALL, physical_plan, write_data_folder
+from tests.support import NOTHING_IS_SMALL, physical_plan, run_sql, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,9 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    # A few rows are interpreted sooner than code is generated for them. New sessions do generate it.
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    session.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
     yield session
     session.stop()
 
@@ -60,7 +64,7 @@ def folders(sample_dir, tmp_path_factory):
 
 @pytest.fixture(scope="session", autouse=True)
 def query_runs(request):
-    """Plan and result of each selected test with the parameters `query_name` and `folder`, as futures.
+    """Plan, result and SQL result of each selected test with the parameters `query_name` and `folder`, as futures.
 
     Spark mostly waits for planning when data is small, so these run in sessions of their own beside
     the other tests. The edge cases go through the plans that large tables get.
@@ -76,7 +80,7 @@ def query_runs(request):
 
     def run(query_name, folder):
         result = queries[query_name](sessions[folder], folders[folder])
-        return physical_plan(result), result.toArrow()
+        return physical_plan(result), result.toArrow(), run_sql(folders[folder], load_sql(query_name))
 
     pool = ThreadPoolExecutor(4)
     yield {(case["query_name"], case["folder"]): pool.submit(run, **case) for case in cases}

@@ -2,16 +2,15 @@
 
 import pytest
 
-from perilune.crosscheck import has_sql, load_sql
+from perilune.crosscheck import has_sql
 from perilune.queries import all_queries
-from tests.support import UNSCALABLE, assert_same_rows, run_sql
+from tests.support import UNSCALABLE, assert_same_rows
 
 
 @pytest.mark.parametrize("query_name", [name for name in all_queries() if has_sql(name)])
 @pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
-def test_query_matches_its_sql(query_runs, folders, query_name, folder):
-    expected = run_sql(folders[folder], load_sql(query_name))
-    plan, actual = query_runs[query_name, folder].result()
+def test_query_matches_its_sql(query_runs, query_name, folder):
+    plan, actual, expected = query_runs[query_name, folder].result()
 
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
