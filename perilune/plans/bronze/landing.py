@@ -33,10 +33,12 @@ def screen(landed: DataFrame, endpoints: DataFrame | Sequence[str] = ENDPOINTS)
     Error statuses and empty bodies pass: Bronze keeps them as evidence of what the service said.
     """
     known = endpoint_list(endpoints)["source_endpoint"] if isinstance(endpoints, DataFrame) else F.lit(list(endpoints))
+    required = [name for name in LANDED.columns if name not in LANDED.nullable]
     reason = (
         F.when(F.expr("is_known IS NOT TRUE"), "unknown_endpoint")
         .when(F.isnull("response_status_code"), "bad_status")
         .when(F.isnull("response_body"), "no_body")
+        .when(F.expr(" OR ".join(f"{name} IS NULL" for name in required)), "incomplete")
     )
     return (
         landed.withColumn("is_known", F.array_contains(known, F.col("source_endpoint")))
@@ -47,7 +49,7 @@ def screen(landed: DataFrame, endpoints: DataFrame | Sequence[str] = ENDPOINTS)
 
 
 def quarantine_replies(landed: DataFrame, target: Table, endpoints: DataFrame | Sequence[str] = ENDPOINTS) -> Report:
-    """Set aside, whole and with their reason, the replies that cannot be stored. A rerun adds none twice."""
+    """Set aside, whole and with their reason, the replies that cannot be stored, each `landing_id` once."""
     rejected = screen(landed, endpoints).where("reason IS NOT NULL")
     return report("quarantine_replies", records_rejected=_append_unseen(rejected, target))
 

@@ -1,11 +1,12 @@
-"""Ingestion, its audit log, and repairs of Bronze. The access keys are made up for the tests."""
+"""Ingestion, its audit log, and repairs of Bronze. The access keys and broken lines are made up for the tests."""
 
+import json
 from dataclasses import replace
 from datetime import date
 
 from perilune.plans.audit.run_log import audit_attempts, log_attempts
 from perilune.plans.bronze.ingest import EVENT_FEED, VECTOR_FEED, ingest
-from perilune.plans.bronze.landing import sort_replies
+from perilune.plans.bronze.landing import quarantine_replies, sort_replies
 from perilune.plans.bronze.upkeep import compact, redact_access_keys, upgrade_layout
 from perilune.schemas import (
     ACCEPTED,
@@ -17,6 +18,7 @@ from perilune.schemas import (
     REJECTED_RESPONSES,
     SOURCE_ENDPOINTS,
 )
+from perilune.sources.inputs import read_files
 from tests.support import at, bronze_row, frame, landed_row, mission_row, records, sha256, values, write_file
 
 
@@ -43,6 +45,7 @@ def test_every_reply_is_either_accepted_or_rejected_and_only_once(spark, lake):
         landed_row(2, "flr", response_status=None),
         landed_row(3, body=None, response_status="timeout"),
         landed_row(4, body=None),
+        landed_row(5, ingested_at=None),
     ]
     endpoints = frame(spark, SOURCE_ENDPOINTS, [{"source_endpoint": "FLR"}])
     for _ in range(2):
@@ -50,7 +53,17 @@ def test_every_reply_is_either_accepted_or_rejected_and_only_once(spark, lake):
 
     assert values(lake[ACCEPTED].read(), "landing_id", "response_status_code") == [(1, 503)]
     rejected = values(lake[REJECTED_RESPONSES].read(), "landing_id", "reason")
-    assert rejected == [(2, "unknown_endpoint"), (3, "bad_status"), (4, "no_body")]
+    assert rejected == [(2, "unknown_endpoint"), (3, "bad_status"), (4, "no_body"), (5, "incomplete")]
+
+
+def test_broken_lines_in_a_landed_file_do_not_stop_the_ingestion(spark, lake, tmp_path):
+    whole = json.dumps(landed_row(1, ingested_at="2024-03-09T00:00:00Z"))
+    untimed = json.dumps(landed_row(2, body="[2]", ingested_at="soon"))
+    (tmp_path / "replies.json").write_text("\n".join([whole, untimed, whole[:40]]))
+    landed = read_files(spark, str(tmp_path / "replies.json"), LANDED, "json")
+
+    assert ingest(landed, EVENT_FEED, lake[RAW_EVENTS], lake[MISSIONS].read())["records_written"] == 1
+    assert quarantine_replies(landed, lake[REJECTED_RESPONSES]) == {"records_rejected": 2}
 
 
 def test_each_attempt_is_logged_once_with_its_outcome(spark, lake):
