@@ -1,17 +1,35 @@
 """Ready-made queries: each operator with its usual settings over the whole `documents` table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perilune.llm.decontamination import flag_contamination
+from perilune.llm.documents import whole_text
 from perilune.llm.line_dedup import remove_repeated_lines
+from perilune.llm.mixing import cycling_weights, mix_quotas
 from perilune.llm.near_dedup import near_duplicate_groups
+from perilune.llm.pii import replace_personal_data
+from perilune.llm.quality import score_quality
+from perilune.llm.sharding import assign_shards
 from perilune.llm.substring_dedup import remove_repeated_passages
+from perilune.llm.toxicity import score_toxicity, train_grammar
+
+SHARDS = 16
+SOURCE_WEIGHTS = (5, 2, 1)
+# The session setting that holds the key for surrogates. Its fallback is public, and fit only for trials.
+SURROGATE_KEY_SETTING = "spark.perilune.surrogate.secret"
+_TRIAL_KEY = "not a secret"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """A fixed quarter of the ids, whose labels are kept back for measuring accuracy."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def passage_dedup_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that earlier documents already hold, and a digest of the words that stay."""
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
@@ -27,3 +45,48 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that match an earlier line."""
     return remove_repeated_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+
+
+def contamination_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds an item of the `benchmark` table, and which."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return flag_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the chance that it is good by its text, by its site and by both, and whether to keep it."""
+    scored = score_quality(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "keep", "score", "text_score", "site_prior")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity by a grammar that has not seen the labels of the `held_out` documents."""
+    docs = read_corpus_table(spark, data_dir)
+    grammar = train_grammar(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
+    scored = score_toxicity(docs, grammar)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "abusive_clauses")
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates in place of its personal data."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return replace_personal_data(docs, spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY))
+
+
+def source_mix_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that a mix as large as the corpus takes from it, with its source's target."""
+    docs = read_corpus_table(spark, data_dir)
+    return mix_quotas(docs, cycling_weights(docs, SOURCE_WEIGHTS))
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its shard and slot, its bytes with a separator, and a checksum.
+
+    The shards have equal numbers of `rows`. One more shard would move most rows, so `grown_shard` is null.
+    """
+    size, checksum = F.octet_length(whole_text()).cast("bigint") + 1, F.crc32(whole_text())
+    docs = read_corpus_table(spark, data_dir)
+    entries = docs.select("doc_id", size.alias("size"), checksum.alias("text_crc32"), "source")
+    return assign_shards(entries, SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard", "source"
+    )

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 DOCUMENTS = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 # Names that the operators use for their own work, and names that need quoting.
 CLASHING = ("doc_order", "text_hash", "node", "root", "first", "line", "size", "count", "rank", "_0", "_1", "a.b `c`")
@@ -19,7 +19,7 @@ PYTHON_NODES = re.compile("Python|Pandas|Arrow")
 def document_rows(rows):
     """Documents from tuples of id, text and perhaps source."""
     return [
-        {"doc_id": doc_id, "text": text, "lang": "en", "source": (*more, "web")[0], "n_chars": text and len(text) or None}
+        {"doc_id": doc_id, "text": text, "lang": "en", "source": (*more, "web")[0], "n_chars": len(text or "") or None}
         for doc_id, text, *more in rows
     ]
 
