@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 _OBJECTS = "array<map<string,variant>>"
 _END_MARK = "end of the JSON text 5f0c"
 
+# Spark's parser gives up on a whole text that holds a string of over 20 million characters.
+LONGEST_STRING = 19_000_000
+_STAND_IN = "too_large_string"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F].."
+# Up to a million characters of a string's content, never ending inside an escape.
+_STRING_PART = rf"(?s)(?:[^\\]{{1,1000}}+|{_SURROGATE_PAIR}|\\u....|\\.){{1,1000}}+"
 # Everything up to the next comma or colon that is not inside a string.
-_UP_TO_SEPARATOR = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^",:]++)*+[,:]'
+_UP_TO_SEPARATOR = rf'\G(?:{_STRING}|[^",:]++)*+[,:]'
 # A numeric escape, a short escape, a stretch of plain ASCII, or one other character.
 _JSON_PIECE = r"(?s)\\u.{4}|\\.|[ -\[\]-~]++|."
 
@@ -25,8 +33,9 @@ def json_document(text: Column | str) -> Column:
 
     Spark's parser stops after the first value and overlooks what follows. The text is therefore
     parsed as the first element of an array whose second element must turn out to be an end mark.
+    A string beyond `LONGEST_STRING` is replaced by a stand-in, which `string_of_any_length` can read.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = F.try_parse_json(F.concat(F.lit("["), _with_stand_ins(text), F.lit(f',"{_END_MARK}"]')))
 
     def first_if_marked(pair: Column) -> Column:
         mark = F.try_variant_get(pair, "$[1]", "string")
@@ -35,6 +44,31 @@ def json_document(text: Column | str) -> Column:
     return computed_once(marked, first_if_marked)
 
 
+def stand_in_number(value: Column) -> Column:
+    """For a value that stands in for a very long string, that string's place among the text's; else null."""
+    return F.try_variant_get(value, f"$.{_STAND_IN}", "int")
+
+
+def string_of_any_length(value: Column, text: Column | str) -> Column:
+    """`json_string` for a value of `json_document(text)`. A very long string is decoded part by part."""
+    literal = F.get(F.regexp_extract_all(text, F.lit(_STRING), 0), stand_in_number(value))
+    content = computed_once(literal, lambda quoted: F.substring(quoted, 2, F.length(quoted) - 2))
+    parts = F.concat(F.lit('["'), F.regexp_replace(content, _STRING_PART, '$0","'), F.lit('"]'))
+    decoded = F.array_join(F.from_json(parts, "array<string>"), "")
+    return F.when(stand_in_number(value).isNull(), json_string(value)).otherwise(decoded)
+
+
+def _with_stand_ins(text: Column | str) -> Column:
+    def shortened(string: Column, place: Column) -> Column:
+        stand_in = F.format_string(f'{{"{_STAND_IN}":%d}}', place)
+        return F.when(F.length(string) > LONGEST_STRING, stand_in).otherwise(string)
+
+    strings = F.transform(F.regexp_extract_all(text, F.lit(_STRING), 0), shortened)
+    rejoined = F.array_join(F.zip_with(F.split(text, _STRING), strings, lambda a, b: F.concat_ws("", a, b)), "")
+    is_long = F.octet_length(text) > LONGEST_STRING
+    return F.coalesce(F.when(is_long, rejoined), text)
+
+
 def is_json_array(text: Column) -> Column:
     """Whether the text is exactly one JSON array, found without taking the array apart."""
     return F.ltrim(text, F.lit(" \t\n\r")).startswith("[") & json_document(text).isNotNull()
@@ -98,6 +132,22 @@ def spaced_json(compact: Column) -> Column:
     return F.regexp_replace(compact, _UP_TO_SEPARATOR, "$0 ")
 
 
+def shielded_json(text: Column) -> Column:
+    """Wrap what VARIANT would alter, integers of over 38 digits and lone surrogates, for `canonical_json` to unwrap.
+
+    Both are marked by a pair of unassigned characters, which sort where the surrogates do.
+    """
+    integer = r"-?[1-9][0-9]{38,}+(?![.eE]|\s*+:)"
+    surrogate = r"u[dD](?=[89a-fA-F])"
+    rules = (
+        ("[0-9]{39}", rf'\G((?:{_STRING}|[^"0-9-]++|(?!{integer})[0-9.eE+-]++)*+)({integer})', r'$1"\\ud7ff\\ud7fd$2"'),
+        (surrogate, rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|\\(?!{surrogate}).)*+)\\u.", r"$1\\ud7ff\\ud7fe\\ue"),
+    )
+    for sign, pattern, wrapped in rules:
+        text = F.when(text.rlike(sign), F.regexp_replace(text, pattern, wrapped)).otherwise(text)
+    return text
+
+
 def canonical_json(compact: Column) -> Column:
     """Rewrite the output of `json_text` in ASCII, with spaced separators and keys in code point order."""
 
@@ -110,7 +160,8 @@ def canonical_json(compact: Column) -> Column:
         )
 
     pieces = F.regexp_extract_all(spaced_json(keys_by_code_point(compact)), F.lit(_JSON_PIECE), 0)
-    return F.array_join(F.transform(pieces, in_ascii), "")
+    with_integers = F.regexp_replace(F.array_join(F.transform(pieces, in_ascii), ""), r'"\\ud7ff\\ud7fd(-?\d+)"', "$1")
+    return F.regexp_replace(with_integers, r"\\ud7ff\\ud7fe\\ue", r"\\ud")
 
 
 def keys_by_code_point(compact: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from perilune.functions.json_values import computed_once, json_document, json_member, json_string
+from perilune.functions.json_values import computed_once, json_document, json_member, string_of_any_length
 
 # The words by which the service marks its table of states and a refused request.
 BLOCK_START = "$$SOE"
@@ -20,7 +20,8 @@ _LAYOUT = r"(?U)\A\s*+" + r"\s*+,\s*+".join(_FIELDS) + r"\s*+,?\s*+\z"
 
 def response_text(body: Column | str) -> Column:
     """The string member `result` if the body is a JSON object with one, else the body itself."""
-    return F.coalesce(computed_once(json_member(json_document(body), "result"), json_string), body)
+    result = json_member(json_document(body), "result")
+    return F.coalesce(computed_once(result, lambda value: string_of_any_length(value, body)), body)
 
 
 def block_lines(text: Column | str) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from perilune.config import EVENT_TYPES
 from perilune.functions.http import OK
 from perilune.functions.json_values import (
     canonical_json,
@@ -14,6 +15,8 @@ from perilune.functions.json_values import (
     json_string,
     json_text,
     json_type,
+    shielded_json,
+    stand_in_number,
 )
 from perilune.functions.times import read_time_text
 from perilune.operators.sizing import spread_if_small
@@ -32,7 +35,10 @@ from perilune.sources.scratch import materialise
 from perilune.sources.table import Table
 
 ALL_TIME_MEMBERS = ("eventTime", *TIME_MEMBERS.values())
-MALFORMED = ("no_body", "bad_json", "not_array")
+ID_MEMBERS = ("activityID", *(f"{event_type.lower()}ID" for event_type in EVENT_TYPES))
+MALFORMED = ("no_body", "bad_json", "too_large", "not_array")
+# A VARIANT holds 128 MiB, which a body of half that size may need. If such a body cannot be read, it may be valid.
+LARGE_BODY_BYTES = 64 << 20
 
 
 def triage_event_responses(responses: DataFrame) -> DataFrame:
@@ -41,6 +47,7 @@ def triage_event_responses(responses: DataFrame) -> DataFrame:
     outcome = (
         F.when(~succeeded, "http_error")
         .when(F.expr("coalesce(response_body, '') = ''"), "no_body")
+        .when(F.isnull("document") & (F.octet_length("response_body") > LARGE_BODY_BYTES), "too_large")
         .when(F.isnull("document"), "bad_json")
         .when(F.isnull("elements"), "not_array")
         .when(F.col("object_elements") == 0, "no_events")
@@ -97,8 +104,9 @@ def canonical_values(responses: DataFrame) -> DataFrame:
 
     Equal values already have equal compact text, so the costlier rewriting is done once per value.
     """
+    shielded = responses.withColumn("response_body", shielded_json(F.col("response_body")))
     return (
-        member_values(responses, NESTED_MEMBERS.values())
+        member_values(shielded, NESTED_MEMBERS.values())
         .groupBy("member_name", json_text(F.col("value")).alias("compact"))
         .agg(F.count("*").alias("occurrences"))
         .select("member_name", canonical_json(F.col("compact")).alias("canonical_json"), "occurrences")
@@ -108,19 +116,22 @@ def canonical_values(responses: DataFrame) -> DataFrame:
 def rejected_values(responses: DataFrame) -> DataFrame:
     """The values that are sent but end up null in Silver, with their place and the reason.
 
-    An empty time text says that there is no time, and is not a fault.
+    An empty time text says that there is no time, and is not a fault. Nor is another type's id member,
+    which is never read.
     """
     name, value = F.col("member_name"), F.col("value")
     bad_time = json_time(value).isNull() & (value.cast("string") != "")
     reason = (
-        F.when(name.isin(*ALL_TIME_MEMBERS), F.when(bad_time, "bad_time"))
+        F.when(name.isin(*ID_MEMBERS[1:]) & (name != F.concat(F.lower("event_type"), F.lit("ID"))), None)
+        .when(stand_in_number(value).isNotNull(), "too_large")
+        .when(name.isin(*ALL_TIME_MEMBERS), F.when(bad_time, "bad_time"))
         .when(name.isin(*INTEGER_MEMBERS.values()), F.when(json_int(value).isNull(), "not_an_integer"))
         .when(json_string(value).isNull(), "not_a_string")
     )
     # Through to_json, the rejected 1.0 would read like the acceptable 1.
     decimal = F.when(F.schema_of_variant(value).startswith("DECIMAL"), value.cast("double").cast("string"))
     return (
-        member_values(responses, [*ALL_TIME_MEMBERS, *INTEGER_MEMBERS.values(), *STRING_MEMBERS.values()])
+        member_values(responses, [*ID_MEMBERS, *ALL_TIME_MEMBERS, *INTEGER_MEMBERS.values(), *STRING_MEMBERS.values()])
         .withColumns({"reason": reason, "value_json": F.coalesce(decimal, F.to_json(value))})
         .where("reason IS NOT NULL")
         .select(*REJECTED_VALUES.columns)
