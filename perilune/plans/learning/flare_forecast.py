@@ -58,7 +58,8 @@ def forecast_flares(events: DataFrame, first_test_date: date = FIRST_TEST_DATE)
     sizes = {name: {major: rows for of, major, rows in counted if of == name} for name in ("train", "test")}
 
     examples = days.withColumns({"features": array_to_vector(F.col("inputs")), "label": F.expr("int(major_next_day)")})
-    if len(sizes["train"]) == 2:
+    method = "regression" if len(sizes["train"]) == 2 else "base_rate"
+    if method == "regression":
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.where("split_name = 'train'"))
         scored = examples.withColumn("probability", 1 / (1 + F.exp(-linear_score(model, "inputs"))))
     else:
@@ -72,7 +73,7 @@ def forecast_flares(events: DataFrame, first_test_date: date = FIRST_TEST_DATE)
     rows = {f"{name}_rows": sum(by_outcome.values()) for name, by_outcome in sizes.items()}
     return Forecast(
         scored.select(*REGION, "event_date", "split_name", "major_next_day", "probability"),
-        report("forecast_flares", **rows, test_area_under_roc=area_under_roc),
+        report("forecast_flares", method=method, **rows, test_area_under_roc=area_under_roc),
     )
 
 

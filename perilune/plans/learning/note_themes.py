@@ -22,7 +22,8 @@ MAX_THEMES = 16
 SAME_THEME_SIMILARITY = 0.35
 # A word tells of a theme if the theme holds more than this share of the word's weight.
 TELLING_SHARE = 0.6
-VOCABULARY_SIZE = 5_000
+# Every word is hashed into one of so many slots. That bounds the model and leaves no word out.
+WORD_SLOTS = 1 << 18
 MIN_NOTES_PER_WORD = 2
 LABEL_WORDS = 5
 
@@ -30,7 +31,7 @@ _TAGGED = ("mission_name", "event_type", "event_id", "event_time", "version_id",
 
 
 class Themes(NamedTuple):
-    """A model that turns `words` into a cluster, the theme of each cluster, and each theme's most telling words."""
+    """A model that turns word `slots` into a cluster, the theme of each cluster, and each theme's most telling words."""
 
     model: PipelineModel
     theme_of_cluster: list[int]
@@ -54,20 +55,21 @@ def learn_themes(events: DataFrame, max_themes: int = MAX_THEMES, seed: int = 1)
     """
     worded = spread_if_small(events.where("note <> ''")).select(note_words("note").alias("words"))
     notes, note_count = materialise(worded.distinct(), "notes")
-    frequent = (
+    recurring = (
         notes.select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
         .where(F.col("count") >= MIN_NOTES_PER_WORD)
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
+        .groupBy(_slot(F.col("word")).alias("slot"))
+        .agg(F.sum("count").alias("notes"), F.expr("max(struct(count, word)).word AS word"))
     )
-    if not frequent:
+    slots = sorted(recurring.collect(), key=lambda row: (-row.notes, row.word))
+    if not slots:
         return None
 
-    vocabulary = [word for word, _ in frequent]
-    rarity = np.log1p(note_count / np.array([count for _, count in frequent]))
-    points = _weighing(vocabulary, rarity).transform(notes).where(_has_weight())
+    vocabulary = [row.slot for row in slots]
+    rarity = np.log1p(note_count / np.array([row.notes for row in slots]))
+    points = _weighing(vocabulary, rarity).transform(_with_slots(notes)).where(_has_weight())
     clustering = fit_clusters(KMeans(k=max_themes, seed=seed, tol=1e-2, maxIter=8), points)
     if clustering is None:
         return None
@@ -75,8 +77,8 @@ def learn_themes(events: DataFrame, max_themes: int = MAX_THEMES, seed: int = 1)
     theme_of_cluster, centers = _merge_similar(np.array(clustering.clusterCenters()))
     shares = centers / np.maximum(centers.sum(axis=0), np.finfo(float).tiny)
     telling = np.where(shares > TELLING_SHARE, centers * shares, 0)
-    labels = [", ".join(vocabulary[i] for i in np.argsort(-row)[:LABEL_WORDS] if row[i] > 0) for row in telling]
-    report("learn_themes", distinct_notes=note_count, words=len(vocabulary), themes=labels)
+    labels = [", ".join(slots[i].word for i in np.argsort(-row)[:LABEL_WORDS] if row[i] > 0) for row in telling]
+    report("learn_themes", distinct_notes=note_count, word_slots=len(slots), themes=labels)
     model = PipelineModel([_weighing(vocabulary, rarity * telling.any(axis=0)), clustering])
     return Themes(model, theme_of_cluster.tolist(), labels)
 
@@ -88,16 +90,24 @@ def tag_events(events: DataFrame, themes: Themes | None) -> DataFrame:
     worded = spread_if_small(events).withColumn("words", note_words(F.coalesce("note", F.lit(""))))
     theme_id = F.when(_has_weight(), F.get(F.lit(themes.theme_of_cluster), "prediction"))
     return (
-        themes.model.transform(worded)
+        themes.model.transform(_with_slots(worded))
         .select(*events.columns, theme_id.alias("theme_id"))
         .withColumn("theme_words", F.get(F.lit(themes.labels), "theme_id"))
     )
 
 
+def _slot(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(WORD_SLOTS)).cast("string")
+
+
+def _with_slots(notes: DataFrame) -> DataFrame:
+    return notes.withColumn("slots", F.transform("words", _slot))
+
+
 def _weighing(vocabulary: list[str], weights: np.ndarray) -> PipelineModel:
     return PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
+            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="slots", outputCol="counts"),
             ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
         ]

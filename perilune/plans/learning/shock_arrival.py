@@ -58,17 +58,18 @@ def forecast_arrivals(responses: DataFrame, first_test_date: date = FIRST_TEST_D
     train_rows = training.count()
     if train_rows >= MIN_TRAINING_ROWS:
         model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
-        hours = F.exp(linear_score(model, "inputs"))
+        method, hours = "regression", F.exp(linear_score(model, "inputs"))
     else:
-        hours = ASTRONOMICAL_UNIT_KM / speed / HOUR.total_seconds()
+        method, hours = "constant_speed", ASTRONOMICAL_UNIT_KM / speed / HOUR.total_seconds()
     scored = examples.withColumn("predicted_hours", _within(hours, PLAUSIBLE_TRANSIT_HOURS))
 
     error = F.expr("abs(predicted_hours - transit_hours)")
     tested = scored.where("split_name = 'test'").agg(F.count(error), F.percentile_approx(error, 0.5, QUANTILE_ACCURACY))
     test_rows, median_error = tested.first()
+    figures = {"train_rows": train_rows, "test_rows": test_rows, "test_median_error_hours": median_error}
     return Forecast(
         scored.select(*EVENT, "start_time", "speed_km_s", "split_name", "transit_hours", "predicted_hours"),
-        report("forecast_arrivals", train_rows=train_rows, test_rows=test_rows, test_median_error_hours=median_error),
+        report("forecast_arrivals", method=method, **figures),
     )
 
 

@@ -1,6 +1,7 @@
 """The learned models: quality on held-out rows, no peeking at the future, and too little to learn from."""
 
 import math
+import itertools
 import random
 from datetime import date
 
@@ -111,6 +112,17 @@ def test_themes_are_found_and_recognised_in_unseen_notes(spark):
     assert all(set(words.split(", ")) <= set(topics[name]) if name in topics else not words for name, words in labels)
 
 
+def test_a_theme_of_words_rarer_than_thousands_of_others_is_tagged(spark):
+    # The words are made up for the test: 5,200 that occur in 39 notes each, and 8 that occur in 35.
+    words = ["".join(letters) for letters in itertools.product("bdfgklmnp", repeat=4)]
+    common = [" ".join(word for at, word in enumerate(words[:5_200]) if at % 40 != note) for note in range(40)]
+    rare = [" ".join(four) for four in itertools.combinations(words[-8:], 4)]
+    events = frame(spark, EVENTS, [event_row(at(0), str(note in rare), note=note) for note in common + rare])
+
+    labels = values(tag_events(events.where("event_id = 'True'"), learn_themes(events)), "theme_words")
+    assert len(labels) == 70 and all(label and set(label.split(", ")) <= set(words[-8:]) for label in labels)
+
+
 @pytest.mark.parametrize("notes", [["Alone", None], ["Checked once", "Checked twice"]])
 def test_without_words_that_tell_notes_apart_no_event_has_a_theme(spark, notes):
     events = frame(spark, EVENTS, [event_row(at(0), note=note) for note in notes])
