@@ -51,8 +51,15 @@ def search_outwards(edges: pd.DataFrame) -> pd.DataFrame:
 
 def _number_nodes(edges: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
     """The nodes in sorted order, and the positions among them of each edge's tail and head."""
-    graph_codes, graphs = pd.factorize(edges["graph"])
-    name_codes, names = pd.factorize(pd.concat([edges["tail"], edges["head"]]), sort=True)
+    graph_codes, graphs = _number_texts(edges["graph"].tolist())
+    name_codes, names = _number_texts([*edges["tail"], *edges["head"]])
     codes, numbers = np.unique(np.tile(graph_codes, 2) * len(names) + name_codes, return_inverse=True)
     nodes = pd.DataFrame({"graph": graphs[codes // len(names)], "node": names[codes % len(names)]})
     return nodes, numbers[: len(edges)], numbers[len(edges) :]
+
+
+def _number_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's place among the sorted distinct ones, and those. `pd.factorize` would stop reading at a NUL."""
+    distinct = sorted(set(texts))
+    places = {text: place for place, text in enumerate(distinct)}
+    return np.array([places[text] for text in texts]), np.array(distinct, dtype=object)

@@ -44,20 +44,24 @@ def shortest_hops(edges: DataFrame, task_edges: int = TASK_EDGES, shallow_hops:
     """Follow edges from the tails of those marked `is_start`.
 
     One row per node reached: `graph`, `node`, `hops`, `start` (the least start at that distance) and
-    `is_member`. Joins take one pass per hop. So if a large graph is deeper than `shallow_hops`, it is
-    split into its components, and only those that are still large go on by joins.
+    `is_member`. The first `shallow_hops` of a large graph take one pass each. What is left of it is
+    split into components: small ones are searched in packs, and the others have their chains shortened.
     """
 
     def search(graphs: DataFrame, by_joins: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return _solve(graphs, task_edges, graph_kernels.search_outwards, _HOPS_SCHEMA, by_joins)
 
+    def search_deep(large: DataFrame) -> DataFrame:
+        return _marking_members(_relax(_shortcuts(large), _starts(large))[0], large)
+
     def search_large(large: DataFrame) -> DataFrame:
-        shallow = _hops_by_joins(large, give_up_after=shallow_hops)
-        if shallow is not None:
-            return shallow
-        roots = _roots(large).withColumnRenamed("node", "tail")
-        parts = lookup_join(large, roots, ["graph", "tail"]).withColumn("graph", F.to_json(F.array("graph", "root")))
-        return search(parts, _hops_by_joins).withColumn("graph", F.from_json("graph", "array<string>")[0])
+        large, _ = materialise(large, "large-edges")
+        reached, is_complete = _relax(large.withColumn("length", F.lit(1)), _starts(large), shallow_hops)
+        if not is_complete:
+            further = search(_unreached_parts(large, reached), search_deep).where("hops > 0")
+            columns = ("from_json(graph, 'array<string>')[0]", "node", f"hops + {shallow_hops:d}", "start")
+            reached = reached.union(further.selectExpr(*columns))
+        return _marking_members(reached, large)
 
     return search(edges, search_large)
 
@@ -136,27 +140,78 @@ def _are_stars(links: DataFrame) -> bool:
     )
 
 
-def _hops_by_joins(edges: DataFrame, give_up_after: float = math.inf) -> DataFrame | None:
-    """Breadth-first search that writes only the newly reached nodes in each pass; None if it gave up."""
-    edges, _ = materialise(edges, "large-edges")
-    steps = edges.where("tail <> head").selectExpr("graph", "tail AS node", "head")
-    starts = edges.where("is_start").selectExpr("graph", "tail AS node", "0 AS hops", "tail AS start")
-    frontier, found = materialise(starts.distinct(), "frontier")
-    levels, hops = [frontier], 0
-    while found:
-        if hops > give_up_after:
-            return None
-        hops += 1
-        reached = reduce(DataFrame.unionByName, levels)
+def _starts(edges: DataFrame) -> DataFrame:
+    return edges.where("is_start").selectExpr("graph", "tail AS node", "0 AS hops", "tail AS start").distinct()
+
+
+def _marking_members(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    members = _members(edges).withColumn("is_member", F.lit(True))
+    return reached.join(members, _NODE, "left").fillna({"is_member": False})
+
+
+def _relax(edges: DataFrame, starts: DataFrame, passes: float = math.inf) -> tuple[DataFrame, bool]:
+    """The best `hops` and `start` of each node over edges with a `length`, and whether the search came to its end.
+
+    Each pass goes on from the nodes that the pass before improved, and writes only those that it improves.
+    """
+
+    def best(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_NODE).agg(F.expr("min(struct(hops, start)) AS best"))
+
+    steps = edges.where("tail <> head").selectExpr("graph", "tail AS node", "head", "length")
+    frontier, found = materialise(starts, "frontier")
+    levels = [frontier]
+    while found and passes > 0:
+        reached = reduce(DataFrame.union, levels)
         if len(levels) > _LEVELS_PER_MERGE:
-            reached, _ = materialise(reached, "reached")
-            levels = [reached]
-        candidates = (
-            lookup_join(steps, frontier, _NODE)
-            .groupBy("graph", F.col("head").alias("node"))
-            .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(start) AS start"))
-        )
-        frontier, found = materialise(candidates.join(reached, _NODE, "left_anti"), "frontier")
+            levels = [reached := materialise(reached, "reached")[0]]
+        offers = lookup_join(steps, frontier, _NODE).selectExpr("graph", "head node", "hops + length hops", "start")
+        compared = best(offers).join(best(reached).withColumnRenamed("best", "known"), _NODE, "left")
+        improved = compared.where("known IS NULL OR best < known").select(*_NODE, "best.*")
+        frontier, found = materialise(improved, "frontier")
         levels.append(frontier)
-    members = _members(edges).withColumn("is_member", F.lit(True))
-    return reduce(DataFrame.unionByName, levels).join(members, _NODE, "left").fillna({"is_member": False})
+        passes -= 1
+    return best(reduce(DataFrame.union, levels)).select(*_NODE, "best.*"), not found
+
+
+def _unreached_parts(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """The edges into unreached nodes, as one graph for each component that has a start.
+
+    An edge from a reached node leads from that node's start instead. All such nodes lie at the same depth.
+    """
+    rest = lookup_join(edges, reached.withColumnRenamed("node", "head"), ["graph", "head"], "left_anti")
+    rest = lookup_join(rest, reached.withColumnRenamed("node", "tail"), ["graph", "tail"], "left", keys_like=edges)
+    rest = rest.selectExpr("graph", "coalesce(start, tail) AS tail", "head", "start IS NOT NULL AS is_start")
+    rest, _ = materialise(rest, "unreached")
+    rooted = lookup_join(rest, _roots(rest).withColumnRenamed("node", "tail"), ["graph", "tail"])
+    entered = rooted.where("is_start").select("graph", "root").distinct()
+    parts = lookup_join(rooted, entered, ["graph", "root"], "left_semi")
+    return parts.withColumn("graph", F.to_json(F.array("graph", "root"))).drop("root")
+
+
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """Edges with a `length` that give the same distances, but cross any chain or tree in one step.
+
+    A shortest path never turns back. So if an edge's tail is no start and can be entered from just one
+    node other than the edge's head, the edge only ever follows that one, its `previous`. Pointer doubling
+    stretches each edge back to the nearest start or junction. A ring without either is never reached.
+    """
+    steps = edges.where("tail <> head").select("graph", "tail", "head").distinct()
+    entries = (
+        steps.groupBy("graph", F.col("head").alias("node"))
+        .agg(F.expr("array_distinct(array(min(tail), max(tail))) AS sources"), F.count("*").alias("count"))
+        .where("count <= 2")
+        .join(_starts(edges), _NODE, "left_anti")
+        .selectExpr("graph", "node AS tail", "sources")
+    )
+    previous = "if(array_size(array_remove(sources, head)) = 1, array_remove(sources, head)[0], NULL) AS previous"
+    paths = lookup_join(steps, entries, ["graph", "tail"], "left", keys_like=edges)
+    paths, count = materialise(paths.selectExpr(*steps.columns, "tail AS origin", "1 AS length", previous), "paths")
+    for _ in range(count.bit_length()):
+        if paths.where("previous IS NOT NULL").isEmpty():
+            break
+        before = paths.selectExpr("graph", "tail previous", "head origin", "struct(origin, length, previous) before")
+        stretched = lookup_join(paths.where("previous IS NOT NULL"), before, ["graph", "previous", "origin"])
+        stretched = stretched.selectExpr(*steps.columns, "before.origin", "length + before.length", "before.previous")
+        paths, _ = materialise(paths.where("previous IS NULL").union(stretched), "paths")
+    return paths.where("previous IS NULL").selectExpr("graph", "origin AS tail", "head", "length")

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from datetime import datetime, timedelta, timezone
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -205,6 +206,7 @@ def edges(chance):
     """A graph with a hub, a path in shuffled order and random links, and a tiny graph with the same names."""
     names = [f"n{number}" for number in range(60)] + ["\U0001f31e", "！"]
     chance.shuffle(names)
+    names[4:7] = ["a", "a\0b", "a\0c"]
     links = [*zip(names[:10], names[1:11]), *[(name, names[11]) for name in names[12:25]]]
     links += [(chance.choice(names[25:]), chance.choice(names[25:])) for _ in range(35)]
     starts = {names[0], *names[25:31]}
@@ -247,3 +249,16 @@ def test_hops_equal_a_search_from_each_start(spark, edges, task_edges, shallow_h
 
     found = graphs.shortest_hops(table(spark, "graph tail head is_start", edges), task_edges, shallow_hops)
     assert values(found, "graph", "node", "hops", "start", "is_member") == expected
+
+
+def test_a_long_chain_with_junctions_takes_few_passes(spark, monkeypatch):
+    names = [f"n{number:04}" for number in range(2_001)]
+    links = [*zip(names, names[1:]), *zip(names[1:1000], names), (names[500], names[1500]), (names[2000], names[1700])]
+    links += [("ring 1", "ring 2"), ("ring 2", "ring 3"), ("ring 3", "ring 1"), ("ring 3", names[900])]
+    passes = mock.Mock(wraps=graphs.materialise)
+    monkeypatch.setattr(graphs, "materialise", passes)
+
+    edges = table(spark, "graph tail head is_start", [("chain", *link, link[0] == names[0]) for link in links])
+    found = graphs.shortest_hops(edges, task_edges=10, shallow_hops=2)
+    assert dict(values(found, "node", "hops")) == distances(links, names[0])
+    assert passes.call_count <= 48
