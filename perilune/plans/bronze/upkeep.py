@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from perilune.functions.http import content_hash, redact_params, redact_url
 from perilune.functions.times import utc_date
+from perilune.operators.joins import lookup_join
 from perilune.operators.ranking import earliest_per_key
 from perilune.reporting import Report, Tally, report
 from perilune.schemas import RAW_EVENTS, RAW_VECTORS, TableSpec
@@ -15,6 +16,7 @@ from perilune.sources.table import Table
 
 # The event type plays no part here, so that rows of the older layout meet their later repeats.
 RESPONSE_KEYS = {RAW_VECTORS.name: ("response_hash",), RAW_EVENTS.name: ("response_hash", "source_endpoint")}
+_RESPONSE = ("ingestion_run_id", "source_endpoint", "response_hash", "ingested_at")
 
 
 def in_current_layout(raw_events: DataFrame) -> DataFrame:
@@ -79,23 +81,28 @@ def _labelled(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(F.lit(spec.name).alias("table_name"), "*")
 
 
+def _as_written(table: Table, changes: DataFrame, *notes: str) -> DataFrame:
+    """The rows that a repair left in the table, each with its `notes` from the changes that were planned."""
+    noted = changes.groupBy(*_RESPONSE).agg(*[F.max(note).alias(note) for note in notes])
+    return lookup_join(table.read(), noted, _RESPONSE, "left")
+
+
 def bronze_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upgrade a copy of the Bronze event table, and show what that did to each row."""
+    """Upgrade a copy of the Bronze event table, and show each written row with what was done to it."""
     table = Lake.sandbox(spark).copy_in(data_dir, RAW_EVENTS)
     changes = in_current_layout(table.read())
     upgrade_layout(table)
-    return changes.select(
+    return _as_written(table, changes, "upgraded").select(
         "ingestion_run_id", "source_endpoint", "event_type", "response_hash", "ingested_at", "ingested_date", "upgraded"
     )
 
 
 def bronze_key_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the access keys from a copy of the Bronze event table, and show what that did to each row."""
+    """Remove the access keys from a copy of the Bronze event table, and show each written row."""
     table = Lake.sandbox(spark).copy_in(data_dir, RAW_EVENTS)
     changes = without_access_keys(table.read())
     redact_access_keys(table)
-    response = ("ingestion_run_id", "source_endpoint", "response_hash", "ingested_at")
-    return changes.select(*response, "request_url", "request_params_json", "redacted")
+    return _as_written(table, changes, "redacted").select(*_RESPONSE, "request_url", "request_params_json", "redacted")
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +114,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         table = lake.copy_in(data_dir, spec)
         kept = first_copies(table.read().select(*columns), spec)
         compact(table)
-        return _labelled(kept, spec)
+        return _labelled(_as_written(table, kept, "copies", "last_seen_at").select(*kept.columns), spec)
 
     vectors, events = in_parallel(spark, lambda: compact_copy(RAW_VECTORS), lambda: compact_copy(RAW_EVENTS))
     return vectors.union(events)
