@@ -5,19 +5,21 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from perilune.config import DEFAULT_MISSION, DEFAULT_WINDOW_HOURS, Settings
+from perilune.config import DEFAULT_MISSION, DEFAULT_WINDOW_HOURS, EVENT_TYPES, Settings
 from perilune.plans.bronze.requests import write_manifest
 from perilune.plans.bronze.upkeep import compact, redact_access_keys, upgrade_layout
-from perilune.plans.workflow import DASHBOARD_TABLES, STAGES, rebuild_mission, run_workflow
+from perilune.plans.workflow import STAGES, rebuild_mission, run_workflow
 from perilune.queries import all_queries
 from perilune.reporting import Report, log
 from perilune.schemas import LANDED, MISSIONS, RAW_EVENTS, RAW_VECTORS, SOURCE_ENDPOINTS, TABLES
 from perilune.session import build_session
-from perilune.sources.catalog import create_views, publish
+from perilune.sources.catalog import DASHBOARD_TABLES, create_views, publish
 from perilune.sources.files import ConcurrentWriteError
 from perilune.sources.formats import READ_OPTIONS
 from perilune.sources.inputs import read_files, read_table, watch_folder
@@ -40,6 +42,9 @@ OPTIONS = {
     "--format": {"default": "parquet", "choices": READ_OPTIONS, "help": "format of the files"},
     "--default-mission": {"default": DEFAULT_MISSION, "help": "mission of replies that name none"},
     "--window-hours": {"type": int, "default": DEFAULT_WINDOW_HOURS, "help": "how far a nearby event may be"},
+    "--event-types": {"nargs": "+", "choices": EVENT_TYPES, "default": EVENT_TYPES, "help": "the types to ingest"},
+    "--processed-at": {"type": datetime.fromisoformat, "help": "UTC time to stamp rows with, in place of the clock"},
+    "--publish-to": {"dest": "database", "help": "database whose dashboard tables are to be kept current"},
     "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES, "metavar": "STAGE", "help": "some of %(choices)s"},
     "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files to take at once"},
@@ -63,14 +68,14 @@ def follow(spark: SparkSession, args: Arguments) -> Report:
     settings = _settings(args)
     landed = watch_folder(spark, args.path, LANDED, args.format, args.files_per_batch)
     with Lake(spark, settings.lake).exclusive() as lake:
-        stream = start_lake_refresh(landed, lake, settings.window_hours, settings.default_mission, args.every)
+        stream = start_lake_refresh(landed, lake, settings, args.every)
         stream.awaitTermination()
     return {"last_batch": stream.lastProgress and stream.lastProgress.batchId}
 
 
 def rebuild(spark: SparkSession, args: Arguments) -> Report:
-    """Rebuild one mission's hourly rows, such as with another window, and then the Gold tables."""
-    return rebuild_mission(spark, args.lake, args.mission, args.window_hours)
+    """Give one mission a window that it keeps from now on, and rebuild its hourly rows and the Gold tables."""
+    return rebuild_mission(spark, args.lake, args.mission, args.window_hours, args.database)
 
 
 def load(spark: SparkSession, args: Arguments) -> Report:
@@ -134,13 +139,13 @@ def tables(spark: SparkSession, args: Arguments) -> Report:
     }
 
 
-_WORKFLOW = ("--lake", "--format", "--default-mission", "--window-hours")
+_WORKFLOW = ("--lake", "--format", "--default-mission", "--window-hours", "--processed-at", "--publish-to")
 _RESULT = ("--output", "--format", "--rows")
 
 COMMANDS: dict[Callable[[SparkSession, Arguments], Report | None], tuple[str, ...]] = {
-    run: ("--landed", *_WORKFLOW, "--stages"),
+    run: ("--landed", *_WORKFLOW, "--event-types", "--stages"),
     follow: ("path", *_WORKFLOW, "--every", "--files-per-batch"),
-    rebuild: ("mission", "--lake", "--window-hours"),
+    rebuild: ("mission", "--lake", "--window-hours", "--publish-to"),
     load: ("table", "path", "--lake", "--format"),
     rewrite: ("table", "--lake"),
     repair: ("repair", "--lake"),
@@ -183,7 +188,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _settings(args: Arguments) -> Settings:
-    return Settings(args.lake, args.default_mission, args.window_hours)
+    return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings) if field.name in args})
 
 
 def _deliver(result: DataFrame, args: Arguments) -> Report | None:

@@ -1,6 +1,7 @@
 """Names and defaults that all layers share."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 DEFAULT_MISSION = "lunar_survey"
 DEFAULT_WINDOW_HOURS = 6
@@ -25,14 +26,23 @@ QUANTILE_ACCURACY = 1_000
 
 @dataclass(frozen=True)
 class Settings:
-    """Where the lake lies, which mission unnamed responses belong to, and how far "nearby" reaches."""
+    """Where the lake lies, which mission unnamed responses belong to, and how far "nearby" reaches.
+
+    A run ingests only the replies of its `event_types`, beside the vectors. It stamps its rows with
+    `processed_at`, by default the clock. With a `database`, the dashboard tables of that name are kept current.
+    """
 
     lake: str
     default_mission: str = DEFAULT_MISSION
     window_hours: int = DEFAULT_WINDOW_HOURS
+    event_types: tuple[str, ...] = EVENT_TYPES
+    processed_at: datetime | None = None
+    database: str | None = None
 
     def __post_init__(self) -> None:
         if not self.default_mission:
             raise ValueError("default_mission must not be empty")
         if self.window_hours < 0:
             raise ValueError(f"window_hours must not be negative, got {self.window_hours}")
+        if unknown := set(self.event_types) - set(EVENT_TYPES):
+            raise ValueError(f"The event types are {EVENT_TYPES}, got {sorted(unknown)}")

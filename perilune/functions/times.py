@@ -1,6 +1,6 @@
 """UTC calendar arithmetic on epoch microseconds, and the time spellings of the event feed."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,12 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def processing_time(fixed: datetime | None) -> Column:
+    """The column `processed_at`: the given time, which is UTC if it has no zone, or else the clock."""
+    time = F.current_timestamp() if fixed is None else F.lit(fixed.replace(tzinfo=fixed.tzinfo or timezone.utc))
+    return time.alias("processed_at")
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact where a double would not be."""
     return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))

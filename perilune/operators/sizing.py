@@ -1,4 +1,4 @@
-"""Sizing broadcasts, tasks and files. Sizes in bytes come from plan statistics and take no job."""
+"""Sizing broadcasts and tasks. Sizes in bytes come from plan statistics and take no job."""
 
 from collections.abc import Sequence
 
@@ -19,6 +19,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def has_large_source(rows: DataFrame) -> bool:
+    """Whether any table that the rows are computed from is beyond that threshold."""
+    return max(_source_bytes(rows)) > rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def has_group_over(rows: DataFrame, keys: Sequence[Column | str], most_rows: int) -> bool:
     """Whether some key has more rows than that. An input with fewer than 8 bytes for each is not even counted."""
     if estimated_bytes(rows) < 8 * most_rows:
@@ -36,19 +41,15 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
         return rows
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    scanned = sum(_bytes(sources.apply(place)) for place in range(sources.size()))
+    scanned = sum(_source_bytes(rows))
     tasks = min(cores, scanned // _LEAST_BYTES_PER_TASK)
     scan_tasks = scanned / max(spark._jconf.filesOpenCostInBytes(), 1)
     return rows.repartition(tasks) if tasks > max(2 * scan_tasks, 1) else rows
 
 
-def clustered(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Bring rows with equal keys together before a write, so that replacing a key later touches few files.
-
-    Adaptive execution splits a key that is too large for one file and merges those that are too small.
-    """
-    return rows.withColumn("_cluster", F.hash(*keys)).hint("rebalance", "_cluster").drop("_cluster")
+def _source_bytes(rows: DataFrame) -> list[int]:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [_bytes(sources.apply(place)) for place in range(sources.size())]
 
 
 def _bytes(plan: JavaObject) -> int:

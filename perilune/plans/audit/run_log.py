@@ -1,18 +1,21 @@
 """Writing the log of ingestion attempts, and reading it critically."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from perilune.config import FINAL_STATUSES, RUN_STATUSES
 from perilune.functions.http import OK, status_code
 from perilune.functions.times import SECOND, time_between, utc_date
-from perilune.operators.joins import unseen
+from perilune.operators.joins import narrowed_to, unseen
 from perilune.operators.quantiles import exact_quantiles
-from perilune.plans.bronze.ingest import FEEDS, Feed, first_deliveries, hashed_replies
-from perilune.reporting import Report, report
+from perilune.plans.bronze.ingest import FEEDS, Feed, first_deliveries
+from perilune.reporting import Report, log, report
 from perilune.schemas import INGESTION_RUNS, LANDED, RAW_EVENTS, RAW_VECTORS
 from perilune.sources.inputs import read_table
 from perilune.sources.lake import Lake
@@ -31,8 +34,7 @@ def audit_attempts(landed: DataFrame, written_by: Callable[[Feed], DataFrame]) -
 
     def of_feed(feed: Feed) -> DataFrame:
         return (
-            feed.share_of(landed)
-            .groupBy(*ATTEMPT)
+            _attempts_of(landed, feed)
             .agg(
                 F.min("ingested_at").alias("run_started_at"),
                 F.max("ingested_at").alias("run_finished_at"),
@@ -41,7 +43,7 @@ def audit_attempts(landed: DataFrame, written_by: Callable[[Feed], DataFrame]) -
             )
             .join(written_by(feed).groupBy(*ATTEMPT).count(), list(ATTEMPT), "left")
             .withColumn("records_written", F.zeroifnull("count"))
-            .withColumns({"job_name": F.lit(f"ingest_{feed.name}"), "source_system": F.lit(feed.source_system)})
+            .withColumns(_origin(feed))
         )
 
     failed = ~F.col("usable")
@@ -54,10 +56,78 @@ def audit_attempts(landed: DataFrame, written_by: Callable[[Feed], DataFrame]) -
     return attempts.withColumns(outcome).select(*INGESTION_RUNS.columns, "records_requested")
 
 
+def log_starts(landed: DataFrame, target: Table) -> Report:
+    """Append a `started` row for each landed run and endpoint that has none yet."""
+
+    def of_feed(feed: Feed) -> DataFrame:
+        attempts = _attempts_of(landed, feed).agg(F.min("ingested_at").alias("run_started_at"))
+        return attempts.withColumns(_origin(feed) | {"status": F.lit("started")})
+
+    starts = reduce(DataFrame.unionByName, map(of_feed, FEEDS))
+    unlogged = unseen(starts, target.read_around(landed), [*ATTEMPT, "status"])
+    return report("log_starts", rows_written=target.append(_as_log_rows(unlogged)))
+
+
 def log_attempts(attempts: DataFrame, target: Table) -> Report:
-    """Append the attempts that the log does not hold with the same status. It refuses unknown statuses."""
-    unlogged = unseen(attempts, target.read(), [*ATTEMPT, "status"])
-    return report("log_attempts", rows_written=target.append(unlogged))
+    """Append the attempts whose outcome or total differs from their last closing row. It refuses unknown statuses.
+
+    A run's replies may land in several loads. An attempt that has had a usable reply does not fail for
+    a later load without one.
+    """
+    logged = logged_attempts(narrowed_to(target.read_around(attempts), attempts, ATTEMPT))
+    recovered = F.expr("status = 'failed' AND final.status <> 'failed'")
+    status = F.when(recovered, F.expr("if(records_written = 0, 'skipped', 'succeeded')")).otherwise(F.col("status"))
+    changed = (
+        attempts.join(logged, list(ATTEMPT), "left")
+        .withColumns({"status": status, "error_message": F.when(status == "failed", F.col("error_message"))})
+        .where("NOT (status <=> final.status AND records_written <=> final.records_written)")
+    )
+    return report("log_attempts", rows_written=target.append(changed))
+
+
+def log_outcomes(landed: DataFrame, lake: Lake) -> Report:
+    """Close the attempts of ingested replies, each with all the rows that Bronze now holds of it."""
+
+    def written_by(feed: Feed) -> DataFrame:
+        return narrowed_to(lake[feed.table].read().select(*ATTEMPT), landed, ATTEMPT)
+
+    return log_attempts(audit_attempts(landed, written_by), lake[INGESTION_RUNS])
+
+
+@contextmanager
+def logging_failure(job_name: str, target: Table) -> Iterator[None]:
+    """If the block raises, leave a `failed` row with the error, under a run id of its own and without an endpoint."""
+    started_at = datetime.now(timezone.utc)
+    try:
+        yield
+    except Exception as error:
+        row = {
+            "ingestion_run_id": str(uuid.uuid4()),
+            "job_name": job_name,
+            "run_started_at": started_at,
+            "run_finished_at": datetime.now(timezone.utc),
+            "status": "failed",
+            "error_message": f"{type(error).__name__}: {error}",
+        }
+        try:
+            failure = target.spark.range(1, numPartitions=1).withColumns({name: F.lit(row[name]) for name in row})
+            target.append(_as_log_rows(failure))
+        except Exception:
+            log.exception("The failure of %s could not be logged", job_name)
+        raise
+
+
+def _attempts_of(landed: DataFrame, feed: Feed) -> GroupedData:
+    return feed.share_of(landed).where("ingestion_run_id IS NOT NULL").groupBy(*ATTEMPT)
+
+
+def _origin(feed: Feed) -> dict[str, Column]:
+    return {"job_name": F.lit(f"ingest_{feed.name}"), "source_system": F.lit(feed.source_system)}
+
+
+def _as_log_rows(rows: DataFrame) -> DataFrame:
+    unknown = {name: F.lit(None) for name in INGESTION_RUNS.columns if name not in rows.columns}
+    return rows.withColumns(unknown | {"created_at": F.current_timestamp()})
 
 
 def broken_rules(runs: DataFrame) -> DataFrame:
@@ -128,8 +198,7 @@ def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_table(spark, data_dir, LANDED)
 
     def new_in(feed: Feed) -> DataFrame:
-        without_bodies = hashed_replies(landed, feed).drop("response_body", "request_url", "request_params_json")
-        return first_deliveries(without_bodies, read_table(spark, data_dir, feed.table), feed)
+        return unseen(first_deliveries(landed, feed), read_table(spark, data_dir, feed.table), feed.identity)
 
     attempts, _ = materialise(audit_attempts(landed, new_in), "attempts")
     log_attempts(attempts, Lake.sandbox(spark)[INGESTION_RUNS])

@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilune.config import DEFAULT_MISSION, VECTOR_ENDPOINT
-from perilune.functions.http import OK
-from perilune.functions.times import DAY, HOUR, SECOND, micros, time_between, utc_date
+from perilune.functions.http import OK, content_hash
+from perilune.functions.times import DAY, HOUR, SECOND, micros, utc_date, whole_units_between
+from perilune.operators.joins import unseen
 from perilune.plans.bronze.landing import screen
 from perilune.plans.missions import mission_or
+from perilune.plans.silver.event_parsing import event_versions
+from perilune.plans.silver.events import news_among
+from perilune.plans.silver.vectors import not_loaded, parse_vectors
 from perilune.schemas import EVENTS, LANDED, MISSIONS, OBSERVED_AT, RAW_EVENTS, RAW_VECTORS, VECTORS
 from perilune.sources.inputs import read_table
 
@@ -93,38 +97,50 @@ def measure_freshness(
     events: DataFrame,
     default_mission: str = DEFAULT_MISSION,
 ) -> DataFrame:
-    """Per mission and endpoint: the newest successful fetch in each layer, and how far Silver is behind.
+    """Per mission and endpoint: the newest successful fetch, and the replies that still wait for a load.
 
-    A fetch that brought nothing new goes no further than landing, so lag alone is not proof of a fault.
+    A reply waits in landing if Bronze lacks its body, and in Bronze if loading it would add vectors or
+    newer event versions. So repeated bodies and replies without rows never wait. `silver_lag_hours` counts
+    the begun hours from the oldest waiting reply to the lake's newest fetch, and is 0 if none waits.
     """
 
-    def fetches(rows: DataFrame, layer: str, endpoint: str = "source_endpoint", time: str = "ingested_at") -> DataFrame:
-        labelled = rows.select(mission_or(default_mission), F.expr(endpoint), F.lit(layer), time)
-        return labelled.toDF("mission_name", "source_endpoint", "layer", "fetched_at")
-
-    succeeded = F.col("response_status_code") == OK
-    all_fetches = (
-        fetches(screen(landed).where(succeeded & F.isnull("reason")), "landing")
-        .union(fetches(raw_vectors.where(succeeded), "bronze"))
-        .union(fetches(raw_events.where(succeeded), "bronze"))
-        .union(fetches(vectors, "silver", f"'{VECTOR_ENDPOINT}'", "bronze_ingested_at"))
-        .union(fetches(events, "silver", "event_type", "bronze_ingested_at"))
-    )
-    layers = {layer: f"newest_in_{layer}" for layer in ("landing", "bronze", "silver")}
-    newest = F.greatest(*layers.values())
-    reached = F.coalesce(*[F.when(F.col(column) == newest, layer) for layer, column in reversed(layers.items())])
+    def fetches(rows: DataFrame, waits_in: str | None = None) -> DataFrame:
+        layer = F.lit(waits_in).cast("string").alias("waits_in")
+        return rows.select(mission_or(default_mission), "source_endpoint", "ingested_at", layer)
+
+    def responses_of(silver_rows: DataFrame, endpoint: str) -> DataFrame:
+        response = ("mission_name", "source_response_hash", "bronze_ingested_at AS ingested_at")
+        return silver_rows.selectExpr(f"{endpoint} AS source_endpoint", *response).distinct()
+
+    succeeded, content = F.col("response_status_code") == OK, ["source_endpoint", "response_hash"]
+    replies = screen(landed).where(succeeded & F.isnull("reason"))
+    bronze = raw_vectors.unionByName(raw_events.drop("event_type"))
+    unstored = unseen(replies.withColumn("response_hash", content_hash("response_body")), bronze, content)
+    new_vectors = parse_vectors(not_loaded(raw_vectors, vectors), default_mission)
+    new_events = news_among(event_versions(raw_events, default_mission), events)
+    unloaded = responses_of(new_vectors, f"'{VECTOR_ENDPOINT}'").union(responses_of(new_events, "event_type"))
+
+    successful = fetches(replies).union(fetches(bronze.where(succeeded)))
+    waited = whole_units_between("waiting_since", successful.agg(F.max("ingested_at")).scalar(), HOUR) + 1
     return (
-        all_fetches.groupBy("mission_name", "source_endpoint")
-        .agg(*[F.expr(f"max(if(layer = '{layer}', fetched_at, NULL)) AS {column}") for layer, column in layers.items()])
-        .withColumn("newest_fetch_reached", reached)
-        .withColumn("silver_lag_hours", time_between(layers["silver"], newest, HOUR))
+        successful.union(fetches(unstored, "landing"))
+        .union(fetches(unloaded, "bronze"))
+        .groupBy("mission_name", "source_endpoint")
+        .agg(
+            F.expr("max(ingested_at) AS newest_fetch"),
+            *[F.expr(f"count_if(waits_in = '{layer}') AS waiting_in_{layer}") for layer in ("landing", "bronze")],
+            F.expr("min(ingested_at) FILTER (WHERE waits_in IS NOT NULL) AS waiting_since"),
+        )
+        .withColumn("silver_lag_hours", F.zeroifnull(waited))
     )
 
 
 def lake_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the newest fetch of each mission and endpoint has come, for spotting a stalled load."""
+    """Which replies of each mission and endpoint have not reached Silver and since when, to spot a stalled load."""
     specs = (LANDED, RAW_VECTORS, RAW_EVENTS, VECTORS, EVENTS)
-    return measure_freshness(*[read_table(spark, data_dir, spec) for spec in specs])
+    # Replies may come from an inbox, and a Silver load may never have run.
+    tables = [read_table(spark, data_dir, spec, missing_ok=spec.layer != "bronze") for spec in specs]
+    return measure_freshness(*tables)
 
 
 def silver_lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:

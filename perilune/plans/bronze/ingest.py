@@ -40,6 +40,8 @@ EVENT_FEED = Feed(
 )
 FEEDS = (VECTOR_FEED, EVENT_FEED)
 
+_FETCH_ORDER = ("ingested_at", "landing_id")
+
 
 def hashed_replies(landed: DataFrame, feed: Feed) -> DataFrame:
     """The feed's replies that are fit for Bronze, with the columns that identify their content."""
@@ -47,9 +49,13 @@ def hashed_replies(landed: DataFrame, feed: Feed) -> DataFrame:
     return fit.withColumns({"response_hash": content_hash("response_body"), "event_type": F.col("source_endpoint")})
 
 
-def first_deliveries(replies: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
-    """Of the hashed replies whose content is not stored yet, the one that was fetched first."""
-    return unseen(earliest_per_key(replies, feed.identity, ["ingested_at", "landing_id"]), stored, feed.identity)
+def first_deliveries(landed: DataFrame, feed: Feed) -> DataFrame:
+    """For each content among the feed's replies, the delivery that was fetched first, without its body."""
+    brief = hashed_replies(landed, feed).select(
+        *dict.fromkeys([*feed.identity, *_FETCH_ORDER, "source_endpoint", "ingestion_run_id", "mission_name"]),
+        F.length("response_body").alias("response_body_length"),
+    )
+    return earliest_per_key(brief, feed.identity, _FETCH_ORDER)
 
 
 def as_bronze(replies: DataFrame, feed: Feed) -> DataFrame:
@@ -64,11 +70,22 @@ def as_bronze(replies: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def bronze_rows(deliveries: DataFrame, landed: DataFrame, feed: Feed, missions: DataFrame) -> DataFrame:
+    """The whole replies of some `first_deliveries`, with the dates of their mission if it is listed.
+
+    Everything else was decided without the bodies, so they cross one shuffle here and no other.
+    """
+    key = [*feed.identity, *_FETCH_ORDER]
+    dated = lookup_join(deliveries, missions.select(*MISSIONS.columns), ["mission_name"], "left", keys_like=landed)
+    chosen = hashed_replies(landed, feed).join(dated.select(*key, "mission_start_date", "mission_end_date"), key)
+    # A file that landed twice holds even the same delivery twice.
+    return as_bronze(earliest_per_key(chosen, key, []), feed)
+
+
 def append_new_replies(landed: DataFrame, feed: Feed, target: Table, missions: DataFrame) -> int:
-    """Append the feed's replies that the table does not hold, with the dates of their mission if it is listed."""
-    fresh = as_bronze(first_deliveries(hashed_replies(landed, feed), target.read(), feed), feed)
-    windows = missions.select(*MISSIONS.columns)
-    return target.append(lookup_join(fresh, windows, ["mission_name"], "left", keys_like=landed))
+    """Append the feed's replies whose content the table does not hold."""
+    fresh = unseen(first_deliveries(landed, feed), target.read(), feed.identity)
+    return target.append(bronze_rows(fresh, landed, feed, missions))
 
 
 def ingest(landed: DataFrame, feed: Feed, target: Table, missions: DataFrame) -> Report:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilune.config import ENDPOINTS, EVENT_TYPES, QUANTILE_ACCURACY, SKETCH_BITS
 from perilune.functions.http import OK, status_code
 from perilune.functions.times import utc_month
-from perilune.operators.joins import unseen
+from perilune.operators.joins import lookup_join, unseen
 from perilune.operators.series import even_slices, running
 from perilune.reporting import Report, report
 from perilune.schemas import ACCEPTED, LANDED, REJECTED_RESPONSES, SOURCE_ENDPOINTS
@@ -17,41 +17,41 @@ from perilune.sources.inputs import read_table
 from perilune.sources.lake import Lake
 from perilune.sources.table import Table
 
-MAX_ENDPOINTS = 1_000
-
-
-def endpoint_list(endpoints: DataFrame) -> Column:
-    """The configured endpoints as one array that every task gets. They are a short list, and checked to be."""
-    listed = F.collect_list(F.struct(*SOURCE_ENDPOINTS.columns))
-    too_many = F.raise_error(f"More than {MAX_ENDPOINTS} endpoints are configured")
-    return endpoints.agg(F.when(F.count("*") <= MAX_ENDPOINTS, listed).otherwise(too_many)).scalar()
-
 
 def screen(landed: DataFrame, endpoints: DataFrame | Sequence[str] = ENDPOINTS) -> DataFrame:
     """Add `response_status_code`, and the `reason` why a reply cannot be stored, or null if it can.
 
     Error statuses and empty bodies pass: Bronze keeps them as evidence of what the service said.
     """
-    known = endpoint_list(endpoints)["source_endpoint"] if isinstance(endpoints, DataFrame) else F.lit(list(endpoints))
+    if "raw_record" not in landed.columns:
+        landed = landed.withColumn("raw_record", F.lit(None).cast("string"))
+    if isinstance(endpoints, DataFrame):
+        known = endpoints.selectExpr("source_endpoint", "true AS is_known").distinct()
+        marked = lookup_join(landed, known, ["source_endpoint"], "left").select(*landed.columns, "is_known")
+    else:
+        marked = landed.withColumn("is_known", F.col("source_endpoint").isin(*endpoints))
     required = [name for name in LANDED.columns if name not in LANDED.nullable]
     reason = (
-        F.when(F.expr("is_known IS NOT TRUE"), "unknown_endpoint")
+        F.when(F.isnotnull("raw_record"), "unreadable_record")
+        .when(F.expr("is_known IS NOT TRUE"), "unknown_endpoint")
         .when(F.isnull("response_status_code"), "bad_status")
         .when(F.isnull("response_body"), "no_body")
         .when(F.expr(" OR ".join(f"{name} IS NULL" for name in required)), "incomplete")
     )
-    return (
-        landed.withColumn("is_known", F.array_contains(known, F.col("source_endpoint")))
-        .withColumn("response_status_code", status_code("response_status"))
-        .withColumn("reason", reason)
-        .drop("is_known")
-    )
+    with_code = marked.withColumn("response_status_code", status_code("response_status"))
+    return with_code.withColumn("reason", reason).drop("is_known")
 
 
 def quarantine_replies(landed: DataFrame, target: Table, endpoints: DataFrame | Sequence[str] = ENDPOINTS) -> Report:
-    """Set aside, whole and with their reason, the replies that cannot be stored, each `landing_id` once."""
-    rejected = screen(landed, endpoints).where("reason IS NOT NULL")
-    return report("quarantine_replies", records_rejected=_append_unseen(rejected, target))
+    """Set aside, whole and with their reason, the replies that cannot be stored, each once however often it is run.
+
+    A reply is known by its `landing_id`, or without one by all that it holds.
+    """
+    content = F.sha2(F.to_json(F.struct(*LANDED.columns, "raw_record")), 256)
+    identity = F.coalesce(F.col("landing_id").cast("string"), content).alias("identity")
+    rejected = screen(landed, endpoints).where("reason IS NOT NULL").select("*", identity).dropDuplicates(["identity"])
+    written = target.append(unseen(rejected, target.read().select(identity), ["identity"]))
+    return report("quarantine_replies", records_rejected=written)
 
 
 def sort_replies(landed: DataFrame, endpoints: DataFrame, accepted: Table, rejected: Table) -> Report:
@@ -59,16 +59,12 @@ def sort_replies(landed: DataFrame, endpoints: DataFrame, accepted: Table, rejec
     fit = screen(landed, endpoints).where("reason IS NULL")
     records_accepted, quarantined = in_parallel(
         accepted.spark,
-        lambda: _append_unseen(fit, accepted),
+        lambda: accepted.append(unseen(fit, accepted.read(), ["landing_id"])),
         lambda: quarantine_replies(landed, rejected, endpoints),
     )
     return report("sort_replies", records_accepted=records_accepted, **quarantined)
 
 
-def _append_unseen(replies: DataFrame, target: Table) -> int:
-    return target.append(unseen(replies, target.read(), ["landing_id"]))
-
-
 def statuses_by_run(landed: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """One row per event run with the last answer of each endpoint; an unreadable one is null."""
     answer = F.struct("ingested_at", "landing_id", status_code("response_status").alias("code"))

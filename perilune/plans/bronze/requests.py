@@ -7,7 +7,6 @@ from perilune.config import DEFAULT_MISSION, VECTOR_ENDPOINT
 from perilune.functions.http import OK
 from perilune.functions.json_values import is_json_array, spaced_json
 from perilune.operators.sizing import spread_if_small
-from perilune.plans.bronze.landing import endpoint_list
 from perilune.plans.missions import mission_or
 from perilune.plans.silver.vectors import offers_vectors
 from perilune.plans.tracks.completeness import observed_hours
@@ -29,11 +28,16 @@ VECTOR_PARAMETERS = {
     "VEC_TABLE": "2",
     "CSV_FORMAT": "YES",
 }
+ENDPOINTS_PER_ARRAY = 1_000
 
 
 def with_endpoints(rows: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Each row once per endpoint."""
-    return rows.withColumn("endpoints", endpoint_list(endpoints)).select(*rows.columns, F.inline("endpoints"))
+    """Each row once per endpoint. A short list goes to every task as one array, and a longer one is joined."""
+    endpoints = endpoints.select(*SOURCE_ENDPOINTS.columns)
+    if endpoints.count() > ENDPOINTS_PER_ARRAY:
+        return rows.crossJoin(endpoints)
+    listed = endpoints.agg(F.collect_list(F.struct("*"))).scalar()
+    return rows.withColumn("endpoints", listed).select(*rows.columns, F.inline("endpoints"))
 
 
 def plan_requests(missions: DataFrame, endpoints: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """The mission timeline: elapsed time, distance, speed and activity level for every state."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilune.config import DEFAULT_MISSION, DEFAULT_WINDOW_HOURS
 from perilune.functions.geometry import length, vector
 from perilune.functions.solar import activity_level
-from perilune.functions.times import elapsed_hours
+from perilune.functions.times import elapsed_hours, processing_time
 from perilune.operators.joins import lookup_join
 from perilune.operators.ranking import first_rows
 from perilune.plans.gold.activity import mission_activity
@@ -25,7 +27,9 @@ def first_observation(rows: DataFrame) -> Column:
     return rows.agg(F.min(OBSERVED_AT)).scalar()
 
 
-def build_timeline(hourly: DataFrame, clock_start: Column | None = None) -> DataFrame:
+def build_timeline(
+    hourly: DataFrame, clock_start: Column | None = None, processed_at: datetime | None = None
+) -> DataFrame:
     """One timeline row per hourly row. By default the clock starts at the earliest of them, of any mission."""
     start = first_observation(hourly) if clock_start is None else clock_start
     level = activity_level(
@@ -36,15 +40,17 @@ def build_timeline(hourly: DataFrame, clock_start: Column | None = None) -> Data
         "earth_moon_distance_km": length(vector(POSITION)),
         "moon_speed_km_s": length(vector(VELOCITY)),
         "space_weather_activity_level": level,
-        "processed_at": F.current_timestamp(),
+        "processed_at": processing_time(processed_at),
     }
     return hourly.withColumn("clock_start", start).withColumns(measures).select(*TIMELINE.columns)
 
 
-def rebuild_timeline(hourly: DataFrame, target: Table, default_mission: str = DEFAULT_MISSION) -> Report:
+def rebuild_timeline(
+    hourly: DataFrame, target: Table, default_mission: str = DEFAULT_MISSION, processed_at: datetime | None = None
+) -> Report:
     """Replace the timeline of every mission with hourly rows. The default mission is emptied if it has none."""
     emptied = one_mission(target.spark, default_mission)
-    written = target.replace(build_timeline(hourly), on=["mission_name"], also=emptied)
+    written = target.replace(build_timeline(hourly, processed_at=processed_at), on=["mission_name"], also=emptied)
     return report("rebuild_timeline", rows_written=written)
 
 

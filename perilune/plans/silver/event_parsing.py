@@ -1,6 +1,7 @@
 """Turning the JSON arrays of the space-weather service into typed rows. Nothing in a body can fail a job."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from perilune.functions.json_values import (
     keys_by_code_point,
     non_empty,
 )
-from perilune.functions.times import read_time_text
+from perilune.functions.times import processing_time, read_time_text
 from perilune.operators.sizing import spread_if_small
 from perilune.plans.missions import mission_or
 from perilune.schemas import EVENTS, RAW_EVENTS
@@ -96,12 +97,14 @@ def event_elements(
     )
 
 
-def event_versions(responses: DataFrame, default_mission: str = DEFAULT_MISSION) -> DataFrame:
+def event_versions(
+    responses: DataFrame, default_mission: str = DEFAULT_MISSION, processed_at: datetime | None = None
+) -> DataFrame:
     """Every event of every Bronze response as a Silver row, plus `element_index`. Works on a stream as well.
 
     A value of the wrong JSON type and a time that cannot be read become null.
     """
-    columns = {"event_id": event_id("event_type"), "processed_at": F.current_timestamp()}
+    columns = {"event_id": event_id("event_type"), "processed_at": processing_time(processed_at)}
     for members, read in (
         (STRING_MEMBERS, json_string),
         (TIME_MEMBERS, json_time),

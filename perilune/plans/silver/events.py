@@ -1,15 +1,16 @@
 """Keeping the latest version of each event in Silver: by reloading missions, merging, or upserting."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilune.config import DEFAULT_MISSION
 from perilune.functions.http import OK
-from perilune.functions.times import utc_month, utc_text
+from perilune.functions.times import utc_text
 from perilune.operators.joins import narrowed_to
 from perilune.operators.ranking import first_rows, latest_per_key
-from perilune.operators.sizing import clustered
-from perilune.plans.missions import one_mission
+from perilune.plans.missions import mission_or, one_mission
 from perilune.plans.silver.event_parsing import RESPONSE_ORDER, VERSION_ORDER, event_versions
 from perilune.reporting import Report, Tally, report
 from perilune.schemas import EVENTS, RAW_EVENTS
@@ -61,15 +62,17 @@ def compare_with_stored(keyed: DataFrame, stored: DataFrame) -> DataFrame:
     return keyed.join(newest, "event_key", "left").select(*EVENTS.columns, action.alias("merge_action"))
 
 
-def load_events(responses: DataFrame, target: Table, default_mission: str = DEFAULT_MISSION) -> Report:
+def load_events(
+    responses: DataFrame, target: Table, default_mission: str = DEFAULT_MISSION, processed_at: datetime | None = None
+) -> Report:
     """Rebuild the default mission and every mission that has events in Bronze.
 
     Other missions keep their rows, and if Bronze holds no event at all, nothing changes.
     """
     read = Tally(responses.where(F.col("response_status_code") == OK))
-    parsed = Tally(event_versions(read.rows, default_mission))
+    parsed = Tally(event_versions(read.rows, default_mission, processed_at))
     written = target.replace(
-        clustered(latest_versions(parsed.rows), "mission_name", utc_month("bronze_ingested_at")),
+        latest_versions(parsed.rows),
         on=["mission_name"],
         also=one_mission(target.spark, default_mission),
         skip_if_empty=True,
@@ -91,9 +94,16 @@ def news_among(versions: DataFrame, stored: DataFrame) -> DataFrame:
     return compare_with_stored(latest_versions(versions), stored).where("merge_action <> 'kept'")
 
 
-def upsert_events(versions: DataFrame, target: Table) -> Report:
-    """Store a batch of versions where they are news, rewriting only the files of the events they replace."""
-    return report("upsert_events", rows_written=target.replace(news_among(versions, target.read()), on=[event_key()]))
+def replace_events(news: DataFrame, target: Table) -> int:
+    """Store rows in place of the stored rows of the same events, which lie in their missions' partitions."""
+    return target.replace(news, on=["mission_name", event_key()])
+
+
+def upsert_events(responses: DataFrame, target: Table, default_mission: str = DEFAULT_MISSION) -> Report:
+    """Store the events of a batch of Bronze responses where they are news. Other missions' partitions are not read."""
+    stored = target.read_around(responses.select(mission_or(default_mission)))
+    news = news_among(event_versions(responses, default_mission), stored)
+    return report("upsert_events", rows_written=replace_events(news, target))
 
 
 def in_brief(events: DataFrame, *extra: str) -> DataFrame:

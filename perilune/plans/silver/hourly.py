@@ -1,22 +1,25 @@
 """Each state vector together with the space weather around its time."""
 
-from datetime import timedelta
+from collections.abc import Mapping
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilune.config import DEFAULT_MISSION, DEFAULT_WINDOW_HOURS
 from perilune.functions.solar import has_class
-from perilune.functions.times import utc_month
+from perilune.functions.times import processing_time
 from perilune.operators.joins import lookup_join
 from perilune.operators.ranges import covering_totals, spans_around, with_nearby_labels
 from perilune.operators.ranking import first_rows
-from perilune.operators.sizing import clustered
+from perilune.operators.sizing import fits_broadcast
 from perilune.plans.missions import one_mission
 from perilune.reporting import Report, report
 from perilune.schemas import EVENTS, HOURLY, OBSERVED_AT, STATE, TRACK, VECTORS
 from perilune.sources.inputs import read_table
 from perilune.sources.lake import Lake
+from perilune.sources.scratch import materialise
 from perilune.sources.table import Table
 
 PREVIEW_ROWS = 50
@@ -38,7 +41,12 @@ def activity_conditions() -> dict[str, Column]:
     }
 
 
-def enrich_vectors(vectors: DataFrame, events: DataFrame, window_hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
+def enrich_vectors(
+    vectors: DataFrame,
+    events: DataFrame,
+    window_hours: int = DEFAULT_WINDOW_HOURS,
+    processed_at: datetime | None = None,
+) -> DataFrame:
     """One hourly row per distinct state, with the events of all missions within the window, ends included.
 
     The weather depends only on the time, so it is worked out once per distinct time and then joined to
@@ -57,8 +65,11 @@ def enrich_vectors(vectors: DataFrame, events: DataFrame, window_hours: int = DE
     labels = {"types": "event_type", "classes": "class_type"}
     labelled = with_nearby_labels(counts, OBSERVED_AT, events, "event_time", reach, **labels)
     weather = labelled.withColumns({name: F.array_join(name, ",") for name in labels})
+    if not fits_broadcast(vectors):
+        # Written out, the weather has its true size. If that allows a broadcast, the join moves no states.
+        weather, _ = materialise(weather, "weather")
     states = vectors.groupBy(OBSERVED_AT, *TRACK, *STATE).agg(F.count("*").alias("copies"))
-    return lookup_join(states, weather, [OBSERVED_AT], keys_like=vectors).selectExpr(
+    hourly = lookup_join(states, weather, [OBSERVED_AT], keys_like=vectors).selectExpr(
         OBSERVED_AT,
         "target_body",
         "center",
@@ -72,8 +83,33 @@ def enrich_vectors(vectors: DataFrame, events: DataFrame, window_hours: int = DE
         "m_class > 0 AS has_nearby_m_class_flare",
         "x_class > 0 AS has_nearby_x_class_flare",
         f"{window_hours:d} AS join_window_hours",
-        "current_timestamp() AS processed_at",
     )
+    return hourly.select("*", processing_time(processed_at))
+
+
+def enrich_by_mission(
+    vectors: DataFrame,
+    events: DataFrame,
+    window_hours: int,
+    own_windows: Mapping[int, DataFrame],
+    processed_at: datetime | None = None,
+) -> DataFrame:
+    """`enrich_vectors`, in which the missions of `missions_by_window` keep their own windows."""
+    shares, others = [], vectors
+    for hours, missions in own_windows.items():
+        shares.append((lookup_join(vectors, missions, ["mission_name"], "left_semi"), hours))
+        others = lookup_join(others, missions, ["mission_name"], "left_anti", keys_like=vectors)
+    hourly = [enrich_vectors(rows, events, hours, processed_at) for rows, hours in [(others, window_hours), *shares]]
+    return reduce(DataFrame.unionByName, hourly)
+
+
+def missions_by_window(mission_windows: Table) -> dict[int, DataFrame]:
+    """For each of the few window lengths that were chosen by hand, the missions that have it."""
+    if not mission_windows.version().paths:
+        return {}
+    rows = mission_windows.read()
+    lengths = [hours for (hours,) in rows.select("join_window_hours").distinct().collect()]
+    return {hours: rows.where(F.col("join_window_hours") == hours).select("mission_name") for hours in lengths}
 
 
 def earliest_vectors(vectors: DataFrame, count: int) -> DataFrame:
@@ -88,9 +124,11 @@ def rebuild_hourly(
     target: Table,
     window_hours: int = DEFAULT_WINDOW_HOURS,
     default_mission: str = DEFAULT_MISSION,
+    own_windows: Mapping[int, DataFrame] | None = None,
+    processed_at: datetime | None = None,
 ) -> Report:
     """Replace the hourly rows of every mission that has vectors. The default mission is emptied if it has none."""
-    hourly = clustered(enrich_vectors(vectors, events, window_hours), "mission_name", utc_month(OBSERVED_AT))
+    hourly = enrich_by_mission(vectors, events, window_hours, own_windows or {}, processed_at)
     written = target.replace(hourly, on=["mission_name"], also=one_mission(target.spark, default_mission))
     return report("rebuild_hourly", join_window_hours=window_hours, rows_written=written)
 

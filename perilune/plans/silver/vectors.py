@@ -1,11 +1,14 @@
 """Parsing ephemeris replies into state vectors, and keeping them in Silver."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilune.config import CENTER, DEFAULT_MISSION, TARGET_BODY
 from perilune.functions.geometry import distance, length, vector
 from perilune.functions.http import OK
+from perilune.functions.times import processing_time
 from perilune.functions.vector_text import (
     BLOCK_START,
     REFUSAL,
@@ -66,7 +69,9 @@ def read_lines(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_vectors(responses: DataFrame, default_mission: str = DEFAULT_MISSION) -> DataFrame:
+def parse_vectors(
+    responses: DataFrame, default_mission: str = DEFAULT_MISSION, processed_at: datetime | None = None
+) -> DataFrame:
     """Silver rows for the valid lines of Bronze vector responses. Works on a stream as well."""
     return (
         read_lines(spread_if_small(responses.where(offers_vectors())))
@@ -81,18 +86,20 @@ def parse_vectors(responses: DataFrame, default_mission: str = DEFAULT_MISSION)
             *STATE,
             mission_or(default_mission),
             F.col("ingested_at").alias("bronze_ingested_at"),
-            F.current_timestamp().alias("processed_at"),
+            processing_time(processed_at),
         )
     )
 
 
-def load_vectors(responses: DataFrame, target: Table, default_mission: str = DEFAULT_MISSION) -> Report:
+def load_vectors(
+    responses: DataFrame, target: Table, default_mission: str = DEFAULT_MISSION, processed_at: datetime | None = None
+) -> Report:
     """Parse Bronze responses and store each run's vectors in place of those it had before.
 
     Runs that yield no valid line keep their stored rows.
     """
     read = Tally(responses.where(offers_vectors()))
-    written = target.replace(parse_vectors(read.rows, default_mission), on=["source_ingestion_run_id"])
+    written = target.replace(parse_vectors(read.rows, default_mission, processed_at), on=["source_ingestion_run_id"])
     return report("load_vectors", bronze_records_read=read.total(), silver_records_written=written)
 
 

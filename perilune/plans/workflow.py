@@ -7,32 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilune import schemas
-from perilune.config import Settings
-from perilune.operators.joins import narrowed_to
-from perilune.plans.audit.run_log import ATTEMPT, audit_attempts, log_attempts
+from perilune.config import EVENT_TYPES, Settings
+from perilune.plans.audit.run_log import log_outcomes, log_starts, logging_failure
 from perilune.plans.bronze.ingest import EVENT_FEED, VECTOR_FEED, Feed, ingest
 from perilune.plans.bronze.landing import quarantine_replies
 from perilune.plans.gold.serving import refresh_serving
 from perilune.plans.gold.timeline import rebuild_timeline
-from perilune.plans.missions import mission_or
+from perilune.plans.missions import mission_or, one_mission
 from perilune.plans.silver.events import load_events
-from perilune.plans.silver.hourly import rebuild_hourly, rebuild_hourly_mission
+from perilune.plans.silver.hourly import missions_by_window, rebuild_hourly, rebuild_hourly_mission, window_reach
 from perilune.plans.silver.vectors import load_vectors
 from perilune.reporting import Report, log
-from perilune.schemas import EVENTS, HOURLY, INGESTION_RUNS, RAW_EVENTS, RAW_VECTORS, TIMELINE, VECTORS
+from perilune.schemas import EVENTS, HOURLY, INGESTION_RUNS, MISSION_WINDOWS, RAW_EVENTS, RAW_VECTORS, TIMELINE, VECTORS
 from perilune.session import in_parallel
+from perilune.sources.catalog import DASHBOARD_TABLES, publish_dashboards
 from perilune.sources.inputs import read_table
 from perilune.sources.lake import Lake
 
 Stage = Callable[[], Report]
 
 STORED_TABLES = (RAW_VECTORS, RAW_EVENTS, VECTORS, EVENTS)
-DASHBOARD_TABLES = (schemas.SERVING_TIMELINE, schemas.SERVING_EVENTS, schemas.SERVING_SUMMARY)
 DERIVED_TABLES = (HOURLY, TIMELINE, *DASHBOARD_TABLES)
 
 # The stages of one step run side by side. They depend only on the steps before.
 STEPS = (
-    ("quarantine", "bronze_vectors", "bronze_events"),
+    ("audit_start", "quarantine", "bronze_vectors", "bronze_events"),
     ("audit", "silver_vectors", "silver_events"),
     ("hourly",),
     ("timeline",),
@@ -46,24 +45,34 @@ class RunStopped(RuntimeError):
 
 
 def _stages(lake: Lake, settings: Settings, landed: DataFrame, missions: DataFrame) -> dict[str, Stage]:
-    mission, hours = settings.default_mission, settings.window_hours
+    mission, hours, at = settings.default_mission, settings.window_hours, settings.processed_at
+    left_out = set(EVENT_TYPES) - set(settings.event_types)
+    landed = landed.where(~F.coalesce(F.col("source_endpoint").isin(*left_out), F.lit(False)))
 
-    def written_by(feed: Feed) -> DataFrame:
-        return narrowed_to(lake[feed.table].read().select(*ATTEMPT), landed, ATTEMPT)
+    def hourly() -> Report:
+        own_windows = missions_by_window(lake[MISSION_WINDOWS])
+        return rebuild_hourly(lake[VECTORS].read(), lake[EVENTS].read(), lake[HOURLY], hours, mission, own_windows, at)
 
     return {
+        "audit_start": lambda: log_starts(landed, lake[INGESTION_RUNS]),
         "quarantine": lambda: quarantine_replies(landed, lake[schemas.REJECTED_RESPONSES]),
         "bronze_vectors": lambda: ingest(landed, VECTOR_FEED, lake[RAW_VECTORS], missions),
         "bronze_events": lambda: ingest(landed, EVENT_FEED, lake[RAW_EVENTS], missions),
-        "audit": lambda: log_attempts(audit_attempts(landed, written_by), lake[INGESTION_RUNS]),
-        "silver_vectors": lambda: load_vectors(lake[RAW_VECTORS].read(), lake[VECTORS], mission),
-        "silver_events": lambda: load_events(lake[RAW_EVENTS].read(), lake[EVENTS], mission),
-        "hourly": lambda: rebuild_hourly(lake[VECTORS].read(), lake[EVENTS].read(), lake[HOURLY], hours, mission),
-        "timeline": lambda: rebuild_timeline(lake[HOURLY].read(), lake[TIMELINE], mission),
-        "serving": lambda: refresh_serving(lake[TIMELINE].read(), lake[EVENTS].read(), lake),
+        "audit": lambda: log_outcomes(landed, lake),
+        "silver_vectors": lambda: load_vectors(lake[RAW_VECTORS].read(), lake[VECTORS], mission, at),
+        "silver_events": lambda: load_events(lake[RAW_EVENTS].read(), lake[EVENTS], mission, at),
+        "hourly": hourly,
+        "timeline": lambda: rebuild_timeline(lake[HOURLY].read(), lake[TIMELINE], mission, at),
+        "serving": lambda: _serve(lake, settings.database),
     }
 
 
+def _serve(lake: Lake, database: str | None) -> Report:
+    figures = refresh_serving(lake[TIMELINE].read(), lake[EVENTS].read(), lake)
+    publish_dashboards(lake, database)
+    return figures
+
+
 def run_workflow(
     spark: SparkSession,
     settings: Settings,
@@ -76,7 +85,8 @@ def run_workflow(
 
     Replies and missions that are not given are taken from the lake's own tables of them. A stage
     starts only after the steps before it have succeeded. Every stage is idempotent and its writes
-    are atomic, so a run that failed, was stopped or was killed is simply started again.
+    are atomic, so a run that failed, was stopped or was killed is simply started again. A failure
+    is noted in the audit log with its error.
     `stop_before` is asked before each stage; if it says yes, the stages already started finish and
     `RunStopped` is raised. While one run is under way, a second fails with `LakeBusyError`.
     """
@@ -92,20 +102,26 @@ def run_workflow(
         for step in STEPS:
             due = [name for name in step if name in stages]
             started = [name for name in due if not stop_before(name)]
-            reports |= zip(started, in_parallel(spark, *[jobs[name] for name in started]))
+            with logging_failure(", ".join(started), lake[INGESTION_RUNS]):
+                reports |= zip(started, in_parallel(spark, *[jobs[name] for name in started]))
             if started != due:
                 raise RunStopped(f"Stopped before {sorted(set(due) - set(started))}")
     return reports
 
 
-def rebuild_mission(spark: SparkSession, location: str, mission: str, window_hours: int) -> dict[str, Report]:
-    """Rebuild one mission's hourly rows with a window of its own, and carry the change into Gold."""
+def rebuild_mission(
+    spark: SparkSession, location: str, mission: str, window_hours: int, database: str | None = None
+) -> dict[str, Report]:
+    """Give one mission a window of its own, which later runs keep, and carry the change into Gold."""
+    window_reach(window_hours)
     with Lake(spark, location).exclusive() as lake:
+        choice = one_mission(spark, mission).withColumn("join_window_hours", F.lit(window_hours))
+        lake[MISSION_WINDOWS].replace(choice, on=["mission_name"])
         vectors, events = lake[VECTORS].read(), lake[EVENTS].read()
         return {
             "hourly": rebuild_hourly_mission(vectors, events, lake[HOURLY], mission, window_hours),
             "timeline": rebuild_timeline(lake[HOURLY].read(), lake[TIMELINE], mission),
-            "serving": refresh_serving(lake[TIMELINE].read(), events, lake),
+            "serving": _serve(lake, database),
         }
 
 

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import types as T
 
 from perilune.config import RUN_STATUSES
+from perilune.sources.partitions import Partitioning
 
 LAYERS = ("config", "landing", "bronze", "silver", "gold", "audit")
 
@@ -29,6 +30,7 @@ COLUMNS: dict[str, tuple[T.DataType, str]] = {
     "response_status": (STRING, "HTTP status as the fetcher wrote it down"),
     "response_status_code": (INT, "HTTP status"),
     "response_body": (STRING, "The reply, unchanged"),
+    "response_body_length": (INT, "Characters in the body"),
     "response_hash": (STRING, "Hex SHA-256 of the UTF-8 body"),
     "ingested_at": (TIMESTAMP, "When the reply was fetched"),
     "ingested_date": (DATE, "UTC day of the fetch"),
@@ -106,6 +108,7 @@ COLUMNS: dict[str, tuple[T.DataType, str]] = {
     "error_message": (STRING, "Why the attempt failed"),
     "created_at": (TIMESTAMP, "When the row was logged"),
     "reason": (STRING, "Why the row was set aside"),
+    "raw_record": (STRING, "A line of a landed text file that could not be read, unchanged"),
     "line_number": (INT, "Place of the line in its block, from 1"),
     "line_text": (STRING, "The line without its ending"),
     "element_index": (INT, "Place of the event in its array, from 0"),
@@ -141,6 +144,7 @@ class TableSpec:
     columns: tuple[str, ...]
     nullable: tuple[str, ...] = ()
     allowed_values: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    partitioning: Partitioning | None = None
 
     def __post_init__(self) -> None:
         if self.layer not in LAYERS:
@@ -187,6 +191,17 @@ POSITION = ("x_km", "y_km", "z_km")
 VELOCITY = ("vx_km_s", "vy_km_s", "vz_km_s")
 STATE = (*POSITION, *VELOCITY)
 
+
+def _utc_day(instant: str) -> str:
+    return f"date_from_unix_date(floor(unix_seconds({instant}) / 86400))"
+
+
+# Keys of partitions, as SQL. A replacement that names its table's key reads only the partitions it touches.
+OBSERVED_DAY = _utc_day(OBSERVED_AT)
+WINDOW_DAY = _utc_day("window_start")
+_BY_MISSION = Partitioning("mission_name")
+_BY_RUN = Partitioning("ingestion_run_id")
+
 # Configuration and landing
 
 SOURCE_ENDPOINTS = _table(
@@ -201,6 +216,12 @@ MISSIONS = _table(
     "The missions and their windows",
     _names("mission_name mission_start_date mission_end_date"),
 )
+MISSION_WINDOWS = _table(
+    "mission_windows",
+    "config",
+    "The missions that have an event window of their own",
+    _names("mission_name join_window_hours"),
+)
 REQUESTS = _table(
     "requests",
     "config",
@@ -245,6 +266,14 @@ RAW_EVENTS = _table(
     # Rows of the older layout have neither an event type nor an ingestion date.
     nullable=(*RAW_VECTORS.nullable, "event_type", "ingested_date"),
 )
+DELIVERIES = _table(
+    "stored_deliveries",
+    "bronze",
+    "The streams' index of stored bodies, with the delivery that a stream took each from",
+    _names("source_endpoint response_hash response_body_length landing_id ingested_at"),
+    nullable=_names("response_body_length landing_id"),
+    partitioning=Partitioning("response_hash"),
+)
 
 # Silver
 
@@ -255,6 +284,7 @@ VECTORS = _table(
     _names("""source_ingestion_run_id source_response_hash target_body center
               observation_julian_date observation_timestamp_utc x_km y_km z_km vx_km_s vy_km_s vz_km_s
               mission_name bronze_ingested_at processed_at"""),
+    partitioning=Partitioning(OBSERVED_DAY, monthly=True, arrive_grouped=True),
 )
 _EVENT_FIELDS = _names("""event_id catalog event_time event_start_time event_peak_time event_end_time
                           submission_time version_id location source_location active_region_number
@@ -269,6 +299,7 @@ EVENTS = _table(
         *_names("mission_name bronze_ingested_at processed_at"),
     ),
     nullable=_EVENT_FIELDS,
+    partitioning=_BY_MISSION,
 )
 EVENT_HISTORY = _table(
     "event_history",
@@ -286,18 +317,21 @@ HOURLY = _table(
               mission_name nearby_space_weather_event_count nearby_flare_event_count nearby_ips_event_count
               nearby_event_types_csv nearby_flare_classes_csv has_nearby_m_class_flare
               has_nearby_x_class_flare join_window_hours processed_at"""),
+    partitioning=Partitioning(OBSERVED_DAY, monthly=True),
 )
 TRACK_TIMES = _table(
     "track_times",
     "silver",
     "Observation times that a flare reported later may still raise an alert for",
     (*TRACK, OBSERVED_AT),
+    partitioning=_BY_MISSION,
 )
 FLARE_TRIGGERS = _table(
     "flare_triggers",
     "silver",
     "X-class events that a vector arriving later may still lie near",
     _names("mission_name flare_time flare_class"),
+    partitioning=_BY_MISSION,
 )
 
 # Gold
@@ -311,6 +345,7 @@ TIMELINE = _table(
     "gold",
     "Each state with elapsed time, distance, speed and activity level",
     ("mission_name", OBSERVED_AT, *_TIMELINE_FACTS, "processed_at"),
+    partitioning=Partitioning(OBSERVED_DAY, monthly=True, arrive_grouped=True),
 )
 SERVING_TIMELINE = _table(
     "serving_timeline",
@@ -321,6 +356,7 @@ SERVING_TIMELINE = _table(
         *_TIMELINE_FACTS,
         *_names("space_weather_activity_score processed_at"),
     ),
+    partitioning=Partitioning("observation_date", monthly=True, arrive_grouped=True),
 )
 _EVENT_DETAILS = _names("""event_id event_time event_date event_hour_utc catalog class_type location
                            source_location active_region_number version_id link instruments_json
@@ -335,6 +371,7 @@ SERVING_EVENTS = _table(
         *_names("source_ingestion_run_id source_response_hash bronze_ingested_at processed_at"),
     ),
     nullable=_EVENT_DETAILS,
+    partitioning=Partitioning("mission_name", arrive_grouped=True),
 )
 SERVING_SUMMARY = _table(
     "serving_summary",
@@ -343,12 +380,14 @@ SERVING_SUMMARY = _table(
     _names("""mission_name observation_date space_weather_activity_level timeline_hours
               nearby_space_weather_event_count avg_earth_moon_distance_km min_earth_moon_distance_km
               max_earth_moon_distance_km avg_moon_speed_km_s max_space_weather_activity_score"""),
+    partitioning=Partitioning("observation_date", monthly=True),
 )
 DAILY_ACTIVITY = _table(
     "daily_activity",
     "gold",
     "Hours by activity level for each mission day",
     _names("mission_name observation_date none_hours low_hours moderate_hours high_hours refreshed"),
+    partitioning=_BY_MISSION,
 )
 EVENT_SKETCHES = _table(
     "event_sketches",
@@ -361,12 +400,14 @@ FLARE_ALERTS = _table(
     "gold",
     "Observation times near an X-class flare",
     (*TRACK, OBSERVED_AT, "flare_time", "flare_class"),
+    partitioning=_BY_MISSION,
 )
 EVENT_BURSTS = _table(
     "event_bursts",
     "gold",
     "Stretches of a mission's events without a long pause",
     _names("mission_name started_at ended_at reports flare_reports has_x_class"),
+    partitioning=_BY_MISSION,
 )
 
 # Audit
@@ -380,13 +421,14 @@ INGESTION_RUNS = _table(
     ("ingestion_run_id", *_RUN_DETAILS),
     nullable=_RUN_DETAILS,
     allowed_values={"status": RUN_STATUSES},
+    partitioning=_BY_RUN,
 )
 REJECTED_RESPONSES = _table(
     "rejected_responses",
     "audit",
     "Landed replies that cannot be stored in Bronze",
-    (*LANDED.columns, "reason"),
-    nullable=LANDED.columns,
+    (*LANDED.columns, "raw_record", "reason"),
+    nullable=(*LANDED.columns, "raw_record"),
 )
 REJECTED_LINES = _table(
     "rejected_vector_lines",
@@ -419,6 +461,7 @@ ENDPOINT_ERRORS = _table(
     "audit",
     "Error rate of each endpoint over sliding windows",
     _names("source_endpoint window_start responses failures throttled failure_rate"),
+    partitioning=Partitioning(WINDOW_DAY, monthly=True),
 )
 RUN_PROGRESS = _table(
     "run_progress",
@@ -426,6 +469,14 @@ RUN_PROGRESS = _table(
     "What the log has shown of each attempt so far",
     _names("ingestion_run_id source_endpoint start_logged_at end_logged_at last_logged_at"),
     nullable=_names("source_endpoint start_logged_at end_logged_at"),
+    partitioning=_BY_RUN,
+)
+RUN_WATCHLIST = _table(
+    "run_watchlist",
+    "audit",
+    "The open attempts that are not overdue yet, and the attempt that was logged last",
+    RUN_PROGRESS.columns,
+    nullable=RUN_PROGRESS.nullable,
 )
 RUN_FINDINGS = _table(
     "run_findings",
@@ -433,4 +484,5 @@ RUN_FINDINGS = _table(
     "Attempts that hang, were slow, or ended without a start",
     _names("ingestion_run_id source_endpoint start_logged_at end_logged_at finding"),
     nullable=_names("start_logged_at end_logged_at"),
+    partitioning=_BY_RUN,
 )

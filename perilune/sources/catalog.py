@@ -1,8 +1,11 @@
 """Giving the tables of a lake names, so that SQL users and dashboards can find them."""
 
+from perilune.schemas import SERVING_EVENTS, SERVING_SUMMARY, SERVING_TIMELINE
 from perilune.sources.lake import Lake
 from perilune.sources.table import Table
 
+DASHBOARD_TABLES = (SERVING_TIMELINE, SERVING_EVENTS, SERVING_SUMMARY)
+
 
 def create_views(lake: Lake) -> None:
     """Make each table that the lake holds a temporary view of its current rows."""
@@ -24,3 +27,8 @@ def publish(table: Table, database: str) -> str:
         spark.catalog.createTable(name, path, "parquet", spec.schema, spec.description)
         spark.sql("ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES ('layer' = ?)", [name, spec.layer])
     return name
+
+
+def publish_dashboards(lake: Lake, database: str | None) -> list[str]:
+    """`publish` the dashboard tables, if a database is named."""
+    return [publish(lake[spec], database) for spec in DASHBOARD_TABLES if database]

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perilune.schemas import TableSpec
+from perilune.schemas import LANDED, TableSpec
 from perilune.session import prepare
 from perilune.sources.files import Files
 from perilune.sources.formats import READ_OPTIONS
@@ -14,24 +14,24 @@ from perilune.sources.table import Table, scan
 REPLAY_BATCHES = 3
 
 
-def table_paths(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[str]:
+def table_paths(spark: SparkSession, data_dir: str, spec: TableSpec, missing_ok: bool = False) -> list[str]:
     """Where a data folder keeps a table: in a Parquet file or folder named after it, or as a table of a lake."""
     plain = f"{data_dir}/{spec.name}.parquet"
     if Files(spark, plain).exists(plain):
         return [plain]
     version = Table(spark, f"{data_dir}/{spec.folder}", spec).version()
-    if not version.number:
+    if not (version.number or missing_ok):
         raise FileNotFoundError(f"{data_dir} holds neither {spec.name}.parquet nor the table {spec.folder}")
     return version.paths
 
 
-def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return scan(spark, table_paths(spark, data_dir, spec), spec)
+def read_table(spark: SparkSession, data_dir: str, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
+    return scan(spark, table_paths(spark, data_dir, spec, missing_ok), spec)
 
 
 def read_files(spark: SparkSession, path: str, spec: TableSpec, file_format: str = "parquet") -> DataFrame:
-    """Read Parquet, ORC, JSON lines or CSV."""
-    return prepare(spark).read.load(path, file_format, spec.schema, **READ_OPTIONS[file_format])
+    """Read Parquet, ORC, JSON lines or CSV. Landed text has the lines that cannot be read in `raw_record`."""
+    return prepare(spark).read.load(path, **_reading(spec, file_format))
 
 
 def watch_folder(
@@ -43,7 +43,14 @@ def watch_folder(
 ) -> DataFrame:
     """Stream the files that are in a folder and those that arrive there later."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return prepare(spark).readStream.load(folder, file_format, spec.schema, **READ_OPTIONS[file_format], **limit)
+    return prepare(spark).readStream.load(folder, **_reading(spec, file_format), **limit)
+
+
+def _reading(spec: TableSpec, file_format: str) -> dict:
+    options = {"format": file_format, "schema": spec.schema, **READ_OPTIONS[file_format]}
+    if spec == LANDED and file_format in ("json", "csv"):
+        options |= {"schema": spec.schema.add("raw_record", "string"), "columnNameOfCorruptRecord": "raw_record"}
+    return options
 
 
 def replay_table(

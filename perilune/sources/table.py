@@ -4,12 +4,16 @@ Spark's own overwrite deletes before it has finished writing, so a stopped job c
 table. Here every write is an ordinary `DataFrame.write` to a new folder, and then one small version
 file lists the paths that make up the table. Until that file exists, readers see the previous
 version. Data files are never changed or removed, so a DataFrame that was read earlier stays valid.
+
+A table that has outgrown the broadcast threshold is written in the partition folders of its spec. Each
+is a path of its own, so a batch neither lists nor reads the partitions that it does not touch.
 """
 
 import copy
 import posixpath
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -19,12 +23,15 @@ from pyspark.sql import functions as F
 
 from perilune.operators.conform import conform
 from perilune.operators.joins import lookup_join
-from perilune.operators.sizing import fits_broadcast
+from perilune.operators.sizing import fits_broadcast, has_large_source
 from perilune.schemas import TableSpec
 from perilune.session import prepare
 from perilune.sources.files import Files, Journal
 from perilune.sources.scratch import materialise, write_counted
 
+# What a Hive metastore has room for.
+_LONGEST_LOCATION = 4_000
+
 
 class Batch(NamedTuple):
     """One micro-batch of one streaming query."""
@@ -71,6 +78,7 @@ class Table:
         self._versions = Journal(self._files, f"{self.location}/versions")
         self._before_publish = before_publish
         self._batch: Batch | None = None
+        self._partition_name = spec.partitioning and spec.partitioning.name(spark)
 
     def version(self) -> Version:
         """The current version; its number is 0 if the table does not exist."""
@@ -81,11 +89,23 @@ class Table:
         """The rows as they are now. Later writes do not show in the result."""
         return self._scan(self.version().paths)
 
-    def as_one_path(self) -> str:
-        """One path with exactly the current rows, for readers of plain Parquet; a copy if they lie in several."""
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """The rows of the partitions that a batch falls into, which include all that share its partition keys."""
+        return self._scan(self._paths_around(self.version().paths, batch))
+
+    def read_earliest(self) -> DataFrame:
+        """The rows of the first partition, which include the earliest of a table that is partitioned by month."""
         paths = self.version().paths
+        return self._scan(self._paths_of(paths, sorted({*map(self._partition_of, paths)} - {None})[:1]))
+
+    def as_one_path(self) -> str:
+        """One path or glob with exactly the current rows; a copy if they lie in too many places for that."""
+        paths, data = self.version().paths, f"{self.location}/data/"
         if len(paths) == 1:
             return paths[0]
+        glob = data + "{" + ",".join(path.removeprefix(data) for path in paths) + "}"
+        if paths and all(path.startswith(data) for path in paths) and len(glob) <= _LONGEST_LOCATION:
+            return glob
         folder = f"{self.location}/exports/{uuid.uuid4().hex}"
         self._scan(paths).write.parquet(folder)
         return folder
@@ -111,9 +131,9 @@ class Table:
     def start_from(self, *paths: str) -> None:
         """Create the table as a copy of Parquet files or folders, sharing the files where possible."""
         shared = [Files(self.spark, path).qualify(path) for path in paths]
-        if any("=" in posixpath.basename(child) for path in shared for child in self._files_of(path)):
+        if any("=" in posixpath.basename(child) for path in shared for child in Files(self.spark, path).children(path)):
             # The values of partition columns are in the folder names, not in the files.
-            shared, _ = self._write(self._scan(shared))
+            shared, _ = self._write(self._scan(shared), [])
         self._publish(Version(0), shared)
 
     def append(self, rows: DataFrame) -> int:
@@ -132,18 +152,21 @@ class Table:
         """Store the rows in place of all stored rows that agree with one of them in `on`.
 
         Stored rows that agree with a row of `also` go as well, unless there are no new rows and
-        `skip_if_empty` is set. Only files that hold an outgoing row are rewritten, so pass rows that
-        are `clustered` by their key.
+        `skip_if_empty` is set. Texts in `on` are SQL. If one is the table's partition key, only the
+        partitions of the new rows are searched. Only files that hold an outgoing row are rewritten.
         """
-        key = F.struct(*on).alias("_key")
+        key = F.struct(*[F.expr(part) if isinstance(part, str) else part for part in on]).alias("_key")
+        partitioning = self.spec.partitioning
+        stays_in_partition = partitioning and partitioning.key in [part for part in on if isinstance(part, str)]
 
         def survivors(stored: list[str], added: list[str]) -> list[str]:
             if not stored or (not added and (skip_if_empty or also is None)):
                 return stored
-            outgoing = self._scan(added).select(key)
+            outgoing = self._scan(added)
             if also is not None:
-                outgoing = outgoing.union(also.select(key))
-            return self._without(stored, key, outgoing.distinct())
+                outgoing = outgoing.unionByName(also, allowMissingColumns=True)
+            searched = self._paths_around(stored, outgoing) if stays_in_partition else stored
+            return sorted({*stored} - {*searched}) + self._without(searched, key, outgoing.select(key).distinct())
 
         return self._change(rows, survivors)
 
@@ -154,63 +177,80 @@ class Table:
         """
         version = self.version()
         used = set(version.paths).union(*[batch["paths"] for batch in version.last_batches.values()])
-        partly_used = {posixpath.dirname(path) for path in used} - used
         data = f"{self.location}/data"
-        candidates = []
-        for folder in self._files.children(data) if self._files.exists(data) else []:
-            candidates += self._files.children(folder) if folder in partly_used else [folder]
-        return [path for path in candidates if path not in used]
+        partly_used = {data, *(path.rsplit("/", levels)[0] for path in used for levels in (1, 2))} - used
+
+        def unused_in(path: str) -> list[str]:
+            if path in partly_used:
+                return [unused for child in self._files.children(path) for unused in unused_in(child)]
+            return [] if path in used else [path]
+
+        return unused_in(data) if self._files.exists(data) else []
 
     def _change(self, rows: DataFrame, survivors: Callable[[list[str], list[str]], list[str]]) -> int:
         base, batch = self.version(), self._batch
         if batch and base.last_batches.get(batch.stream, {}).get("number", -1) >= batch.number:
             return 0
-        added, count = self._write(conform(rows, self.spec))
+        added, count = self._write(conform(rows, self.spec), base.paths)
         progress = {batch.stream: {"number": batch.number, "paths": added}} if batch else {}
-        self._publish(base, survivors(base.paths, added) + added, progress)
+        self._publish(base, sorted(survivors(base.paths, added) + added), progress)
         return count
 
     def _without(self, paths: list[str], key: Column, outgoing: DataFrame) -> list[str]:
         """Paths that hold the same rows, except those whose key is outgoing."""
-        if not fits_broadcast(outgoing):
+        if paths and not fits_broadcast(outgoing):
             # Written out, the keys have their true size, which is often far below the estimate.
             outgoing, _ = materialise(outgoing, "outgoing-keys")
-        # Rewriting a small table whole is quicker than looking for its affected files.
-        kept, mixed = ([], paths) if fits_broadcast(self._scan(paths)) else self._sort_files(paths, key, outgoing)
+        # Rewriting a few rows whole is quicker than looking for their affected files.
+        is_small = not paths or fits_broadcast(self._scan(paths))
+        kept, mixed = ([], paths) if is_small else self._sort_files(paths, key, outgoing)
         if not mixed:
             return kept
         staying = lookup_join(self._scan(mixed).select("*", key), outgoing, ["_key"], "left_anti")
-        return kept + self._write(staying.select(*self.spec.columns))[0]
+        return kept + self._write(staying.select(*self.spec.columns), paths)[0]
 
     def _sort_files(self, paths: list[str], key: Column, outgoing: DataFrame) -> tuple[list[str], list[str]]:
-        """The paths without an outgoing row, and the files that hold both outgoing and other rows."""
-        stored_keys = self._scan(paths).select(key, "_metadata.file_name").distinct()
-        files_hit = (
+        """The paths and files without an outgoing row, and the files that hold both outgoing and other rows."""
+        stored_keys = self._scan(paths).select(key, "_metadata.file_path").distinct()
+        per_file = (
             stored_keys.join(outgoing.withColumn("hit", F.lit(True)), "_key", "left")
-            .groupBy("file_name")
-            .agg(F.expr("count(hit) AS hits"), F.expr("count(hit) < count(*) AS has_survivors"))
-            .where("hits > 0")
+            .groupBy("file_path")
+            .agg(F.expr("count(hit) / count(*)"))
         )
-        # One row per affected file, which is less than the listing that Spark holds for the scan.
-        has_survivors = {unquote(file.file_name): file.has_survivors for file in files_hit.collect()}
-
-        kept, mixed = [], []
-        for path in paths:
-            files = self._files_of(path)
-            untouched = [file for file in files if posixpath.basename(file) not in has_survivors]
-            kept += [path] if len(untouched) == len(files) else untouched
-            mixed += [file for file in files if has_survivors.get(posixpath.basename(file))]
-        return kept, mixed
+        # One row per searched file, which is less than the listing that Spark holds for the scan.
+        shares = [(unquote(file), share_hit) for file, share_hit in per_file.collect()]
+        hit = set(paths) & {path for file, share in shares if share for path in (file, posixpath.dirname(file))}
+        spared = [file for file, share in shares if not share and posixpath.dirname(file) in hit]
+        return [path for path in paths if path not in hit] + spared, [file for file, share in shares if 0 < share < 1]
+
+    def _paths_around(self, paths: list[str], batch: DataFrame) -> list[str]:
+        if self._paths_of(paths, ()) == paths:
+            return paths
+        # One row per partition at most.
+        touched = batch.select(self.spec.partitioning.number(self.spark)).distinct().collect()
+        return self._paths_of(paths, {number for (number,) in touched})
+
+    def _paths_of(self, paths: list[str], partitions: Collection[int]) -> list[str]:
+        """The paths of some partitions, and those that may hold rows of any."""
+        return [path for path in paths if (number := self._partition_of(path)) is None or number in partitions]
+
+    def _partition_of(self, path: str) -> int | None:
+        found = re.search(rf"/data/\w+/{self._partition_name}=(-?\d+)(/[^/]+)?$", path)
+        return int(found[1]) if found else None
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return scan(self.spark, paths, self.spec)
 
-    def _files_of(self, path: str) -> list[str]:
-        # Shared files may lie on another file system than the table.
-        return (self._files if path.startswith(self.location) else Files(self.spark, path)).children(path)
-
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, beside: list[str]) -> tuple[list[str], int]:
+        """Write a new folder, in partitions unless both the rows and the stored ones `beside` them are few."""
         folder = f"{self.location}/data/{uuid.uuid4().hex}"
+        name, partitioning = self._partition_name, self.spec.partitioning
+        if partitioning and (self._paths_of(beside, ()) != beside or has_large_source(rows.union(self._scan(beside)))):
+            rows = rows.withColumn(name, partitioning.number(self.spark))
+            # Adaptive execution splits a partition that is too large for one task.
+            rows = rows if partitioning.arrive_grouped else rows.hint("rebalance", name)
+            count = write_counted(rows, folder, partitionBy=name, **self.spec.write_options)
+            return self._files.children(folder), count
         count = write_counted(rows, folder, **self.spec.write_options)
         return [folder] if count else [], count
 

@@ -7,21 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from perilune.config import DEFAULT_MISSION, DEFAULT_WINDOW_HOURS
+from perilune.config import Settings
 from perilune.functions.times import DAY, dates_within, micros, time_cell, utc_date
 from perilune.operators.joins import lookup_join
-from perilune.operators.sizing import clustered
-from perilune.plans.audit.run_log import audit_attempts, log_attempts
+from perilune.plans.audit.run_log import log_outcomes, log_starts, logging_failure
 from perilune.plans.gold.serving import activity_summary, event_details, timeline_facts
 from perilune.plans.gold.timeline import build_timeline, first_observation
+from perilune.plans.missions import mission_or
 from perilune.plans.silver.event_parsing import event_versions
-from perilune.plans.silver.events import event_key, news_among
-from perilune.plans.silver.hourly import enrich_vectors, window_reach
+from perilune.plans.silver.events import event_key, news_among, replace_events
+from perilune.plans.silver.hourly import enrich_by_mission, missions_by_window, window_reach
 from perilune.plans.silver.vectors import not_loaded, parse_vectors
 from perilune.schemas import (
     EVENTS,
     HOURLY,
     INGESTION_RUNS,
+    MISSION_WINDOWS,
     OBSERVED_AT,
     RAW_EVENTS,
     RAW_VECTORS,
@@ -34,32 +35,32 @@ from perilune.schemas import (
     TableSpec,
 )
 from perilune.session import in_parallel
+from perilune.sources.catalog import publish_dashboards
 from perilune.sources.inputs import replay_table
 from perilune.sources.lake import Lake
 from perilune.sources.scratch import materialise
-from perilune.sources.table import Batch
+from perilune.sources.table import Batch, Table
 from perilune.streaming.batches import for_each_batch
-from perilune.streaming.layers import store_in_bronze
+from perilune.streaming.layers import index_stored_bodies, store_in_bronze
 
 
 def start_gold_refresh(
     vector_responses: DataFrame,
     event_responses: DataFrame,
     lake: Lake,
-    window_hours: int = DEFAULT_WINDOW_HOURS,
-    default_mission: str = DEFAULT_MISSION,
+    settings: Settings | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep both Silver tables, the timeline and the summary current from two streams of Bronze responses.
 
     Both feeds run through one query, so there is one writer and one checkpoint.
     """
+    settings = settings or Settings(lake.location)
 
     def store(responses: DataFrame, batch: Batch) -> None:
-        vectors = parse_vectors(responses.where("has_vectors"), default_mission)
-        versions = event_versions(responses.where("NOT has_vectors"), default_mission)
-        days = store_in_silver(vectors, versions, lake, batch, window_hours)
-        recompute_days(days, (TIMELINE, SERVING_SUMMARY), lake, batch, window_hours)
+        of_vectors, of_events = responses.where("has_vectors"), responses.where("NOT has_vectors")
+        days = store_in_silver(of_vectors, of_events, lake, batch, settings)
+        recompute_days(days, (TIMELINE, SERVING_SUMMARY), lake, batch, settings)
 
     feeds = vector_responses.withColumn("has_vectors", F.lit(True)).unionByName(
         event_responses.withColumn("has_vectors", F.lit(False)), allowMissingColumns=True
@@ -68,80 +69,90 @@ def start_gold_refresh(
 
 
 def start_lake_refresh(
-    landed: DataFrame,
-    lake: Lake,
-    window_hours: int = DEFAULT_WINDOW_HOURS,
-    default_mission: str = DEFAULT_MISSION,
-    every: str | None = None,
+    landed: DataFrame, lake: Lake, settings: Settings | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Carry landed replies through all nine tables of the workflow, parsing each body only once.
 
     Where the workflow reloads all of Bronze and rebuilds all of Gold, this does the same for what is new.
+    A stream sees each reply only once, so it takes all event types.
     """
+    settings = settings or Settings(lake.location)
 
+    @logging_failure("lake_refresh", lake[INGESTION_RUNS])
     def store(replies: DataFrame, batch: Batch) -> None:
+        log_starts(replies, lake[INGESTION_RUNS])
         store_in_bronze(replies, lake, batch)
-        log_attempts(audit_attempts(replies, lambda feed: lake[feed.table].written_for(batch)), lake[INGESTION_RUNS])
+        log_outcomes(replies, lake)
         # A workflow run between a stop and the restart may already have loaded this batch's responses.
         unloaded = not_loaded(lake[RAW_VECTORS].written_for(batch), lake[VECTORS].read())
-        versions = event_versions(lake[RAW_EVENTS].written_for(batch), default_mission)
-        days = store_in_silver(parse_vectors(unloaded, default_mission), versions, lake, batch, window_hours)
-        recompute_days(days, (HOURLY, TIMELINE, SERVING_TIMELINE, SERVING_SUMMARY), lake, batch, window_hours)
-        changed = _same_events(lake[EVENTS].read(), lake[EVENTS].written_for(batch))
-        lake[SERVING_EVENTS].replace(event_details(changed), on=[event_key()])
+        days = store_in_silver(unloaded, lake[RAW_EVENTS].written_for(batch), lake, batch, settings)
+        recompute_days(days, (HOURLY, TIMELINE, SERVING_TIMELINE, SERVING_SUMMARY), lake, batch, settings)
+        news = lake[EVENTS].written_for(batch)
+        replace_events(event_details(_same_events(lake[EVENTS].read_around(news), news)), lake[SERVING_EVENTS])
+        publish_dashboards(lake, settings.database)
 
+    index_stored_bodies(lake)
     return for_each_batch(landed, lake.checkpoint("lake_refresh"), store, every)
 
 
-def store_in_silver(vectors: DataFrame, versions: DataFrame, lake: Lake, batch: Batch, window_hours: int) -> set[int]:
+def store_in_silver(
+    vector_responses: DataFrame, event_responses: DataFrame, lake: Lake, batch: Batch, settings: Settings
+) -> set[int]:
     """Append a batch's vectors, upsert its event versions, and return the days that this makes stale.
 
     The days are written down before the events change, because afterwards nothing tells where a
     revised event used to be. They are counted from the epoch.
     """
     vector_table, event_table, stale = [lake[spec].once_for(batch) for spec in (VECTORS, EVENTS, STALE_DAYS)]
-    stored_events = event_table.read()
+    parsing = (settings.default_mission, settings.processed_at)
+    stored_events = event_table.read_around(event_responses.select(mission_or(settings.default_mission)))
     _, (news, _) = in_parallel(
         lake.spark,
-        lambda: vector_table.append(vectors),
-        lambda: materialise(news_among(versions, stored_events), "event-news"),
+        lambda: vector_table.append(parse_vectors(vector_responses, *parsing)),
+        lambda: materialise(news_among(event_versions(event_responses, *parsing), stored_events), "event-news"),
     )
-    of_vectors = _days_of_vectors(vector_table.written_for(batch), lake[TIMELINE].read())
-    stale.overwrite(of_vectors.union(_days_of_events(news, stored_events, window_reach(window_hours))).distinct())
+    of_vectors = _days_of_vectors(vector_table.written_for(batch), lake[TIMELINE])
+    stale.overwrite(of_vectors.union(_days_of_events(news, stored_events, _widest_reach(lake, settings))).distinct())
     # One number per calendar day, however many rows the batch has.
     days = stale.read().select(F.unix_date("observation_date"))
-    _, numbers = in_parallel(lake.spark, lambda: event_table.replace(news, on=[event_key()]), days.collect)
+    _, numbers = in_parallel(lake.spark, lambda: replace_events(news, event_table), days.collect)
     return {number for (number,) in numbers}
 
 
 def recompute_days(
-    days: Collection[int], stored: Collection[TableSpec], lake: Lake, batch: Batch, window_hours: int
+    days: Collection[int], stored: Collection[TableSpec], lake: Lake, batch: Batch, settings: Settings
 ) -> None:
     """Derive the given days of all missions from Silver, and replace them in the tables named by `stored`."""
     if not days:
         return
-    margin = -(-window_reach(window_hours) // DAY)
+    margin = -(-_widest_reach(lake, settings) // DAY)
     event_days = {day + shift for day in days for shift in range(-margin, margin + 1)}
-    vectors, events = lake[VECTORS].read(), _on(event_days, lake[EVENTS].read(), "event_time")
+    midnights = lake.spark.range(1, numPartitions=1).selectExpr(f"explode(array({', '.join(map(str, days))})) AS day")
+    months = lake[VECTORS].read_around(midnights.selectExpr(f"timestamp_micros(day * {micros(DAY)}) AS {OBSERVED_AT}"))
+    vectors, events = _on(days, months, OBSERVED_AT), _on(event_days, lake[EVENTS].read(), "event_time")
 
     def kept(rows: DataFrame, spec: TableSpec) -> DataFrame:
         if spec not in stored:
             return rows
-        day = "observation_date" if "observation_date" in spec.columns else utc_date(OBSERVED_AT)
-        lake[spec].once_for(batch).replace(rows, on=[day])
+        lake[spec].once_for(batch).replace(rows, on=[spec.partitioning.key])
         return lake[spec].written_for(batch)
 
-    enriched = enrich_vectors(_on(days, vectors, OBSERVED_AT), events, window_hours)
-    hourly = kept(clustered(enriched, utc_date(OBSERVED_AT)), HOURLY)
-    timeline = kept(build_timeline(hourly, first_observation(vectors)), TIMELINE)
+    own_windows, at = missions_by_window(lake[MISSION_WINDOWS]), settings.processed_at
+    hourly = kept(enrich_by_mission(vectors, events, settings.window_hours, own_windows, at), HOURLY)
+    timeline = kept(build_timeline(hourly, first_observation(lake[VECTORS].read_earliest()), at), TIMELINE)
     facts = kept(timeline_facts(timeline), SERVING_TIMELINE)
     kept(activity_summary(facts), SERVING_SUMMARY)
 
 
-def _days_of_vectors(new: DataFrame, timeline: DataFrame) -> DataFrame:
+def _widest_reach(lake: Lake, settings: Settings) -> timedelta:
+    return window_reach(max([settings.window_hours, *missions_by_window(lake[MISSION_WINDOWS])]))
+
+
+def _days_of_vectors(new: DataFrame, timeline: Table) -> DataFrame:
     """The days of new vectors; all days if one of them moves the start of the mission clock."""
-    outdated = timeline.where(first_observation(new) < first_observation(timeline))
-    times = new.select(OBSERVED_AT).union(outdated.select(OBSERVED_AT))
+    times = new.select(OBSERVED_AT)
+    if not times.where(F.col(OBSERVED_AT) < first_observation(timeline.read_earliest())).isEmpty():
+        times = times.union(timeline.read().select(OBSERVED_AT))
     return times.select(utc_date(OBSERVED_AT).alias("observation_date"))
 
 

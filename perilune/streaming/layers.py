@@ -1,30 +1,52 @@
 """Continuous versions of the Bronze and Silver jobs, built from the same transformations."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perilune.config import DEFAULT_MISSION
-from perilune.plans.bronze.ingest import FEEDS, Feed, append_new_replies, hashed_replies
+from perilune.operators.joins import unseen
+from perilune.plans.bronze.ingest import FEEDS, Feed, bronze_rows, first_deliveries
 from perilune.plans.bronze.landing import quarantine_replies
-from perilune.plans.silver.event_parsing import event_versions
 from perilune.plans.silver.events import in_brief, upsert_events
 from perilune.plans.silver.vectors import parse_vectors
-from perilune.schemas import EVENTS, LANDED, MISSIONS, RAW_EVENTS, RAW_VECTORS, REJECTED_RESPONSES, VECTORS
+from perilune.schemas import DELIVERIES, EVENTS, LANDED, MISSIONS, RAW_EVENTS, RAW_VECTORS, REJECTED_RESPONSES, VECTORS
 from perilune.session import in_parallel
-from perilune.sources.inputs import read_table, replay_table
+from perilune.sources.inputs import replay_table
 from perilune.sources.lake import Lake
+from perilune.sources.scratch import materialise
 from perilune.sources.table import Batch
 from perilune.streaming.batches import for_each_batch
 
 
+def index_stored_bodies(lake: Lake) -> None:
+    """Add to the index of stored bodies what others wrote to Bronze. A stream does this once, when it starts."""
+    content = ["source_endpoint", "response_hash"]
+    # Event rows of the older layout have no type, and count as stored only once they are upgraded.
+    bronze = [lake[feed.table].read().dropna(subset=feed.identity).select(*content, "ingested_at") for feed in FEEDS]
+    missing = unseen(reduce(DataFrame.union, bronze), lake[DELIVERIES].read(), content).dropDuplicates(content)
+    lake[DELIVERIES].append(missing.withColumns(dict.fromkeys(DELIVERIES.nullable, F.lit(None))))
+
+
 def store_in_bronze(replies: DataFrame, lake: Lake, batch: Batch) -> None:
-    """Store a batch of replies in Bronze or in quarantine. Bronze itself tells which bodies were seen before."""
-    missions = lake[MISSIONS].read()
-    appends = [partial(append_new_replies, replies, feed, lake[feed.table].once_for(batch), missions) for feed in FEEDS]
-    in_parallel(lake.spark, *appends, partial(quarantine_replies, replies, lake[REJECTED_RESPONSES]))
+    """Store a batch of replies in Bronze or in quarantine.
+
+    Bronze itself is not read, only the partitions of its index that the batch's hashes fall into. The
+    index is written last, and `index_stored_bodies` makes up for a stop before that.
+    """
+    missions, index = lake[MISSIONS].read(), lake[DELIVERIES]
+
+    def store(feed: Feed) -> DataFrame:
+        arrived, _ = materialise(first_deliveries(replies, feed), "deliveries")
+        fresh = unseen(arrived, index.read_around(arrived), ["source_endpoint", "response_hash"])
+        lake[feed.table].once_for(batch).append(bronze_rows(fresh, replies, feed, missions))
+        return fresh.select(*DELIVERIES.columns)
+
+    quarantine = partial(quarantine_replies, replies, lake[REJECTED_RESPONSES])
+    _, *stored = in_parallel(lake.spark, quarantine, *[partial(store, feed) for feed in FEEDS])
+    index.append(reduce(DataFrame.union, stored))
 
 
 def start_bronze_ingest(landed: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -33,6 +55,7 @@ def start_bronze_ingest(landed: DataFrame, lake: Lake, every: str | None = None)
     def store(replies: DataFrame, batch: Batch) -> None:
         store_in_bronze(replies, lake, batch)
 
+    index_stored_bodies(lake)
     return for_each_batch(landed, lake.checkpoint("bronze_ingest"), store, every)
 
 
@@ -53,29 +76,16 @@ def start_event_upserts(
     """Keep the latest version of every event in Silver, in whatever order the responses arrive."""
 
     def store(arrived: DataFrame, batch: Batch) -> None:
-        upsert_events(event_versions(arrived, default_mission), lake[EVENTS])
+        upsert_events(arrived, lake[EVENTS], default_mission)
 
     return for_each_batch(responses, lake.checkpoint("event_upserts"), store, every)
 
 
-def stored_deliveries(landed: DataFrame, bronze: DataFrame, feed: Feed) -> DataFrame:
-    """Trace each Bronze row back to the `landing_id` that it was stored from, which Bronze does not keep."""
-    fetch = ["source_endpoint", "response_hash", "ingestion_run_id", "ingested_at"]
-    deliveries = hashed_replies(landed, feed).groupBy(*fetch).agg(F.min("landing_id").alias("landing_id"))
-    return (
-        bronze.select(*fetch, F.length("response_body").alias("response_body_length"))
-        .join(deliveries, fetch, "left")
-        .select("source_endpoint", "response_hash", "response_body_length", "landing_id", "ingested_at")
-    )
-
-
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What Bronze holds after the landed replies were streamed into an empty lake."""
     lake = Lake.sandbox(spark)
     start_bronze_ingest(replay_table(spark, data_dir, LANDED), lake).awaitTermination()
-    landed = read_table(spark, data_dir, LANDED)
-    vectors, events = [stored_deliveries(landed, lake[feed.table].read(), feed) for feed in FEEDS]
-    return vectors.union(events)
+    return lake[DELIVERIES].read()
 
 
 def stream_vectors_parse(spark: SparkSession, data_dir: str) -> DataFrame:

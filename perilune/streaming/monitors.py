@@ -10,10 +10,19 @@ from perilune.config import FINAL_STATUSES
 from perilune.functions.http import OK, THROTTLED, status_code
 from perilune.functions.times import shifted
 from perilune.plans.audit.run_log import ATTEMPT
-from perilune.schemas import ENDPOINT_ERRORS, INGESTION_RUNS, LANDED, RUN_FINDINGS, RUN_PROGRESS
+from perilune.schemas import (
+    ENDPOINT_ERRORS,
+    INGESTION_RUNS,
+    LANDED,
+    RUN_FINDINGS,
+    RUN_PROGRESS,
+    RUN_WATCHLIST,
+    WINDOW_DAY,
+)
 from perilune.session import session_settings
 from perilune.sources.inputs import replay_table
 from perilune.sources.lake import Lake
+from perilune.sources.scratch import materialise
 from perilune.sources.table import Batch
 from perilune.streaming.batches import for_each_batch
 
@@ -44,7 +53,7 @@ def start_endpoint_errors(landed: DataFrame, lake: Lake, every: str | None = Non
     """
 
     def store(windows: DataFrame, batch: Batch) -> None:
-        lake[ENDPOINT_ERRORS].replace(windows, on=["source_endpoint", "window_start"])
+        lake[ENDPOINT_ERRORS].replace(windows, on=[WINDOW_DAY, "source_endpoint", "window_start"])
 
     with session_settings(landed.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
         return for_each_batch(error_rates(landed), lake.checkpoint("endpoint_errors"), store, every)
@@ -82,23 +91,27 @@ def start_run_watch(
     """Keep a table of suspicious attempts. A late log row corrects or removes an earlier finding.
 
     The clock is the newest entry of the whole log, so a backfill gives the same findings as a live run.
+    A batch judges its own attempts and the few on the watchlist, the only others that time can change.
     """
 
     def store(log_rows: DataFrame, batch: Batch) -> None:
-        progress = lake[RUN_PROGRESS]
-        progress.replace(advance_attempts(log_rows, progress.read()), on=ATTEMPT)
-        # Any open attempt may have become overdue, so all are judged again, which takes no shuffle.
-        known = progress.read()
-        lake[RUN_FINDINGS].overwrite(judge_attempts(known, known.agg(F.max("last_logged_at")).scalar(), patience))
+        progress, watchlist = lake[RUN_PROGRESS], lake[RUN_WATCHLIST]
+        progress.once_for(batch).replace(advance_attempts(log_rows, progress.read_around(log_rows)), on=ATTEMPT)
+        waiting = _of_attempts(watchlist.read(), log_rows, "left_anti")
+        due, _ = materialise(progress.written_for(batch).unionByName(waiting), "due-attempts")
+        now = due.agg(F.max("last_logged_at")).scalar()
+        lake[RUN_FINDINGS].replace(judge_attempts(due, now, patience), on=ATTEMPT, also=due)
+        may_yet_hang = F.isnull("end_logged_at") & (now <= shifted("start_logged_at", patience))
+        watchlist.overwrite(due.where(may_yet_hang | (F.col("last_logged_at") == now)))
 
     return for_each_batch(runs.where("created_at IS NOT NULL"), lake.checkpoint("run_watch"), store, every)
 
 
-def _of_attempts(progress: DataFrame, log_rows: DataFrame) -> DataFrame:
+def _of_attempts(progress: DataFrame, log_rows: DataFrame, how: str = "left_semi") -> DataFrame:
     # Rows without an endpoint still move the clock, and inside a struct their nulls match.
     attempt = F.struct(*ATTEMPT).alias("attempt")
     logged = log_rows.select(attempt).distinct()
-    return progress.select("*", attempt).join(logged, "attempt", "left_semi").drop("attempt")
+    return progress.select("*", attempt).join(logged, "attempt", how).drop("attempt")
 
 
 def stream_endpoint_errors(spark: SparkSession, data_dir: str) -> DataFrame:

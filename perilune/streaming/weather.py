@@ -44,12 +44,12 @@ def start_flare_alerts(
         times, triggers, alerts = [lake[spec].once_for(batch) for spec in (TRACK_TIMES, FLARE_TRIGGERS, FLARE_ALERTS)]
         new_times = arrived.where("flare_time IS NULL").select(*TRACK_TIMES.columns)
         new_triggers = arrived.where("flare_time IS NOT NULL").select(*FLARE_TRIGGERS.columns)
-        all_triggers = new_triggers.union(narrowed_to(triggers.read(), arrived, ["mission_name"]))
+        all_triggers = new_triggers.union(narrowed_to(triggers.read_around(arrived), arrived, ["mission_name"]))
 
-        candidates = near(new_times, all_triggers).union(near(times.read(), new_triggers))
+        candidates = near(new_times, all_triggers).union(near(times.read_around(new_triggers), new_triggers))
         flares = all_triggers.groupBy("mission_name", "flare_time").agg(F.max("flare_class").alias("flare_class"))
         due = nearest_within(candidates, OBSERVED_AT, flares, "flare_time", ["mission_name"], reach)
-        unraised = unseen(due, alerts.read(), TRACK_TIMES.columns)
+        unraised = unseen(due, alerts.read_around(arrived), TRACK_TIMES.columns)
         in_parallel(
             lake.spark,
             lambda: alerts.append(unraised),
@@ -94,7 +94,7 @@ def start_event_bursts(
 
     def store(arrived: DataFrame, batch: Batch) -> None:
         bursts = lake[EVENT_BURSTS].once_for(batch)
-        bursts.replace(merge_bursts(arrived, bursts.read(), pause), on=["mission_name"])
+        bursts.replace(merge_bursts(arrived, bursts.read_around(arrived), pause), on=["mission_name"])
 
     return for_each_batch(events, lake.checkpoint("event_bursts"), store, every)
 

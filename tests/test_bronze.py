@@ -4,6 +4,8 @@ import json
 from dataclasses import replace
 from datetime import date
 
+import pytest
+
 from perilune.plans.audit.run_log import audit_attempts, log_attempts
 from perilune.plans.bronze.ingest import EVENT_FEED, VECTOR_FEED, ingest
 from perilune.plans.bronze.landing import quarantine_replies, sort_replies
@@ -66,6 +68,18 @@ def test_broken_lines_in_a_landed_file_do_not_stop_the_ingestion(spark, lake, tm
     assert quarantine_replies(landed, lake[REJECTED_RESPONSES]) == {"records_rejected": 2}
 
 
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_a_broken_line_is_quarantined_once_with_its_text(spark, lake, tmp_path, file_format):
+    broken = ["not a record", "7,cut off", "{neither"]
+    header = [",".join(LANDED.columns)] if file_format == "csv" else []
+    (tmp_path / "replies").write_text("\n".join([*header, *broken, broken[0], ""]))
+    landed = read_files(spark, str(tmp_path / "replies"), LANDED, file_format)
+
+    assert [quarantine_replies(landed, lake[REJECTED_RESPONSES])["records_rejected"] for _ in range(3)] == [3, 0, 0]
+    stored = values(lake[REJECTED_RESPONSES].read(), "raw_record", "reason")
+    assert stored == [(line, "unreadable_record") for line in sorted(broken)]
+
+
 def test_each_attempt_is_logged_once_with_its_outcome(spark, lake):
     landed = frame(spark, LANDED, [landed_row(1), landed_row(2), landed_row(3, body="busy", response_status="503")])
     ingest(landed, EVENT_FEED, lake[RAW_EVENTS], lake[MISSIONS].read())

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from perilune.plans.bronze.ingest import EVENT_FEED, first_deliveries, hashed_replies
+from perilune.operators.joins import unseen
+from perilune.plans.bronze.ingest import EVENT_FEED, bronze_rows, first_deliveries
 from perilune.plans.gold.activity import activity_episodes, mission_activity
 from perilune.plans.gold.timeline import build_timeline
 from perilune.plans.silver.event_parsing import event_versions
@@ -14,7 +15,7 @@ from perilune.plans.silver.vectors import parse_vectors, vectors_latest
 from perilune.plans.tracks.completeness import track_gaps, track_hourly_fill
 from perilune.plans.tracks.motion import track_apsides
 from perilune.plans.weather.flares import flare_index_rolling
-from perilune.schemas import EVENTS, LANDED, RAW_EVENTS, RAW_VECTORS, VECTORS
+from perilune.schemas import EVENTS, LANDED, MISSIONS, RAW_EVENTS, RAW_VECTORS, VECTORS
 from perilune.session import session_settings
 from perilune.sources.inputs import read_table
 from tests.support import NOTHING_IS_SMALL, UNSCALABLE, physical_plan
@@ -47,10 +48,29 @@ def test_the_timeline_needs_neither_a_range_join_nor_a_broadcast(table):
     assert "note" not in plan
 
 
-def test_new_replies_are_found_without_reading_stored_bodies(table):
-    plan = physical_plan(first_deliveries(hashed_replies(table(LANDED), EVENT_FEED), table(RAW_EVENTS), EVENT_FEED))
-    (bronze_scan,) = [line for line in plan.splitlines() if RAW_EVENTS.name in line]
+def shuffles_of(column, rows):
+    """How many exchanges of the plan carry the column."""
+
+    def count(node):
+        children = node.children()
+        carries = node.nodeName() == "Exchange" and re.search(rf"\b{column}\b", node.schema().catalogString())
+        return bool(carries) + sum(count(children.apply(place)) for place in range(children.size()))
+
+    return count(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
+def test_ingestion_shuffles_new_bodies_once_and_reads_no_stored_ones(table):
+    fresh = unseen(first_deliveries(table(LANDED), EVENT_FEED), table(RAW_EVENTS), EVENT_FEED.identity)
+    rows = bronze_rows(fresh, table(LANDED), EVENT_FEED, table(MISSIONS))
+    (bronze_scan,) = [line for line in physical_plan(rows).splitlines() if RAW_EVENTS.name in line]
     assert "response_body" not in bronze_scan
+    assert shuffles_of("response_body", rows) == 1
+
+
+def test_states_are_shuffled_once_while_their_weather_fits_a_broadcast(spark, table):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "300k"}):
+        vectors = table(VECTORS).union(table(VECTORS))
+        assert shuffles_of("x_km", enrich_vectors(vectors, table(EVENTS))) == 1
 
 
 def test_copies_are_merged_before_the_only_shuffle(spark, sample_dir, table):

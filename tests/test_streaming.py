@@ -9,7 +9,7 @@ from perilune import schemas
 from perilune.crosscheck import load_sql
 from perilune.schemas import EVENTS, LANDED, OBSERVED_AT, RAW_EVENTS, RAW_VECTORS, VECTORS
 from perilune.sources.inputs import replay_table, watch_folder
-from perilune.streaming import layers, monitors, weather
+from perilune.streaming import gold, layers, monitors, weather
 from perilune.streaming.batches import for_each_batch
 from tests.support import (
     TICK,
@@ -83,6 +83,24 @@ def test_an_older_version_that_arrives_later_is_ignored(stream, lake):
     assert values(lake[EVENTS].read(), "class_type") == ["X1.0"]
 
 
+def test_gold_follows_a_revised_event_and_an_earlier_clock_start(stream, lake, either_size):
+    def states(*hours):
+        return [bronze_row(vector_body(*[vector_line(at(hour)) for hour in hours]), "vectors")]
+
+    def strong_flare(hour, fetched):
+        return [bronze_row([flare("f", at(hour), "X1.0")], ingested_at=at(fetched))]
+
+    vectors = stream(RAW_VECTORS, states(1000, 2000), states(0))
+    events = stream(RAW_EVENTS, strong_flare(1001, fetched=1), strong_flare(3, fetched=2))
+    run_with_crash(lambda: gold.start_gold_refresh(vectors, events, lake), lake[EVENTS])
+
+    level = "space_weather_activity_level"
+    timeline = values(lake[schemas.TIMELINE].read(), "mission_elapsed_hours", level)
+    assert timeline == [(0, "high"), (1000, "none"), (2000, "none")]
+    summary = values(lake[schemas.SERVING_SUMMARY].read(), "observation_date", level)
+    assert summary == [(at(hours).date(), name) for hours, name in timeline]
+
+
 def test_a_late_reply_corrects_its_six_windows(stream, lake):
     replies = [(0.5, "200"), (5000, "200"), (0, "429")]
     landed = stream(LANDED, *[[landed_row(1, ingested_at=at(hour), response_status=code)] for hour, code in replies])
@@ -129,6 +147,15 @@ def test_late_log_rows_correct_and_remove_findings(stream, lake):
     assert findings == [("headless", "no_start"), ("slow", "slow"), ("stuck", "hanging")]
 
 
+def test_an_attempt_hangs_once_other_rows_have_moved_the_clock(stream, lake, either_size):
+    starts = [("old", 0), ("recent", 0.5), ("newest", 1.25), ("late", -3)]
+    rows = [{"ingestion_run_id": run, "status": "started", "created_at": at(hour)} for run, hour in starts]
+    runs = stream(schemas.INGESTION_RUNS, *[[row | {"source_endpoint": "FLR"}] for row in rows])
+    run_with_crash(lambda: monitors.start_run_watch(runs, lake), lake[schemas.RUN_FINDINGS])
+    assert values(lake[schemas.RUN_FINDINGS].read(), "ingestion_run_id") == ["late", "old"]
+    assert values(lake[schemas.RUN_WATCHLIST].read(), "ingestion_run_id") == ["newest", "recent"]
+
+
 @pytest.mark.parametrize(
     ("query", "candidates", "key_length"),
     [(weather.stream_flare_alerts, "alert_triggers", 4), (layers.stream_bronze_ingest, "storable_deliveries", 2)],

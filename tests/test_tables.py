@@ -3,6 +3,8 @@
 import time
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,12 +12,14 @@ from pyspark.sql import functions as F
 
 from perilune.config import Settings
 from perilune.plans.missions import one_mission
-from perilune.schemas import COLUMNS, INGESTION_RUNS, LANDED, MISSIONS, TABLES, TableSpec
+from perilune.plans.silver.events import upsert_events
+from perilune.schemas import COLUMNS, EVENTS, FLARE_TRIGGERS, INGESTION_RUNS, LANDED, MISSIONS, RAW_EVENTS, TABLES, TableSpec
 from perilune.session import session_settings
 from perilune.sources.catalog import create_views, publish
 from perilune.sources.files import ConcurrentWriteError, Files, Journal
 from perilune.sources.inputs import read_files, read_table
 from perilune.sources.lease import LakeBusyError
+from perilune.sources.partitions import BUCKETS_SETTING
 from perilune.sources.scratch import materialise, write_counted
 from perilune.sources.table import Batch, Table
 from tests.support import (
@@ -23,9 +27,12 @@ from tests.support import (
     TICK,
     assert_same_rows,
     at,
+    bronze_row,
+    flare,
     frame,
     landed_row,
     mission_row,
+    records,
     values,
     write_data_folder,
 )
@@ -110,6 +117,43 @@ def test_replace_leaves_the_unaffected_files_of_a_large_table_alone(spark, lake)
     assert [path.rsplit("/", 1)[1] for path in table.unused_paths()] == [files["a"]]
 
 
+def test_a_batch_neither_reads_nor_changes_the_partitions_of_other_missions(spark, lake):
+    def fetch(mission, flare_class, hour):
+        return bronze_row([flare("f", at(0), flare_class)], mission_name=mission, ingested_at=at(hour))
+
+    with session_settings(spark, NOTHING_IS_SMALL | {BUCKETS_SETTING: "16"}):
+        table = lake[EVENTS]
+        upsert_events(frame(spark, RAW_EVENTS, [fetch(f"mission {n}", "C1.0", 1) for n in range(60)]), table)
+        before, own = table.version().paths, table.read_around(one_mission(spark, "mission 7")).inputFiles()
+        others = {Path(unquote(urlparse(file).path)) for file in set(table.read().inputFiles()) - set(own)}
+        contents = {file: file.read_bytes() for file in others}
+        # Deliberately spoilt for the test, so that reading any of them would fail.
+        for file in others:
+            file.write_text("not Parquet")
+        upsert_events(frame(spark, RAW_EVENTS, [fetch("mission 7", "X1.0", 2)]), table)
+
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert len(before) > 12 and len(set(before) - set(table.version().paths)) == 1
+    assert values(table.read(), "class_type") == ["C1.0"] * 59 + ["X1.0"]
+
+
+def test_rows_are_found_whatever_partitions_they_were_written_in(spark, lake):
+    def triggers(flare_class, *missions):
+        rows = [{"mission_name": name, "flare_time": at(0), "flare_class": flare_class} for name in missions]
+        return frame(spark, FLARE_TRIGGERS, rows)
+
+    lake[FLARE_TRIGGERS].append(triggers("small", "a", "b"))
+    with session_settings(spark, NOTHING_IS_SMALL | {BUCKETS_SETTING: "2"}):
+        lake[FLARE_TRIGGERS].append(triggers("two", "a", "c"))
+    with session_settings(spark, NOTHING_IS_SMALL | {BUCKETS_SETTING: "5"}):
+        lake[FLARE_TRIGGERS].replace(triggers("five", "a"), on=["mission_name"])
+
+    published = spark.table(publish(lake[FLARE_TRIGGERS], "published"))
+    assert values(published, "mission_name", "flare_class") == [("a", "five"), ("b", "small"), ("c", "two")]
+    assert set(published.inputFiles()) == set(lake[FLARE_TRIGGERS].read().inputFiles())
+
+
 def test_a_write_without_rows_makes_no_new_version(spark, lake):
     table = lake[MISSIONS]
     table.append(missions(spark, "a"))
@@ -165,7 +209,9 @@ def test_landed_replies_survive_every_file_format(spark, tmp_path, file_format):
     bodies = [' [{"note": "a, \\"b\\" é"}]\n', "line\nline", "", None]
     replies = [landed_row(number, body=body, ingested_at=at(30) + TICK) for number, body in enumerate(bodies)]
     write_counted(frame(spark, LANDED, replies), str(tmp_path / "landed"), file_format)
-    assert_same_rows(read_files(spark, str(tmp_path / "landed"), LANDED, file_format), frame(spark, LANDED, replies))
+    landed = read_files(spark, str(tmp_path / "landed"), LANDED, file_format)
+    assert_same_rows(landed.drop("raw_record"), frame(spark, LANDED, replies))
+    assert not any(row.get("raw_record") for row in records(landed))
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

@@ -4,12 +4,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from perilune.config import Settings
+from perilune.plans.audit.run_log import audit_bronze_reconcile
+from perilune.plans.audit.silver_checks import lake_freshness
 from perilune.plans.workflow import DERIVED_TABLES, STAGES, STORED_TABLES, rebuild_mission, run_workflow
-from perilune.schemas import EVENTS, HOURLY, LANDED, RAW_VECTORS, SERVING_SUMMARY, SERVING_TIMELINE, VECTORS
+from perilune.schemas import (
+    EVENTS,
+    HOURLY,
+    INGESTION_RUNS,
+    LANDED,
+    RAW_VECTORS,
+    SERVING_SUMMARY,
+    SERVING_TIMELINE,
+    VECTORS,
+)
 from perilune.sources.inputs import watch_folder
 from perilune.sources.lake import Lake
 from perilune.sources.lease import LakeBusyError
 from perilune.streaming.gold import start_lake_refresh
+from perilune.streaming.monitors import stream_run_watch
 from tests.support import (
     Crash,
     assert_same_tables,
@@ -66,6 +78,9 @@ def test_a_failed_stage_holds_back_the_later_ones_until_a_restart(lake, finished
         run(lake)
     assert lake[VECTORS].read().count() == 4
     assert [lake[spec].version().number for spec in (EVENTS, *DERIVED_TABLES)] == [0] * 6
+    failures = lake[INGESTION_RUNS].read().where("status = 'failed' AND source_endpoint IS NULL")
+    ((stages, error),) = values(failures, "job_name", "error_message")
+    assert "silver_events" in stages and error == "Crash: crashed at weather_events"
 
     reports = run(lake)
     assert reports["bronze_vectors"]["records_written"] == reports["audit"]["rows_written"] == 0
@@ -85,7 +100,7 @@ def test_stages_can_be_run_on_their_own(lake):
         run(lake, stages=["platinum"])
 
 
-def test_one_mission_can_be_given_a_wider_window(spark, lake, finished):
+def test_a_mission_keeps_the_wider_window_that_it_was_given(spark, lake, finished, tmp_path):
     for spec in ALL_TABLES:
         lake.copy_in(finished.location, spec)
     rebuild_mission(spark, lake.location, "alpha", window_hours=48)
@@ -93,6 +108,52 @@ def test_one_mission_can_be_given_a_wider_window(spark, lake, finished):
     assert set(values(lake[HOURLY].read(), "mission_name", "join_window_hours")) == {("alpha", 48), ("lunar_survey", 6)}
     assert values(lake[SERVING_SUMMARY].read(), "space_weather_activity_level") == ["high", "high", "none", "none"]
 
+    write_file(tmp_path / "inbox" / "new.parquet", LANDED, [landed_row(6, "FLR", [flare("far", at(340), "M1.0")])])
+    settings = Settings(lake.location, database="followed")
+    start_lake_refresh(watch_folder(spark, str(tmp_path / "inbox"), LANDED), lake, settings).awaitTermination()
+    levels = values(spark.table("followed.serving_summary"), "space_weather_activity_level")
+    assert levels == ["high", "high", "moderate", "none"]
+    run(lake, stages=["hourly"])
+    assert set(values(lake[HOURLY].read(), "mission_name", "join_window_hours")) == {("alpha", 48), ("lunar_survey", 6)}
+
+
+def test_a_run_takes_its_event_types_its_stamp_and_its_database_from_the_settings(spark, lake):
+    settings = Settings(lake.location, event_types=("IPS",), processed_at=at(999), database="chosen")
+    shock = landed_row(6, "IPS", [{"activityID": "shock"}])
+    run_workflow(spark, settings, frame(spark, LANDED, [*FIRST_REPLIES, shock]))
+
+    assert values(spark.table("chosen.serving_events"), "event_id") == ["shock"]
+    for spec in (VECTORS, EVENTS, HOURLY, SERVING_TIMELINE):
+        assert set(values(lake[spec].read(), "processed_at")) == {at(999)}
+
+
+def test_the_monitors_find_nothing_wrong_with_a_run_that_came_in_several_loads(spark, lake):
+    loads = [("[1]", "200"), ("[2]", "200"), ("busy", "503"), ("[1]", "200")]
+    for number, (body, status) in enumerate(loads):
+        reply = landed_row(number, body=body, response_status=status, ingestion_run_id="one run")
+        run(lake, [reply], stages=["audit_start", "bronze_events", "audit"])
+
+    logged = values(lake[INGESTION_RUNS].read(), "status", "records_written")
+    assert logged == [("started", None), ("succeeded", 1), ("succeeded", 2), ("succeeded", 3)]
+    assert audit_bronze_reconcile(spark, lake.location).isEmpty()
+    assert stream_run_watch(spark, lake.location).isEmpty()
+
+
+def test_freshness_shows_a_held_back_load_and_no_lag_after_a_whole_run(spark, lake, finished):
+    def waiting():
+        columns = ("mission_name", "source_endpoint", "waiting_in_landing", "waiting_in_bronze", "silver_lag_hours")
+        return [row for row in values(lake_freshness(spark, lake.location), *columns) if any(row[2:])]
+
+    for spec in STORED_TABLES:
+        lake.copy_in(finished.location, spec)
+    assert waiting() == []
+
+    repeat, empty = landed_row(6, body=FIRST_REPLIES[1]["response_body"]), landed_row(7)
+    replies = [repeat, empty, landed_row(8, body=[flare("new", at(0))]), landed_row(10, "vectors", "not ingested")]
+    lake[LANDED].append(frame(spark, LANDED, replies))
+    run(lake, replies, stages=["bronze_events"])
+    assert waiting() == [("alpha", "FLR", 0, 1, 3), ("alpha", "vectors", 1, 0, 1)]
+
 
 @pytest.mark.parametrize(
     ("crash_at", "workflow_between"), [(EVENTS, False), (VECTORS, True)], ids=["resumed", "overtaken by the workflow"]
