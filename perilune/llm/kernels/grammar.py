@@ -12,9 +12,9 @@ from typing import Any, NamedTuple
 
 Transducer = Callable[[Any, Any], tuple[Any, tuple]]
 
-WORD = r"[^\W_]+(?:['’][^\W_]+)?"
-_TOKEN = re.compile(rf"{WORD}|[.!?;\n\"“”„«»]")
+_TOKEN = re.compile(r"[^\W_]+(?:['’][^\W_]+)?|[.!?;\n\"“”„«»]")
 _PUNCTUATION = dict.fromkeys(".!?;", "stop") | dict.fromkeys('"“”„«»', "quote") | {"\n": "line"}
+_INSULT_KINDS = {"slur": "insult", "slang": "slang"}
 _CLAUSE_ENDS = ("stop", "line")
 # How many words after an intent, a negation, a target or an abuse are still tied to it.
 _REACH = 4
@@ -27,18 +27,18 @@ class Abuse(NamedTuple):
     reported: bool = False
 
 
-PATTERNS = tuple(Abuse(*marks) for marks in itertools.product(("insult", "threat"), *[(False, True)] * 3))
+PATTERNS = tuple(Abuse(*marks) for marks in itertools.product(("insult", "slang", "threat"), *[(False, True)] * 3))
 
 
 def _reach_after(reach: int | None, symbol: Any, trigger: str) -> int:
     return _REACH if symbol == trigger else 0 if symbol in _CLAUSE_ENDS else max((reach or 0) - 1, 0)
 
 
-def insult(in_run, symbol):
-    """A run of slurs is one insult."""
-    if symbol == "slur":
-        return True, () if in_run else (Abuse("insult"),)
-    return False, (symbol,)
+def insult(previous, symbol):
+    """A run of slurs is one insult. Learned slang is less certain, so its insults are a kind of their own."""
+    if symbol not in _INSULT_KINDS:
+        return None, (symbol,)
+    return symbol, () if symbol == previous else (Abuse(_INSULT_KINDS[symbol]),)
 
 
 def threat(reach, symbol):
@@ -65,7 +65,7 @@ def target(state, symbol):
     reach, held = state or (0, None)
     released = (held,) if held else ()
     if isinstance(symbol, Abuse):
-        return (_REACH, symbol._replace(aimed=symbol.kind == "insult" and reach > 0 and not held)), released
+        return (_REACH, symbol._replace(aimed=symbol.kind != "threat" and reach > 0 and not held)), released
     if symbol == "target":
         return (_REACH, None), tuple(abuse._replace(aimed=True) for abuse in released)
     if symbol in _CLAUSE_ENDS:
@@ -110,7 +110,7 @@ class ClauseMatcher:
     def count(self, text: str) -> list[int]:
         counts, state = [0] * len(PATTERNS), None
         symbols = [*map(self._class_of, _TOKEN.findall(text.lower())), "line"]
-        if "slur" in symbols or "violence" in symbols:
+        if not {*_INSULT_KINDS, "violence"}.isdisjoint(symbols):
             for symbol in symbols:
                 state, matched = self._step(state, symbol)
                 for pattern in matched:

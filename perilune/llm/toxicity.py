@@ -3,7 +3,8 @@
 The grammar in `kernels.grammar` finds insults and threats, and marks each as aimed at somebody, negated
 or merely reported. A pattern's weight starts as the product of the weights of its parts, so "you are an
 idiot" counts far more than "you are no idiot" or "she called him an idiot". Labelled documents then add
-the slurs of the corpus's own languages to the lexicon, and move the weights as far as they give reason to.
+the slang of the corpus's own languages to the lexicon, and move the weights as far as they give reason to.
+They also decide how much less a stray match counts in a long text.
 """
 
 import math
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilune.llm.documents import keyed_texts, whole_text
+from perilune.llm.expressions import using
 from perilune.llm.kernels.grammar import PATTERNS, Abuse, ClauseMatcher
 from perilune.llm.staging import settle
 from perilune.llm.training import (
@@ -25,6 +27,7 @@ from perilune.llm.training import (
     labelled_sample,
     sigmoid,
 )
+from perilune.operators.ranking import first_rows_per_key
 
 TOXIC_FROM = 0.3
 
@@ -42,13 +45,15 @@ WORD_CLASSES = {
         nannte sagte dit traité dijo llamó""",
     "stop": "but however aber mais pero",
 }
-KIND_WEIGHTS = {"insult": 2.0, "threat": 2.1}
+KIND_WEIGHTS = {"insult": 2.0, "slang": 2.0, "threat": 2.1}
 MARK_FACTORS = {"aimed": 2.5, "negated": 0.1, "reported": 0.3}
 
-_STEM_LENGTHS = (4, 5, 6)
-# A document with a slur is toxic with this chance. A word is a slur if that fits the labels e⁸ times better.
-_SLUR_PRECISION = 0.98
+_STEM_LENGTHS = (3, 4, 5, 6)
+# A document with abusive slang is toxic with this chance. A word is such slang if that fits the labels
+# better than chance does, by so much in log likelihood.
+_SLANG_PRECISION = 0.9
 _LEAST_EVIDENCE = 8.0
+_VOUCHES_PER_DOCUMENT = 3
 
 
 def _starting_weight(pattern: Abuse) -> float:
@@ -60,16 +65,16 @@ def _starting_weight(pattern: Abuse) -> float:
 
 @dataclass(frozen=True)
 class ToxicityGrammar:
-    """Word classes and the weights of the patterns. The default needs no training."""
+    """Word classes and the weights of the patterns and of the log length. The default needs no training."""
 
     classes: Mapping[str, str] = field(
         default_factory=lambda: {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
     )
-    model: LinearModel = LinearModel(-3.0, tuple(map(_starting_weight, PATTERNS)))
+    model: LinearModel = LinearModel(-3.0, (*map(_starting_weight, PATTERNS), 0.0))
 
 
 def train_grammar(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> ToxicityGrammar:
-    """Learn slurs and weights from the texts of at most `max_training_rows` documents.
+    """Learn slang and weights from the texts of at most `max_training_rows` documents.
 
     `labels` has `doc_id` and `toxic` (1 or 0). Null labels are ignored and conflicting ones averaged.
     Unless both classes occur, the result is the default grammar.
@@ -78,9 +83,9 @@ def train_grammar(docs: DataFrame, labels: DataFrame, max_training_rows: int = M
     (toxic_rate,) = sample.agg(F.avg("label")).first()
     if toxic_rate in (None, 0, 1):
         return default
-    classes = dict.fromkeys(_learned_slurs(sample, toxic_rate), "slur") | default.classes
-    counts, toxic = collect_examples(sample, _clause_counts(classes), len(PATTERNS))
-    return ToxicityGrammar(classes, fit_logistic(counts, toxic, default.model, prior_spread=2.0))
+    classes = dict.fromkeys(_learned_slang(sample, toxic_rate), "slang") | default.classes
+    features, toxic = collect_examples(sample, _features(_clause_counts(classes)), len(default.model.weights))
+    return ToxicityGrammar(classes, fit_logistic(features, toxic, default.model, prior_spread=2.0))
 
 
 def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar = ToxicityGrammar()) -> DataFrame:
@@ -92,12 +97,16 @@ def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar = ToxicityGrammar()
     counts = F.col("abusive_clauses")
     return (
         docs.withColumn("abusive_clauses", _clause_counts(grammar.classes))
-        .withColumn("score", sigmoid(grammar.model.log_odds(counts)))
+        .withColumn("score", sigmoid(using(_features(counts), grammar.model.log_odds)))
         .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
         .withColumn("abusive_clauses", F.aggregate(counts, F.lit(0), lambda total, count: total + count))
     )
 
 
+def _features(clause_counts: Column) -> Column:
+    return F.concat(clause_counts, F.array(F.log1p(F.octet_length(whole_text()) / 100)))
+
+
 def _clause_counts(classes: Mapping[str, str]) -> Column:
     @F.arrow_udf("array<int>")
     def count_clauses(texts: pa.Array) -> pa.Array:
@@ -107,34 +116,49 @@ def _clause_counts(classes: Mapping[str, str]) -> Column:
     return count_clauses(whole_text().cast("binary"))
 
 
-def _learned_slurs(sample: DataFrame, toxic_rate: float) -> list[str]:
+def _learned_slang(sample: DataFrame, toxic_rate: float) -> list[str]:
     """Words, and stems ending in `*`, that occur in several toxic documents and hardly anywhere else.
 
-    A toxic document vouches only for its most telling one, and for none if it holds a known slur. That
-    bounds their number, and keeps out the harmless words that the variants of one text have in common.
+    A toxic document without a known slur vouches for its most telling entry, and for a few more if they
+    are stems of different words. That bounds their number, and keeps out the harmless words that the
+    variants of one text have in common.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    slurs = F.lit(WORD_CLASSES["slur"].split())
+    stems = ", ".join(f"if(length(word) >= {size}, left(word, {size}) || '*', NULL)" for size in _STEM_LENGTHS)
     uses = (
         sample.select("doc_order", "label", words.alias("words"))
-        .withColumn("explained", F.arrays_overlap("words", F.lit(WORD_CLASSES["slur"].split())))
-        .select("doc_order", "label", "explained", F.explode(F.flatten(F.transform("words", _entries))).alias("entry"))
+        .withColumn("explained", F.arrays_overlap("words", slurs))
+        .select("doc_order", "label", "explained", F.explode(F.array_except("words", slurs)).alias("word"))
+        .selectExpr("*", f"explode(array(word, {stems})) AS entry")
+        .where("entry IS NOT NULL")
     )
-    if_toxic, if_clean = math.log(_SLUR_PRECISION / toxic_rate), math.log((1 - _SLUR_PRECISION) / (1 - toxic_rate))
+    if_toxic, if_clean = math.log(_SLANG_PRECISION / toxic_rate), math.log((1 - _SLANG_PRECISION) / (1 - toxic_rate))
     evidence = F.sum("label") * if_toxic + (F.count("*") - F.sum("label")) * if_clean
+
+    def several(value: str) -> Column:
+        in_toxic = F.when(F.col("label") >= 0.5, F.xxhash64(value))
+        return (F.min(in_toxic) < F.max(in_toxic)).alias(f"{value}_varies")
+
     telling = (
         uses.groupBy("entry")
-        .agg(evidence.alias("evidence"), F.expr("min(doc_order) < max(doc_order) AS in_several"))
-        .where(F.col("in_several") & (F.col("evidence") >= _LEAST_EVIDENCE))
+        .agg(evidence.alias("evidence"), several("doc_order"), several("word"))
+        .where(F.col("doc_order_varies") & (F.col("evidence") >= _LEAST_EVIDENCE))
     )
-    vouched = (
+    best_per_word = (
         uses.where("label >= 0.5 AND NOT explained")
         .join(settle(telling, "telling-words"), "entry")
-        .groupBy("doc_order")
-        .agg(F.expr("max(struct(evidence, NOT endswith(entry, '*'), length(entry), entry)).entry AS entry"))
+        .groupBy("doc_order", "word")
+        .agg(F.expr("max(struct(evidence, NOT endswith(entry, '*'), length(entry), entry, word_varies)) AS best"))
+    )
+    ranked = first_rows_per_key(
+        best_per_word.drop("word").distinct(), ["doc_order"], [F.desc("best")], _VOUCHES_PER_DOCUMENT
     )
-    return sorted(row.entry for row in vouched.select("entry").distinct().collect())
+    vouched = ranked.where("place = 1 OR best.word_varies").select("best.entry", "best.evidence").distinct()
+    return _without_borrowed_stems(dict(vouched.collect()))
 
 
-def _entries(word: Column) -> Column:
-    stems = [F.when(F.length(word) >= size, F.concat(F.substring(word, 1, size), F.lit("*"))) for size in _STEM_LENGTHS]
-    return F.array_compact(F.array(word, *stems))
+def _without_borrowed_stems(evidence: Mapping[str, float]) -> list[str]:
+    """Leave out a stem that is less telling than a longer entry under it, from which its evidence comes."""
+    stems = [(entry, f"{entry[:size]}*") for entry in evidence for size in _STEM_LENGTHS]
+    return sorted(evidence.keys() - {stem for entry, stem in stems if evidence.get(stem, 0) < evidence[entry]})

@@ -13,7 +13,6 @@ DOCUMENTS = pa.schema(
 )
 # Names that the operators use for their own work, and names that need quoting.
 CLASHING = ("doc_order", "text_hash", "node", "root", "first", "line", "size", "count", "rank", "_0", "_1", "a.b `c`")
-PYTHON_NODES = re.compile("Python|Pandas|Arrow")
 
 
 def document_rows(rows):

@@ -26,7 +26,8 @@ MENTIONS = {
     "people": "Maria Lopez met Dr. Quist and John. Later Lopez thanked Maria, and Ms. Lopez left with Quist.",
     "cyrillic": "Ольга Петрова",
 }
-CLEAN = "Version 2.0.1 of 2024-03-09 costs 1,250.75; see RFC 1234, 1.2.3.4.5, 999.1.1.1 and @home. The secret: patience."
+CLEAN = """Version 2.0.1 of 2024-03-09 costs 1,250.75; see RFC 1234, 1.2.3.4.5, 999.1.1.1 and @home.
+The secret: patience. Order 4111111111111112 has shipped."""
 
 
 def replaced(spark, texts, key="made-up key"):
@@ -52,14 +53,15 @@ def surrogates(spark):
 def test_every_value_changes_and_keeps_its_layout(surrogates):
     for name in MENTIONS.keys() - {"people", "cyrillic"}:
         assert surrogates[name] != MENTIONS[name] and layout(surrogates[name]) == layout(MENTIONS[name]), name
-    for name, start in {"phone": "+1 (", "foreign phone": "+49 ", "access key": "AKIA", "password": "password="}.items():
-        assert surrogates[name].startswith(start)
+    starts = {"phone": "+1 (", "foreign phone": "+49 ", "access key": "AKIA", "password": "password="}
+    assert all(surrogates[name].startswith(start) for name, start in starts.items())
 
 
 def test_surrogates_are_valid(surrogates):
     ipaddress.ip_address(surrogates["address"])
     int(surrogates["token"].split('"')[1], 16)
-    assert sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(surrogates["card"][::-1])) % 10 == 0
+    weighted = [int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(surrogates["card"]))]
+    assert sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
     iban = surrogates["iban"].replace(" ", "")
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
 
