@@ -31,7 +31,7 @@ _TAGGED = ("mission_name", "event_type", "event_id", "event_time", "version_id",
 
 
 class Themes(NamedTuple):
-    """A model that turns word `slots` into a cluster, the theme of each cluster, and each theme's most telling words."""
+    """A model that turns `slots` into a cluster, the theme of each cluster, and each theme's most telling words."""
 
     model: PipelineModel
     theme_of_cluster: list[int]

@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 from perilune.config import Settings
 from perilune.plans.missions import one_mission
 from perilune.plans.silver.events import upsert_events
-from perilune.schemas import COLUMNS, EVENTS, FLARE_TRIGGERS, INGESTION_RUNS, LANDED, MISSIONS, RAW_EVENTS, TABLES, TableSpec
+from perilune.schemas import (
+    COLUMNS,
+    EVENTS,
+    FLARE_TRIGGERS,
+    INGESTION_RUNS,
+    LANDED,
+    MISSIONS,
+    RAW_EVENTS,
+    TABLES,
+    TableSpec,
+)
 from perilune.session import session_settings
 from perilune.sources.catalog import create_views, publish
 from perilune.sources.files import ConcurrentWriteError, Files, Journal

@@ -8,7 +8,17 @@ import pytest
 from perilune.plans.bronze import requests
 from perilune.queries import all_queries
 from perilune.schemas import OBSERVED_AT, STATE
-from tests.support import at, bronze_row, event_row, flare, landed_row, mission_row, values, vector_row, write_data_folder
+from tests.support import (
+    at,
+    bronze_row,
+    event_row,
+    flare,
+    landed_row,
+    mission_row,
+    values,
+    vector_row,
+    write_data_folder,
+)
 
 ENDPOINTS = [
     {"source_endpoint": name, "source_system": "service", "base_url": "https://service.example"}
@@ -51,7 +61,7 @@ def test_a_return_to_earlier_values_is_a_new_period(answer):
 
 
 def test_reports_match_along_a_chain_of_twenty_minutes(answer):
-    reports = [(0, "a", "alpha", "M1.0"), (20, "b", "beta", " m1.0"), (40, "", "beta", "M1.0"), (61, "a", "alpha", "M1.0")]
+    reports = [(0, "a", "one", "M1.0"), (20, "b", "two", " m1.0"), (40, "", "two", "M1.0"), (61, "a", "one", "M1.0")]
     events = [event_row(at(minutes=m), name, mission_name=by, class_type=c) for m, name, by, c in reports]
     found = answer("event_report_matching", "last_time reports mission_count id_count", weather_events=events)
     assert found == [(at(minutes=40), 3, 2, 2), (at(minutes=61), 1, 1, 1)]
@@ -95,7 +105,8 @@ def test_links_are_resolved_within_their_mission(answer):
         return event_row(at(hour), name, linked_events_json=json.dumps([{"activityID": other} for other in others]))
 
     events = [linking(0, "a", "a", "b", "c"), linking(2, "b", "a"), event_row(at(0), "c", mission_name="beta")]
-    assert answer("event_links_resolve", "event_id linked_id is_stored is_mutual lag_seconds", weather_events=events) == [
+    found = answer("event_links_resolve", "event_id linked_id is_stored is_mutual lag_seconds", weather_events=events)
+    assert found == [
         ("a", "b", True, True, 7200),
         ("a", "c", False, False, None),
         ("b", "a", True, True, -7200),
