@@ -135,7 +135,7 @@ def landed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, endpoints = read_table(spark, data_dir, LANDED), read_table(spark, data_dir, SOURCE_ENDPOINTS)
     rejected = lake[REJECTED_RESPONSES]
     sort_replies(landed, endpoints, lake[ACCEPTED], rejected)
-    return rejected.read().drop("request_url", "request_params_json", "response_body", "mission_name")
+    return rejected.read().drop("raw_record", "request_url", "request_params_json", "response_body", "mission_name")
 
 
 def run_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
