@@ -50,8 +50,10 @@ def quarantine_replies(landed: DataFrame, target: Table, endpoints: DataFrame |
     content = F.sha2(F.to_json(F.struct(*LANDED.columns, "raw_record")), 256)
     identity = F.coalesce(F.col("landing_id").cast("string"), content).alias("identity")
     rejected = screen(landed, endpoints).where("reason IS NOT NULL").select("*", identity).dropDuplicates(["identity"])
-    written = target.append(unseen(rejected, target.read().select(identity), ["identity"]))
-    return report("quarantine_replies", records_rejected=written)
+    stored = target.read_around(landed)
+    # In two scans, so that only the stored replies without a number are read whole.
+    known = stored.where("landing_id IS NULL").select(identity).union(stored.selectExpr("string(landing_id)"))
+    return report("quarantine_replies", records_rejected=target.append(unseen(rejected, known, ["identity"])))
 
 
 def sort_replies(landed: DataFrame, endpoints: DataFrame, accepted: Table, rejected: Table) -> Report:

@@ -299,7 +299,7 @@ EVENTS = _table(
         *_names("mission_name bronze_ingested_at processed_at"),
     ),
     nullable=_EVENT_FIELDS,
-    partitioning=_BY_MISSION,
+    partitioning=Partitioning("mission_name", sorted_by=("event_time",)),
 )
 EVENT_HISTORY = _table(
     "event_history",
@@ -429,6 +429,8 @@ REJECTED_RESPONSES = _table(
     "Landed replies that cannot be stored in Bronze",
     (*LANDED.columns, "raw_record", "reason"),
     nullable=(*LANDED.columns, "raw_record"),
+    # The deliveries of a batch have neighbouring numbers.
+    partitioning=Partitioning("landing_id div 100000"),
 )
 REJECTED_LINES = _table(
     "rejected_vector_lines",

@@ -15,11 +15,13 @@ class Partitioning:
     """Partitions by a hash of the SQL expression `key`, or with `monthly` by the month of that date.
 
     Rows are shuffled to their partitions before a write, unless they are known to `arrive_grouped`.
+    Within a file they are `sorted_by` some columns, so that filters on those skip most of it.
     """
 
     key: str
     monthly: bool = False
     arrive_grouped: bool = False
+    sorted_by: tuple[str, ...] = ()
 
     def name(self, spark: SparkSession) -> str:
         """What the folders are called. It differs between rules, so their folders are never confused."""

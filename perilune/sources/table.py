@@ -249,6 +249,7 @@ class Table:
             rows = rows.withColumn(name, partitioning.number(self.spark))
             # Adaptive execution splits a partition that is too large for one task.
             rows = rows if partitioning.arrive_grouped else rows.hint("rebalance", name)
+            rows = rows.sortWithinPartitions(name, *partitioning.sorted_by)
             count = write_counted(rows, folder, partitionBy=name, **self.spec.write_options)
             return self._files.children(folder), count
         count = write_counted(rows, folder, **self.spec.write_options)

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from perilune import schemas
+from perilune.sources.partitions import BUCKETS_SETTING
 from perilune.sources.table import Table
 
 INPUT_TABLES = (
@@ -29,8 +30,12 @@ INPUT_TABLES = (
     schemas.INGESTION_RUNS,
 )
 
-# No broadcasts and no spreading of small inputs.
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": "1"}
+# No broadcasts, no spreading of small inputs, and tables in a few partitions.
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.openCostInBytes": "1",
+    BUCKETS_SETTING: "4",
+}
 # Operators that compare all pairs of rows, or call Python once per row.
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
