@@ -36,6 +36,7 @@ OPENERS = """
     why with you
 """.split()
 
+_WINDOWS_PER_PIECE = 256
 # Kana and Han characters, each of which is a token.
 _IDEOGRAPHS = r"\x{3040}-\x{30ff}\x{3400}-\x{9fff}"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_IDEOGRAPHS}]]++|[0-9]++(?:[.,][0-9]++)*+|[{_IDEOGRAPHS}\p{{N}}$€£¥%°]"
@@ -118,7 +119,7 @@ def _item_windows(benchmark: DataFrame, matching: TemplateMatching) -> DataFrame
         .select(item.alias("item"), F.explode(spellings).alias("spelling"))
     )
     windows = _windows(items, F.col("spelling"), F.array(F.least("item.length", F.lit(matching.window))))
-    slot_values = "zip_with(values, slice(template, start, width), (value, form) -> if(value = form, NULL, value))"
+    slot_values = "zip_with(values, forms, (value, form) -> if(value = form, NULL, value))"
     return windows.selectExpr("key", "item", "start AS item_start", "width", f"{slot_values} AS slot_values").distinct()
 
 
@@ -137,21 +138,31 @@ def _canonical(token: Column, word: Column) -> Column:
 
 
 def _windows(rows: DataFrame, tokens: Column, widths: Column) -> DataFrame:
-    """One row per window of each width: its `start` from 1, its lower-case `values` and its join `key`.
+    """One row per window of each width: its `start` from 1, lower-case `values`, template `forms` and join `key`.
 
     A template that is mostly slots, as in a table of numbers, says nothing, so its key is its values.
+    Texts are first cut into overlapping pieces, so that no window's row carries a whole long text.
     """
-    slots = "width - length(replace(string(substring(marks, start, width)), 's'))"
-    starts = "if(size(words) >= width, sequence(1, size(words) - width + 1), NULL)"
+    length = f"{_WINDOWS_PER_PIECE} + width - 1"
+    piece = f"struct(skip, slice(words, skip + 1, {length}) AS words, slice(template, skip + 1, {length}) AS template)"
+    skips = f"if(size(words) >= width, sequence(0, size(words) - width, {_WINDOWS_PER_PIECE}), NULL)"
+    slots = "width - length(replace(string(substring(marks, place, width)), 's'))"
     return (
         rows.withColumn("tokens", tokens)
         .withColumn("words", F.expr("transform(tokens, token -> lower(token))"))
         .withColumn("template", F.zip_with("tokens", "words", _canonical))
-        .withColumn("marks", F.expr("binary(array_join(zip_with(words, template, (a, b) -> if(a = b, 'w', 's')), ''))"))
         .withColumn("width", F.explode(widths))
-        .withColumn("start", F.explode(F.expr(starts)))
-        .withColumn("values", F.expr("slice(words, start, width)"))
-        .withColumn("key", F.expr(f"xxhash64(slice(if(2 * ({slots}) > width, words, template), start, width))"))
+        .selectExpr(*rows.columns, "width", f"inline(transform({skips}, skip -> {piece}))")
+        .withColumn("marks", F.expr("binary(array_join(zip_with(words, template, (a, b) -> if(a = b, 'w', 's')), ''))"))
+        .withColumn("place", F.expr("explode(sequence(1, size(words) - width + 1))"))
+        .selectExpr(
+            *rows.columns,
+            "width",
+            "skip + place AS start",
+            "slice(words, place, width) AS values",
+            "slice(template, place, width) AS forms",
+            f"xxhash64(slice(if(2 * ({slots}) > width, words, template), place, width)) AS key",
+        )
     )
 
 

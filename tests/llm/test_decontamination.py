@@ -35,7 +35,7 @@ def benchmark(spark, items=ITEMS):
 @pytest.mark.parametrize("broadcast_windows", [1_000, 0])
 def test_items_are_found_in_any_spelling_and_with_consistent_new_values(spark, monkeypatch, broadcast_windows):
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
-    rows = [(at, f"{prose(20, at)} {case[0]} {prose(9, name)}", name) for at, (name, case) in enumerate(CASES.items())]
+    rows = [(at, f"{prose(240, at)} {case[0]} {prose(9, name)}", name) for at, (name, case) in enumerate(CASES.items())]
     found = flag_contamination(documents(spark, rows), benchmark(spark)).collect()
     assert {row.source: (row.item_id, row.reparameterised) for row in found} == {
         name: case[1:] for name, case in CASES.items()
@@ -45,7 +45,7 @@ def test_items_are_found_in_any_spelling_and_with_consistent_new_values(spark, m
 
 
 def test_odd_rows_stay_unless_they_hold_an_item(spark):
-    leaks = [(906, ORIGINAL), (None, ORIGINAL), (None, ORIGINAL), (7, f"{prose(3_000, 'long')} {ORIGINAL}")]
+    leaks = [(906, ORIGINAL), (None, ORIGINAL), (None, ORIGINAL), (7, f"{prose(3_060, 'long')} {ORIGINAL}")]
     clean = drop_contaminated(with_clashing_columns(documents(spark, odd_rows() + leaks)), benchmark(spark))
     assert_own_columns_survive(clean)
     assert sorted(row.text or "" for row in clean.collect()) == sorted(row[1] or "" for row in odd_rows())
