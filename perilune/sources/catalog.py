@@ -1,10 +1,14 @@
 """Giving the tables of a lake names, so that SQL users and dashboards can find them."""
 
+import uuid
+
 from perilune.schemas import SERVING_EVENTS, SERVING_SUMMARY, SERVING_TIMELINE
 from perilune.sources.lake import Lake
 from perilune.sources.table import Table
 
 DASHBOARD_TABLES = (SERVING_TIMELINE, SERVING_EVENTS, SERVING_SUMMARY)
+# What a Hive metastore has room for.
+_LONGEST_LOCATION = 4_000
 
 
 def create_views(lake: Lake) -> None:
@@ -19,7 +23,7 @@ def publish(table: Table, database: str) -> str:
     Its readers switch from the old rows to the new ones in one step.
     """
     spark, spec = table.spark, table.spec
-    name, path = f"{database}.{spec.name}", table.as_one_path()
+    name, path = f"{database}.{spec.name}", _one_location(table)
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
     if spark.catalog.tableExists(name):
         spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, path])
@@ -32,3 +36,16 @@ def publish(table: Table, database: str) -> str:
 def publish_dashboards(lake: Lake, database: str | None) -> list[str]:
     """`publish` the dashboard tables, if a database is named."""
     return [publish(lake[spec], database) for spec in DASHBOARD_TABLES if database]
+
+
+def _one_location(table: Table) -> str:
+    """One path or glob with exactly the current rows; a copy if they lie in too many places for that."""
+    paths, data = table.version().paths, f"{table.location}/data/"
+    if len(paths) == 1:
+        return paths[0]
+    glob = data + "{" + ",".join(path.removeprefix(data) for path in paths) + "}"
+    if paths and all(path.startswith(data) for path in paths) and len(glob) <= _LONGEST_LOCATION:
+        return glob
+    folder = f"{table.location}/exports/{uuid.uuid4().hex}"
+    table.read().write.parquet(folder)
+    return folder

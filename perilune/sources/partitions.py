@@ -1,8 +1,10 @@
 """How large tables are cut into Spark's partition folders, so that a batch meets only a few of them."""
 
+import re
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting for the number of hash buckets. After a change, a table moves over as its rows are rewritten.
@@ -23,15 +25,41 @@ class Partitioning:
     arrive_grouped: bool = False
     sorted_by: tuple[str, ...] = ()
 
-    def name(self, spark: SparkSession) -> str:
-        """What the folders are called. It differs between rules, so their folders are never confused."""
-        return "month" if self.monthly else f"bucket_of_{_buckets(spark)}"
 
-    def number(self, spark: SparkSession) -> Column:
-        if self.monthly:
-            return F.expr(f"year({self.key}) * 100 + month({self.key})")
-        return F.expr(f"pmod(xxhash64({self.key}), {_buckets(spark)})")
+class PartitionFolders:
+    """Writing a table's partition folders, and choosing among its paths.
 
+    Folder names tell the rule that they were written by. A path of another rule, or of none, may hold any row.
+    """
+
+    def __init__(self, spark: SparkSession, rule: Partitioning):
+        self._rule = rule
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self.name = "month" if rule.monthly else f"bucket_of_{buckets}"
+        by_month, by_hash = f"year({rule.key}) * 100 + month({rule.key})", f"pmod(xxhash64({rule.key}), {buckets})"
+        self._number = by_month if rule.monthly else by_hash
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows ready for `partitionBy(name)`. Adaptive execution splits a partition too large for one task."""
+        rows = rows.withColumn(self.name, F.expr(self._number))
+        rows = rows if self._rule.arrive_grouped else rows.hint("rebalance", self.name)
+        return rows.sortWithinPartitions(self.name, *self._rule.sorted_by)
+
+    def numbers_in(self, paths: Sequence[str]) -> list[int]:
+        return sorted({*map(self._number_of, paths)} - {None})
+
+    def around(self, paths: Sequence[str], batch: DataFrame) -> list[str]:
+        """The paths that may hold rows of the batch's partitions."""
+        # One row per partition at most.
+        touched = batch.selectExpr(self._number).distinct().collect() if self.numbers_in(paths) else []
+        return self._among(paths, {number for (number,) in touched})
+
+    def earliest(self, paths: Sequence[str]) -> list[str]:
+        return self._among(paths, self.numbers_in(paths)[:1])
+
+    def _among(self, paths: Sequence[str], numbers: Collection[int]) -> list[str]:
+        return [path for path in paths if (number := self._number_of(path)) is None or number in numbers]
 
-def _buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    def _number_of(self, path: str) -> int | None:
+        found = re.search(rf"/data/\w+/{self.name}=(-?\d+)(/[^/]+)?$", path)
+        return int(found[1]) if found else None

@@ -11,9 +11,8 @@ is a path of its own, so a batch neither lists nor reads the partitions that it
 
 import copy
 import posixpath
-import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -27,11 +26,9 @@ from perilune.operators.sizing import fits_broadcast, has_large_source
 from perilune.schemas import TableSpec
 from perilune.session import prepare
 from perilune.sources.files import Files, Journal
+from perilune.sources.partitions import PartitionFolders
 from perilune.sources.scratch import materialise, write_counted
 
-# What a Hive metastore has room for.
-_LONGEST_LOCATION = 4_000
-
 
 class Batch(NamedTuple):
     """One micro-batch of one streaming query."""
@@ -78,7 +75,7 @@ class Table:
         self._versions = Journal(self._files, f"{self.location}/versions")
         self._before_publish = before_publish
         self._batch: Batch | None = None
-        self._partition_name = spec.partitioning and spec.partitioning.name(spark)
+        self._partitions = spec.partitioning and PartitionFolders(spark, spec.partitioning)
 
     def version(self) -> Version:
         """The current version; its number is 0 if the table does not exist."""
@@ -91,24 +88,11 @@ class Table:
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """The rows of the partitions that a batch falls into, which include all that share its partition keys."""
-        return self._scan(self._paths_around(self.version().paths, batch))
+        return self._scan(self._partitions.around(self.version().paths, batch))
 
     def read_earliest(self) -> DataFrame:
         """The rows of the first partition, which include the earliest of a table that is partitioned by month."""
-        paths = self.version().paths
-        return self._scan(self._paths_of(paths, sorted({*map(self._partition_of, paths)} - {None})[:1]))
-
-    def as_one_path(self) -> str:
-        """One path or glob with exactly the current rows; a copy if they lie in too many places for that."""
-        paths, data = self.version().paths, f"{self.location}/data/"
-        if len(paths) == 1:
-            return paths[0]
-        glob = data + "{" + ",".join(path.removeprefix(data) for path in paths) + "}"
-        if paths and all(path.startswith(data) for path in paths) and len(glob) <= _LONGEST_LOCATION:
-            return glob
-        folder = f"{self.location}/exports/{uuid.uuid4().hex}"
-        self._scan(paths).write.parquet(folder)
-        return folder
+        return self._scan(self._partitions.earliest(self.version().paths))
 
     def once_for(self, batch: Batch) -> "Table":
         """The same table, but taking one write for this batch: if a restart repeats it, it is skipped."""
@@ -165,7 +149,7 @@ class Table:
             outgoing = self._scan(added)
             if also is not None:
                 outgoing = outgoing.unionByName(also, allowMissingColumns=True)
-            searched = self._paths_around(stored, outgoing) if stays_in_partition else stored
+            searched = self._partitions.around(stored, outgoing) if stays_in_partition else stored
             return sorted({*stored} - {*searched}) + self._without(searched, key, outgoing.select(key).distinct())
 
         return self._change(rows, survivors)
@@ -219,24 +203,9 @@ class Table:
         )
         # One row per searched file, which is less than the listing that Spark holds for the scan.
         shares = [(unquote(file), share_hit) for file, share_hit in per_file.collect()]
-        hit = set(paths) & {path for file, share in shares if share for path in (file, posixpath.dirname(file))}
-        spared = [file for file, share in shares if not share and posixpath.dirname(file) in hit]
-        return [path for path in paths if path not in hit] + spared, [file for file, share in shares if 0 < share < 1]
-
-    def _paths_around(self, paths: list[str], batch: DataFrame) -> list[str]:
-        if self._paths_of(paths, ()) == paths:
-            return paths
-        # One row per partition at most.
-        touched = batch.select(self.spec.partitioning.number(self.spark)).distinct().collect()
-        return self._paths_of(paths, {number for (number,) in touched})
-
-    def _paths_of(self, paths: list[str], partitions: Collection[int]) -> list[str]:
-        """The paths of some partitions, and those that may hold rows of any."""
-        return [path for path in paths if (number := self._partition_of(path)) is None or number in partitions]
-
-    def _partition_of(self, path: str) -> int | None:
-        found = re.search(rf"/data/\w+/{self._partition_name}=(-?\d+)(/[^/]+)?$", path)
-        return int(found[1]) if found else None
+        whole = set(paths) - {posixpath.dirname(file) for file, share in shares if share}
+        kept = {folder if (folder := posixpath.dirname(file)) in whole else file for file, share in shares if not share}
+        return list(kept), [file for file, share in shares if 0 < share < 1]
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return scan(self.spark, paths, self.spec)
@@ -244,13 +213,9 @@ class Table:
     def _write(self, rows: DataFrame, beside: list[str]) -> tuple[list[str], int]:
         """Write a new folder, in partitions unless both the rows and the stored ones `beside` them are few."""
         folder = f"{self.location}/data/{uuid.uuid4().hex}"
-        name, partitioning = self._partition_name, self.spec.partitioning
-        if partitioning and (self._paths_of(beside, ()) != beside or has_large_source(rows.union(self._scan(beside)))):
-            rows = rows.withColumn(name, partitioning.number(self.spark))
-            # Adaptive execution splits a partition that is too large for one task.
-            rows = rows if partitioning.arrive_grouped else rows.hint("rebalance", name)
-            rows = rows.sortWithinPartitions(name, *partitioning.sorted_by)
-            count = write_counted(rows, folder, partitionBy=name, **self.spec.write_options)
+        parts = self._partitions
+        if parts and (parts.numbers_in(beside) or has_large_source(rows.union(self._scan(beside)))):
+            count = write_counted(parts.arranged(rows), folder, partitionBy=parts.name, **self.spec.write_options)
             return self._files.children(folder), count
         count = write_counted(rows, folder, **self.spec.write_options)
         return [folder] if count else [], count
