@@ -168,3 +168,13 @@ def test_the_hourly_preview_is_the_fifty_earliest_rows_with_their_events(answer)
         weather_events=[event_row(at(55))],
     )
     assert found == [(hour + 1, at(hour), int(hour == 49)) for hour in range(50)]
+
+
+def test_a_late_flare_refreshes_the_days_within_its_reach(answer):
+    found = answer(
+        "summary_late_refresh",
+        "observation_date none_hours low_hours high_hours refreshed",
+        ephemeris_vectors=[vector_row(at(hour)) for hour in (1, 23, 25, 50)],
+        weather_events=[event_row(at(24), class_type="X1.0", processed_at=at(125)), event_row(at(50), "punctual")],
+    )
+    assert found == [(at(0).date(), 1, 0, 1, True), (at(24).date(), 0, 0, 1, True), (at(48).date(), 0, 1, 0, False)]
