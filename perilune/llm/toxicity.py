@@ -120,8 +120,8 @@ def _learned_slang(sample: DataFrame, toxic_rate: float) -> list[str]:
     """Words, and stems ending in `*`, that occur in several toxic documents and hardly anywhere else.
 
     A toxic document without a known slur vouches for its most telling entry, and for a few more if they
-    are stems of different words. That bounds their number, and keeps out the harmless words that the
-    variants of one text have in common.
+    are stems of many different words. That bounds their number, and keeps out the harmless words that
+    the variants of one text have in common.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
     slurs = F.lit(WORD_CLASSES["slur"].split())
@@ -135,26 +135,26 @@ def _learned_slang(sample: DataFrame, toxic_rate: float) -> list[str]:
     )
     if_toxic, if_clean = math.log(_SLANG_PRECISION / toxic_rate), math.log((1 - _SLANG_PRECISION) / (1 - toxic_rate))
     evidence = F.sum("label") * if_toxic + (F.count("*") - F.sum("label")) * if_clean
-
-    def several(value: str) -> Column:
-        in_toxic = F.when(F.col("label") >= 0.5, F.xxhash64(value))
-        return (F.min(in_toxic) < F.max(in_toxic)).alias(f"{value}_varies")
-
+    toxic_document = F.when(F.col("label") >= 0.5, F.col("doc_order"))
     telling = (
         uses.groupBy("entry")
-        .agg(evidence.alias("evidence"), several("doc_order"), several("word"))
-        .where(F.col("doc_order_varies") & (F.col("evidence") >= _LEAST_EVIDENCE))
+        .agg(evidence.alias("evidence"), (F.min(toxic_document) < F.max(toxic_document)).alias("in_several"))
+        .where(F.col("in_several") & (F.col("evidence") >= _LEAST_EVIDENCE))
     )
     best_per_word = (
         uses.where("label >= 0.5 AND NOT explained")
         .join(settle(telling, "telling-words"), "entry")
         .groupBy("doc_order", "word")
-        .agg(F.expr("max(struct(evidence, NOT endswith(entry, '*'), length(entry), entry, word_varies)) AS best"))
+        .agg(F.expr("max(struct(evidence, NOT endswith(entry, '*'), length(entry), entry)) AS best"))
     )
-    ranked = first_rows_per_key(
-        best_per_word.drop("word").distinct(), ["doc_order"], [F.desc("best")], _VOUCHES_PER_DOCUMENT
+    offered = best_per_word.drop("word").distinct()
+    vouched = (
+        first_rows_per_key(offered, ["doc_order"], [F.desc("best")], _VOUCHES_PER_DOCUMENT)
+        .join(best_per_word.groupBy("best").agg(F.count_distinct("word").alias("words")), "best")
+        .where((F.col("place") == 1) | (F.col("words") * if_toxic >= _LEAST_EVIDENCE))
+        .select("best.entry", "best.evidence")
+        .distinct()
     )
-    vouched = ranked.where("place = 1 OR best.word_varies").select("best.entry", "best.evidence").distinct()
     return _without_borrowed_stems(dict(vouched.collect()))
 
 
