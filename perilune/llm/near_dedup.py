@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perilune.llm.buckets import shared_buckets
 from perilune.llm.documents import DOC_KEY, LAST_ORDER, join_findings, keyed_texts
 from perilune.llm.kernels.minhash import SignatureLayout, link_by_shingles, link_by_signature, sign
-from perilune.llm.staging import settle
+from perilune.llm.staging import settle, settle_counted
 from perilune.llm.union_find import find_roots, with_root
 
 SIMILARITY_PERCENT = 75
@@ -105,8 +106,8 @@ def _with_first_of_group(docs: DataFrame, percent: int, layout: SignatureLayout,
     )
 
     rooted = with_root(nodes, roots)
-    firsts = rooted.join(rooted.groupBy("root").agg(F.min(F.struct(*DOC_KEY)).alias("first")), "root")
-    rows = signed.join(firsts.select("digest", "first"), "digest", "left")
+    firsts = settle(rooted.groupBy("root").agg(F.min(F.struct(*DOC_KEY)).alias("first")), "firsts")
+    rows = signed.join(rooted.join(firsts, "root").select("digest", "first"), "digest", "left")
     return settle(rows.select(*DOC_KEY, "n_shingles", F.coalesce("first", F.struct(*DOC_KEY)).alias("first")), "groups")
 
 
@@ -116,9 +117,8 @@ def _neighbourhoods(nodes: DataFrame, layout: SignatureLayout) -> DataFrame:
     Entries with the same least node form one group. Near copies share most of their entries, so a
     signature travels to a few groups rather than to every entry.
     """
-    entries = index_entries(nodes, layout)
-    shared = entries.groupBy("entry").agg(F.min("node").alias("root"), F.count("*").alias("size")).where("size > 1")
-    return settle(_members(entries.join(shared, "entry")), "neighbourhoods")
+    shared = shared_buckets(index_entries(nodes, layout).withColumnRenamed("entry", "bucket"))
+    return settle(shared.selectExpr("pivot AS group", "node").distinct(), "neighbourhoods")
 
 
 def _members(stars: DataFrame) -> DataFrame:
@@ -140,13 +140,13 @@ def _connect(members: DataFrame, payloads: DataFrame, link_tile: Callable[[pa.Ta
         return tiles.groupBy("group", "row", "column").applyInArrow(link_tile, "node bigint, other bigint")
 
     sizes = members.groupBy("group").agg(_blocks_for(F.sum("load")).alias("blocks"))
-    members = settle(members.join(sizes, "group"), "members")
+    large, large_count = settle_counted(sizes.where("blocks > 1"), "large-groups")
+    members = members.join(large, "group", "left").fillna({"blocks": 1})
     dealt = "transform(sequence(1, least(blocks, 2)), row -> struct(row, pmod(xxhash64(node, row), blocks) AS column))"
     roots = find_roots(links(members.selectExpr("group", "node", "node AS root", f"{dealt} AS tiles")))
-    crowded = members.where("blocks > 1")
-    if crowded.isEmpty():
+    if not large_count:
         return roots
-    further = links(_outsider_tiles(settle(with_root(crowded, roots), "crowded-groups")))
+    further = links(_outsider_tiles(settle(with_root(members.where("blocks > 1"), roots), "crowded-groups")))
     return find_roots(further.union(roots.select("node", "root")))
 
 
