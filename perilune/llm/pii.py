@@ -66,7 +66,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         "n_replaced": F.size(kinds),
         "replaced_kinds": F.sort_array(F.array_distinct(kinds)),
     }
-    return join_findings(docs, settle(replacements, "replacements"), "left", results)
+    # The replacements grow with the corpus, so a trial on a sample should not get a broadcast either.
+    return join_findings(docs, settle(replacements, "replacements").hint("merge"), "left", results)
 
 
 def _invented(entities: DataFrame, digest: str) -> DataFrame:
