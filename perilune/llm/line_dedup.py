@@ -21,8 +21,8 @@ from perilune.llm.union_find import find_roots, with_root
 BLOCK_LINES = 1_000
 
 _PADDING = " \t\r\x0b\x0c"
-_CHARACTER_BYTES = 4
-_SHINGLES_PER_ROW = 16
+_CHARACTER_BYTES = 2
+_SHINGLES_PER_ROW = 32
 _SKETCH_WORDS = 8
 
 
@@ -31,7 +31,8 @@ class LineMatching:
     """Lines match at a Jaccard similarity of `percent` between their sets of `shingle_chars` characters.
 
     With the default banding, a pair shares a bucket with a chance of 0.997 at a similarity of 0.8, and
-    of 0.99997 at 0.9. More `band_rows` and `bands` keep buckets purer in a larger corpus.
+    of 0.99997 at 0.9. More `band_rows` and `bands` keep buckets purer in a larger corpus. Characters are
+    UTF-16 units, so an emoji counts as two.
     """
 
     percent: int = 80
@@ -71,7 +72,10 @@ def remove_repeated_lines(
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+    """Trimming a set of characters walks the whole line, so it is kept for lines that may need it."""
+    data = line.cast("binary")
+    is_bare = F.least(F.substring(data, 1, 1), F.substring(data, -1, 1)) > F.lit(b" ")
+    return F.when(is_bare, line).otherwise(F.btrim(line, F.lit(_PADDING)))
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def _matching_components(lines: DataFrame, matching: LineMatching, block_lines:
     bands = _bands(lines, matching)
     pivots = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     members = settle(bands.join(pivots, "bucket"), "line-buckets")
-    candidates = settle(lines.join(members.select("node").distinct(), "node"), "candidate-lines")
+    candidates = settle(lines.join(members.select("node").distinct().hint("shuffle_hash"), "node"), "candidate-lines")
 
     to_pivots = members.where("node <> pivot").selectExpr("node", "pivot AS other")
     roots = find_roots(_verified(to_pivots, candidates, matching))
@@ -125,7 +129,7 @@ def _over_pieces(line: str, matching: LineMatching, shingles: int, result: Calla
         starts = F.sequence(F.lit(1), _last_start(encoded, matching), F.lit(_CHARACTER_BYTES * shingles))
         return F.transform(starts, lambda start: result(_piece(encoded, start, matching, shingles)))
 
-    return using(F.encode(line, "UTF-32"), of)
+    return using(F.encode(line, "UTF-16LE"), of)
 
 
 def _shingles(line: str, matching: LineMatching) -> Column:
@@ -135,8 +139,8 @@ def _shingles(line: str, matching: LineMatching) -> Column:
 def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """`node` and `bucket` for each band of the signature.
 
-    Each row of the bands is one rotation of the shingle hashes, whose top bits deal the shingles out to
-    the bands. The least of `hash ^ band` is a band's least shingle, or a neighbour's if it has none.
+    Each row of the bands reads its own part of the shingle hashes, whose top bits deal the shingles out
+    to the bands. The least of `hash ^ band` is a band's least shingle, or a neighbour's if it has none.
     Array functions are interpreted, so the shingles are exploded and aggregated in generated code.
     """
     pieces = _over_pieces("line", matching, _SHINGLES_PER_ROW, lambda piece: piece)
@@ -149,9 +153,9 @@ def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
     def least(band: int, row: int) -> Column:
-        turn, top = 64 * row // matching.band_rows, f"({band}L << {64 - (matching.bands - 1).bit_length()})"
-        turned = [f"(({name} << {turn}) | ({name} >>> {64 - turn})) ^ {top}" for name in hashes]
-        return F.expr(f"min(least({', '.join(turned)}))")
+        shift = 64 * row // matching.band_rows
+        top = f"({band}L << {64 - shift - (matching.bands - 1).bit_length()})"
+        return F.expr(f"min(least({', '.join(f'({name} ^ {top}) << {shift}' for name in hashes)}))")
 
     rows = range(matching.band_rows)
     buckets = [F.xxhash64(F.lit(band), *[least(band, row) for row in rows]) for band in range(matching.bands)]
@@ -167,8 +171,11 @@ def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> Dat
         .join(lines.selectExpr("node AS other", "line AS other_line"), "other")
         .select("node", "other", _shingles("line", matching).alias("a"), _shingles("other_line", matching).alias("b"))
     )
-    is_match = f"100L * size(array_intersect(a, b)) >= {matching.percent}L * size(array_union(a, b))"
-    judged = settle(sets.selectExpr("node", "other", f"{is_match} AS is_match"), "line-pairs")
+    # The lengths bound the union from above, which spares most matches from forming it.
+    unions = ("size(a) - shared + size(b)", "size(array_union(a, b))")
+    is_match = " OR ".join(f"100L * shared >= {matching.percent}L * ({union})" for union in unions)
+    counted = sets.withColumn("shared", F.size(F.array_intersect("a", "b")))
+    judged = settle(counted.selectExpr("node", "other", f"{is_match} AS is_match"), "line-pairs")
     return judged.where("is_match").select("node", "other")
 
 
