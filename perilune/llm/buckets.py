@@ -12,7 +12,8 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     Entries are salted, and a bucket's summary is repeated only for the salts that occur in it. Adaptive
     execution splits a salt that is still too large.
     """
-    salted = entries.withColumn("salt", F.pmod(F.hash("node"), F.lit(_SALTS)))
+    # `pmod` could be null, and a null check on one side only would have the entries computed twice.
+    salted = entries.withColumn("salt", F.hash("node").bitwiseAND(_SALTS - 1))
     summaries = (
         salted.groupBy("bucket")
         .agg(F.min("node").alias("pivot"), F.count("*").alias("size"), F.expr("bit_or(1 << salt) AS salts"))
@@ -20,4 +21,4 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         .where("bit_get(salts, salt) = 1")
     )
-    return salted.join(summaries, ["bucket", "salt"]).select("node", "bucket", "size", "pivot")
+    return salted.join(summaries.hint("shuffle_hash"), ["bucket", "salt"]).select("node", "bucket", "size", "pivot")

@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perilune.llm.buckets import shared_buckets
 from perilune.llm.documents import DOC_KEY, join_findings, keyed_texts
 from perilune.llm.expressions import named, using
 from perilune.llm.staging import settle, settle_counted
 from perilune.llm.union_find import find_roots, with_root
+from perilune.session import session_settings
 
 # A crowded bucket is shared between tasks in blocks of about so many lines.
 BLOCK_LINES = 1_000
@@ -23,7 +25,7 @@ BLOCK_LINES = 1_000
 _PADDING = " \t\r\x0b\x0c"
 _CHARACTER_BYTES = 2
 _SHINGLES_PER_ROW = 32
-_SKETCH_WORDS = 8
+_SKETCH_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -96,16 +98,15 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _matching_components(lines: DataFrame, matching: LineMatching, block_lines: int) -> DataFrame:
-    bands = _bands(lines, matching)
-    pivots = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    members = settle(bands.join(pivots, "bucket"), "line-buckets")
+    members = settle(shared_buckets(_bands(lines, matching)), "line-buckets")
     candidates = settle(lines.join(members.select("node").distinct().hint("shuffle_hash"), "node"), "candidate-lines")
 
     to_pivots = members.where("node <> pivot").selectExpr("node", "pivot AS other")
     roots = find_roots(_verified(to_pivots, candidates, matching))
-    open_pairs, count = settle_counted(
-        _open_pairs(with_root(members.where("node <> pivot"), roots), candidates, matching, block_lines), "open-pairs"
-    )
+    open_pairs = _open_pairs(with_root(members.where("node <> pivot"), roots), candidates, matching, block_lines)
+    # As one generated method, the comparison of two sketches would be too long for the JVM to compile.
+    with session_settings(lines.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
+        open_pairs, count = settle_counted(open_pairs, "open-pairs")
     if not count:
         return roots
     return find_roots(_verified(open_pairs, candidates, matching).union(roots.select("node", "root")))
@@ -180,7 +181,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> Dat
 
 
 def _open_pairs(members: DataFrame, lines: DataFrame, matching: LineMatching, block_lines: int) -> DataFrame:
-    """The pairs of a bucket that are not connected yet and that could match, judging by their sketches."""
+    """The pairs of a bucket that are not connected yet and could match by their sketches, each once."""
     buckets = (
         members.groupBy("bucket", "root")
         .count()
@@ -188,13 +189,14 @@ def _open_pairs(members: DataFrame, lines: DataFrame, matching: LineMatching, bl
         .agg(F.max(F.struct("count", "root"))["root"].alias("core"), F.count("*").alias("components"))
         .where("components > 1")
     )
-    members = settle(members.join(buckets, "bucket"), "open-buckets")
-    sketches = _sketches(lines.join(members.select("node").distinct(), "node"), matching)
+    members = settle(members.join(settle(buckets, "cores"), "bucket"), "open-buckets")
+    nodes = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    sketches = settle(_sketches(lines.join(nodes, "node", "left_semi"), matching).join(nodes, "node"), "line-sketches")
     members = members.join(sketches, "node").withColumn("blocks", F.ceil(F.col("size") / block_lines))
 
     outsiders = members.where("root <> core").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
     partners = members.selectExpr(
-        "bucket", "pmod(xxhash64(node), blocks) AS block", "struct(node, root, n_shingles, sketch) AS other"
+        "bucket", "pmod(xxhash64(node), blocks) AS block", "struct(node, root, buckets, n_shingles, sketch) AS other"
     )
     differing = " + ".join(f"bit_count(sketch[{word}] ^ other.sketch[{word}])" for word in range(_SKETCH_WORDS))
     most = f"(n_shingles + other.n_shingles) * {100 - matching.percent} div {100 + matching.percent}"
@@ -202,8 +204,8 @@ def _open_pairs(members: DataFrame, lines: DataFrame, matching: LineMatching, bl
         outsiders.join(partners, ["bucket", "block"])
         .where("other.root = core OR other.root < root")
         .where(f"{differing} <= {most}")
+        .where("bucket <= array_min(array_intersect(buckets, other.buckets))")
         .selectExpr("node", "other.node AS other")
-        .distinct()
     )
 
 
@@ -213,9 +215,8 @@ def _sketches(lines: DataFrame, matching: LineMatching) -> DataFrame:
     Two sketches differ in no more bits than their sets differ in shingles, so they rule out no match.
     """
     shingles = lines.select("node", F.explode(F.array_distinct(_shingles("line", matching))).alias("hash"))
-    words = [
-        F.expr(f"bit_xor(if(pmod(hash >> 6, {_SKETCH_WORDS}) = {word}, shiftleft(1L, int(hash & 63)), 0))")
-        for word in range(_SKETCH_WORDS)
-    ]
-    sketches = shingles.groupBy("node").agg(F.count("*").alias("n_shingles"), F.array(*words).alias("sketch"))
-    return settle(sketches, "line-sketches")
+    words = shingles.groupBy("node", F.expr(f"pmod(hash >> 6, {_SKETCH_WORDS}) AS word")).agg(
+        F.count("*").alias("flips"), F.expr("bit_xor(1L << int(hash & 63)) AS bits")
+    )
+    sketch = F.array(*[F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(_SKETCH_WORDS)])
+    return words.groupBy("node").agg(F.sum("flips").alias("n_shingles"), sketch.alias("sketch"))
