@@ -45,11 +45,12 @@ def join_findings(
     results: Mapping[str, Column] | None = None,
     key: Mapping[str, Column] | None = None,
     once_per_key: bool = False,
+    working: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Join documents with findings on `key`, by default `DOC_KEY`; return their own columns and the `results`.
 
-    Results are expressions over the findings and `text`. With `once_per_key`, only one of the document
-    rows that share a key takes part.
+    Results are expressions over the findings, `text` and the `working` columns, which are computed once
+    each and in order. With `once_per_key`, only one of the document rows that share a key takes part.
     """
     key, results = key or document_key(), dict(results or {})
     own = {f"_{place}": quoted(name) for place, name in enumerate(docs.columns)}
@@ -58,4 +59,7 @@ def join_findings(
     if once_per_key:
         rows = rows.dropDuplicates(list(key))
     columns = {name: results.pop(name.lower(), F.col(alias)) for name, alias in zip(docs.columns, own)}
-    return rows.join(findings, list(key), how).select(*named(columns | results))
+    rows = rows.join(findings, list(key), how)
+    for name, value in (working or {}).items():
+        rows = rows.withColumn(name, value)
+    return rows.select(*named(columns | results))

@@ -23,6 +23,7 @@ from perilune.session import session_settings
 BLOCK_LINES = 1_000
 
 _PADDING = " \t\r\x0b\x0c"
+_ENCODING = "UTF-16LE"
 _CHARACTER_BYTES = 2
 _SHINGLES_PER_ROW = 32
 _SKETCH_WORDS = 32
@@ -58,19 +59,24 @@ def remove_repeated_lines(
     """
     lines = _distinct_lines(docs)
     roots = _matching_components(lines.select("node", "line"), matching, block_lines)
-    firsts = with_root(lines.drop("line"), roots).groupBy("root").agg(F.min("first").alias("first"))
-    kept = firsts.select("first.*").groupBy(*DOC_KEY).agg(F.collect_list("line_number").alias("kept_lines"))
+    kept = settle(_kept_lines(lines.drop("line"), roots), "kept-lines")
 
-    own = F.split("text", "\n")
-    blank = F.array_compact(F.transform(own, lambda line, number: F.when(_trimmed(line) == "", number)))
+    blank = F.array_compact(F.transform("own_lines", lambda line, number: F.when(_trimmed(line) == "", number)))
     staying = F.sort_array(F.concat(F.coalesce("kept_lines", F.array().cast("array<int>")), blank))
-    rewritten = using(own, lambda all_lines: F.array_join(F.transform(staying, lambda at: all_lines[at]), "\n"))
     results = {
-        "text": rewritten,
-        "n_lines": F.coalesce(F.array_size(own), F.lit(0)),
-        "n_removed": F.coalesce(F.array_size(own) - F.array_size(staying), F.lit(0)),
+        "text": F.array_join(F.transform("staying", lambda number: F.col("own_lines")[number]), "\n"),
+        "n_lines": F.coalesce(F.array_size("own_lines"), F.lit(0)),
+        "n_removed": F.coalesce(F.array_size("own_lines") - F.array_size("staying"), F.lit(0)),
     }
-    return join_findings(docs, settle(kept, "kept-lines"), "left", results)
+    return join_findings(docs, kept, "left", results, working={"own_lines": F.split("text", "\n"), "staying": staying})
+
+
+def _kept_lines(places: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per document, the numbers of the `kept_lines`: those that match no other, and the first of each component."""
+    matched = settle(roots.unionByName(roots.selectExpr("root AS node", "root").distinct()), "matched-lines")
+    firsts = places.join(matched, "node").groupBy("root").agg(F.min("first").alias("first"))
+    kept = places.join(matched, "node", "left_anti").select("first.*").union(firsts.select("first.*"))
+    return kept.repartition(*DOC_KEY).groupBy(*DOC_KEY).agg(F.collect_list("line_number").alias("kept_lines"))
 
 
 def _trimmed(line: Column) -> Column:
@@ -84,13 +90,14 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each `line` with its `first` place and a `node` number that is the lower the more often it occurs.
 
     The least node of a bucket is its pivot, and the commonest spelling is nearest to the most others.
+    The aggregation sorts its rows; a hash in front of the key spares it from comparing lines that start alike.
     """
     lines = (
         keyed_texts(docs)
         .select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         .withColumn("line", _trimmed(F.col("line")))
         .where("line <> ''")
-        .groupBy("line")
+        .groupBy(F.xxhash64("line"), "line")
         .agg(F.min(F.struct(*DOC_KEY, "line_number")).alias("first"), F.count("*").alias("copies"))
     )
     node = "monotonically_increasing_id() - shiftleft(floor(log2(copies)), 57)"
@@ -120,7 +127,7 @@ def _piece(encoded: Column, start: Column, matching: LineMatching, shingles: int
     return F.substring(encoded, start, _CHARACTER_BYTES * (matching.shingle_chars + shingles - 1))
 
 
-def _over_pieces(line: str, matching: LineMatching, shingles: int, result: Callable[[Column], Column]) -> Column:
+def _over_pieces(line: Column, matching: LineMatching, shingles: int, result: Callable[[Column], Column]) -> Column:
     """The `result` of each of the overlapping pieces of a line that hold so many shingles.
 
     In a fixed-width encoding, a piece is cut out without counting the characters before it.
@@ -130,13 +137,21 @@ def _over_pieces(line: str, matching: LineMatching, shingles: int, result: Calla
         starts = F.sequence(F.lit(1), _last_start(encoded, matching), F.lit(_CHARACTER_BYTES * shingles))
         return F.transform(starts, lambda start: result(_piece(encoded, start, matching, shingles)))
 
-    return using(F.encode(line, "UTF-16LE"), of)
+    return using(F.encode(line, _ENCODING), of)
 
 
-def _shingles(line: str, matching: LineMatching) -> Column:
+def _shingles(line: Column, matching: LineMatching) -> Column:
     return _over_pieces(line, matching, 1, F.xxhash64)
 
 
+def _exploded(lines: DataFrame, values: Column, name: str) -> DataFrame:
+    """`node` and each of its values, of which there is at least one.
+
+    Only a plain column is exploded in generated code, and an inner explode would compute it again for its filter.
+    """
+    return lines.select("node", values.alias(name)).select("node", F.explode_outer(name).alias(name))
+
+
 def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """`node` and `bucket` for each band of the signature.
 
@@ -144,11 +159,11 @@ def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
     to the bands. The least of `hash ^ band` is a band's least shingle, or a neighbour's if it has none.
     Array functions are interpreted, so the shingles are exploded and aggregated in generated code.
     """
-    pieces = _over_pieces("line", matching, _SHINGLES_PER_ROW, lambda piece: piece)
+    pieces = _over_pieces(F.col("line"), matching, _SHINGLES_PER_ROW, lambda piece: piece)
     starts = [F.least(F.lit(1 + _CHARACTER_BYTES * place), "last") for place in range(_SHINGLES_PER_ROW)]
     hashes = {f"hash_{at}": F.xxhash64(_piece(F.col("piece"), start, matching)) for at, start in enumerate(starts)}
     shingles = (
-        lines.select("node", F.explode(pieces).alias("piece"))
+        _exploded(lines, pieces, "piece")
         .withColumn("last", _last_start(F.col("piece"), matching))
         .select("node", *named(hashes))
     )
@@ -166,16 +181,22 @@ def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The pairs of `node` and `other` whose full shingle sets are similar enough."""
-    sets = (
+    is_longer = "octet_length(line) > octet_length(other_line)"
+    longer, shorter = F.expr(f"if({is_longer}, line, other_line)"), F.expr(f"if({is_longer}, other_line, line)")
+    # A line with too few places for shingles cannot match the longer one, so its set need not be formed.
+    places = F.ceil(_last_start(F.encode(shorter, _ENCODING), matching) / _CHARACTER_BYTES)
+    has_room = 100 * places >= matching.percent * F.size("a").cast("bigint")
+    counted = (
         pairs.distinct()
         .join(lines, "node")
         .join(lines.selectExpr("node AS other", "line AS other_line"), "other")
-        .select("node", "other", _shingles("line", matching).alias("a"), _shingles("other_line", matching).alias("b"))
+        .withColumn("a", F.array_distinct(_shingles(longer, matching)))
+        .withColumn("b", F.when(has_room, _shingles(shorter, matching)))
+        .withColumn("shared", F.array_size(F.array_intersect("a", "b")))
     )
-    # The lengths bound the union from above, which spares most matches from forming it.
-    unions = ("size(a) - shared + size(b)", "size(array_union(a, b))")
-    is_match = " OR ".join(f"100L * shared >= {matching.percent}L * ({union})" for union in unions)
-    counted = sets.withColumn("shared", F.size(F.array_intersect("a", "b")))
+    # The lengths bound the union from both sides, which spares most pairs from forming it.
+    reaches = f"100L * shared >= {matching.percent}L * "
+    is_match = f"{reaches}size(a) AND ({reaches}(size(a) - shared + size(b)) OR {reaches}size(array_union(a, b)))"
     judged = settle(counted.selectExpr("node", "other", f"{is_match} AS is_match"), "line-pairs")
     return judged.where("is_match").select("node", "other")
 
@@ -190,7 +211,7 @@ def _open_pairs(members: DataFrame, lines: DataFrame, matching: LineMatching, bl
         .where("components > 1")
     )
     members = settle(members.join(settle(buckets, "cores"), "bucket"), "open-buckets")
-    nodes = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    nodes = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets")).hint("shuffle_hash")
     sketches = settle(_sketches(lines.join(nodes, "node", "left_semi"), matching).join(nodes, "node"), "line-sketches")
     members = members.join(sketches, "node").withColumn("blocks", F.ceil(F.col("size") / block_lines))
 
@@ -203,7 +224,7 @@ def _open_pairs(members: DataFrame, lines: DataFrame, matching: LineMatching, bl
     return (
         outsiders.join(partners, ["bucket", "block"])
         .where("other.root = core OR other.root < root")
-        .where(f"{differing} <= {most}")
+        .where(f"abs(n_shingles - other.n_shingles) <= {most} AND {differing} <= {most}")
         .where("bucket <= array_min(array_intersect(buckets, other.buckets))")
         .selectExpr("node", "other.node AS other")
     )
@@ -214,7 +235,7 @@ def _sketches(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     Two sketches differ in no more bits than their sets differ in shingles, so they rule out no match.
     """
-    shingles = lines.select("node", F.explode(F.array_distinct(_shingles("line", matching))).alias("hash"))
+    shingles = _exploded(lines, F.array_distinct(_shingles(F.col("line"), matching)), "hash")
     words = shingles.groupBy("node", F.expr(f"pmod(hash >> 6, {_SKETCH_WORDS}) AS word")).agg(
         F.count("*").alias("flips"), F.expr("bit_xor(1L << int(hash & 63)) AS bits")
     )

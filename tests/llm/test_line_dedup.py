@@ -55,6 +55,20 @@ def test_default_banding_finds_pairs_near_the_threshold_and_none_below_it(spark)
     assert found >= set(range(600, 620))
 
 
+def test_only_the_shingle_sets_decide_however_unequal_the_lengths_are(spark):
+    refrain, verse = prose(5, "refrain"), prose(40, "verse")
+    # The second pair's line with more bytes has fewer characters.
+    pairs = [
+        (f"{refrain} " * 2 + "end", f"{refrain} " * 50 + "end"),
+        (f"{verse} and more", f"{verse} 終わり"),
+        (prose(30, "start"), f"{prose(30, 'start')} {prose(12, 'rest')}"),
+    ]
+    rows = list(enumerate(map("\n".join, pairs)))
+    result = remove_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in result] == [1, 1, 0]
+    assert {row.doc_id: row.text for row in result} == by_brute_force(rows)
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     result = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))
