@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from perilune.operators import graph_kernels
 from perilune.operators.joins import lookup_join
+from perilune.operators.sizing import fits_broadcast
 from perilune.sources.scratch import materialise
 
 cloudpickle.register_pickle_by_value(graph_kernels)
@@ -26,6 +27,10 @@ cloudpickle.register_pickle_by_value(graph_kernels)
 TASK_EDGES = 200_000
 SHALLOW_HOPS = 16
 _LEVELS_PER_MERGE = 8
+# A frontier of up to so many nodes is broadcast, which spares its pass a shuffle of all edges.
+_BROADCAST_NODES = 10_000
+# Up to so many large graphs are picked out by a filter on their names, and more of them by a join.
+_LISTED_GRAPHS = 1_000
 
 _NODE = ["graph", "node"]
 _HOPS_SCHEMA = "graph string, node string, hops int, start string, is_member boolean"
@@ -86,8 +91,22 @@ def _solve(
     large, large_count = materialise(sizes.where(F.col("count") > task_edges).select("graph"), "large-graphs")
     if not large_count:
         return in_packs(edges)
-    solved_by_joins = by_joins(lookup_join(edges, large, ["graph"], "left_semi"))
-    return in_packs(lookup_join(edges, large, ["graph"], "left_anti")).unionByName(solved_by_joins)
+    if large_count <= _LISTED_GRAPHS:
+        is_large = F.col("graph").isin([row.graph for row in large.collect()])
+        of_large, of_small = edges.where(is_large), edges.where(~is_large.eqNullSafe(True))
+    else:
+        of_large, of_small = (_shuffled_join(edges, large, ["graph"], how) for how in ("left_semi", "left_anti"))
+    return in_packs(of_small).unionByName(by_joins(of_large))
+
+
+def _shuffled_join(
+    facts: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Join two tables that both grow with the graph, without broadcasting either.
+
+    Ids compress so well that Spark takes such tables for small, and would collect one in every pass.
+    """
+    return lookup_join(facts, lookup, on, how, keys_like, may_broadcast=False)
 
 
 def _members(edges: DataFrame) -> DataFrame:
@@ -97,7 +116,7 @@ def _members(edges: DataFrame) -> DataFrame:
 def _components_by_joins(edges: DataFrame) -> DataFrame:
     rooted = _roots(edges)
     components = rooted.groupBy("graph", "root").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return lookup_join(rooted, components, ["graph", "root"]).drop("root")
+    return _shuffled_join(rooted, components, ["graph", "root"]).drop("root")
 
 
 def _roots(edges: DataFrame) -> DataFrame:
@@ -110,7 +129,7 @@ def _roots(edges: DataFrame) -> DataFrame:
         links, _ = materialise(_small_star(_large_star(links)), "stars")
         if _are_stars(links):
             break
-    members = _members(edges).join(links, _NODE, "left")
+    members = _members(edges).join(links.hint("merge"), _NODE, "left")
     rooted, _ = materialise(members.selectExpr(*_NODE, "coalesce(other, node) AS root"), "roots")
     return rooted
 
@@ -118,14 +137,14 @@ def _roots(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to its least neighbour. Links lead from `node` down to `other`."""
     least = links.groupBy(*_NODE).agg(F.expr("min(other) AS least")).withColumnRenamed("node", "other")
-    moved = lookup_join(links, least, ["graph", "other"], "left")
+    moved = _shuffled_join(links, least, ["graph", "other"], "left")
     return moved.selectExpr(*_NODE, "coalesce(least, other) AS other").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     least = links.groupBy(*_NODE).agg(F.expr("min(other) AS least"))
-    moved = lookup_join(links, least, _NODE)
+    moved = _shuffled_join(links, least, _NODE)
     return moved.selectExpr("graph", "if(other = least, node, other) AS node", "least AS other").distinct()
 
 
@@ -146,7 +165,7 @@ def _starts(edges: DataFrame) -> DataFrame:
 
 def _marking_members(reached: DataFrame, edges: DataFrame) -> DataFrame:
     members = _members(edges).withColumn("is_member", F.lit(True))
-    return reached.join(members, _NODE, "left").fillna({"is_member": False})
+    return reached.join(members.hint("merge"), _NODE, "left").fillna({"is_member": False})
 
 
 def _relax(edges: DataFrame, starts: DataFrame, passes: float = math.inf) -> tuple[DataFrame, bool]:
@@ -165,8 +184,10 @@ def _relax(edges: DataFrame, starts: DataFrame, passes: float = math.inf) -> tup
         reached = reduce(DataFrame.union, levels)
         if len(levels) > _LEVELS_PER_MERGE:
             levels = [reached := materialise(reached, "reached")[0]]
-        offers = lookup_join(steps, frontier, _NODE).selectExpr("graph", "head node", "hops + length hops", "start")
-        compared = best(offers).join(best(reached).withColumnRenamed("best", "known"), _NODE, "left")
+        is_narrow = found <= _BROADCAST_NODES and fits_broadcast(frontier)
+        onward = steps.join(F.broadcast(frontier), _NODE) if is_narrow else _shuffled_join(steps, frontier, _NODE)
+        offers = onward.selectExpr("graph", "head node", "hops + length hops", "start")
+        compared = best(offers).join(best(reached).withColumnRenamed("best", "known").hint("merge"), _NODE, "left")
         improved = compared.where("known IS NULL OR best < known").select(*_NODE, "best.*")
         frontier, found = materialise(improved, "frontier")
         levels.append(frontier)
@@ -179,13 +200,13 @@ def _unreached_parts(edges: DataFrame, reached: DataFrame) -> DataFrame:
 
     An edge from a reached node leads from that node's start instead. All such nodes lie at the same depth.
     """
-    rest = lookup_join(edges, reached.withColumnRenamed("node", "head"), ["graph", "head"], "left_anti")
-    rest = lookup_join(rest, reached.withColumnRenamed("node", "tail"), ["graph", "tail"], "left", keys_like=edges)
+    rest = _shuffled_join(edges, reached.withColumnRenamed("node", "head"), ["graph", "head"], "left_anti")
+    rest = _shuffled_join(rest, reached.withColumnRenamed("node", "tail"), ["graph", "tail"], "left", keys_like=edges)
     rest = rest.selectExpr("graph", "coalesce(start, tail) AS tail", "head", "start IS NOT NULL AS is_start")
     rest, _ = materialise(rest, "unreached")
-    rooted = lookup_join(rest, _roots(rest).withColumnRenamed("node", "tail"), ["graph", "tail"])
+    rooted = _shuffled_join(rest, _roots(rest).withColumnRenamed("node", "tail"), ["graph", "tail"])
     entered = rooted.where("is_start").select("graph", "root").distinct()
-    parts = lookup_join(rooted, entered, ["graph", "root"], "left_semi")
+    parts = _shuffled_join(rooted, entered, ["graph", "root"], "left_semi")
     return parts.withColumn("graph", F.to_json(F.array("graph", "root"))).drop("root")
 
 
@@ -201,17 +222,17 @@ def _shortcuts(edges: DataFrame) -> DataFrame:
         steps.groupBy("graph", F.col("head").alias("node"))
         .agg(F.expr("array_distinct(array(min(tail), max(tail))) AS sources"), F.count("*").alias("count"))
         .where("count <= 2")
-        .join(_starts(edges), _NODE, "left_anti")
+        .join(_starts(edges).hint("merge"), _NODE, "left_anti")
         .selectExpr("graph", "node AS tail", "sources")
     )
     previous = "if(array_size(array_remove(sources, head)) = 1, array_remove(sources, head)[0], NULL) AS previous"
-    paths = lookup_join(steps, entries, ["graph", "tail"], "left", keys_like=edges)
+    paths = _shuffled_join(steps, entries, ["graph", "tail"], "left", keys_like=edges)
     paths, count = materialise(paths.selectExpr(*steps.columns, "tail AS origin", "1 AS length", previous), "paths")
     for _ in range(count.bit_length()):
         if paths.where("previous IS NOT NULL").isEmpty():
             break
         before = paths.selectExpr("graph", "tail previous", "head origin", "struct(origin, length, previous) before")
-        stretched = lookup_join(paths.where("previous IS NOT NULL"), before, ["graph", "previous", "origin"])
+        stretched = _shuffled_join(paths.where("previous IS NOT NULL"), before, ["graph", "previous", "origin"])
         stretched = stretched.selectExpr(*steps.columns, "before.origin", "length + before.length", "before.previous")
         paths, _ = materialise(paths.where("previous IS NULL").union(stretched), "paths")
     return paths.where("previous IS NULL").selectExpr("graph", "origin AS tail", "head", "length")

@@ -12,7 +12,12 @@ HOT_SHARE = 0.005
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner, left, semi or anti join that does not send all facts of a key to one task.
 
@@ -20,13 +25,18 @@ def lookup_join(
     one pass over the keys finds the hot ones. Their facts are salted by input partition, which parts
     even identical rows and is the same in a retried task, and only their lookup rows are repeated.
     If the facts are costly to compute, pass rows with much the same keys as `keys_like`.
+    Without `may_broadcast`, both sides are shuffled however small Spark takes them to be.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the lookup")
     keyed = facts if keys_like is None else keys_like
+
+    def join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return left.join(right if may_broadcast else right.hint("merge"), list(keys), how)
+
     if fits_broadcast(keyed):
-        return facts.join(lookup, list(on), how)
-    if fits_broadcast(lookup):
+        return join(facts, lookup, on)
+    if may_broadcast and fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
 
     fingerprint = F.xxhash64(*[F.col(name).cast("string") for name in on]).alias("_fingerprint")
@@ -38,7 +48,7 @@ def lookup_join(
         return rows.select("*", fingerprint).selectExpr(*rows.columns, f"{salt} AS _salt")
 
     repeated = salted(lookup, f"explode(sequence(0, {salts} - 1))")
-    return salted(facts, f"spark_partition_id() % {salts}").join(repeated, [*on, "_salt"], how).drop("_salt")
+    return join(salted(facts, f"spark_partition_id() % {salts}"), repeated, [*on, "_salt"]).drop("_salt")
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:

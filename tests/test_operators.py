@@ -262,3 +262,22 @@ def test_a_long_chain_with_junctions_takes_few_passes(spark, monkeypatch):
     found = graphs.shortest_hops(edges, task_edges=10, shallow_hops=2)
     assert dict(values(found, "node", "hops")) == distances(links, names[0])
     assert passes.call_count <= 48
+
+
+@pytest.mark.parametrize(
+    ("solve", "listed_graphs"),
+    [(graphs.connected_components, 1), (graphs.connected_components, 0), (graphs.shortest_hops, 1)],
+)
+def test_no_pass_over_a_large_graph_broadcasts_its_nodes(spark, monkeypatch, solve, listed_graphs):
+    rows = [("large", f"n{number // 6}", f"n{number}", number < 6) for number in range(14)]
+    edges = table(spark, "graph tail head is_start", [*rows, ("tiny", "n1", "n0", True)])
+    in_one_task = solve(edges).collect()
+    passes = mock.Mock(wraps=graphs.materialise)
+    monkeypatch.setattr(graphs, "materialise", passes)
+    monkeypatch.setattr(graphs, "_BROADCAST_NODES", 0, raising=False)
+    monkeypatch.setattr(graphs, "_LISTED_GRAPHS", listed_graphs, raising=False)
+
+    found = solve(edges, task_edges=10)
+    assert sorted(found.collect()) == sorted(in_one_task)
+    for written in [found, *(call.args[0] for call in passes.call_args_list)]:
+        assert "Broadcast" not in physical_plan(written)
