@@ -1,9 +1,12 @@
 """Finding the nodes that share a bucket of a hash index, without pairing them up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALTS = 16
+# The share of the signatures in which crowded buckets are looked for, and the most that are set apart.
+_PROBED_SHARE = 0.01
+_MOST_CROWDED = 1_000
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
@@ -22,3 +25,21 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
         .where("bit_get(salts, salt) = 1")
     )
     return salted.join(summaries.hint("shuffle_hash"), ["bucket", "salt"]).select("node", "bucket", "size", "pivot")
+
+
+def shared_bands(signatures: DataFrame, crowded_size: int) -> DataFrame:
+    """What `shared_buckets` gives, for a stored table of `node` and one bucket in each further column.
+
+    Most entries are alone in their bucket, which one shuffle and a window show at about half the cost.
+    Only the buckets that a probe finds crowded are salted. Every entry goes one of the two ways, and
+    both are exact, so the probe has no say in the result.
+    """
+    bucket = F.explode(F.array(*signatures.drop("node").columns)).alias("bucket")
+    probed = signatures.sample(_PROBED_SHARE, seed=0).select(bucket).groupBy("bucket").count()
+    largest = probed.where(F.col("count") > crowded_size * _PROBED_SHARE).orderBy(F.desc("count")).take(_MOST_CROWDED)
+    is_crowded = F.col("bucket").isin([row.bucket for row in largest])
+
+    entries, same_bucket = signatures.select("node", bucket), Window.partitionBy("bucket")
+    summary = {"size": F.count("*").over(same_bucket), "pivot": F.min("node").over(same_bucket)}
+    ordinary = entries.where(~is_crowded).withColumns(summary).where("size > 1")
+    return ordinary.unionByName(shared_buckets(entries.where(is_crowded)))

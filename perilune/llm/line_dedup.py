@@ -6,13 +6,12 @@ connects a mass of variants at linear cost. Only nodes that this leaves outside
 component are then held against the rest of the bucket, so no pair of a bucket is lost.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilune.llm.buckets import shared_buckets
+from perilune.llm.buckets import shared_bands
 from perilune.llm.documents import DOC_KEY, join_findings, keyed_texts
 from perilune.llm.expressions import named, using
 from perilune.llm.staging import settle, settle_counted
@@ -25,8 +24,11 @@ BLOCK_LINES = 1_000
 _PADDING = " \t\r\x0b\x0c"
 _ENCODING = "UTF-16LE"
 _CHARACTER_BYTES = 2
-_SHINGLES_PER_ROW = 32
+_SHINGLES_PER_ROW = 16
 _SKETCH_WORDS = 32
+_FLIPS_PER_ROW = 8
+# Hashes and distinct lines hardly repeat, so Parquet would build a dictionary for each column only to drop it.
+_PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,14 @@ def remove_repeated_lines(
     same result; different texts under one id are ordered by their hash, and a null id comes last. Other
     columns pass through. No rows give no rows.
     """
-    lines = _distinct_lines(docs)
-    roots = _matching_components(lines.select("node", "line"), matching, block_lines)
-    kept = settle(_kept_lines(lines.drop("line"), roots), "kept-lines")
+    with session_settings(docs.sparkSession, _PLAIN_PARQUET):
+        lines = _distinct_lines(docs)
+        signatures = settle(_signatures(lines, matching), "line-signatures")
+        members = settle(shared_bands(signatures, block_lines), "line-buckets")
+        in_buckets = members.select("node").distinct().hint("shuffle_hash")
+        candidates = settle(lines.join(in_buckets, "node"), "candidate-lines")
+        roots = _matching_components(members, candidates.select("node", "line"), matching, block_lines)
+        kept = _kept_lines(lines, candidates.select("node", "first"), roots).hint("shuffle_hash")
 
     blank = F.array_compact(F.transform("own_lines", lambda line, number: F.when(_trimmed(line) == "", number)))
     staying = F.sort_array(F.concat(F.coalesce("kept_lines", F.array().cast("array<int>")), blank))
@@ -71,12 +78,18 @@ def remove_repeated_lines(
     return join_findings(docs, kept, "left", results, working={"own_lines": F.split("text", "\n"), "staying": staying})
 
 
-def _kept_lines(places: DataFrame, roots: DataFrame) -> DataFrame:
+def _kept_lines(lines: DataFrame, candidates: DataFrame, roots: DataFrame) -> DataFrame:
     """Per document, the numbers of the `kept_lines`: those that match no other, and the first of each component."""
-    matched = settle(roots.unionByName(roots.selectExpr("root AS node", "root").distinct()), "matched-lines")
-    firsts = places.join(matched, "node").groupBy("root").agg(F.min("first").alias("first"))
-    kept = places.join(matched, "node", "left_anti").select("first.*").union(firsts.select("first.*"))
-    return kept.repartition(*DOC_KEY).groupBy(*DOC_KEY).agg(F.collect_list("line_number").alias("kept_lines"))
+    matched = roots.unionByName(roots.selectExpr("root AS node", "root").distinct())
+    matched = settle(candidates.join(matched, "node"), "matched-lines")
+    firsts = settle(matched.groupBy("root").agg(F.min("first").alias("first")), "first-lines")
+
+    def places(rows: DataFrame, kind: int) -> DataFrame:
+        return rows.select("first.*", F.lit(kind).alias("kind"))
+
+    every, in_component, first = (F.collect_list(F.when(F.col("kind") == at, F.col("line_number"))) for at in range(3))
+    by_document = places(lines, 0).union(places(matched, 1)).union(places(firsts, 2)).repartition(*DOC_KEY)
+    return by_document.groupBy(*DOC_KEY).agg(F.concat(F.array_except(every, in_component), first).alias("kept_lines"))
 
 
 def _trimmed(line: Column) -> Column:
@@ -104,100 +117,113 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     return settle(lines.selectExpr(f"{node} AS node", "first", "line"), "lines")
 
 
-def _matching_components(lines: DataFrame, matching: LineMatching, block_lines: int) -> DataFrame:
-    members = settle(shared_buckets(_bands(lines, matching)), "line-buckets")
-    candidates = settle(lines.join(members.select("node").distinct().hint("shuffle_hash"), "node"), "candidate-lines")
-
+def _matching_components(members: DataFrame, lines: DataFrame, matching: LineMatching, block_lines: int) -> DataFrame:
     to_pivots = members.where("node <> pivot").selectExpr("node", "pivot AS other")
-    roots = find_roots(_verified(to_pivots, candidates, matching))
-    open_pairs = _open_pairs(with_root(members.where("node <> pivot"), roots), candidates, matching, block_lines)
-    # As one generated method, the comparison of two sketches would be too long for the JVM to compile.
+    roots = find_roots(_verified(to_pivots, lines, matching))
+    # The only pair in a bucket of two holds its pivot.
+    others = settle(with_root(members.where("node <> pivot AND size > 2"), roots), "rooted-buckets")
+    open_pairs = _open_pairs(others, lines, matching, block_lines)
+    # As one generated method, the comparison of two sketches could be too long for the JVM to compile.
     with session_settings(lines.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
         open_pairs, count = settle_counted(open_pairs, "open-pairs")
     if not count:
         return roots
-    return find_roots(_verified(open_pairs, candidates, matching).union(roots.select("node", "root")))
+    return find_roots(_verified(open_pairs, lines, matching).union(roots.select("node", "root")))
 
 
 def _last_start(encoded: Column, matching: LineMatching) -> Column:
     return F.greatest(F.length(encoded) - _CHARACTER_BYTES * matching.shingle_chars + 1, F.lit(1))
 
 
-def _piece(encoded: Column, start: Column, matching: LineMatching, shingles: int = 1) -> Column:
-    return F.substring(encoded, start, _CHARACTER_BYTES * (matching.shingle_chars + shingles - 1))
-
-
-def _over_pieces(line: Column, matching: LineMatching, shingles: int, result: Callable[[Column], Column]) -> Column:
-    """The `result` of each of the overlapping pieces of a line that hold so many shingles.
+def _places(encoded: Column, matching: LineMatching) -> Column:
+    return F.ceil(_last_start(encoded, matching) / _CHARACTER_BYTES)
 
-    In a fixed-width encoding, a piece is cut out without counting the characters before it.
-    """
-
-    def of(encoded: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(encoded, matching), F.lit(_CHARACTER_BYTES * shingles))
-        return F.transform(starts, lambda start: result(_piece(encoded, start, matching, shingles)))
 
-    return using(F.encode(line, _ENCODING), of)
+def _shingle(encoded: Column, start: Column, matching: LineMatching) -> Column:
+    """In a fixed-width encoding, a shingle is cut out without counting the characters before it."""
+    return F.xxhash64(F.substring(encoded, start, _CHARACTER_BYTES * matching.shingle_chars))
 
 
-def _shingles(line: Column, matching: LineMatching) -> Column:
-    return _over_pieces(line, matching, 1, F.xxhash64)
+def _shingles(encoded: Column, matching: LineMatching) -> Column:
+    """The hashes of a line's shingles, in order. Read as a column inside the loop, it would be copied for each."""
 
+    def of(line: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(line, matching), F.lit(_CHARACTER_BYTES))
+        return F.transform(starts, lambda start: _shingle(line, start, matching))
 
-def _exploded(lines: DataFrame, values: Column, name: str) -> DataFrame:
-    """`node` and each of its values, of which there is at least one.
+    return using(encoded, of)
 
-    Only a plain column is exploded in generated code, and an inner explode would compute it again for its filter.
-    """
-    return lines.select("node", values.alias(name)).select("node", F.explode_outer(name).alias(name))
 
-
-def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """`node` and `bucket` for each band of the signature.
+def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """`node` and, in one column for each band of the signature, its bucket.
 
     Each row of the bands reads its own part of the shingle hashes, whose top bits deal the shingles out
-    to the bands. The least of `hash ^ band` is a band's least shingle, or a neighbour's if it has none.
+    to the bands. A band takes its least shingle, or its nearest neighbour's if it has none.
     Array functions are interpreted, so the shingles are exploded and aggregated in generated code.
     """
-    pieces = _over_pieces(F.col("line"), matching, _SHINGLES_PER_ROW, lambda piece: piece)
-    starts = [F.least(F.lit(1 + _CHARACTER_BYTES * place), "last") for place in range(_SHINGLES_PER_ROW)]
-    hashes = {f"hash_{at}": F.xxhash64(_piece(F.col("piece"), start, matching)) for at, start in enumerate(starts)}
+    starts = [F.least(F.col("start") + _CHARACTER_BYTES * place, "last") for place in range(_SHINGLES_PER_ROW)]
+    hashes = {f"hash_{at}": _shingle(F.col("encoded"), start, matching) for at, start in enumerate(starts)}
     shingles = (
-        _exploded(lines, pieces, "piece")
-        .withColumn("last", _last_start(F.col("piece"), matching))
+        lines.select("node", F.encode("line", _ENCODING).alias("encoded"))
+        .withColumn("last", _last_start(F.col("encoded"), matching))
+        .selectExpr("*", f"explode_outer(sequence(1, last, {_CHARACTER_BYTES * _SHINGLES_PER_ROW})) AS start")
         .select("node", *named(hashes))
     )
 
+    band_bits = (matching.bands - 1).bit_length()
+    rows = range(matching.band_rows)
+    slots = [(band, row) for band in range(1 << band_bits) for row in rows]
+    # `hash ^ band` lies below this for the band's own shingles. A search that starts here passes over all others.
+    ceiling = f"{-(1 << 63) + (1 << (64 - band_bits)) - 1}L"
+
     def least(band: int, row: int) -> Column:
-        shift = 64 * row // matching.band_rows
-        top = f"({band}L << {64 - shift - (matching.bands - 1).bit_length()})"
-        return F.expr(f"min(least({', '.join(f'({name} ^ {top}) << {shift}' for name in hashes)}))")
+        top = f"({band}L << {64 - band_bits})"
+        values = ", ".join(f"({name} << {64 * row // matching.band_rows}) ^ {top}" for name in hashes)
+        found = F.expr(f"min(least({ceiling}, {values}))")
+        return F.when(found < F.expr(ceiling), found.bitwiseXOR(F.expr(top))).alias(f"least_{band}_{row}")
 
-    rows = range(matching.band_rows)
-    buckets = [F.xxhash64(F.lit(band), *[least(band, row) for row in rows]) for band in range(matching.bands)]
-    signatures = shingles.groupBy("node").agg(F.array(*buckets).alias("buckets"))
-    return signatures.select("node", F.explode_outer("buckets").alias("bucket"))
+    minima = shingles.groupBy("node").agg(*[least(band, row) for band, row in slots])
+    for step in (1 << bit for bit in range(band_bits)):
+        filled = [f"coalesce(least_{band}_{row}, least_{band ^ step}_{row}) least_{band}_{row}" for band, row in slots]
+        minima = minima.selectExpr("node", *filled)
+    buckets = [F.xxhash64(F.lit(band), *[f"least_{band}_{row}" for row in rows]) for band in range(matching.bands)]
+    return minima.select("node", *named({f"band_{band}": bucket for band, bucket in enumerate(buckets)}))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The pairs of `node` and `other` whose full shingle sets are similar enough."""
+    """The pairs of `node` and `other` whose full shingle sets are similar enough.
+
+    Forming a set is the costly step, and exact bounds on the union decide most pairs with just one.
+    """
     is_longer = "octet_length(line) > octet_length(other_line)"
-    longer, shorter = F.expr(f"if({is_longer}, line, other_line)"), F.expr(f"if({is_longer}, other_line, line)")
+    encoded = {
+        "longer": F.encode(F.expr(f"if({is_longer}, line, other_line)"), _ENCODING),
+        "shorter": F.encode(F.expr(f"if({is_longer}, other_line, line)"), _ENCODING),
+    }
+    longer, shorter, shared = F.col("longer"), F.col("shorter"), F.col("shared")
+
+    def reaches(part: Column, whole: Column) -> Column:
+        return 100 * part.cast("bigint") >= matching.percent * whole.cast("bigint")
+
     # A line with too few places for shingles cannot match the longer one, so its set need not be formed.
-    places = F.ceil(_last_start(F.encode(shorter, _ENCODING), matching) / _CHARACTER_BYTES)
-    has_room = 100 * places >= matching.percent * F.size("a").cast("bigint")
+    room = _places(shorter, matching)
+    head = F.substring(longer, 1, F.length(shorter) + F.shiftright(F.length(shorter), 1))
+    head_shingles = F.size(F.array_distinct(_shingles(head, matching)))
     counted = (
         pairs.distinct()
         .join(lines, "node")
         .join(lines.selectExpr("node AS other", "line AS other_line"), "other")
-        .withColumn("a", F.array_distinct(_shingles(longer, matching)))
-        .withColumn("b", F.when(has_room, _shingles(shorter, matching)))
+        .select("node", "other", *named(encoded))
+        .withColumn("has_room", reaches(room, _places(longer, matching)) | reaches(room, head_shingles))
+        .withColumn("a", F.when(F.col("has_room"), _shingles(longer, matching)))
+        .withColumn("b", F.when(F.col("has_room"), _shingles(shorter, matching)))
         .withColumn("shared", F.array_size(F.array_intersect("a", "b")))
     )
-    # The lengths bound the union from both sides, which spares most pairs from forming it.
-    reaches = f"100L * shared >= {matching.percent}L * "
-    is_match = f"{reaches}size(a) AND ({reaches}(size(a) - shared + size(b)) OR {reaches}size(array_union(a, b)))"
-    judged = settle(counted.selectExpr("node", "other", f"{is_match} AS is_match"), "line-pairs")
+    most_union = F.size("a") - shared + F.size("b")
+    least_union = F.size(F.array_distinct(F.slice("a", 1, shared + F.shiftright(shared, 1) + 1)))
+    union = F.size(F.array_union("a", "b"))
+    is_match = reaches(shared, most_union) | (reaches(shared, least_union) & reaches(shared, union))
+    judged = settle(counted.select("node", "other", is_match.alias("is_match")), "line-pairs")
     return judged.where("is_match").select("node", "other")
 
 
@@ -207,7 +233,7 @@ def _open_pairs(members: DataFrame, lines: DataFrame, matching: LineMatching, bl
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("core"), F.count("*").alias("components"))
+        .agg(F.max_by("root", "count").alias("core"), F.count("*").alias("components"))
         .where("components > 1")
     )
     members = settle(members.join(settle(buckets, "cores"), "bucket"), "open-buckets")
@@ -215,29 +241,46 @@ def _open_pairs(members: DataFrame, lines: DataFrame, matching: LineMatching, bl
     sketches = settle(_sketches(lines.join(nodes, "node", "left_semi"), matching).join(nodes, "node"), "line-sketches")
     members = members.join(sketches, "node").withColumn("blocks", F.ceil(F.col("size") / block_lines))
 
+    words = [f"word_{word}" for word in range(_SKETCH_WORDS)]
     outsiders = members.where("root <> core").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-    partners = members.selectExpr(
-        "bucket", "pmod(xxhash64(node), blocks) AS block", "struct(node, root, buckets, n_shingles, sketch) AS other"
-    )
-    differing = " + ".join(f"bit_count(sketch[{word}] ^ other.sketch[{word}])" for word in range(_SKETCH_WORDS))
-    most = f"(n_shingles + other.n_shingles) * {100 - matching.percent} div {100 + matching.percent}"
+    renamed = [f"{name} AS other_{name}" for name in ("node", "root", "buckets", "n_shingles", *words)]
+    partners = members.selectExpr("bucket", "pmod(xxhash64(node), blocks) AS block", *renamed)
+    differing = [f"bit_count({word} ^ other_{word})" for word in words]
+    most = f"(n_shingles + other_n_shingles) * {100 - matching.percent} div {100 + matching.percent}"
     return (
         outsiders.join(partners, ["bucket", "block"])
-        .where("other.root = core OR other.root < root")
-        .where(f"abs(n_shingles - other.n_shingles) <= {most} AND {differing} <= {most}")
-        .where("bucket <= array_min(array_intersect(buckets, other.buckets))")
-        .selectExpr("node", "other.node AS other")
+        .where("other_root = core OR other_root < root")
+        .where(f"abs(n_shingles - other_n_shingles) <= {most}")
+        # A quarter of the sketch is enough to tell unrelated lines apart.
+        .where(f"{' + '.join(differing[::4])} <= {most} AND {' + '.join(differing)} <= {most}")
+        .where("bucket <= array_min(array_intersect(buckets, other_buckets))")
+        .selectExpr("node", "other_node AS other")
     )
 
 
 def _sketches(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """`node`, `n_shingles` and a `sketch` in which each distinct shingle flips one bit.
+    """`node`, `n_shingles` and the words of a sketch in which each distinct shingle flips one bit.
 
     Two sketches differ in no more bits than their sets differ in shingles, so they rule out no match.
     """
-    shingles = _exploded(lines, F.array_distinct(_shingles(F.col("line"), matching)), "hash")
-    words = shingles.groupBy("node", F.expr(f"pmod(hash >> 6, {_SKETCH_WORDS}) AS word")).agg(
-        F.count("*").alias("flips"), F.expr("bit_xor(1L << int(hash & 63)) AS bits")
+    places, last_word = range(_FLIPS_PER_ROW), _SKETCH_WORDS - 1
+    flips = (
+        lines.select("node", F.encode("line", _ENCODING).alias("encoded"))
+        .select("node", F.array_distinct(_shingles(F.col("encoded"), matching)).alias("hashes"))
+        .selectExpr("*", "size(hashes) - 1 AS last")
+        .selectExpr("*", f"explode_outer(sequence(0, last, {_FLIPS_PER_ROW})) AS start")
+        .selectExpr("*", *[f"coalesce(get(hashes, start + {at}), 0) AS hash_{at}" for at in places])
+        .selectExpr(
+            "node",
+            "last",
+            *[f"int(hash_{at} & 63) AS bit_{at}" for at in places],
+            # One bit that names the shingle's word, and none past the last shingle.
+            *[f"if(start + {at} > last, 0, 1L << int((hash_{at} >> 6) & {last_word})) AS in_{at}" for at in places],
+        )
     )
-    sketch = F.array(*[F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(_SKETCH_WORDS)])
-    return words.groupBy("node").agg(F.sum("flips").alias("n_shingles"), sketch.alias("sketch"))
+
+    def word(number: int) -> Column:
+        bits = " ^ ".join(f"(((in_{at} >> {number}) & 1L) << bit_{at})" for at in places)
+        return F.expr(f"bit_xor({bits}) AS word_{number}")
+
+    return flips.groupBy("node").agg(F.expr("max(last) + 1L AS n_shingles"), *map(word, range(_SKETCH_WORDS)))

@@ -1,5 +1,7 @@
 import random
+from unittest import mock
 
+from perilune.llm import buckets, line_dedup
 from perilune.llm.line_dedup import LineMatching, remove_repeated_lines
 from tests.llm.support import (
     assert_own_columns_survive,
@@ -10,6 +12,7 @@ from tests.llm.support import (
     similarity_components,
     with_clashing_columns,
 )
+from tests.support import physical_plan
 
 
 def shingles(line):
@@ -69,6 +72,26 @@ def test_only_the_shingle_sets_decide_however_unequal_the_lengths_are(spark):
     assert {row.doc_id: row.text for row in result} == by_brute_force(rows)
 
 
+def test_the_bands_of_ordinary_lines_are_shuffled_only_once(spark, monkeypatch):
+    phases = mock.Mock(wraps=line_dedup.settle)
+    monkeypatch.setattr(line_dedup, "settle", phases)
+    rows = [(1, prose(40, "verse")), (2, f"{prose(40, 'verse')} and more\n{prose(40, 'other')}")]
+    result = remove_repeated_lines(documents(spark, rows))
+    assert dict(result.select("doc_id", "text").collect()) == by_brute_force(rows)
+    (members,) = [call.args[0] for call in phases.call_args_list if call.args[1] == "line-buckets"]
+    assert physical_plan(members).count("hashpartitioning(bucket") == 1
+
+
+def test_a_bucket_has_the_same_members_whether_or_not_it_counts_as_crowded(spark):
+    signatures = spark.range(3_000).selectExpr("id AS node", "if(id % 2 = 1, 1, id) AS band_0", "-1 - id div 3 band_1")
+    expected = [(node, 1, 1_500, 1) for node in range(1, 3_000, 2)]
+    expected += [(node, -1 - node // 3, 3, node - node % 3) for node in range(3_000)]
+    for crowded_size, is_salted in ((300, True), (300_000, False)):
+        members = buckets.shared_bands(signatures, crowded_size).select("node", "bucket", "size", "pivot")
+        assert ("salt" in physical_plan(members)) == is_salted
+        assert sorted(members.collect()) == sorted(expected)
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     result = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))
