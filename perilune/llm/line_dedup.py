@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from perilune.llm.buckets import shared_bands
 from perilune.llm.documents import DOC_KEY, join_findings, keyed_texts
-from perilune.llm.expressions import named, using
+from perilune.llm.expressions import named
 from perilune.llm.staging import settle, settle_counted
 from perilune.llm.union_find import find_roots, with_root
 from perilune.session import session_settings
@@ -27,8 +27,18 @@ _CHARACTER_BYTES = 2
 _SHINGLES_PER_ROW = 16
 _SKETCH_WORDS = 32
 _FLIPS_PER_ROW = 8
-# Hashes and distinct lines hardly repeat, so Parquet would build a dictionary for each column only to drop it.
-_PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
+_WORKING_TABLES = {
+    # Hashes and distinct lines hardly repeat, so Parquet would build a dictionary for each column only to drop it.
+    "parquet.enable.dictionary": "false",
+    # Lines are read more often than written, and LZ4 is the quickest to unpack.
+    "spark.sql.parquet.compression.codec": "lz4",
+    # A batch of so many lines stays in the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+# As one generated method, the comparison of two sketches could be too long for the JVM to compile.
+_SKETCH_COMPARISON = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+_FILTER_BITS_PER_NODE = 8
+_MOST_FILTER_BITS = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -59,37 +69,65 @@ def remove_repeated_lines(
     same result; different texts under one id are ordered by their hash, and a null id comes last. Other
     columns pass through. No rows give no rows.
     """
-    with session_settings(docs.sparkSession, _PLAIN_PARQUET):
+    with session_settings(docs.sparkSession, _WORKING_TABLES):
         lines = _distinct_lines(docs)
         signatures = settle(_signatures(lines, matching), "line-signatures")
         members = settle(shared_bands(signatures, block_lines), "line-buckets")
-        in_buckets = members.select("node").distinct().hint("shuffle_hash")
-        candidates = settle(lines.join(in_buckets, "node"), "candidate-lines")
+        candidates = _candidate_lines(lines, members)
         roots = _matching_components(members, candidates.select("node", "line"), matching, block_lines)
         kept = _kept_lines(lines, candidates.select("node", "first"), roots).hint("shuffle_hash")
 
-    blank = F.array_compact(F.transform("own_lines", lambda line, number: F.when(_trimmed(line) == "", number)))
-    staying = F.sort_array(F.concat(F.coalesce("kept_lines", F.array().cast("array<int>")), blank))
+    own_lines, n_lines = F.col("own_lines"), F.array_size("own_lines")
+    kept_lines = F.coalesce("kept_lines", F.array().cast("array<int>"))
+    others = F.array_except(F.sequence(F.lit(0), n_lines - 1), kept_lines)
+    blank = F.filter(others, lambda number: _trimmed(own_lines[number]) == "")
+    staying = F.when(F.size(kept_lines) == n_lines, kept_lines).otherwise(F.sort_array(F.concat(kept_lines, blank)))
+    n_removed = F.coalesce(n_lines - F.array_size("staying"), F.lit(0))
+    shortened = F.array_join(F.transform("staying", lambda number: own_lines[number]), "\n")
     results = {
-        "text": F.array_join(F.transform("staying", lambda number: F.col("own_lines")[number]), "\n"),
-        "n_lines": F.coalesce(F.array_size("own_lines"), F.lit(0)),
-        "n_removed": F.coalesce(F.array_size("own_lines") - F.array_size("staying"), F.lit(0)),
+        "text": F.when(n_removed == 0, F.col("text")).otherwise(shortened),
+        "n_lines": F.coalesce(n_lines, F.lit(0)),
+        "n_removed": n_removed,
     }
     return join_findings(docs, kept, "left", results, working={"own_lines": F.split("text", "\n"), "staying": staying})
 
 
+def _candidate_lines(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """The lines that share a bucket. A Bloom filter of bounded size keeps most others out of the join's shuffle."""
+    nodes, count = settle_counted(members.groupBy("node").agg(F.max("size").alias("size")), "candidate-nodes")
+    count = max(count, 1)
+    bloom_filter = {
+        "enabled": "true",
+        "applicationSideScanSizeThreshold": 0,
+        "creationSideThreshold": "1t",
+        "expectedNumItems": count,
+        "maxNumItems": count,
+        "numBits": min(_FILTER_BITS_PER_NODE * count, _MOST_FILTER_BITS),
+    }
+    settings = {f"spark.sql.optimizer.runtime.bloomFilter.{name}": str(value) for name, value in bloom_filter.items()}
+    # Every node passes this condition, but Spark builds a Bloom filter only from a side that has one.
+    nodes = nodes.where("size > 1").select("node").hint("shuffle_hash")
+    with session_settings(lines.sparkSession, settings):
+        return settle(lines.join(nodes, "node"), "candidate-lines")
+
+
 def _kept_lines(lines: DataFrame, candidates: DataFrame, roots: DataFrame) -> DataFrame:
-    """Per document, the numbers of the `kept_lines`: those that match no other, and the first of each component."""
+    """Per document, the numbers of the `kept_lines`: those that match no other, and the first of each component.
+
+    A distinct line flips its bit once, a second time if it is in a component, and a third if it is the first there.
+    """
     matched = roots.unionByName(roots.selectExpr("root AS node", "root").distinct())
     matched = settle(candidates.join(matched, "node"), "matched-lines")
     firsts = settle(matched.groupBy("root").agg(F.min("first").alias("first")), "first-lines")
-
-    def places(rows: DataFrame, kind: int) -> DataFrame:
-        return rows.select("first.*", F.lit(kind).alias("kind"))
-
-    every, in_component, first = (F.collect_list(F.when(F.col("kind") == at, F.col("line_number"))) for at in range(3))
-    by_document = places(lines, 0).union(places(matched, 1)).union(places(firsts, 2)).repartition(*DOC_KEY)
-    return by_document.groupBy(*DOC_KEY).agg(F.concat(F.array_except(every, in_component), first).alias("kept_lines"))
+    flips = lines.select("first.*").union(matched.select("first.*")).union(firsts.select("first.*"))
+    numbers = "filter(sequence(start, start + length(bin(bits)) - 1), number -> bit_get(bits, number & 63) = 1)"
+    return (
+        flips.repartition(*DOC_KEY)
+        .groupBy(*DOC_KEY, F.expr("line_number & -64 AS start"))
+        .agg(F.expr("bit_xor(1L << (line_number & 63)) AS bits"))
+        .groupBy(*DOC_KEY)
+        .agg(F.expr(f"flatten(collect_list({numbers})) AS kept_lines"))
+    )
 
 
 def _trimmed(line: Column) -> Column:
@@ -118,14 +156,16 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _matching_components(members: DataFrame, lines: DataFrame, matching: LineMatching, block_lines: int) -> DataFrame:
-    to_pivots = members.where("node <> pivot").selectExpr("node", "pivot AS other")
+    # A line of a larger bucket is compared many times, so a sketch made once spares it most of the full comparisons.
+    often_compared = members.where("size > 2").select("node").distinct().hint("shuffle_hash")
+    sketches = settle(_sketches(lines.join(often_compared, "node"), matching), "line-sketches")
+    with session_settings(lines.sparkSession, _SKETCH_COMPARISON):
+        to_pivots = settle(_pivot_pairs(members, sketches, matching), "pivot-pairs")
     roots = find_roots(_verified(to_pivots, lines, matching))
     # The only pair in a bucket of two holds its pivot.
     others = settle(with_root(members.where("node <> pivot AND size > 2"), roots), "rooted-buckets")
-    open_pairs = _open_pairs(others, lines, matching, block_lines)
-    # As one generated method, the comparison of two sketches could be too long for the JVM to compile.
-    with session_settings(lines.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
-        open_pairs, count = settle_counted(open_pairs, "open-pairs")
+    with session_settings(lines.sparkSession, _SKETCH_COMPARISON):
+        open_pairs, count = settle_counted(_open_pairs(others, sketches, matching, block_lines), "open-pairs")
     if not count:
         return roots
     return find_roots(_verified(open_pairs, lines, matching).union(roots.select("node", "root")))
@@ -151,7 +191,8 @@ def _shingles(encoded: Column, matching: LineMatching) -> Column:
         starts = F.sequence(F.lit(1), _last_start(line, matching), F.lit(_CHARACTER_BYTES))
         return F.transform(starts, lambda start: _shingle(line, start, matching))
 
-    return using(encoded, of)
+    # A fold over nothing binds the line to a variable, and unlike `transform` does not copy the result.
+    return F.aggregate(F.array(), encoded, lambda line, _: line, of)
 
 
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -191,7 +232,7 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The pairs of `node` and `other` whose full shingle sets are similar enough.
+    """Of distinct pairs of `node` and `other`, those whose full shingle sets are similar enough.
 
     Forming a set is the costly step, and exact bounds on the union decide most pairs with just one.
     """
@@ -210,8 +251,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> Dat
     head = F.substring(longer, 1, F.length(shorter) + F.shiftright(F.length(shorter), 1))
     head_shingles = F.size(F.array_distinct(_shingles(head, matching)))
     counted = (
-        pairs.distinct()
-        .join(lines, "node")
+        pairs.join(lines, "node")
         .join(lines.selectExpr("node AS other", "line AS other_line"), "other")
         .select("node", "other", *named(encoded))
         .withColumn("has_room", reaches(room, _places(longer, matching)) | reaches(room, head_shingles))
@@ -227,7 +267,34 @@ def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> Dat
     return judged.where("is_match").select("node", "other")
 
 
-def _open_pairs(members: DataFrame, lines: DataFrame, matching: LineMatching, block_lines: int) -> DataFrame:
+def _could_match(matching: LineMatching) -> Column:
+    """Whether a sketch and the `other_` one leave room for a match; null if one of them is missing."""
+    differing = [f"bit_count(word_{word} ^ other_word_{word})" for word in range(_SKETCH_WORDS)]
+    most = f"(n_shingles + other_n_shingles) * {100 - matching.percent} div {100 + matching.percent}"
+    # A quarter of the sketch is enough to tell unrelated lines apart.
+    bounds = ("abs(n_shingles - other_n_shingles)", " + ".join(differing[::4]), " + ".join(differing))
+    return F.expr(" AND ".join(f"{bound} <= {most}" for bound in bounds))
+
+
+def _as_other(columns: list[str]) -> list[str]:
+    return [f"{name} AS other_{name}" for name in columns]
+
+
+def _pivot_pairs(members: DataFrame, sketches: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each pair of a `node` and one of its pivots once, unless their sketches rule out a match."""
+    return (
+        members.where("node <> pivot")
+        .selectExpr("node", "pivot AS other_node")
+        .repartition("node")
+        .distinct()
+        .join(sketches.hint("shuffle_hash"), "node", "left")
+        .join(sketches.selectExpr(*_as_other(sketches.columns)).hint("shuffle_hash"), "other_node", "left")
+        .where(F.coalesce(_could_match(matching), F.lit(True)))
+        .selectExpr("node", "other_node AS other")
+    )
+
+
+def _open_pairs(members: DataFrame, sketches: DataFrame, matching: LineMatching, block_lines: int) -> DataFrame:
     """The pairs of a bucket that are not connected yet and could match by their sketches, each once."""
     buckets = (
         members.groupBy("bucket", "root")
@@ -238,21 +305,16 @@ def _open_pairs(members: DataFrame, lines: DataFrame, matching: LineMatching, bl
     )
     members = settle(members.join(settle(buckets, "cores"), "bucket"), "open-buckets")
     nodes = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets")).hint("shuffle_hash")
-    sketches = settle(_sketches(lines.join(nodes, "node", "left_semi"), matching).join(nodes, "node"), "line-sketches")
-    members = members.join(sketches, "node").withColumn("blocks", F.ceil(F.col("size") / block_lines))
+    members = members.join(nodes, "node").join(sketches.hint("shuffle_hash"), "node")
+    members = members.withColumn("blocks", F.ceil(F.col("size") / block_lines))
 
-    words = [f"word_{word}" for word in range(_SKETCH_WORDS)]
     outsiders = members.where("root <> core").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-    renamed = [f"{name} AS other_{name}" for name in ("node", "root", "buckets", "n_shingles", *words)]
+    renamed = _as_other(["root", "buckets", *sketches.columns])
     partners = members.selectExpr("bucket", "pmod(xxhash64(node), blocks) AS block", *renamed)
-    differing = [f"bit_count({word} ^ other_{word})" for word in words]
-    most = f"(n_shingles + other_n_shingles) * {100 - matching.percent} div {100 + matching.percent}"
     return (
         outsiders.join(partners, ["bucket", "block"])
         .where("other_root = core OR other_root < root")
-        .where(f"abs(n_shingles - other_n_shingles) <= {most}")
-        # A quarter of the sketch is enough to tell unrelated lines apart.
-        .where(f"{' + '.join(differing[::4])} <= {most} AND {' + '.join(differing)} <= {most}")
+        .where(_could_match(matching))
         .where("bucket <= array_min(array_intersect(buckets, other_buckets))")
         .selectExpr("node", "other_node AS other")
     )

@@ -3,6 +3,7 @@ from unittest import mock
 
 from perilune.llm import buckets, line_dedup
 from perilune.llm.line_dedup import LineMatching, remove_repeated_lines
+from perilune.session import session_settings
 from tests.llm.support import (
     assert_own_columns_survive,
     documents,
@@ -12,7 +13,7 @@ from tests.llm.support import (
     similarity_components,
     with_clashing_columns,
 )
-from tests.support import physical_plan
+from tests.support import NOTHING_IS_SMALL, physical_plan
 
 
 def shingles(line):
@@ -92,6 +93,39 @@ def test_a_bucket_has_the_same_members_whether_or_not_it_counts_as_crowded(spark
         assert sorted(members.collect()) == sorted(expected)
 
 
+def test_variants_far_below_the_threshold_are_mostly_not_compared_in_full(spark, monkeypatch):
+    verified = mock.Mock(wraps=line_dedup._verified)
+    monkeypatch.setattr(line_dedup, "_verified", verified)
+    base = prose(40, "base")
+    rows = list(enumerate([base, f"{base} end", *(edited(base, 6, number) for number in range(150))]))
+    result = remove_repeated_lines(documents(spark, rows))
+    assert dict(result.select("doc_id", "text").collect()) == by_brute_force(rows) != dict(rows)
+    assert sum(call.args[0].distinct().count() for call in verified.call_args_list) < len(rows) / 2
+
+
+def test_lines_pass_a_bloom_filter_before_they_are_shuffled_to_their_buckets(spark, monkeypatch):
+    plans, settle = {}, line_dedup.settle
+
+    def planned(rows, label):
+        plans[label] = physical_plan(rows)
+        return settle(rows, label)
+
+    monkeypatch.setattr(line_dedup, "settle", planned)
+    rows = [(1, prose(40, "verse")), (2, f"{prose(40, 'verse')} and more\n{prose(40, 'other')}")]
+    with session_settings(spark, NOTHING_IS_SMALL):
+        result = remove_repeated_lines(documents(spark, rows))
+    assert dict(result.select("doc_id", "text").collect()) == by_brute_force(rows)
+    assert "might_contain" in plans["candidate-lines"]
+
+
+def test_lines_keep_their_places_in_a_document_of_many_lines(spark):
+    repeated, blank = {1, 62, 64, 127, 128, *range(192, 256)}, {65, 190}
+    lines = ["" if at in blank else "Menu" if at in repeated else prose(6, at) for at in range(300)]
+    result = remove_repeated_lines(documents(spark, [(1, "Menu"), (2, "\n".join(lines))])).orderBy("doc_id")
+    staying = "\n".join(line for at, line in enumerate(lines) if at not in repeated)
+    assert result.select("text", "n_lines", "n_removed").collect() == [("Menu", 1, 0), (staying, 300, len(repeated))]
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     result = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))
